@@ -2,47 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_text import field_kind_sql, json_object, read_json_sql
-from pagetide.schemas import EVENT, Schema, column_name, narrowed, sql_type
+from pagetide.functions.json_text import json_object, with_json
+from pagetide.schemas import EVENT, Schema, column_name, sql_type
 from pagetide.sources.topic import as_records
 
 PAYLOAD_TEXT = "CAST(payload AS string)"
 
+_PARSED = "_event"
 # ISO 8601 with a zone. Spark alone would also take numbers, bare dates and local times.
-_INSTANT = r"\A[+-]?\d{4,6}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-
+_INSTANT = r"\A[+-]?\d{4,6}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
-def decode_events(records: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Topic records, batch or stream, with the columns that ``parse_events`` adds."""
-    return parse_events(records, PAYLOAD_TEXT, fields)
 
+def decode_events(records: DataFrame, schema: Schema = EVENT) -> DataFrame:
+    """Add the event in ``payload`` as typed columns, and the flag ``intact``; batch or stream.
 
-def parse_events(rows: DataFrame, text: str, fields: Sequence[str] | None = None) -> DataFrame:
-    """Add the event in the SQL expression ``text`` as typed columns, and the flag ``intact``.
-
-    ``fields`` names the dotted paths that the caller needs, such as ``meta.dt``; the parser
-    skips all others. A missing or mistyped field is null. If the text is not one complete JSON
-    object, ``intact`` is false and every field is null.
+    ``schema`` may be any part of the event schema; the parser skips all other fields. A
+    missing or mistyped field is null. If the payload is not one complete JSON object,
+    ``intact`` is false and every field is null.
     """
-    schema = EVENT if fields is None else narrowed(EVENT, fields)
-
-    def columns(event: str) -> str:
-        pairs = (
-            f"'{column_name(name)}', {_checked(text, event, (name,), kind)}"
-            for name, kind in schema.items()
-        )
-        return f"named_struct({', '.join(pairs)}, 'intact', true)"
-
-    event = read_json_sql(text, sql_type(_as_sent(schema)), then=columns)
-    # Filters cannot move below a generator. Below a projection, each would parse the text again.
-    return rows.selectExpr("*", f"inline(array({event}))").withColumn(
-        "intact", F.col("intact").isNotNull()
-    )
+    parsed = with_json(records, _PARSED, F.expr(PAYLOAD_TEXT), sql_type(_as_sent(schema)))
+    columns = (f"{_checked((name,), kind)} AS {column_name(name)}" for name, kind in schema.items())
+    return parsed.selectExpr(f"* EXCEPT ({_PARSED})", *columns, f"{_PARSED} IS NOT NULL AS intact")
 
 
 def event_json() -> Column:
@@ -52,8 +35,8 @@ def event_json() -> Column:
 
 def encode_events(archive: DataFrame) -> DataFrame:
     """One topic record per archived record, with the ``record_id`` as its offset."""
-    records = as_records(archive, event_json(), F.col("record_id"), F.col("ingest_ts"))
-    return records.distinct()
+    once = archive.dropDuplicates(["record_id"]).withColumn("message", event_json())
+    return as_records(once, "message", "record_id", "ingest_ts")
 
 
 def _as_sent(kind: str | Schema) -> str | Schema:
@@ -63,20 +46,22 @@ def _as_sent(kind: str | Schema) -> str | Schema:
     return {name: _as_sent(inner) for name, inner in kind.items()}
 
 
-def _checked(text: str, event: str, path: tuple[str, ...], kind: str | Schema) -> str:
+def _checked(path: tuple[str, ...], kind: str | Schema) -> str:
     """SQL for one field of the parsed event, null where the parser was too forgiving."""
-    value = event + "".join(f".`{name}`" for name in path)
+    value = _PARSED + "".join(f".`{name}`" for name in path)
     if kind == "timestamp":
         return f"IF({value} RLIKE r'{_INSTANT}', try_cast({value} AS timestamp), NULL)"
     if kind == "string":
-        # The parser hands over objects, arrays and booleans as their text.
-        return f"""CASE
-            WHEN {value} IS NULL THEN NULL
-            WHEN left({value}, 1) NOT IN ('{{', '[') AND {value} NOT IN ('true', 'false')
-                OR {field_kind_sql(text, path)} = 'string' THEN {value} END"""
+        # The parser hands over objects, lists and booleans as their text.
+        suspect = f"left({value}, 1) IN ('{{', '[') OR {value} IN ('true', 'false')"
+        return f"IF(coalesce({suspect}, false) AND {_sent_type(path)} != 'STRING', NULL, {value})"
     if isinstance(kind, str):
         return value
-    pairs = (
-        f"'{name}', {_checked(text, event, (*path, name), inner)}" for name, inner in kind.items()
-    )
+    pairs = (f"'{name}', {_checked((*path, name), inner)}" for name, inner in kind.items())
     return f"IF({value} IS NULL, NULL, named_struct({', '.join(pairs)}))"
+
+
+def _sent_type(path: tuple[str, ...]) -> str:
+    """SQL for the type in which the payload gives a field. It parses the payload again."""
+    steps = "".join(f'["{name}"]' for name in path)
+    return f"schema_of_variant(try_variant_get(try_parse_json({PAYLOAD_TEXT}), '${steps}'))"

@@ -1,10 +1,11 @@
-"""Typed events under the flat column names that statistics and analyses share."""
+"""Typed events under the flat column names that tables, statistics and analyses share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from pagetide.events.codec import decode_events
+from pagetide.schemas import EVENT, narrowed
 
 # Flat column names and the event fields that they stand for.
 _FIELDS = {
@@ -21,12 +22,18 @@ _FIELDS = {
 
 
 def creations(events: DataFrame, *columns: str) -> DataFrame:
-    """The given flat columns of typed events. Other names select the column as it is."""
+    """The given flat columns of events. Other names select the field or column of that name.
+
+    ``events`` are typed events or topic records, batch or stream. Of a record's payload, only
+    the fields asked for are parsed.
+    """
+    if "payload" in events.columns:
+        present = {*events.columns, "intact"}
+        fields = (_FIELDS.get(name, name) for name in columns if name not in present)
+        events = decode_events(events, narrowed(EVENT, fields))
     return events.selectExpr(*(f"{_FIELDS.get(name, name)} AS {name}" for name in columns))
 
 
-def decode_creations(records: DataFrame, *columns: str) -> DataFrame:
-    """Like ``creations`` for topic records. Only the fields asked for are parsed."""
-    own = {*records.columns, "intact"}
-    fields = [_FIELDS.get(name, name) for name in columns if name not in own]
-    return creations(decode_events(records, fields), *columns)
+def having(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
+    return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))

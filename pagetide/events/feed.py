@@ -2,36 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetide.events.codec import parse_events
-from pagetide.functions.aggregates import latest_known
+from pagetide.functions.aggregates import latest_known, named
 from pagetide.functions.clock import epoch_ms_to_string, floor_divide
-from pagetide.functions.json_text import is_json_sql, read_json_sql
+from pagetide.functions.json_text import is_json, variant_as, with_json
 from pagetide.operators.joins import measured
+from pagetide.operators.ranking import number_rows
 
 _SPACE = r"\p{IsWhite_Space}"
+_FIELD_NAMES = ("data", "event", "id")
 _LAST_MS_OF_YEAR_9999 = 253_402_300_799_999
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
+def read_captures(spark: SparkSession, path: str) -> DataFrame:
+    """Text files, each the capture of one connection, as feed lines.
+
+    Lines are numbered from 1 through the files in the order of their names. A file's time of
+    last change stands in for the time at which its lines were received.
+    """
+    text = spark.read.text(path).selectExpr(
+        "value AS line_text",
+        "_metadata.file_modification_time AS received_at",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+    )
+    return number_rows(text, [], ["file", "split_start", "place"]).selectExpr(
+        "list_position AS line_id", "xxhash64(file) AS connection_id", "received_at", "line_text"
+    )
+
+
+def parse_sse_lines(lines: DataFrame) -> DataFrame:
     """The lines whose first token is exactly ``data:``, with the other tokens as ``message``.
 
     This is how the relay reads the feed: line by line, with each run of white space turned
     into one space, even inside JSON strings. ``assemble_messages`` is the lossless reading.
     """
-    tokens = F.trim(F.regexp_replace("line_text", f"{_SPACE}+", " "))
-    return lines.where(F.col("line_text").rlike(rf"\A{_SPACE}*data:({_SPACE}|\z)")).select(
-        "line_id", "received_at", F.substr(tokens, F.lit(len("data: ") + 1)).alias("message")
+    tokens = f"trim(regexp_replace(line_text, r'{_SPACE}+', ' '))"
+    return lines.where(rf"line_text RLIKE r'\A{_SPACE}*data:({_SPACE}|\z)'").selectExpr(
+        "line_id", "received_at", f"substr({tokens}, length('data: ') + 1) AS message"
     )
 
 
-def checked_data_lines(lines: DataFrame) -> DataFrame:
-    """``data_lines`` with the flag ``is_json``: whether the message is one JSON value."""
-    parsed = parse_events(data_lines(lines), "message", ["meta.id"])
-    is_json = F.col("intact") | F.expr(is_json_sql("message"))
-    return parsed.select("line_id", "received_at", "message", is_json.alias("is_json"))
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Add the flag ``is_json``: whether ``message`` is one complete JSON value of any kind."""
+    message = F.col("message")
+    # Nearly all messages are objects, and for those one pass of the parser settles it.
+    parsed = with_json(messages, "as_object", message, "struct<>")
+    valid = F.expr("as_object IS NOT NULL") | is_json(message)
+    return parsed.select(*messages.columns, valid.alias("is_json"))
 
 
 def assemble_messages(lines: DataFrame, chunk_lines: int = 1 << 14) -> DataFrame:
@@ -43,38 +64,39 @@ def assemble_messages(lines: DataFrame, chunk_lines: int = 1 << 14) -> DataFrame
     A connection can last for weeks, so it is worked on in chunks of ``chunk_lines`` line ids.
     Lines after a chunk's last empty line move to the chunk in which their message ends.
     """
-    fields = _field_lines(lines).withColumn("chunk", floor_divide(F.col("line_id"), chunk_lines))
-    in_own_chunk = F.col("line_id") <= F.col("last_end")
+    fields = _field_lines(lines).withColumn("chunk", floor_divide("line_id", chunk_lines))
     placed = (
         fields.join(measured(_chunk_borders(fields)), ["connection_id", "chunk"])
-        .withColumn("chunk", F.when(in_own_chunk, F.col("chunk")).otherwise(F.col("next_chunk")))
-        .withColumn("earlier_id", F.when(F.col("ends_message"), F.col("earlier_id")))
-        .where(F.col("chunk").isNotNull())
+        .selectExpr(
+            "* EXCEPT (chunk, earlier_id)",
+            "IF(line_id <= last_end, chunk, next_chunk) AS chunk",
+            "IF(ends_message, earlier_id, NULL) AS earlier_id",
+        )
+        .where("chunk IS NOT NULL")
     )
     in_order = Window.partitionBy("connection_id", "chunk").orderBy("line_id")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    id_so_far = F.coalesce(F.last("id", ignorenulls=True).over(before), "earlier_id")
-    blocks = placed.withColumns(
-        {
-            "block": F.count_if("ends_message").over(before),
-            "last_event_id": F.when(F.col("ends_message"), id_so_far),
-        }
+    blocks = placed.select(
+        "*",
+        F.count_if("ends_message").over(before).alias("block"),
+        F.last("id", ignorenulls=True).over(before).alias("id_in_chunk"),
     )
-    data_line = F.when(F.col("data").isNotNull(), F.struct("line_id", "data"))
     return (
         blocks.groupBy("connection_id", "chunk", "block")
         .agg(
-            F.sort_array(F.collect_list(data_line)).alias("parts"),
             latest_known("event", ["line_id"]).alias("event"),
-            F.max("last_event_id").alias("last_event_id"),
+            *named(
+                parts="sort_array(collect_list(IF(data IS NULL, NULL, struct(line_id, data))))",
+                last_event_id="max(IF(ends_message, coalesce(id_in_chunk, earlier_id), NULL))",
+            ),
         )
-        .where(F.size("parts") > 0)
-        .select(
-            F.get("parts", 0)["line_id"].alias("line_id"),
+        .where("size(parts) > 0")
+        .selectExpr(
+            "parts[0].line_id AS line_id",
             "connection_id",
-            F.coalesce(F.nullif("event", F.lit("")), F.lit("message")).alias("event_type"),
+            "coalesce(nullif(event, ''), 'message') AS event_type",
             "last_event_id",
-            F.array_join("parts.data", "\n").alias("message"),
+            "array_join(parts.data, chr(10)) AS message",
         )
     )
 
@@ -85,63 +107,56 @@ def resume_positions(lines: DataFrame) -> DataFrame:
     An id line lists positions as JSON. Those that give only an offset say nothing about time
     and do not count, nor do lines that were cut off.
     """
-    listed = F.expr(read_json_sql("substr(line_text, 4)", "array<variant>"))
+    id_lines = lines.where("startswith(line_text, 'id:')")
+    listed = with_json(id_lines, "listed", F.expr("substr(line_text, 4)"), "array<variant>")
+    field = "try_variant_get(entry, '$.{}')".format
     positions = (
-        lines.where(F.col("line_text").startswith("id:"))
-        .select("connection_id", "line_id", F.explode(listed).alias("position"))
+        listed.selectExpr("connection_id", "line_id", "explode(listed) AS entry")
         .select(
             "connection_id",
             "line_id",
-            _position_field("topic", "STRING").alias("upstream_topic"),
-            _position_field("partition", "BIGINT").try_cast("int").alias("upstream_partition"),
-            _position_field("timestamp", "BIGINT").alias("epoch_ms"),
+            variant_as(field("topic"), "STRING").alias("upstream_topic"),
+            variant_as(field("partition"), "BIGINT").try_cast("int").alias("upstream_partition"),
+            variant_as(field("timestamp"), "BIGINT").alias("epoch_ms"),
         )
-        .dropna()
-        .where(F.col("epoch_ms").between(0, _LAST_MS_OF_YEAR_9999))
+        .where(f"epoch_ms BETWEEN 0 AND {_LAST_MS_OF_YEAR_9999}")
+        .dropna(subset=["upstream_topic", "upstream_partition"])
     )
     return (
         positions.groupBy("connection_id", "upstream_topic", "upstream_partition")
-        .agg(
-            F.count("*").alias("positions"),
-            latest_known("epoch_ms", ["line_id"]).alias("resume_ms"),
-        )
+        .agg(*named(positions="count(*)"), latest_known("epoch_ms", ["line_id"]).alias("resume_ms"))
         .withColumn("resume_time", epoch_ms_to_string("resume_ms"))
     )
 
 
 def _field_lines(lines: DataFrame) -> DataFrame:
     """Empty lines and the lines of the three fields that matter, each field in its column."""
-    text = F.col("line_text")
-    field = F.substring_index(text, ":", 1)
-    names = ("data", "event", "id")
 
-    def value(name: str) -> Column:
-        start = F.lit(len(name) + 2) + text.startswith(f"{name}: ").cast("int")
-        return F.when(field == name, F.substr(text, start)).alias(name)
+    def value(name: str) -> str:
+        start = f"length('{name}:') + IF(startswith(line_text, '{name}: '), 2, 1)"
+        return f"IF(field = '{name}', substr(line_text, {start}), NULL) AS {name}"
 
-    return lines.where((text == "") | field.isin(*names)).select(
-        "connection_id", "line_id", (text == "").alias("ends_message"), *map(value, names)
+    return (
+        lines.selectExpr("*", "substring_index(line_text, ':', 1) AS field")
+        .where(f"line_text = '' OR field IN {_FIELD_NAMES}")
+        .selectExpr(
+            "connection_id", "line_id", "line_text = '' AS ends_message", *map(value, _FIELD_NAMES)
+        )
     )
 
 
 def _chunk_borders(fields: DataFrame) -> DataFrame:
     """Per chunk: its last empty line, the next chunk that has one, and the last id before it."""
     chunks = fields.groupBy("connection_id", "chunk").agg(
-        F.max(F.when(F.col("ends_message"), F.col("line_id"))).alias("last_end"),
+        *named(last_end="max(IF(ends_message, line_id, NULL))"),
         latest_known("id", ["line_id"]).alias("last_id"),
     )
     passed = Window.partitionBy("connection_id").rowsBetween(Window.unboundedPreceding, -1)
-    with_an_end = F.when(F.col("last_end").isNotNull(), F.col("chunk"))
+    nearest_with_an_end = F.expr("min(IF(last_end IS NULL, NULL, chunk))")
     return chunks.select(
         "connection_id",
         "chunk",
         "last_end",
-        F.min(with_an_end).over(passed.orderBy(F.desc("chunk"))).alias("next_chunk"),
+        nearest_with_an_end.over(passed.orderBy(F.desc("chunk"))).alias("next_chunk"),
         F.last("last_id", ignorenulls=True).over(passed.orderBy("chunk")).alias("earlier_id"),
     )
-
-
-def _position_field(name: str, kind: str) -> Column:
-    """A field of the variant ``position``, null unless the JSON gave it in just that type."""
-    value = F.try_variant_get("position", f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(kind))

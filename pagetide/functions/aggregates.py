@@ -1,4 +1,7 @@
-"""Aggregates whose result does not depend on the order in which rows reach them."""
+"""Aggregates whose result does not depend on the order in which rows reach them.
+
+Values and sort keys are column names or any other SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +10,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Order = Sequence[Column | str]
+
+def named(**expressions: str) -> list[Column]:
+    """SQL expressions as columns with the given names, for ``agg`` and ``select``."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
-def latest_entry(value: str, order: Order) -> Column:
+def latest_entry(value: str, order: Sequence[str]) -> Column:
     """The last non-null ``value`` in ``order``, with its place; ties go to the greatest value.
 
     The result is a struct with the field ``value``. ``max`` merges such structs further.
     """
-    known = F.col(value)
-    return F.max(F.when(known.isNotNull(), _placed(known, order)))
+    return F.expr(f"max(IF({value} IS NULL, NULL, {_placed(value, order)}))")
 
 
-def latest_known(value: str, order: Order) -> Column:
+def latest_known(value: str, order: Sequence[str]) -> Column:
     """The last non-null ``value`` in ``order``, or null if there is none."""
     return latest_entry(value, order)["value"]
 
 
-def sorted_list(value: Column | str, order: Order, ascending: bool = True) -> Column:
-    """All values of the group in ``order``, nulls and repeats included."""
-    item = F.col(value) if isinstance(value, str) else value
-    return F.sort_array(F.collect_list(_placed(item, order)), ascending)["value"]
+def sorted_list(
+    value: str, order: Sequence[str], ascending: bool = True, where: str = "true"
+) -> Column:
+    """The values of the rows that pass ``where``, in ``order``, nulls and repeats included."""
+    entries = f"collect_list(IF({where}, {_placed(value, order)}, NULL))"
+    return F.expr(f"sort_array({entries}, {ascending}).value")
 
 
-def joined_lists(lists: str, order: Order, ascending: bool = True) -> Column:
+def joined_lists(lists: str, order: Sequence[str], ascending: bool = True) -> Column:
     """The group's lists end to end in ``order``.
 
     A long list is built as ``sorted_list`` pieces in many tasks and then joined by this, so
@@ -39,5 +46,5 @@ def joined_lists(lists: str, order: Order, ascending: bool = True) -> Column:
     return F.flatten(sorted_list(lists, order, ascending))
 
 
-def _placed(value: Column, order: Order) -> Column:
-    return F.struct(*order, value.alias("value"))
+def _placed(value: str, order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)}, {value} AS value)"

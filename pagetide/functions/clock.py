@@ -1,6 +1,7 @@
 """UTC hours and dates by epoch arithmetic, so that the session's time zone never matters.
 
-An *hour number* counts whole hours since 1970-01-01 00:00 UTC, and a *day number* days.
+An *hour number* counts whole hours since 1970-01-01 00:00 UTC, and a *day number* days. The
+column functions take a column name or any other SQL expression.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ HOURS_PER_DAY = 24
 
 
 def micros(length: timedelta) -> int:
+    """A duration in microseconds, the unit of Spark's timestamps."""
     return length // timedelta(microseconds=1)
 
 
@@ -29,46 +31,51 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def hour_number_of(moment: datetime) -> int:
+    """The number of the hour that holds ``moment``."""
     return (as_utc(moment) - EPOCH) // HOUR
 
 
 def moment_of(hour: int) -> datetime:
+    """The moment at which an hour number begins."""
     return EPOCH + hour * HOUR
 
 
-def floor_divide(number: Column, divisor: int) -> Column:
+def floor_divide(number: str, divisor: int) -> Column:
     """Exact integer division toward minus infinity."""
-    return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))
+    return F.expr(f"{_floor_to(number, divisor)} div {divisor}")
 
 
-def period_number(time: Column | str, length: timedelta) -> Column:
+def period_number(time: str, length: timedelta) -> Column:
     """The number of whole periods between the epoch and ``time``."""
-    return floor_divide(F.unix_micros(time), micros(length))
+    return floor_divide(f"unix_micros({time})", micros(length))
 
 
-def period_start(time: Column | str, length: timedelta) -> Column:
+def period_start(time: str, length: timedelta) -> Column:
     """The start of the period that holds ``time``."""
-    instant = F.unix_micros(time)
-    return F.timestamp_micros(instant - F.pmod(instant, micros(length)))
+    return F.timestamp_micros(F.expr(_floor_to(f"unix_micros({time})", micros(length))))
 
 
-def hour_start(hour: Column) -> Column:
+def hour_start(hour: str) -> Column:
     """The instant at which an hour number begins."""
-    return F.timestamp_seconds(hour.cast("bigint") * 3600)
+    return F.expr(f"timestamp_seconds(({hour}) * 3600L)")
 
 
-def hour_of_day(hour: Column) -> Column:
+def hour_of_day(hour: str) -> Column:
     """The UTC hour of day, 0 to 23, of an hour number."""
-    return F.pmod(hour, HOURS_PER_DAY)
+    return F.expr(f"pmod({hour}, {HOURS_PER_DAY})")
 
 
-def utc_date(time: Column | str) -> Column:
+def utc_date(time: str) -> Column:
+    """The UTC date of an instant."""
     return F.date_from_unix_date(period_number(time, DAY))
 
 
-def epoch_ms_to_string(epoch_ms: Column | str) -> Column:
+def epoch_ms_to_string(epoch_ms: str) -> Column:
     """Epoch milliseconds as UTC text like ``2024-01-30 17:30:46``."""
-    # Unlike date_format, to_csv takes a zone of its own.
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
-    time = F.timestamp_millis(epoch_ms)
-    return F.when(time.isNotNull(), F.to_csv(F.struct(time), options))
+    # A time without a zone is printed as it is, whatever the session's zone.
+    zoneless = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({epoch_ms}) * INTERVAL '0.001' SECOND"
+    return F.expr(f"substring_index(CAST({zoneless} AS string), '.', 1)")
+
+
+def _floor_to(number: str, multiple: int) -> str:
+    return f"(({number}) - pmod({number}, {multiple}))"

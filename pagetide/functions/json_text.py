@@ -1,25 +1,26 @@
 """Strict JSON on top of ``from_json``.
 
 By itself ``from_json`` ignores whatever follows the first value and tries to carry on after
-bad syntax. So the text is parsed inside a wrapper whose closing field is reached only if the
-text was one complete value. The readers take and return SQL expressions, which lets a whole
-event be decoded by a single expression.
+bad syntax. So the text is parsed as the inside of a list, in a wrapper whose closing field is
+reached only if the text was complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.schemas import sql_type
-
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'trouble')"
-)
-_WRITING = {
+# Random, so that no text can imitate the end of the wrapper.
+_CLOSED = f"closed_{uuid.uuid4().hex[:12]}"
+_READING = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "trouble",
+}
+WRITING = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -28,61 +29,53 @@ _WRITING = {
 
 def json_object(*columns: Column | str) -> Column:
     """The columns as compact JSON text that keeps nulls, non-ASCII text and microseconds."""
-    return F.to_json(F.struct(*columns), _WRITING)
+    return F.to_json(F.struct(*columns), WRITING)
 
 
-def is_json_sql(text: str) -> str:
+def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind; never null.
 
-    Only a single value is valid both as a member of an object and as the inside of an array.
+    Only a single value is valid both as a member of an object and as the inside of a list.
     """
-    checks = (
-        f"from_json({_wrapped(text, *brackets)}, 'closed boolean', {_STRICT}).closed"
-        for brackets in (("", ""), ("[", "]"))
-    )
-    return f"coalesce({' AND '.join(checks)}, false)"
+    return _closes(text, "", "") & _closes(text, "[", "]")
 
 
-def read_json_sql(text: str, value_type: str, then: Callable[[str], str] = str) -> str:
-    """``text`` as a value of ``value_type``, or null unless it is one such value as a whole.
+def with_json(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
+    """Add ``text`` as a value of ``value_type``, or null unless it is one such value as a whole.
 
-    A mistyped field is null and leaves the others alone. ``then`` turns the SQL of the
-    non-null value into the SQL of the result, and may use it often at no extra cost. Clean
-    text is parsed once; only text that gave trouble has its syntax checked separately.
+    A mistyped field is null and leaves the others alone. Clean text is parsed once; only text
+    that gave the parser trouble has its syntax checked separately.
     """
-    wrapper_type = f"items array<{value_type}>, closed boolean, trouble string"
-    value = "parsed.items[0]"
-    return f"""transform(
-        array(from_json({_wrapped(text, "[", "]")}, '{wrapper_type}', {_STRICT})),
-        parsed -> CASE
-            WHEN parsed.closed IS NULL OR NOT array_size(parsed.items) <=> 1 THEN NULL
-            WHEN {value} IS NULL OR NOT is_valid_utf8({text}) THEN NULL
-            WHEN parsed.trouble IS NULL OR {is_json_sql(text)} THEN {then(value)}
-        END)[0]"""
-
-
-def variant_kind_sql(variant: str) -> str:
+    wrapper_type = f"items array<{value_type}>, {_CLOSED} boolean, trouble string"
+    parsed = F.from_json(_wrapped(text, "[", "]"), wrapper_type, _READING)
+    complete = F.expr(f"{name}.{_CLOSED} AND array_size({name}.items) = 1")
+    well_formed = F.expr(f"{name}.trouble IS NULL") | _closes(text, "[", "]")
+    # Filters cannot move below a generator. Below a projection, each would parse the text again.
+    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
+        name, F.explode(F.array(F.when(complete & well_formed, F.expr(f"{name}.items[0]"))))
+    )
+
+
+def variant_kind(variant: str) -> Column:
     """The JSON kind of a variant: string, number, boolean, array, object or null."""
-    return f"""CASE substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)
-        WHEN 'STRING' THEN 'string'
-        WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'ARRAY' THEN 'array'
-        WHEN 'OBJECT' THEN 'object'
-        WHEN 'VOID' THEN 'null'
-        ELSE 'number' END"""
+    kinds = (
+        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object', "
+        "'VOID', 'null')"
+    )
+    spark_type = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
+    return F.expr(f"coalesce({kinds}[{spark_type}], 'number')")
 
 
-def field_kind_sql(text: str, path: Sequence[str]) -> str:
-    """The JSON kind of one field of the object in ``text``; 'null' if it is absent.
+def variant_as(variant: str, spark_type: str) -> Column:
+    """A variant's value, or null unless the JSON gave it as just that ``STRING`` or ``BIGINT``."""
+    is_that_type = f"schema_of_variant({variant}) = '{spark_type}'"
+    return F.expr(f"IF({is_that_type}, try_cast({variant} AS {spark_type}), NULL)")
 
-    This parses the text again, so it belongs behind a condition that is seldom true.
-    """
-    schema = "variant"
-    for name in reversed(path):
-        schema = sql_type({name: schema})
-    steps = "".join(f".`{name}`" for name in path)
-    return variant_kind_sql(f"from_json({text}, '{schema}', {_STRICT}){steps}")
+
+def _closes(text: Column, opening: str, closing: str) -> Column:
+    wrapper = F.from_json(_wrapped(text, opening, closing), f"{_CLOSED} boolean", _READING)
+    return wrapper[_CLOSED].isNotNull()
 
 
-def _wrapped(text: str, opening: str, closing: str) -> str:
-    return f"""concat('{{"items":{opening}', {text}, '{closing},"closed":true}}')"""
+def _wrapped(text: Column, opening: str, closing: str) -> Column:
+    return F.concat(F.lit(f'{{"items":{opening}'), text, F.lit(f'{closing},"{_CLOSED}":true}}'))

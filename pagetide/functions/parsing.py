@@ -1,4 +1,4 @@
-"""Strict readers of numbers and times in text. What they cannot read becomes null.
+"""Strict readers of numbers and times in text columns. What they cannot read becomes null.
 
 A plain cast would forgive padding, fractions and partial dates, so a pattern guards each one.
 """
@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The forms in which callers write ids and times, such as 651784 and 2024-01-25T09:00:00Z.
+# The forms in which callers write ids and times, such as 4711 and 2024-01-25T09:00:00Z.
 ID_PATTERN = "[0-9]+"
 TIME_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z"
 
@@ -28,6 +28,5 @@ def time_argument(text: str) -> Column:
     return _cast_if_matching(text, TIME_PATTERN, "timestamp")
 
 
-def _cast_if_matching(name: str, pattern: str, target: str) -> Column:
-    text = F.col(name)
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(target))
+def _cast_if_matching(text: str, pattern: str, target: str) -> Column:
+    return F.expr(rf"IF({text} RLIKE r'\A{pattern}\z', try_cast({text} AS {target}), NULL)")

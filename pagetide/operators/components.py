@@ -7,9 +7,9 @@ Contractions" (2018).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pagetide.operators.joins import lookup
+from pagetide.functions.aggregates import named
+from pagetide.operators.joins import lookup, measured
 from pagetide.workspace import materialize
 
 
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and passes grow with the logarithm of the largest component. Hubs are handled by partial
     aggregation and salted joins; no task ever holds a component.
     """
-    remaining = materialize(edges.where(F.col("a") != F.col("b")))
+    remaining = materialize(edges.where("a != b"))
     passes: list[DataFrame] = []
     while not passes or not remaining.isEmpty():
         leaders = materialize(_pick_leaders(remaining, seed=len(passes)))
@@ -31,26 +31,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop()
     while passes:
-        merged_later = components.toDF("component", "merged_into")
-        components = lookup(passes.pop(), merged_later, ["component"], ["node"]).select(
-            "node", F.coalesce("merged_into", "component").alias("component")
+        merged_later = measured(components).toDF("component", "merged_into")
+        components = lookup(passes.pop(), merged_later, ["component"], ["node"]).selectExpr(
+            "node", "coalesce(merged_into, component) AS component"
         )
-        components = materialize(components)
-    return components
+    return measured(components)
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["name"].alias("component"))
+    ranked = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS name)" for end in "ab")
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"least({ranked}) AS best")
+    return ends.groupBy("node").agg(*named(component="min(best).name"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(edges, leaders.toDF("a", "leader_a"), ["a"], ["b"], "inner")
     both = lookup(half, leaders.toDF("b", "leader_b"), ["b"], ["a"], "inner")
-    ends = ("leader_a", "leader_b")
     return (
-        both.where(F.col("leader_a") != F.col("leader_b"))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        both.where("leader_a != leader_b")
+        .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
         .distinct()
     )

@@ -13,14 +13,14 @@ _SALT = "_salt"
 _MIN_SALTS = 64
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, from the sizes of the files behind them."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark's size estimate of ``rows`` is within the session's broadcast threshold.
+
+    The estimate starts from the sizes of the files or cached blocks behind the rows, and
+    assumes that filters and aggregations remove none of them.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def measured(summary: DataFrame) -> DataFrame:
@@ -48,19 +48,21 @@ def lookup(
     """
     if fits_broadcast(answers):
         return rows.join(F.broadcast(answers), list(on), how)
+    if fits_broadcast(rows):
+        return rows.join(narrow_to(answers, rows, on), list(on), how)
     salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
     copies = salted.select(*on, _SALT).distinct().join(answers, list(on))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def keys_among(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of a large ``table`` that matter for an outer or anti join from ``batch``.
+def narrow_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``table`` without the keys that ``batch`` lacks, if dropping them takes no shuffle.
 
-    Such a join cannot broadcast its left side. Narrowing the table by a small batch first
-    means that the table is only scanned, not shuffled.
+    Used before ``table`` is aggregated or joined to ``batch``. With a small batch, a large
+    table is then only scanned, not shuffled. In any other case it is returned whole.
     """
-    known, wanted = table.select(*key), batch.select(*key)
-    if fits_broadcast(known) or not fits_broadcast(wanted):
-        return known
-    return known.join(F.broadcast(wanted), list(key), "left_semi")
+    wanted = batch.select(*key)
+    if fits_broadcast(table) or not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(key), "left_semi")

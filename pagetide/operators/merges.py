@@ -11,36 +11,39 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.aggregates import latest_entry
+from pagetide.functions.aggregates import latest_entry, latest_known
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # The column that tells which write to a table a row came from; later writes are greater.
-WRITE_NUMBER = "_write"
+WRITE_NUMBER = "write_number"
+
+
+def latest_by_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], skip_nulls: bool = False
+) -> DataFrame:
+    """One row per key with the values that come last in ``order``, whose columns are dropped.
+
+    The last row wins whole, or with ``skip_nulls`` each column keeps its last non-null value.
+    This is an aggregation, not a window, so a hot key is reduced before the shuffle.
+    """
+    values = [name for name in rows.columns if name not in (*key, *order)]
+    groups = rows.groupBy(*key)
+    if skip_nulls:
+        return groups.agg(*(latest_known(name, order).alias(name) for name in values))
+    winner = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS winner")
+    return groups.agg(winner).select(*key, "winner.*")
 
 
 def newest_row(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The latest write replaces the key's row whole, nulls included."""
-    values = [name for name in rows.columns if name not in (*key, WRITE_NUMBER)]
-    winner = F.max_by(F.struct(*values), WRITE_NUMBER).alias("winner")
-    return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
+    return latest_by_key(rows, key, [WRITE_NUMBER])
 
 
 def newest_group(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key has several rows, and the latest write that brings any replaces them all."""
     newest = rows.groupBy(*key).agg(F.max(WRITE_NUMBER).alias(WRITE_NUMBER))
-    return rows.join(newest, [*key, WRITE_NUMBER], "left_semi").drop(WRITE_NUMBER)
-
-
-def first_row(order: Sequence[str]) -> Merge:
-    """The rule that keeps the key's first row in ``order``, whenever it was written."""
-
-    def merge(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        values = [name for name in rows.columns if name not in (*key, *order, WRITE_NUMBER)]
-        winner = F.min(F.struct(*order, *values)).alias("winner")
-        return rows.groupBy(*key).agg(winner).select(*key, "winner.*")
-
-    return merge
+    return rows.join(newest, [*key, WRITE_NUMBER], "left_semi")
 
 
 def version_column(column: str) -> str:
@@ -52,15 +55,16 @@ def latest_known_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each column keeps its non-null value with the greatest version; nulls never overwrite.
 
     Columns win separately, so each has a ``version_column``. A null version is the oldest.
+    Versions are kept, which lets a row that is written late still take its proper place.
     """
     values = [name for name in rows.columns if version_column(name) in rows.columns]
     winners = (latest_entry(name, [version_column(name)]).alias(name) for name in values)
     return (
         rows.groupBy(*key)
         .agg(*winners)
-        .select(
+        .selectExpr(
             *key,
-            *(F.col(f"{name}.value").alias(name) for name in values),
+            *(f"{name}.value AS {name}" for name in values),
             *(f"{name}.{version_column(name)}" for name in values),
         )
     )

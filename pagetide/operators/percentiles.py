@@ -4,50 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pagetide.functions.clock import floor_divide
+from pagetide.functions.aggregates import named
 
 # Bands per factor of e. All 64-bit integers fall into fewer than 23,000 bands.
 _BAND_RESOLUTION = 256
 
 
-def exact_percentiles(
-    histogram: DataFrame, group: str, value: str, weight: str, percents: Mapping[str, int]
-) -> DataFrame:
-    """One row per group with a column for each of ``percents``.
+def exact_percentiles(histogram: DataFrame, group: str, percents: Mapping[str, int]) -> DataFrame:
+    """One row per non-null ``group`` with a column for each of ``percents``.
 
-    ``histogram`` holds each distinct ``value`` of a group once, with its number of
-    occurrences in ``weight``. Percentile p of n values is the one at place ceil(p * n / 100).
+    ``histogram`` holds each distinct integer ``value`` of a group once, with its number of
+    ``occurrences``. Percentile p of n values is the one at place ceil(p * n / 100).
 
     Values are counted in narrow logarithmic bands. Running totals over the bands show which
     of them hold a wanted place, and only the values of those bands are ever sorted.
     """
-    banded = histogram.withColumn("band", _band(F.col(value)))
-    whole_group = Window.partitionBy(group)
+    band = f"int(signum(value) * log1p(abs(double(value))) * {_BAND_RESOLUTION}) AS band"
+    banded = histogram.selectExpr("*", band)
     bands = (
         banded.groupBy(group, "band")
-        .agg(F.sum(weight).alias("size"))
-        .withColumn("total", F.sum("size").over(whole_group))
-        .withColumn("before", F.sum("size").over(whole_group.orderBy("band")) - F.col("size"))
-    )
-    places = {name: floor_divide(F.col("total") * p + 99, 100) for name, p in percents.items()}
-    holds_a_place = F.exists(
-        F.array(*places.values()), lambda place: (place - F.col("before")).between(1, F.col("size"))
-    )
-    in_band = Window.partitionBy(group, "band").orderBy(value)
-    candidates = banded.join(bands.where(holds_a_place), [group, "band"]).withColumn(
-        "last_place", F.col("before") + F.sum(weight).over(in_band)
-    )
-    return candidates.groupBy(group).agg(
-        *(
-            F.min(F.when(F.col("last_place") >= place, F.col(value))).alias(name)
-            for name, place in places.items()
+        .agg(*named(size="sum(occurrences)"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER (PARTITION BY {group}) AS total",
+            f"sum(size) OVER (PARTITION BY {group} ORDER BY band) - size AS below",
         )
     )
-
-
-def _band(value: Column) -> Column:
-    magnitude = F.floor(F.log1p(F.abs(value.cast("double"))) * _BAND_RESOLUTION)
-    return F.when(value < 0, -magnitude).otherwise(magnitude)
+    places = {name: f"(total * {percent} + 99) div 100" for name, percent in percents.items()}
+    holds_a_place = " OR ".join(f"{place} - below BETWEEN 1 AND size" for place in places.values())
+    in_band = f"PARTITION BY {group}, band ORDER BY value"
+    candidates = banded.join(bands.where(holds_a_place), [group, "band"]).selectExpr(
+        "*", f"below + sum(occurrences) OVER ({in_band}) AS last_place"
+    )
+    found = {name: f"min(IF(last_place >= {place}, value, NULL))" for name, place in places.items()}
+    return candidates.groupBy(group).agg(*named(**found))

@@ -7,39 +7,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagetide.functions.aggregates import named
 from pagetide.operators.joins import measured
 from pagetide.workspace import materialize
 
-POSITION = "list_position"
+Order = Sequence[Column | str]
 
 
-def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
+def top_rows(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in ``list_position``.
 
     Spark applies the limit before the shuffle too, so each task sends at most ``k`` rows of
     a group, provided that ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(POSITION, position).where(F.col(POSITION) <= k)
+    return rows.withColumn("list_position", position).where(f"list_position <= {k}")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """All rows, numbered from 1 within their group in the bigint column ``list_position``.
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """All rows, numbered from 1 within their non-null group in the bigint ``list_position``.
 
     A range sort cuts the rows into even slices, so that a large group spans many. A row's
     position is its place in its slice plus the group's rows in earlier slices. The sorted rows
     are written once, because a recomputed sort could draw the slices differently.
     """
     laid_out = materialize(
-        rows.orderBy(*group, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        rows.orderBy(*group, *order).selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
         )
     )
-    slices = laid_out.groupBy(*group, "_slice").agg(
-        F.count("*").alias("size"), F.min("_place").alias("first_place")
-    )
-    earlier = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("size")
-    shifts = slices.select(*group, "_slice", (earlier + 1 - F.col("first_place")).alias("_shift"))
-    return laid_out.join(measured(shifts), [*group, "_slice"]).select(
-        *rows.columns, (F.col("_place") + F.col("_shift")).alias(POSITION)
+    slices = laid_out.groupBy(*group, "_slice").agg(*named(_size="count(*)", _last="max(_place)"))
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = slices.select(*group, "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
+    return laid_out.join(measured(shifts), [*group, "_slice"]).selectExpr(
+        *rows.columns, "_place + _shift AS list_position"
     )

@@ -1,0 +1,86 @@
+"""The health of the topic: lost offsets, and payloads that drift from the declared schema."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pagetide.events.codec import PAYLOAD_TEXT
+from pagetide.functions.aggregates import named
+from pagetide.functions.clock import floor_divide
+from pagetide.functions.json_text import variant_kind, with_json
+from pagetide.schemas import EVENT, field_paths
+
+
+def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
+    """Each run of absent offsets between two records of a partition, with the times around it.
+
+    No task sorts a whole partition. Gaps are sought within chunks of ``chunk_offsets``, and
+    between the last and first records of neighbouring chunks.
+    """
+    chunked = records.select(
+        "record_partition",
+        floor_divide("record_offset", chunk_offsets).alias("chunk"),
+        *named(record="struct(record_offset, ingest_ts)"),
+    )
+    within = chunked.selectExpr(
+        "record_partition",
+        "lag(record) OVER (PARTITION BY record_partition, chunk ORDER BY record.record_offset)"
+        " AS below",
+        "record AS above",
+    )
+    between = (
+        chunked.groupBy("record_partition", "chunk")
+        .agg(*named(lowest=_extreme_record("min"), highest=_extreme_record("max")))
+        .selectExpr(
+            "record_partition",
+            "lag(highest) OVER (PARTITION BY record_partition ORDER BY chunk) AS below",
+            "lowest AS above",
+        )
+    )
+    return (
+        within.unionByName(between)
+        .where("below.record_offset + 1 < above.record_offset")
+        .selectExpr(
+            "record_partition",
+            "below.record_offset + 1 AS first_missing",
+            "above.record_offset - 1 AS last_missing",
+            "above.record_offset - below.record_offset - 1 AS missing",
+            "below.ingest_ts AS before_ts",
+            "above.ingest_ts AS after_ts",
+        )
+    )
+
+
+def schema_drift(records: DataFrame) -> DataFrame:
+    """Every field that arrives, by its JSON type: whether it is declared, how often and when.
+
+    The keys of the event and of its declared structs are inspected, and nothing deeper.
+    """
+    structs = tuple(name for name, kind in EVENT.items() if not isinstance(kind, str))
+    members = "map<string, variant>"
+    inner = (
+        f"""transform(coalesce(map_entries(try_cast(fields['{name}'] AS {members})), array()),
+                      member -> struct('{name}.' || member.key AS key, member.value AS value))"""
+        for name in structs
+    )
+    return (
+        with_json(records, "fields", F.expr(PAYLOAD_TEXT), members)
+        .selectExpr("ingest_ts", f"inline(concat(map_entries(fields), {', '.join(inner)}))")
+        .groupBy(F.col("key").alias("path"), variant_kind("value").alias("json_type"))
+        .agg(*named(records="count(*)", first_seen="min(ingest_ts)", last_seen="max(ingest_ts)"))
+        .selectExpr(
+            "path",
+            "json_type",
+            f"path IN {tuple(field_paths(EVENT))} AS declared",
+            "records",
+            "first_seen",
+            "last_seen",
+        )
+    )
+
+
+def _extreme_record(extreme: str) -> str:
+    """The ``min`` or ``max`` record, from fixed-size parts so that it is a hash aggregate."""
+    return f"""struct({extreme}(record.record_offset) AS record_offset,
+                      {extreme}_by(record.ingest_ts, record.record_offset) AS ingest_ts)"""

@@ -103,12 +103,14 @@ STATS_USERS: Schema = {
 RECORD_ORDER = ("ingest_ts", "record_partition", "record_offset")
 
 
+def sql_columns(schema: Schema) -> str:
+    """A schema as the column list that Spark's readers accept."""
+    return ", ".join(f"`{name}` {sql_type(kind)}" for name, kind in schema.items())
+
+
 def sql_type(kind: str | Schema) -> str:
-    """A schema or column type as the text that Spark's readers and casts accept."""
-    if isinstance(kind, str):
-        return kind
-    fields = ",".join(f"`{name}`:{sql_type(inner)}" for name, inner in kind.items())
-    return f"struct<{fields}>"
+    """A column type or nested schema as the text that casts and ``from_json`` accept."""
+    return kind if isinstance(kind, str) else f"struct<{sql_columns(kind)}>"
 
 
 def field_paths(schema: Schema) -> list[str]:

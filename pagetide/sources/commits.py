@@ -13,10 +13,14 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from pagetide.operators.merges import WRITE_NUMBER
 from pagetide.sources.folders import Folder
 
 CHANGE = "change"
 SNAPSHOT = "snapshot"
+_NO_LABEL = "_"
+
+Write = Callable[[str], None]
 
 
 class Commit(NamedTuple):
@@ -28,50 +32,55 @@ class Commit(NamedTuple):
     attempt: str
 
     @property
-    def name(self) -> str:
+    def marker(self) -> str:
+        """The name of the marker file. Names sort in the order of the commits."""
         return f"{self.number:010d}.{self.kind}.{self.label}.{self.attempt}"
 
 
-class CommitLog:
+class Commits:
     """The finished writes of one folder. It takes one writer at a time, and any readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._markers = Folder(spark, f"{self.path}/_commits")
 
-    def history(self) -> list[Commit]:
-        parts = (name.split(".") for name in self._markers.names())
-        return [Commit(int(number), *rest) for number, *rest in parts]
-
     def live(self) -> list[Commit]:
         """The latest snapshot, if there is one, and the changes after it."""
-        history = self.history()
+        history = self._history()
         return history[_latest_snapshot(history) :]
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer need."""
-        history = self.history()
-        return [self.folder(commit) for commit in history[: _latest_snapshot(history)]]
+        """Folders and markers that neither new readers nor a retried batch need any more."""
+        history = self._history()
+        old = history[: _latest_snapshot(history)]
+        labelled = [commit for commit in history if commit.label != _NO_LABEL]
+        markers = (commit.marker for commit in old if commit not in labelled[-1:])
+        return [*map(self.folder, old), *(f"{self._markers.path}/{name}" for name in markers)]
 
     def folder(self, commit: Commit) -> str:
-        return f"{self.path}/{commit.name}"
+        """Where the commit's files lie. Spark reads its number as a partition column."""
+        return f"{self.path}/{WRITE_NUMBER}={commit.number}/attempt={commit.attempt}"
 
-    def add(self, write: Callable[[str], None], kind: str, label: str | None = None) -> None:
+    def add(self, write: Write, kind: str, label: str | None = None) -> None:
         """Have ``write`` fill a new folder and commit it, unless ``label`` is already committed."""
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and hyphens, not {label!r}.")
-        history = self.history()
+        history = self._history()
         if all(commit.label != label for commit in history):
-            self._commit(write, history[-1].number + 1 if history else 0, kind, label or "_")
+            self._commit(write, history[-1].number + 1 if history else 0, kind, label or _NO_LABEL)
 
-    def summarize(self, write: Callable[[str], None], through: Commit) -> None:
+    def summarize(self, write: Write, through: Commit) -> None:
         """Commit a snapshot of everything up to ``through``; changes made meanwhile stay live."""
-        self._commit(write, through.number, SNAPSHOT, "_")
+        self._commit(write, through.number, SNAPSHOT, _NO_LABEL)
+
+    def _history(self) -> list[Commit]:
+        parts = (name.split(".") for name in self._markers.names() if name[0].isdigit())
+        return [Commit(int(number), *rest) for number, *rest in parts]
 
-    def _commit(self, write: Callable[[str], None], number: int, kind: str, label: str) -> None:
-        commit = Commit(number, kind, label, uuid.uuid4().hex[:12])
+    def _commit(self, write: Write, number: int, kind: str, label: str) -> None:
+        commit = Commit(number, kind, label, f"a{uuid.uuid4().hex[:12]}")
         write(self.folder(commit))
-        self._markers.write_text(commit.name)
+        self._markers.write_text(commit.marker)
 
 
 def _latest_snapshot(history: list[Commit]) -> int:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pagetide.functions.json_text import json_object
-from pagetide.sources.commits import SNAPSHOT, CommitLog
+from pagetide.functions.json_text import WRITING, json_object
+from pagetide.sources.commits import SNAPSHOT, Commits
 
 
 def as_json(rows: DataFrame) -> DataFrame:
     """Each row as one JSON object in the column ``json``; nulls and non-ASCII text stay."""
-    return rows.select(json_object(*rows.columns).alias("json"))
+    return rows.select(json_object("*").alias("json"))
 
 
 class JsonExport:
@@ -19,20 +19,21 @@ class JsonExport:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.log = CommitLog(spark, path)
+        self.commits = Commits(spark, path)
 
     def replace(self, rows: DataFrame) -> None:
         """Write one JSON object per row, keeping nulls and non-ASCII text."""
-        self.log.add(rows.write.options(ignoreNullFields=False, timeZone="UTC").json, SNAPSHOT)
+        self.commits.add(rows.write.options(**WRITING).json, SNAPSHOT)
 
     def current_folder(self) -> str:
         """Where the files of the latest finished export lie."""
-        live = self.log.live()
+        live = self.commits.live()
         if not live:
-            raise FileNotFoundError(f"Nothing has been exported to {self.log.path}.")
-        return self.log.folder(live[0])
+            raise FileNotFoundError(f"Nothing has been exported to {self.commits.path}.")
+        return self.commits.folder(live[0])
 
     def read(self, schema: StructType | str) -> DataFrame:
+        """The exported rows."""
         return self.spark.read.schema(schema).json(self.current_folder(), mode="FAILFAST")
 
     def lines(self) -> DataFrame:

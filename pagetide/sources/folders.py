@@ -11,15 +11,16 @@ class Folder:
     """A path on a Hadoop-compatible file system, for metadata only. Rows go through Spark."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
+        """Whether the path names a file rather than a folder."""
         return self._files.isFile(self._path)
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
     def names(self) -> list[str]:
@@ -37,18 +38,20 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def make_scratch(self) -> Folder:
+    def make_scratch(self) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""
-        scratch = Folder(self.spark, f"{self.path}/pagetide-scratch-{uuid.uuid4().hex}")
-        self._files.mkdirs(scratch._path)
-        self._files.deleteOnExit(scratch._path)
-        return scratch
+        name = f"pagetide-scratch-{uuid.uuid4().hex}"
+        scratch = self._child(name)
+        self._files.mkdirs(scratch)
+        self._files.deleteOnExit(scratch)
+        return f"{self.path}/{name}"
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")

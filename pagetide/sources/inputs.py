@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagetide import schemas
-from pagetide.schemas import Schema, sql_type
+from pagetide.schemas import Schema, sql_columns, sql_type
 from pagetide.sources.folders import Folder
 
 INPUT_SCHEMAS: dict[str, Schema] = {
@@ -23,6 +23,7 @@ INPUT_SCHEMAS: dict[str, Schema] = {
 
 
 def input_path(data_dir: str, table: str) -> str:
+    """Where an input table lies."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
@@ -36,8 +37,15 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])
 
 
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table that the optimizer knows to be empty, and so drops from joins and unions."""
+    columns = (f"NULL::{sql_type(kind)} AS {name}" for name, kind in schema.items())
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    return spark.read.schema(sql_type(schema)).parquet(path)
+    """A Parquet file or folder as a batch."""
+    return spark.read.schema(sql_columns(schema)).parquet(path)
 
 
 def stream_parquet(
@@ -53,5 +61,5 @@ def stream_parquet(
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     batch_bytes = bytes_per_core * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(sql_type(schema)).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(sql_columns(schema)).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)

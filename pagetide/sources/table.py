@@ -1,6 +1,6 @@
 """Parquet tables that take upserts.
 
-A write costs as much as the rows it brings, however large the table is: it adds a commit, and
+A write costs as much as the rows it brings, however large the table is: it adds a folder, and
 a read merges the rows of each key by the table's rule. ``compact`` stores that merge, after
 which reading is a plain scan.
 """
@@ -8,7 +8,6 @@ which reading is a plain scan.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,12 @@ from pyspark.sql import functions as F
 
 from pagetide.operators.joins import fits_broadcast
 from pagetide.operators.merges import WRITE_NUMBER, Merge, newest_row
-from pagetide.schemas import Schema, sql_type
-from pagetide.sources.commits import CHANGE, SNAPSHOT, Commit, CommitLog
+from pagetide.schemas import Schema, sql_columns, sql_type
+from pagetide.sources.commits import CHANGE, SNAPSHOT, Commit, Commits, Write
 from pagetide.sources.folders import Folder
+from pagetide.sources.inputs import no_rows
 
 _DESCRIPTION = "_table.json"
-_NUMBER_IN_PATH = r"/(\d+)\.[^/]*/[^/]*$"
 
 
 @dataclass(frozen=True)
@@ -57,77 +56,77 @@ class TableSpec:
 class Table:
     """A stored table. Get one from ``TableSpec.create`` or ``TableSpec.open``.
 
-    Rows given to a write are already merged among themselves. A write with the ``label`` of
-    an earlier one is skipped, which makes a replayed stream batch harmless.
+    A write with the ``label`` of an earlier one is skipped, which makes a replayed stream
+    batch harmless even where writing its rows twice would not be.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.log = CommitLog(spark, path)
-
-    def is_blank(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self.log.history()
+        self.commits = Commits(spark, path)
 
     def seed(self, rows: DataFrame) -> None:
-        """Start a blank table as a copy of ``rows``; leave any other as it is."""
-        if self.is_blank():
+        """Start a table that was never written to as a copy of ``rows``; leave any other alone."""
+        if not self.commits.live():
             self.replace(rows)
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert ``rows``; where a key exists, the table's merge rule decides."""
-        self.log.add(self._writer(rows), CHANGE, label)
-
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the write is done."""
-        self.log.add(self._writer(rows), SNAPSHOT, label)
+        self.commits.add(self._writer(rows), SNAPSHOT, label)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert rows that do not compete among themselves; on known keys the rule decides."""
+        self.commits.add(self._writer(rows), CHANGE if self.commits.live() else SNAPSHOT)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows as they come, without a shuffle.
+
+        For tables without a key, and those whose rule needs no order of writes.
+        """
+        self.commits.add(self._writer(rows), CHANGE, label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._merged(self.log.live())
-
-    def fetch(self, keys: DataFrame) -> DataFrame:
-        """The rows with one of the given keys. Only those are merged."""
-        key = list(self.spec.key)
-        wanted = self._scan(self.log.live()).join(keys.select(*key), key, "left_semi")
-        return self._merge(wanted)
+        return self._current(self.commits.live())
 
     def compact(self) -> None:
         """Store the merged table as one snapshot. A stream may keep writing meanwhile."""
-        live = self.log.live()
-        if len(live) > 1:
-            self.log.summarize(self._writer(self._merged(live)), through=live[-1])
-
-    def _merged(self, commits: list[Commit]) -> DataFrame:
-        key = list(self.spec.key)
-        if len(commits) < 2 or not key:
-            return self._scan(commits).drop(WRITE_NUMBER)
-        oldest, later = self._scan(commits[:1]), self._scan(commits[1:])
-        changed = later.select(*key)
-        if fits_broadcast(oldest) or not fits_broadcast(changed):
-            return self._merge(oldest.unionByName(later))
+        live = self.commits.live()
+        if live and live[-1].kind == CHANGE:
+            rows = self._current(live)
+            clustered = rows.repartitionByRange(*self.spec.key) if self.spec.key else rows
+            self.commits.summarize(self._writer(clustered), through=live[-1])
+
+    def _current(self, live: list[Commit]) -> DataFrame:
+        key, columns = list(self.spec.key), list(self.spec.schema)
+        if not live:
+            return no_rows(self.spark, self.spec.schema)
+        if not key or live[-1].kind == SNAPSHOT:
+            return self._scan(live).selectExpr(*columns)
+        if live[0].kind == CHANGE:
+            return self._merge(self._scan(live))
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        changed = changes.select(*key)
+        if fits_broadcast(snapshot) or not fits_broadcast(changed):
+            return self._merge(snapshot.unionByName(changes))
         # Few changes to a large table: its untouched rows pass without a shuffle.
-        touched = oldest.join(F.broadcast(changed), key, "left_semi")
-        untouched = oldest.join(F.broadcast(changed), key, "left_anti").drop(WRITE_NUMBER)
-        return self._merge(touched.unionByName(later)).unionByName(untouched)
+        touched = snapshot.join(F.broadcast(changed), key, "left_semi")
+        untouched = snapshot.join(F.broadcast(changed), key, "left_anti").selectExpr(*columns)
+        return self._merge(touched.unionByName(changes)).unionByName(untouched)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return self.spec.merge(rows, self.spec.key).select(*self.spec.schema)
+        written = rows.selectExpr(*self.spec.schema, WRITE_NUMBER)
+        return self.spec.merge(written, self.spec.key).selectExpr(*self.spec.schema)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
-            row_type = sql_type({**self.spec.schema, WRITE_NUMBER: "bigint"})
-            return self.spark.sql(f"SELECT blank.* FROM (SELECT NULL::{row_type} blank) LIMIT 0")
-        reader = self.spark.read.schema(sql_type(self.spec.schema))
-        number = F.regexp_extract("_metadata.file_path", _NUMBER_IN_PATH, 1).cast("bigint")
-        return reader.parquet(*map(self.log.folder, commits)).withColumn(
-            WRITE_NUMBER, F.lit(commits[0].number).cast("bigint") if len(commits) == 1 else number
+        reader = self.spark.read.schema(sql_columns(self.spec.schema))
+        return reader.option("basePath", self.commits.path).parquet(
+            *map(self.commits.folder, commits)
         )
 
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+    def _writer(self, rows: DataFrame) -> Write:
         columns = self.spec.schema.items()
-        typed = rows.selectExpr(*(f"`{name}`::{sql_type(kind)} `{name}`" for name, kind in columns))
+        typed = rows.selectExpr(*(f"{name}::{sql_type(kind)} AS {name}" for name, kind in columns))
         # Sorted files let a read by key skip nearly all Parquet pages.
         ordered = typed.sortWithinPartitions(*self.spec.key) if self.spec.key else typed
         return ordered.write.parquet

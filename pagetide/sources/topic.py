@@ -19,15 +19,15 @@ from pagetide.sources.inputs import read_parquet, stream_parquet
 TOPIC_NAME = "page_create"
 
 
-def as_records(rows: DataFrame, message: Column, offset: Column, sent_at: Column) -> DataFrame:
-    """Keyless records of partition 0 that carry ``message`` as UTF-8 bytes."""
-    return rows.select(
-        offset.cast("bigint").alias("record_offset"),
-        F.lit(0).cast("bigint").alias("record_partition"),
-        F.lit(TOPIC_NAME).alias("topic"),
-        sent_at.alias("ingest_ts"),
-        F.lit(None).cast("binary").alias("record_key"),
-        message.cast("binary").alias("payload"),
+def as_records(rows: DataFrame, message: str, offset: str, sent_at: str) -> DataFrame:
+    """Keyless records of partition 0 that carry the column ``message`` as UTF-8 bytes."""
+    return rows.selectExpr(
+        f"bigint({offset}) AS record_offset",
+        "0L AS record_partition",
+        f"'{TOPIC_NAME}' AS topic",
+        f"{sent_at} AS ingest_ts",
+        "binary(NULL) AS record_key",
+        f"binary({message}) AS payload",
     )
 
 
@@ -39,12 +39,15 @@ class FolderTopic:
     path: str
 
     def read(self) -> DataFrame:
+        """All records sent so far."""
         return read_parquet(self.spark, self.path, TOPIC_RECORDS)
 
     def stream(self) -> DataFrame:
+        """The records as a stream, from the first one on."""
         return stream_parquet(self.spark, self.path, TOPIC_RECORDS)
 
     def publish(self, records: DataFrame) -> None:
+        """Append a batch of records."""
         if Folder(self.spark, self.path).has("_spark_metadata"):
             raise ValueError(
                 f"{self.path} belongs to a stream, whose readers would not see appended files."
@@ -52,6 +55,7 @@ class FolderTopic:
         records.write.mode("append").parquet(self.path)
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
+        """A writer, yet to be started, that appends a stream of records."""
         return records.writeStream.format("parquet").option("path", self.path)
 
 
@@ -69,15 +73,19 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
+        """All records sent so far."""
         return from_kafka(self.spark.read.format("kafka").options(**self._reading()).load())
 
     def stream(self) -> DataFrame:
+        """The records as a stream, from the first one on."""
         return from_kafka(self.spark.readStream.format("kafka").options(**self._reading()).load())
 
     def publish(self, records: DataFrame) -> None:
+        """Append a batch of records."""
         to_kafka(records).write.format("kafka").options(**self._writing()).save()
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
+        """A writer, yet to be started, that appends a stream of records."""
         return to_kafka(records).writeStream.format("kafka").options(**self._writing())
 
     def _reading(self) -> dict[str, str]:

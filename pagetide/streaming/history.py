@@ -1,0 +1,54 @@
+"""What a stream has seen, kept in Parquet folders by event date.
+
+Some matches must be found however late a row comes, so nothing may be forgotten. Spark's state
+store would carry every row ever seen on the executors. Here old rows lie in cheap storage, and
+a batch reads only the dates that its own rows can match.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from pagetide.functions.clock import DAY, period_number
+from pagetide.operators.joins import narrow_to
+from pagetide.sources.folders import Folder
+
+
+class History:
+    """Rows with an ``event_time``. A replayed batch repeats its rows; readers allow for that."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def add(self, batch: DataFrame) -> None:
+        """Remember the rows of ``batch``."""
+        _with_day(batch).write.parquet(self.path, mode="append", partitionBy="day")
+
+    def with_earlier(self, batch: DataFrame, key: Sequence[str], days_apart: int = 0) -> DataFrame:
+        """``batch``, flagged ``is_new``, and the rows remembered so far that may match it.
+
+        These include all rows that share their ``key`` with a new row and whose date is at
+        most ``days_apart`` from that row's.
+        """
+        new = batch.selectExpr("*", "true AS is_new")
+        folders = self._folders_near(batch, days_apart)
+        if not folders:
+            return new
+        earlier = batch.sparkSession.read.schema(batch.schema).parquet(*folders)
+        return new.unionByName(narrow_to(earlier, batch, key).selectExpr("*", "false AS is_new"))
+
+    def _folders_near(self, batch: DataFrame, days_apart: int) -> list[str]:
+        stored = Folder(batch.sparkSession, self.path).names()
+        if not stored:
+            return []
+        # The calendar bounds this list, whatever the size of the batch.
+        days = _with_day(batch).select("day").distinct().collect()
+        steps = range(-days_apart, days_apart + 1)
+        wanted = {f"day={row.day + step}" for row in days for step in steps}
+        return [f"{self.path}/{name}" for name in stored if name in wanted]
+
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", period_number("event_time", DAY))

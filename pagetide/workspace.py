@@ -1,9 +1,8 @@
-"""Working space of a job: shared folders, reused results and concurrent writes."""
+"""Working space of a job: shared scratch folders, reused results and concurrent writes."""
 
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,27 +29,29 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared root."""
-    return f"{shared_root(spark).rstrip('/')}/pagetide-{purpose}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under the shared root that lasts as long as the application."""
+    return Folder(spark, shared_root(spark)).make_scratch()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a scratch table that lasts as long as the application.
+    """Compute ``rows`` once, into a Parquet table in a scratch folder.
 
     The result has no lineage, survives the loss of executors, and has a measured size for
     Spark to choose joins by.
     """
     spark = rows.sparkSession
-    scratch = Folder(spark, shared_root(spark)).make_scratch()
-    path = f"{scratch.path}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(spark)
+    rows.write.parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes use them; lost blocks are recomputed."""
+    """Keep ``rows`` on the executors for the length of a block; lost parts are recomputed.
+
+    This suits the batches of a stream, which would pile up scratch tables.
+    """
     rows.persist()
     try:
         yield rows
