@@ -5,5 +5,5 @@ SELECT
 FROM lookup_requests
 LEFT JOIN (
     SELECT domain, count(*) AS number_of_pages FROM stored_pages GROUP BY domain
-) ON domain = argument
+) ON domain = nullif(argument, '')
 WHERE endpoint = 'domain'

@@ -32,6 +32,10 @@ class TableSpec:
     key: tuple[str, ...] = ()
     merge: Merge = newest_row
 
+    def exists(self, spark: SparkSession, location: str) -> bool:
+        """Whether a table of this name has been created under ``location``."""
+        return Folder(spark, f"{location}/{self.name}").has(_DESCRIPTION)
+
     def create(self, spark: SparkSession, location: str) -> Table:
         """The table under ``location``, created empty if it is absent."""
         folder = Folder(spark, f"{location}/{self.name}")

@@ -17,6 +17,7 @@ from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_parquet, stream_parquet
 
 TOPIC_NAME = "page_create"
+_KAFKA_SCHEME = "kafka://"
 
 
 def as_records(rows: DataFrame, message: str, offset: str, sent_at: str) -> DataFrame:
@@ -105,6 +106,14 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
+def open_topic(spark: SparkSession, address: str) -> Topic:
+    """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``, or else in the folder ``address``."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderTopic(spark, address)
+    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    return KafkaTopic(spark, servers, name or TOPIC_NAME)
+
+
 def from_kafka(rows: DataFrame) -> DataFrame:
     """The Kafka source's columns as topic records."""
     return rows.select(

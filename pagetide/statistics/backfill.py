@@ -47,6 +47,7 @@ TOP_USER_HISTORY = TableSpec(
     _KEY,
     newest_group,
 )
+HISTORY_TABLES = (HOURLY_PAGE_HISTORY, BOT_PAGE_HISTORY, TOP_USER_HISTORY)
 
 
 def backfill_hourly_pages(events: DataFrame, location: str) -> Table:
