@@ -53,8 +53,8 @@ def _checked(path: tuple[str, ...], kind: str | Schema) -> str:
         return f"IF({value} RLIKE r'{_INSTANT}', try_cast({value} AS timestamp), NULL)"
     if kind == "string":
         # The parser hands over objects, lists and booleans as their text.
-        suspect = f"left({value}, 1) IN ('{{', '[') OR {value} IN ('true', 'false')"
-        return f"IF(coalesce({suspect}, false) AND {_sent_type(path)} != 'STRING', NULL, {value})"
+        suspect = f"{value} LIKE ANY ('{{%', '[%', 'true', 'false')"
+        return f"IF({suspect}, IF({_sent_type(path)} != 'STRING', NULL, {value}), {value})"
     if isinstance(kind, str):
         return value
     pairs = (f"'{name}', {_checked((*path, name), inner)}" for name, inner in kind.items())
@@ -62,6 +62,10 @@ def _checked(path: tuple[str, ...], kind: str | Schema) -> str:
 
 
 def _sent_type(path: tuple[str, ...]) -> str:
-    """SQL for the type in which the payload gives a field. It parses the payload again."""
+    """SQL for the type in which the payload gives a field. It parses the payload again.
+
+    Unlike ``parse_json``, ``from_json`` keeps the checks of all fields from being fused into
+    one generated method, which would be too large for the JVM to compile.
+    """
     steps = "".join(f'["{name}"]' for name in path)
-    return f"schema_of_variant(try_variant_get(try_parse_json({PAYLOAD_TEXT}), '${steps}'))"
+    return f"schema_of_variant(try_variant_get(from_json({PAYLOAD_TEXT}, 'variant'), '${steps}'))"

@@ -56,14 +56,17 @@ def with_json(rows: DataFrame, name: str, text: Column, value_type: str) -> Data
     )
 
 
-def variant_kind(variant: str) -> Column:
-    """The JSON kind of a variant: string, number, boolean, array, object or null."""
-    kinds = (
-        "map('STRING', 'string', 'BOOLEAN', 'boolean', 'ARRAY', 'array', 'OBJECT', 'object', "
-        "'VOID', 'null')"
+def json_kind(spark_type: str) -> Column:
+    """The JSON name for a result of ``schema_of_variant``."""
+    return F.expr(
+        f"""CASE substring_index(coalesce({spark_type}, 'VOID'), '<', 1)
+            WHEN 'STRING' THEN 'string'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'ARRAY' THEN 'array'
+            WHEN 'OBJECT' THEN 'object'
+            WHEN 'VOID' THEN 'null'
+            ELSE 'number' END"""
     )
-    spark_type = f"substring_index(coalesce(schema_of_variant({variant}), 'VOID'), '<', 1)"
-    return F.expr(f"coalesce({kinds}[{spark_type}], 'number')")
 
 
 def variant_as(variant: str, spark_type: str) -> Column:

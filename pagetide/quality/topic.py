@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagetide.events.codec import PAYLOAD_TEXT
 from pagetide.functions.aggregates import named
 from pagetide.functions.clock import floor_divide
-from pagetide.functions.json_text import variant_kind, with_json
+from pagetide.functions.json_text import json_kind, with_json
 from pagetide.schemas import EVENT, field_paths
 
 
@@ -57,26 +57,24 @@ def schema_drift(records: DataFrame) -> DataFrame:
 
     The keys of the event and of its declared structs are inspected, and nothing deeper.
     """
-    structs = tuple(name for name, kind in EVENT.items() if not isinstance(kind, str))
     members = "map<string, variant>"
-    inner = (
-        f"""transform(coalesce(map_entries(try_cast(fields['{name}'] AS {members})), array()),
-                      member -> struct('{name}.' || member.key AS key, member.value AS value))"""
-        for name in structs
+    structs = [name for name, kind in EVENT.items() if not isinstance(kind, str)]
+    levels = ["'', event", *(f"'{name}.', try_cast(event.{name} AS {members})" for name in structs)]
+    by_spark_type = (
+        with_json(records, "event", F.expr(PAYLOAD_TEXT), members)
+        .selectExpr("ingest_ts", f"stack({len(levels)}, {', '.join(levels)}) AS (prefix, members)")
+        .selectExpr("ingest_ts", "prefix", "explode(members)")
+        .groupBy("prefix", "key", *named(spark_type="schema_of_variant(value)"))
+        .agg(*named(records="count(*)", earliest="min(ingest_ts)", latest="max(ingest_ts)"))
     )
     return (
-        with_json(records, "fields", F.expr(PAYLOAD_TEXT), members)
-        .selectExpr("ingest_ts", f"inline(concat(map_entries(fields), {', '.join(inner)}))")
-        .groupBy(F.col("key").alias("path"), variant_kind("value").alias("json_type"))
-        .agg(*named(records="count(*)", first_seen="min(ingest_ts)", last_seen="max(ingest_ts)"))
-        .selectExpr(
+        by_spark_type.withColumn("path", F.concat("prefix", "key"))
+        .groupBy(
             "path",
-            "json_type",
-            f"path IN {tuple(field_paths(EVENT))} AS declared",
-            "records",
-            "first_seen",
-            "last_seen",
+            json_kind("spark_type").alias("json_type"),
+            *named(declared=f"path IN {tuple(field_paths(EVENT))}"),
         )
+        .agg(*named(records="sum(records)", first_seen="min(earliest)", last_seen="max(latest)"))
     )
 
 
