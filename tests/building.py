@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from pagetide.schemas import PAGE_EVENTS, TOPIC_RECORDS, Schema, sql_columns
 from pagetide.sources.inputs import INPUT_SCHEMAS, input_path
+from pagetide.streaming.runner import Runner
 
 
 def at(text: str) -> datetime:
@@ -81,10 +82,21 @@ def archive(spark: SparkSession, *events: dict) -> DataFrame:
 def deliver(folder: Path, schema: Schema, rows: Iterable[dict | tuple]) -> str:
     """Add one Parquet file to ``folder``, as a producer would, and return the folder's path."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(schema, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    # Streams skip hidden files, so they never see this one half written.
+    pq.write_table(_arrow_table(schema, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(folder)
 
 
+def crash_before_commit(runner: Runner) -> None:
+    """Leave the runner's streams as if they had died after writing their last batch's output."""
+    for commits in Path(runner.progress).glob("*/commits"):
+        last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def write_inputs(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write each input table as a single file, and return the folder's path."""
     for name, rows in tables.items():
