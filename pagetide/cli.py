@@ -80,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         source = batch_job.add_mutually_exclusive_group(required=True)
         for location in ("topic", "events"):
             source.add_argument(f"--{location}", help=_LOCATIONS[location])
+    all_stages = command(commands.all_stages, "feed", "tables")
     command(commands.backfill, "archive", "tables")
     command(commands.compact, "tables")
 
@@ -92,14 +93,14 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
 
-    for timed in (statistics, catch_up, read):
+    for timed in (statistics, catch_up, all_stages, read):
         timed.add_argument(
             "--as-of",
             type=parse_time,
             default=datetime.now(timezone.utc),
             help="a UTC time like 2024-01-31T02:30:00Z; default now",
         )
-    for answering in (read, query):
+    for answering in (all_stages, read, query):
         answering.add_argument("--output", help="new folder for the rows; use it for large results")
     return parser
 

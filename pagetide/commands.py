@@ -7,6 +7,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.end_to_end import run_all_stages
 from pagetide.events.feed import read_captures
 from pagetide.plans.catalog import QUERIES
 from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS, PAGE_EVENTS
@@ -111,6 +112,11 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
     print(json.dumps({"runs": refresh.catch_up(events, args.tables, args.first_due, args.as_of)}))
 
 
+def all_stages(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run relay, ingest and statistics on what is new in the feed, and report on each domain."""
+    return run_all_stages(stream_parquet(spark, args.feed, FEED_LINES), args.tables, args.as_of)
+
+
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Write all three statistics for every hour of an archive into tables keyed by date."""
     archive = read_parquet(spark, args.archive, PAGE_EVENTS)

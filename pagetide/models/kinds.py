@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -21,6 +19,10 @@ TRAITS = {
     "minor_share": "count_if(rev_minor_edit) / count(*)",
 }
 
+_MAX_STARTS = 10
+# No further start is tried once the kinds leave at most this share of the variance unexplained.
+_GOOD_FIT = 0.4
+
 
 def creator_traits(archive: DataFrame) -> DataFrame:
     """The ``TRAITS`` of each user id, over its distinct records."""
@@ -37,24 +39,29 @@ def cluster_creators(archive: DataFrame, kinds: int = KINDS) -> DataFrame:
     """
     users = materialize(creator_traits(archive))
     points = materialize(users.groupBy(*TRAITS).agg(*named(users="double(count(*))")))
-    k = min(kinds, points.count())
+    spread = " + ".join(
+        f"sum(users * {trait} * {trait}) - pow(sum(users * {trait}), 2) / sum(users)"
+        for trait in TRAITS
+    )
+    k, total_cost = points.selectExpr(f"least(count(*), {kinds})", spread).first()
     if k < 2:
         return users.withColumn("cluster_id", F.lit(0))
-    return _fit(_with_features(points), k).transform(_with_features(users)).drop("features")
+    model = _fit(_with_features(points), k, good_cost=_GOOD_FIT * total_cost)
+    return model.transform(_with_features(users)).drop("features")
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
-    """K-means can end with an empty cluster; then it starts again from other distinct points."""
+def _fit(points: DataFrame, k: int, good_cost: float) -> KMeansModel:
+    """The best of up to ``_MAX_STARTS`` fits; one can end with an empty cluster or get stuck."""
     k_means = KMeans(k=k, weightCol="users", predictionCol="cluster_id", maxIter=100, tol=5e-4)
-    models = (
-        k_means.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
-        for seed in count()
-    )
-    return next(model for model in models if _clusters_used(model) == k)
-
-
-def _clusters_used(model: KMeansModel) -> int:
-    return sum(size > 0 for size in model.summary.clusterSizes)
+    fits: dict[tuple[int, float], KMeansModel] = {}
+    for seed in range(_MAX_STARTS):
+        model = k_means.setSeed(seed).setInitMode("random" if seed else "k-means||").fit(points)
+        unused = k - sum(size > 0 for size in model.summary.clusterSizes)
+        cost = model.summary.trainingCost
+        fits[unused, cost] = model
+        if not unused and cost <= good_cost:
+            break
+    return fits[min(fits)]
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -6,17 +6,15 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.serving.tables import PAGES
+from pagetide.end_to_end import run_all_stages
 from pagetide.sources.inputs import read_input, stream_input
-from pagetide.sources.topic import FolderTopic
 from pagetide.statistics import backfill, summaries
 from pagetide.statistics.refresh import catch_up, run_statistics, write_stats
 from pagetide.statistics.tables import BOT_PAGES, BUSIEST_USERS, HOURLY_PAGES, Statistic
-from pagetide.statistics.windows import Windows
-from pagetide.streaming.ingest import run_ingest
-from pagetide.streaming.relay import relay_feed
-from pagetide.streaming.runner import Runner
-from pagetide.workspace import run_together, scratch_folder
+from pagetide.statistics.windows import Windows, window_bounds
+from pagetide.streaming.landing import read_landed, start_landing
+from pagetide.streaming.runner import Runner, wait_for
+from pagetide.workspace import scratch_folder
 
 # The moments that the queries report on unless they are given others.
 AS_OF = datetime(2024, 1, 31, 2, 30, tzinfo=timezone.utc)
@@ -63,16 +61,18 @@ def catch_up_missed_runs(
 
 def feed_to_domain_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run relay, ingest and statistics on the feed, and report on each domain from the tables."""
+    return run_all_stages(stream_input(spark, data_dir, "feed_lines"), scratch_folder(spark), as_of)
+
+
+def statistics_from_landed_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Land the topic by date, run the statistics on the window's dates alone, and list them."""
     folder = scratch_folder(spark)
-    topic = FolderTopic(spark, f"{folder}/topic")
-    runner = Runner(f"{folder}/progress")
-    relay_feed(stream_input(spark, data_dir, "feed_lines"), topic, f"{folder}/rejected", runner)
-    run_together(
-        spark,
-        lambda: run_ingest(topic.stream(), folder, runner),
-        lambda: run_statistics(topic.read(), folder, as_of),
-    )
-    return summaries.domain_report(PAGES.read(spark, folder), folder, as_of)
+    records = stream_input(spark, data_dir, "topic_records")
+    wait_for(start_landing(records, f"{folder}/events", Runner(f"{folder}/progress")))
+    run_statistics(read_landed(spark, f"{folder}/events", window_bounds(as_of)), folder, as_of)
+    return summaries.list_entries(spark, folder)
 
 
 def backfill_hourly_pages(spark: SparkSession, data_dir: str) -> DataFrame:

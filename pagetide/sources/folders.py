@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +13,21 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def is_file(self) -> bool:
         """Whether the path names a file rather than a folder."""
         return self._files.isFile(self._path)
 
+    def parquet_layout(self) -> tuple[int, int]:
+        """The numbers of row groups and rows, if the path names a Parquet file."""
+        parquet = self._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
+        with closing(parquet.ParquetFileReader.open(source)) as footer:
+            return footer.getRowGroups().size(), footer.getRecordCount()
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -31,19 +40,13 @@ class Folder:
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a file. An existing one is an error and stays as it is."""
-        stream = self._files.create(self._child(name), False)
-        try:
+        with closing(self._files.create(self._child(name), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._files.open(self._child(name))
-        try:
+        with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def make_scratch(self) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""

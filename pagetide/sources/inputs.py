@@ -21,6 +21,10 @@ INPUT_SCHEMAS: dict[str, Schema] = {
     "stats_users": schemas.STATS_USERS,
 }
 
+# The tables that hold JSON, each with a column that deals its rows out evenly.
+_JSON_TABLES = {"feed_lines": "line_id", "topic_records": "record_offset"}
+_WORTH_SPREADING_ROWS = 20_000
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where an input table lies."""
@@ -29,12 +33,14 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a batch, with its declared schema."""
-    return read_parquet(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])
+    path = input_path(data_dir, table)
+    return _spread_for_parsing(read_parquet(spark, path, INPUT_SCHEMAS[table]), path, table)
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream, with its declared schema."""
-    return stream_parquet(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])
+    path = input_path(data_dir, table)
+    return _spread_for_parsing(stream_parquet(spark, path, INPUT_SCHEMAS[table]), path, table)
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -63,3 +69,18 @@ def stream_parquet(
     batch_bytes = bytes_per_core * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(sql_columns(schema)).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)
+
+
+def _spread_for_parsing(rows: DataFrame, path: str, table: str) -> DataFrame:
+    """Deal out the rows of a lone file that has too few row groups to keep the cores busy.
+
+    Spark cannot split a row group, and parsing its JSON costs far more than shuffling it.
+    """
+    spark = rows.sparkSession
+    if table not in _JSON_TABLES or not (source := Folder(spark, path)).is_file():
+        return rows
+    cores = spark.sparkContext.defaultParallelism
+    row_groups, row_count = source.parquet_layout()
+    if row_count < _WORTH_SPREADING_ROWS or 3 * row_groups > cores:
+        return rows
+    return rows.repartition(cores, _JSON_TABLES[table])

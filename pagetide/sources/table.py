@@ -25,7 +25,7 @@ _DESCRIPTION = "_table.json"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, non-null key and merge rule. Without a key, rows only add up."""
+    """A table's name, columns, key and merge rule. Without a key, rows only add up."""
 
     name: str
     schema: Schema
@@ -110,12 +110,13 @@ class Table:
         if live[0].kind == CHANGE:
             return self._merge(self._scan(live))
         snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
-        changed = changes.select(*key)
+        changed = changes.select(F.struct(*key).alias("changed_key"))
         if fits_broadcast(snapshot) or not fits_broadcast(changed):
             return self._merge(snapshot.unionByName(changes))
         # Few changes to a large table: its untouched rows pass without a shuffle.
-        touched = snapshot.join(F.broadcast(changed), key, "left_semi")
-        untouched = snapshot.join(F.broadcast(changed), key, "left_anti").selectExpr(*columns)
+        same_key = F.struct(*key) == F.col("changed_key")
+        touched = snapshot.join(F.broadcast(changed), same_key, "left_semi")
+        untouched = snapshot.join(F.broadcast(changed), same_key, "left_anti").selectExpr(*columns)
         return self._merge(touched.unionByName(changes)).unionByName(untouched)
 
     def _merge(self, rows: DataFrame) -> DataFrame:

@@ -48,41 +48,49 @@ def start_domain_counts(
     )
 
     def update(batch: DataFrame, label: str) -> None:
-        first_records = batch.groupBy(*_PAGE).agg(*named(first_added="min(ingest_ts)"))
-        with cached(first_records) as pages:
-            if pages.count() == 0:
-                return
-            added = _not_in(pages, stored_pages, pages)
-            uncounted = _not_in(added, counted.read(), pages)
+        with cached(_added_pages(batch, stored_pages, counted.read())) as added:
             # The counts go first: if the batch is replayed, its pages are still uncounted or
             # its label is already there.
-            counts.replace(_sum_up(counts.read(), added, uncounted), label)
-            counted.append(uncounted, label)
+            counts.replace(_summed_up(counts.read(), added), label)
+            counted.append(added.where("uncounted"), label)
 
     events = creations(records, "page_id", "domain", "ingest_ts")
     keyed = having(events.withColumn("id", signed_integer("page_id")), *_PAGE)
     return runner.each_batch(DOMAIN_PAGE_COUNTS.name, keyed.drop("page_id"), update)
 
 
-def _not_in(rows: DataFrame, table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Those of ``rows``, a part of ``batch``, whose page ``table`` lacks."""
-    return rows.join(narrow_to(table.select(*_PAGE), batch, _PAGE), _PAGE, "left_anti")
-
-
-def _sum_up(counts: DataFrame, added: DataFrame, uncounted: DataFrame) -> DataFrame:
-    """The counts after a batch. A page that was counted before may still bring an earlier time."""
-    times = added.selectExpr("domain", "first_added")
-    ones = uncounted.selectExpr("domain", "1L AS number_of_pages", "1L AS added_pages")
+def _added_pages(batch: DataFrame, stored: DataFrame, counted: DataFrame) -> DataFrame:
+    """The batch's pages that are not ``stored``, with their first time and if ``uncounted``."""
+    sightings = batch.selectExpr(*_PAGE, "ingest_ts", "'batch' AS source")
+    for source, table in (("stored", stored), ("counted", counted)):
+        known = narrow_to(table.select(*_PAGE), batch, _PAGE)
+        sightings = sightings.union(known.selectExpr(*_PAGE, "NULL", f"'{source}'"))
     return (
-        counts.unionByName(times, allowMissingColumns=True)
-        .unionByName(ones, allowMissingColumns=True)
-        .groupBy("domain")
+        sightings.groupBy(*_PAGE)
         .agg(
             *named(
-                number_of_pages="sum(number_of_pages)",
-                added_pages="sum(added_pages)",
-                is_new="coalesce(bool_and(is_new), true)",
-                first_added="min(first_added)",
+                first_added="min(ingest_ts)",
+                unstored="bool_and(source != 'stored')",
+                uncounted="bool_and(source != 'counted')",
             )
         )
+        .where("unstored AND first_added IS NOT NULL")
+    )
+
+
+def _summed_up(counts: DataFrame, added: DataFrame) -> DataFrame:
+    """The counts after a batch. A page that was counted before may still bring an earlier time."""
+    changes = added.selectExpr(
+        "domain",
+        "int(uncounted) AS number_of_pages",
+        "int(uncounted) AS added_pages",
+        "true AS is_new",
+        "first_added",
+    )
+    totals = named(
+        number_of_pages="sum(number_of_pages)",
+        added_pages="sum(added_pages)",
+        is_new="bool_and(is_new)",
+        first_added="min(first_added)",
     )
+    return counts.unionByName(changes).groupBy("domain").agg(*totals)

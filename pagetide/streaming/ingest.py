@@ -13,7 +13,7 @@ from pagetide.events.creations import creations, having
 from pagetide.schemas import RECORD_ORDER
 from pagetide.serving.tables import SERVING_TABLES, ServingTable
 from pagetide.streaming.runner import Runner, wait_for
-from pagetide.workspace import cached, run_together
+from pagetide.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +44,17 @@ class Ingest:
             self._write_batch,
         )
 
-    def _write_batch(self, batch: DataFrame, label: str) -> None:
-        with cached(batch) as events:
-            records = events.count()
-            writes = (partial(self._write, table, events, records, label) for table in self._tables)
-            run_together(events.sparkSession, *writes)
+    def _write_batch(self, events: DataFrame, label: str) -> None:
+        writes = (partial(self._write, table, events, label) for table in self._tables)
+        run_together(events.sparkSession, *writes)
 
-    def _write(self, table: ServingTable, events: DataFrame, records: int, label: str) -> None:
-        keyed = having(table.changes(events), *table.key)
-        self._stored[table.name].append(keyed, label)
-        skipped = records - keyed.count()
+    def _write(self, table: ServingTable, events: DataFrame, label: str) -> None:
+        changes = table.changes(events)
+        self._stored[table.name].append(having(changes, *table.key), label)
+        skipped = changes.where(" OR ".join(f"{name} IS NULL" for name in table.key)).count()
         self.skipped[table.name] += skipped
-        log.info("%s: skipped %d of %d records for a null key", table.name, skipped, records)
+        if skipped:
+            log.warning("%s: skipped %d records with a null in the key", table.name, skipped)
 
 
 def run_ingest(
@@ -67,6 +66,4 @@ def run_ingest(
     """Run an ``Ingest`` to its end and report the number of records skipped per table."""
     ingest = Ingest(records, location, runner, tables)
     wait_for(ingest.query)
-    for name, count in ingest.skipped.items():
-        log.log(logging.WARNING if count else logging.INFO, "%s: %d records skipped", name, count)
     return dict(ingest.skipped)

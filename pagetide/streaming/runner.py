@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pagetide.sources.table import Table
+from pagetide.workspace import cached
 
 # No record is too late to count, so state is never dropped and must not live on the heap.
 _STATE_ON_DISK = {
@@ -44,12 +45,19 @@ class Runner:
     def each_batch(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
-        """Call ``write`` with each batch and a label, which repeats only if the batch does."""
+        """Call ``write`` with each batch and a label, which repeats only if the batch does.
+
+        The batch is cached, so it is read and parsed once however often ``write`` uses it, and
+        its real size is known when joins are planned. Empty batches are skipped.
+        """
         query_id: Future[str] = Future()
-        writer = rows.writeStream.foreachBatch(
-            lambda batch, number: write(batch, f"{query_id.result()}-{number}")
-        )
-        query = self.start(name, writer)
+
+        def write_cached(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                if batch.count():
+                    write(batch, f"{query_id.result()}-{number}")
+
+        query = self.start(name, rows.writeStream.foreachBatch(write_cached))
         query_id.set_result(query.id)
         return query
 
