@@ -1,4 +1,4 @@
-"""Lets ``python -m pagetide`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m pagetide`` start the command line."""
 
 from pagetide.cli import main
 

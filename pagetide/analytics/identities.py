@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import named
-from pagetide.functions.clock import HOUR, period_number
+from pagetide.functions.clock import MINUTE, period_number
 from pagetide.operators.components import connected_components
 from pagetide.operators.joins import lookup
 from pagetide.workspace import materialize
@@ -16,12 +16,12 @@ from pagetide.workspace import materialize
 _ACCOUNT = ["domain", "user_id"]
 
 
-def name_history(users: DataFrame, period: timedelta = HOUR) -> DataFrame:
+def name_history(users: DataFrame, period: timedelta = MINUTE) -> DataFrame:
     """The names of each id in the table ``users``, as numbered versions with their validity.
 
-    Runs of one name are found within each ``period`` of time. Only a period's first and last
-    run can continue in another, so only those two meet the id's other periods in one task,
-    however often the name changes.
+    Runs of one name are found within each ``period`` of time, whose length bounds its rows
+    because an id has one row per instant. Only a period's first and last run can continue in
+    another, so only those two meet the id's other periods, however often the name changes.
     """
     runs = _runs_by_period(users, period)
     is_outer = "run = 1 OR valid_to IS NULL"

@@ -42,7 +42,7 @@ def parse_sse_lines(lines: DataFrame) -> DataFrame:
     """
     tokens = f"trim(regexp_replace(line_text, r'{_SPACE}+', ' '))"
     return lines.where(rf"line_text RLIKE r'\A{_SPACE}*data:({_SPACE}|\z)'").selectExpr(
-        "line_id", "received_at", f"substr({tokens}, length('data: ') + 1) AS message"
+        "* EXCEPT (line_text)", f"substr({tokens}, length('data: ') + 1) AS message"
     )
 
 

@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not remaining.isEmpty():
         leaders = materialize(_pick_leaders(remaining, seed=len(passes)))
         passes.append(leaders)
-        remaining = materialize(_contract(remaining, leaders))
+        remaining = materialize(_between_leaders(remaining, leaders))
 
     components = passes.pop()
     while passes:
@@ -44,7 +44,7 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(*named(component="min(best).name"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     half = lookup(edges, leaders.toDF("a", "leader_a"), ["a"], ["b"], "inner")
     both = lookup(half, leaders.toDF("b", "leader_b"), ["b"], ["a"], "inner")
     return (

@@ -8,7 +8,7 @@ from pagetide.events.creations import creations, having
 from pagetide.events.feed import parse_sse_lines
 from pagetide.functions.aggregates import named
 from pagetide.operators.ranking import number_rows
-from pagetide.sources.topic import Topic, as_records
+from pagetide.sources.topic import OWN_PARTITION, Topic, as_records
 
 
 def missing_events(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -16,27 +16,29 @@ def missing_events(lines: DataFrame, records: DataFrame) -> DataFrame:
 
     Each is described by its first line, and ``copies`` counts its lines.
     """
-    content = ("line_id", "domain", "page_title", "payload")
     messages = parse_sse_lines(lines).withColumnRenamed("message", "payload")
     delivered = having(creations(records, "event_id"), "event_id").distinct()
     return (
-        having(creations(messages, "event_id", *content), "event_id")
+        having(creations(messages, "event_id", "line_id", "domain", "page_title"), "event_id")
         .groupBy("event_id")
-        .agg(*named(copies="count(*)", line=f"min_by(struct({', '.join(content)}), line_id)"))
+        .agg(*named(copies="count(*)", line="min(struct(line_id, domain, page_title))"))
         .join(delivered, "event_id", "left_anti")
-        .selectExpr("event_id", "copies", "line.*")
+        .select("event_id", "line.line_id", "copies", "line.domain", "line.page_title")
     )
 
 
 def republish_missing(lines: DataFrame, topic: Topic) -> DataFrame:
     """Append each of the ``missing_events`` to ``topic`` once, in feed order, and return them.
 
-    A second run finds them in the topic and appends nothing.
+    A second run finds them in the topic and appends nothing. The search moves only ids and
+    titles; the messages are fetched afterwards, for the missing events alone.
     """
     records = topic.read()
-    missing = number_rows(missing_events(lines, records), [], ["line_id"])
-    if not missing.isEmpty():
-        (end,) = records.where("record_partition = 0").selectExpr("max(record_offset)").first()
-        offset = f"{-1 if end is None else end} + list_position"
-        topic.publish(as_records(missing, "payload", offset, "current_timestamp()"))
-    return missing.select("event_id", "line_id", "copies", "domain", "page_title")
+    unsent = missing_events(lines, records).selectExpr("*", f"{OWN_PARTITION} AS record_partition")
+    missing = number_rows(unsent, ["record_partition"], ["line_id"])
+    own_records = records.where(f"record_partition = {OWN_PARTITION}")
+    (last_offset,) = own_records.selectExpr("coalesce(max(record_offset), -1)").first()
+    messages = parse_sse_lines(lines.join(missing.select("line_id", "list_position"), "line_id"))
+    offset = f"{last_offset} + list_position"
+    topic.publish(as_records(messages, "message", offset, "current_timestamp()"))
+    return missing.drop("record_partition", "list_position")

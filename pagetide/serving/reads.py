@@ -70,10 +70,10 @@ def read_created_pages_stats(
     stats_created_pages: DataFrame, as_of: datetime, limit: int = WINDOW_HOURS
 ) -> DataFrame:
     """The stored counts of the ``limit`` full hours before ``as_of``, newest first, as maps."""
-    hours_ago = F.expr(f"pmod({as_utc(as_of).hour} - 1 - int(time_start), {HOURS_PER_DAY}) + 1")
+    keys = [str((as_utc(as_of).hour - ago) % HOURS_PER_DAY) for ago in range(1, limit + 1)]
     return (
-        stats_created_pages.where(hours_ago <= limit)
-        .orderBy(hours_ago)
+        stats_created_pages.where(F.col("time_start").isin(keys))
+        .orderBy(F.array_position(F.lit(keys), F.col("time_start")))
         .selectExpr("time_start", "time_end", f"{ENTRIES_AS_MAPS} AS statistics")
     )
 

@@ -124,7 +124,7 @@ class Table:
         return self.spec.merge(written, self.spec.key).selectExpr(*self.spec.schema)
 
     def _scan(self, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(sql_columns(self.spec.schema))
+        reader = self.spark.read.schema(sql_columns({**self.spec.schema, WRITE_NUMBER: "bigint"}))
         return reader.option("basePath", self.commits.path).parquet(
             *map(self.commits.folder, commits)
         )

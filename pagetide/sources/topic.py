@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,14 +17,16 @@ from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_parquet, stream_parquet
 
 TOPIC_NAME = "page_create"
+# The partition of the records that this library appends to a folder topic.
+OWN_PARTITION = 0
 _KAFKA_SCHEME = "kafka://"
 
 
 def as_records(rows: DataFrame, message: str, offset: str, sent_at: str) -> DataFrame:
-    """Keyless records of partition 0 that carry the column ``message`` as UTF-8 bytes."""
+    """Keyless records with ``message`` as UTF-8 bytes. The arguments are SQL expressions."""
     return rows.selectExpr(
         f"bigint({offset}) AS record_offset",
-        "0L AS record_partition",
+        f"{OWN_PARTITION}L AS record_partition",
         f"'{TOPIC_NAME}' AS topic",
         f"{sent_at} AS ingest_ts",
         "binary(NULL) AS record_key",

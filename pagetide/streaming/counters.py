@@ -1,10 +1,15 @@
-"""The three statistics kept live from a stream of topic records, without hourly replays."""
+"""The three statistics kept live from a stream of topic records, without hourly replays.
+
+By default no record is too late, so every window stays in Spark's state. A ``horizon`` such as
+``"7 days"`` bounds the state: windows that began that long before the newest one are final,
+and records for them are ignored. A single event dated far ahead would close them all.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.creations import creations, having
@@ -18,8 +23,6 @@ from pagetide.statistics.domains import BOT_COLUMNS, HOURLY_COLUMNS
 from pagetide.statistics.windows import WINDOW_HOURS, Windows, with_slot
 from pagetide.streaming.runner import Runner
 
-_EVERY_WINDOW = Windows()
-
 
 def _rank_users(counts: DataFrame) -> DataFrame:
     return top_rows(counts, ["window_start"], busiest_first(), TOP_USERS)
@@ -65,51 +68,56 @@ LIVE_TOP_USERS = TableSpec(
 )
 
 
-def start_hourly_pages(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
+def start_hourly_pages(
+    records: DataFrame, location: str, runner: Runner, horizon: str | None = None
+) -> StreamingQuery:
     """Keep ``LIVE_HOURLY_PAGES`` current.
 
     An hour closes when the last batch run that covers it is due. Records ingested after that
     count as ``late_pages``. Unlike a watermark, this does not depend on how batches fall.
     """
     events = having(creations(records, *HOURLY_COLUMNS, "ingest_ts"), *HOURLY_COLUMNS)
+    in_hours = events.withColumn("window_start", period_start("event_time", HOUR))
     late = f"unix_micros(ingest_ts) - unix_micros(window_start) > {micros(WINDOW_HOURS * HOUR)}"
-    counts = (
-        events.withColumn("window_start", period_start("event_time", HOUR))
-        .groupBy(*LIVE_HOURLY_PAGES.key)
-        .agg(*named(created_pages=f"count_if(NOT {late})", late_pages=f"count_if({late})"))
+    counts = _by_window(in_hours, horizon, "domain").agg(
+        *named(created_pages=f"count_if(NOT {late})", late_pages=f"count_if({late})")
     )
     return runner.keep_current(LIVE_HOURLY_PAGES.create(records.sparkSession, location), counts)
 
 
-def start_bot_windows(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
+def start_bot_windows(
+    records: DataFrame, location: str, runner: Runner, horizon: str | None = None
+) -> StreamingQuery:
     """Keep ``LIVE_BOT_PAGES`` current: the pages by bots per sliding window and domain."""
-    counts = (
-        _in_windows(creations(records, *BOT_COLUMNS))
-        .groupBy("start_hour", "domain")
-        .agg(*named(created_by_bots="sum(bigint(is_bot))", records="count(*)"))
+    events = _in_sliding_windows(creations(records, *BOT_COLUMNS))
+    counts = _by_window(events, horizon, "window_end", "domain").agg(
+        *named(created_by_bots="sum(bigint(is_bot))", records="count(*)")
     )
-    table = LIVE_BOT_PAGES.create(records.sparkSession, location)
-    return runner.keep_current(table, _EVERY_WINDOW.with_bounds(counts))
+    return runner.keep_current(LIVE_BOT_PAGES.create(records.sparkSession, location), counts)
 
 
-def start_top_users(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
+def start_top_users(
+    records: DataFrame, location: str, runner: Runner, horizon: str | None = None
+) -> StreamingQuery:
     """Keep ``LIVE_TOP_USERS`` current: the busiest registered users of each sliding window.
 
     Counts only rise, so a window's leaders are among its earlier leaders and the best of the
     users that a batch touched. A batch therefore writes no more than those.
     """
     events = having(creations(records, "event_time", "user_id", "user_name"), "user_id")
-    counts = (
-        _in_windows(events)
-        .groupBy("start_hour", "user_id")
-        .agg(
-            latest_known("user_name", ["event_time"]).alias("user_name"),
-            *named(number_of_pages="count(*)"),
-        )
+    counts = _by_window(_in_sliding_windows(events), horizon, "user_id").agg(
+        latest_known("user_name", ["event_time"]).alias("user_name"),
+        *named(number_of_pages="count(*)"),
     )
     table = LIVE_TOP_USERS.create(records.sparkSession, location)
-    return runner.keep_current(table, _EVERY_WINDOW.with_bounds(counts), finish=_rank_users)
+    return runner.keep_current(table, counts, finish=_rank_users)
+
+
+def _in_sliding_windows(events: DataFrame) -> DataFrame:
+    windows = Windows()
+    return windows.with_bounds(windows.spread(with_slot(windows.covered(events))))
 
 
-def _in_windows(events: DataFrame) -> DataFrame:
-    return _EVERY_WINDOW.spread(with_slot(_EVERY_WINDOW.covered(events)))
+def _by_window(events: DataFrame, horizon: str | None, *columns: str) -> GroupedData:
+    timed = events.withWatermark("window_start", horizon) if horizon else events
+    return timed.groupBy("window_start", *columns)

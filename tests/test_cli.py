@@ -9,7 +9,7 @@ import pytest
 
 from pagetide.cli import main
 from pagetide.plans.catalog import QUERIES
-from pagetide.schemas import LOOKUP_REQUESTS
+from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS
 from pagetide.sources.inputs import input_path
 from pagetide.statistics.backfill import HISTORY_TABLES
 from pagetide.streaming.counters import LIVE_HOURLY_PAGES
@@ -72,6 +72,14 @@ def test_from_a_capture_to_the_answers(spark, tmp_path, location, run):
     assert tuples(RESPONSES.open(spark, location).read()) == [(1, 200, '{"pages_ids":[7]}')]
 
 
+def test_all_stages_continue_where_the_last_run_ended(spark, tmp_path, run):
+    for line_id, sent in enumerate([event(page_id=7, bot=True), event(at("29 12:00"), page_id=8)]):
+        line = (line_id, 1, at("30 22:00"), f"data: {payload(sent).decode()}")
+        deliver(tmp_path / "feed", FEED_LINES, [line])
+        (report,) = map(json.loads, run(f"all-stages @feed @tables {NOW}"))
+        assert list(report.values()) == ["a.example", line_id + 1, 1, 1]
+
+
 def test_a_backfill_writes_all_history_tables(spark, odd_dir, location, run):
     run(f"backfill @tables --archive {input_path(odd_dir, 'page_events')}")
     assert not any(spec.open(spark, location).read().isEmpty() for spec in HISTORY_TABLES)

@@ -11,7 +11,16 @@ from pagetide.schemas import FEED_LINES
 from pagetide.sources.inputs import read_input, stream_parquet
 from pagetide.sources.topic import FolderTopic
 from pagetide.streaming.relay import read_rejected, relay_feed
-from tests.building import at, crash_before_commit, deliver, event, frame, payload, records, settings
+from tests.building import (
+    at,
+    crash_before_commit,
+    deliver,
+    event,
+    frame,
+    payload,
+    records,
+    settings,
+)
 from tests.comparing import assert_same_rows, dicts, run_sql, tuples
 
 
@@ -63,7 +72,9 @@ def test_text_captures_keep_their_line_order_when_files_are_split(spark, tmp_pat
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = tuples(feed.read_captures(spark, str(tmp_path)))
     assert [(row[0], row[3]) for row in lines] == list(enumerate(sum(captures.values(), []), 1))
-    assert [len({row[1] for row in part}) for part in (lines[:200], lines[200:], lines)] == [1, 1, 2]
+    (first_connection,) = {row[1] for row in lines[:200]}
+    (second_connection,) = {row[1] for row in lines[200:]}
+    assert first_connection != second_connection
 
 
 def test_the_relay_resumes_without_losing_or_repeating_records(spark, tmp_path, runner):

@@ -45,7 +45,8 @@ def test_only_what_fits_the_threshold_is_broadcast(spark, skewed):
         assert "Exchange hashpartitioning" not in plan_of(narrowed)
         assert set(tuples(narrowed, "key")) == {(3,), (5,)}
         assert narrow_to(skewed, skewed, ["key"]) is skewed
-        assert tuples(lookup(few, skewed, ["key"], ["key"])) == tuples(few.join(skewed, "key", "left"))
+        looked_up = lookup(few, skewed, ["key"], ["key"])
+        assert tuples(looked_up) == tuples(few.join(skewed, "key", "left"))
 
 
 def test_the_latest_row_wins_whole_or_column_by_column(spark):

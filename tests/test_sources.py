@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,10 +13,11 @@ from pyspark.errors import PySparkException
 from pagetide.operators.merges import newest_group
 from pagetide.schemas import TOPIC_RECORDS
 from pagetide.sources.exports import JsonExport
+from pagetide.sources.inputs import read_input
 from pagetide.sources.table import TableSpec
 from pagetide.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
 from pagetide.workspace import materialize, run_together, shared_root
-from tests.building import at, frame, settings
+from tests.building import at, frame, record, settings, write_inputs
 from tests.comparing import plan_of, tuples
 
 NOTES = TableSpec("notes", {"id": "bigint", "text": "string"}, ("id",))
@@ -80,8 +82,8 @@ def test_a_group_of_rows_is_replaced_as_a_whole(spark, location, notes):
 
 def test_few_changes_to_a_large_table_are_merged_and_then_compacted(spark, location, notes):
     table = NOTES.create(spark, location)
-    table.seed(spark.range(5000).selectExpr("id", "md5(string(id)) AS text"))
-    table.upsert(notes((7, "changed"), (-1, "added")).coalesce(1))
+    table.seed(spark.range(5000).selectExpr("nullif(id, 0) AS id", "md5(string(id)) AS text"))
+    table.upsert(notes((7, "changed"), (None, "changed"), (-1, "added")).coalesce(1))
     expected = tuples(table.read())
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
         assert "LeftAnti" in plan_of(table.read())
@@ -108,8 +110,8 @@ def test_a_new_export_replaces_the_last(spark, location, notes):
 
 def test_kafka_rows_and_topic_records_convert_both_ways(spark):
     columns = "key binary, value binary, topic string, partition int, offset bigint"
-    sent = frame(spark, f"{columns}, timestamp timestamp", [(None, b"{}", "t", 2, 9, at("30 22:00"))])
-    received = from_kafka(sent)
+    sent = (None, b"{}", "t", 2, 9, at("30 22:00"))
+    received = from_kafka(frame(spark, f"{columns}, timestamp timestamp", [sent]))
     assert received.dtypes == list(TOPIC_RECORDS.items())
     assert tuples(received) == [(9, 2, "t", at("30 22:00"), None, b"{}")]
     assert tuples(to_kafka(received), "key", "value") == [(None, b"{}")]
@@ -122,6 +124,15 @@ def test_a_topic_is_opened_by_its_address(spark):
     )
 
 
+def test_a_large_file_of_one_row_group_is_parsed_by_all_cores(spark, tmp_path):
+    folder = write_inputs(tmp_path, topic_records=[record("{}", i) for i in range(20_000)])
+    topic = read_input(spark, folder, "topic_records")
+    rows_per_task = Counter(tuples(topic, "spark_partition_id()"))
+    cores = spark.sparkContext.defaultParallelism
+    assert rows_per_task.total() == 20_000
+    assert len(rows_per_task) == (cores if cores >= 3 else 1)
+
+
 def test_results_are_materialized_in_the_shared_folder(spark):
     rows = materialize(spark.range(3).selectExpr("id", "uuid() AS drawn"))
     assert tuples(rows) == tuples(rows)

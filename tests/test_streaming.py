@@ -169,6 +169,22 @@ def test_a_running_ingest_follows_the_topic(spark, location, runner, topic_with)
         ingest.query.stop()
 
 
+def test_a_horizon_makes_old_windows_final_and_drops_their_state(
+    spark, location, runner, topic_with
+):
+    for offset in (0, 2):
+        times = enumerate([at("20 10:30"), at("30 21:30")], offset)
+        records = topic_with(*(record(event(time), place, sent=time) for place, time in times))
+        query = counters.start_hourly_pages(records, location, runner, horizon="7 days")
+        wait_for(query)
+    table = counters.LIVE_HOURLY_PAGES.open(spark, location).read()
+    assert tuples(table, "created_pages", "window_start") == [
+        (1, at("20 10:00")),
+        (2, at("30 21:00")),
+    ]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_one_failed_stream_stops_the_others(spark, runner, topic_with):
     records, endless = topic_with(record(event(), 0)), replace(runner, every="1 second")
     healthy = endless.each_batch("healthy", records, lambda batch, label: None)
