@@ -56,19 +56,6 @@ def with_json(rows: DataFrame, name: str, text: Column, value_type: str) -> Data
     )
 
 
-def json_kind(spark_type: str) -> Column:
-    """The JSON name for a result of ``schema_of_variant``."""
-    return F.expr(
-        f"""CASE substring_index(coalesce({spark_type}, 'VOID'), '<', 1)
-            WHEN 'STRING' THEN 'string'
-            WHEN 'BOOLEAN' THEN 'boolean'
-            WHEN 'ARRAY' THEN 'array'
-            WHEN 'OBJECT' THEN 'object'
-            WHEN 'VOID' THEN 'null'
-            ELSE 'number' END"""
-    )
-
-
 def variant_as(variant: str, spark_type: str) -> Column:
     """A variant's value, or null unless the JSON gave it as just that ``STRING`` or ``BIGINT``."""
     is_that_type = f"schema_of_variant({variant}) = '{spark_type}'"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.quality import archive, tables, topic
+from pagetide.quality import archive, drift, gaps, tables
 from pagetide.quality.validation import quarantine_records
 from pagetide.sources.inputs import read_input
 from pagetide.workspace import scratch_folder
@@ -19,12 +19,12 @@ def validate_topic_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offsets missing from each partition, which no replay can restore."""
-    return topic.offset_gaps(read_input(spark, data_dir, "topic_records"))
+    return gaps.offset_gaps(read_input(spark, data_dir, "topic_records"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fields and types that really arrive with the declared event schema."""
-    return topic.schema_drift(read_input(spark, data_dir, "topic_records"))
+    return drift.schema_drift(read_input(spark, data_dir, "topic_records"))
 
 
 def reconcile_pages_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,11 @@
-"""The health of the topic: lost offsets, and payloads that drift from the declared schema."""
+"""The offsets that the topic has lost."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pagetide.events.codec import PAYLOAD_TEXT
 from pagetide.functions.aggregates import named
 from pagetide.functions.clock import floor_divide
-from pagetide.functions.json_text import json_kind, with_json
-from pagetide.schemas import EVENT, field_paths
 
 
 def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
@@ -52,32 +48,6 @@ def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
     )
 
 
-def schema_drift(records: DataFrame) -> DataFrame:
-    """Every field that arrives, by its JSON type: whether it is declared, how often and when.
-
-    The keys of the event and of its declared structs are inspected, and nothing deeper.
-    """
-    members = "map<string, variant>"
-    structs = [name for name, kind in EVENT.items() if not isinstance(kind, str)]
-    levels = ["'', event", *(f"'{name}.', try_cast(event.{name} AS {members})" for name in structs)]
-    by_spark_type = (
-        with_json(records, "event", F.expr(PAYLOAD_TEXT), members)
-        .selectExpr("ingest_ts", f"stack({len(levels)}, {', '.join(levels)}) AS (prefix, members)")
-        .selectExpr("ingest_ts", "prefix", "explode(members)")
-        .groupBy("prefix", "key", *named(spark_type="schema_of_variant(value)"))
-        .agg(*named(records="count(*)", earliest="min(ingest_ts)", latest="max(ingest_ts)"))
-    )
-    return (
-        by_spark_type.withColumn("path", F.concat("prefix", "key"))
-        .groupBy(
-            "path",
-            json_kind("spark_type").alias("json_type"),
-            *named(declared=f"path IN {tuple(field_paths(EVENT))}"),
-        )
-        .agg(*named(records="sum(records)", first_seen="min(earliest)", last_seen="max(latest)"))
-    )
-
-
 def _extreme_record(extreme: str) -> str:
     """The ``min`` or ``max`` record, from fixed-size parts so that it is a hash aggregate."""
     return f"""struct({extreme}(record.record_offset) AS record_offset,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from random import Random
 
 from pagetide.events.codec import decode_events, encode_events
 from pagetide.events.creations import creations
@@ -61,6 +62,43 @@ def test_names_are_case_sensitive_and_an_empty_struct_is_not_a_missing_one(spark
     assert row["meta"] == dict.fromkeys(EVENT["meta"])
 
 
+def damaged_payloads(count: int) -> list[str]:
+    """Copies of one event in which a few characters are dropped, added or replaced."""
+    random = Random(5)
+    whole = payload(event(time=None, page_namespace=14, tags=[1, {"a": "\\"}], bot=True)).decode()
+    inserts = ["", "", *'{}[]",:\\ 0-.e', "{}", "[]", "null", '"x"', '"x":1,']
+
+    def damage(text: str) -> str:
+        start = random.randrange(len(text) + 1)
+        return text[:start] + random.choice(inserts) + text[start + random.choice([0, 1, 2, 4]) :]
+
+    return [damage(random.choice([whole, damage(whole)])) for _ in range(count)]
+
+
+def decoded_by_python(text: str) -> tuple:
+    """Whether ``text`` is intact, and its namespace, user id and bot flag."""
+    try:
+        sent = json.loads(text)
+    except ValueError:
+        sent = None
+
+    def field(owner, name: str, kind: type):
+        value = owner.get(name) if isinstance(owner, dict) else None
+        return value if type(value) is kind else None
+
+    performer = field(sent, "performer", dict)
+    numbers = field(sent, "page_namespace", int), field(performer, "user_id", int)
+    return isinstance(sent, dict), *numbers, field(performer, "user_is_bot", bool)
+
+
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    texts = damaged_payloads(5000)
+    columns = ("record_offset", "intact", "page_namespace", "user_id", "is_bot")
+    decoded = tuples(creations(records(spark, *texts), *columns))
+    assert len(decoded) == len(texts)
+    assert not [texts[row[0]] for row in decoded if row[1:] != decoded_by_python(texts[row[0]])]
+
+
 def test_long_texts_are_decoded_whole(spark):
     note = "wörd " * 40_000
     assert tuples(creations(records(spark, event(comment=note)), "comment")) == [(note,)]

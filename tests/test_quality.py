@@ -8,7 +8,8 @@ import pytest
 
 from pagetide.plans.definitions import definition
 from pagetide.quality.archive import ingest_lag, missed_by_hourly_runs
-from pagetide.quality.topic import offset_gaps, schema_drift
+from pagetide.quality.drift import schema_drift
+from pagetide.quality.gaps import offset_gaps
 from pagetide.quality.validation import quarantine_records, with_reasons
 from pagetide.sources.inputs import read_input
 from tests.building import archive, at, event, records, settings
@@ -68,6 +69,21 @@ def test_drift_tells_types_apart_and_looks_one_level_deep(spark):
     ]
 
 
+def test_drift_counts_a_record_once_whatever_its_keys_and_texts_look_like(spark):
+    repeated = '{"a": 1, "a": 2, "meta": {"x": true, "x": false}}'
+    lookalikes = {'"': '\\"' * 50_000, "": "{}", "meta": '{"x": 1}', "performer": [{"x": 1}]}
+    drift = schema_drift(records(spark, repeated, lookalikes))
+    assert tuples(drift, "path", "json_type", "records") == [
+        ("", "string", 1),
+        ('"', "string", 1),
+        ("a", "number", 1),
+        ("meta", "object", 1),
+        ("meta", "string", 1),
+        ("meta.x", "boolean", 1),
+        ("performer", "array", 1),
+    ]
+
+
 def test_the_deadlines_of_the_hourly_runs_are_inclusive(spark):
     arrivals = [at("30 10:00"), at("30 11:00"), at("30 11:00") + TICK, at("30 16:00")]
     events = [event(at("30 10:30"), ingest_ts=time) for time in [*arrivals, at("30 16:00") + TICK]]
