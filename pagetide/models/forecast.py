@@ -2,7 +2,8 @@
 
 The rhythm is the mean day, written as a level and twelve waves. Counts are bursty, so the
 model guards against learning noise twice: a one-off burst is capped before the mean is taken,
-and a wave is kept only as far as it stands out from the variation between days.
+and a wave is kept only as far as it stands out from the variation between days. Where bursts
+recur, though at no fixed hour, their pages raise the level of the whole day.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ from pagetide.workspace import materialize
 # An hour's busiest day counts at most this many times its second busiest day plus one.
 _BURST_FACTOR = 2
 _DAYS_TO_TELL_A_BURST = 3
-# A wave is dropped unless its power is this many times that of the noise.
-_NOISE_FACTOR = 3
+# The wave of day and night need only exceed the noise; a shorter one needs this many times it.
+_NOISE_FACTOR = 4
 
 _ANGLE = f"2 * pi() * wave * hour_of_day / {HOURS_PER_DAY}"
 _LAST_WAVE = HOURS_PER_DAY // 2
@@ -73,43 +74,50 @@ def forecast_day(events: DataFrame, day: date) -> DataFrame:
 
 
 def _mean_day(counts: DataFrame, midnight: int) -> DataFrame:
-    """Per domain and hour of day, the ``mean`` count and the variance of that mean, ``noise``."""
+    """Per domain and hour of day: the capped ``mean``, its ``noise``, and the ``burst`` cut off."""
     cap = f"IF(days < {_DAYS_TO_TELL_A_BURST}, NULL, {_BURST_FACTOR} * (nvl(get(seen, 1), 0) + 1))"
+
+    def daily_mean(values: str, term: str = "pages") -> str:
+        return f"aggregate({values}, 0D, (total, pages) -> total + {term}) / days"
+
     return (
+        # A domain has one count per hour, and this one shuffle serves all steps that follow.
         counts.repartition("domain")
         .groupBy("domain", "hour_of_day")
         .agg(*named(seen="sort_array(collect_list(double(pages)), false)"))
         .withColumn("first_hour", counts.selectExpr("min(hour)").scalar())
         .selectExpr("*", f"({midnight} + hour_of_day - first_hour) div {HOURS_PER_DAY} AS days")
         .selectExpr("*", f"transform(seen, pages -> least(pages, {cap})) AS capped")
-        .selectExpr(
-            "*",
-            "aggregate(capped, 0D, (total, pages) -> total + pages) / days AS mean",
-            "aggregate(capped, 0D, (total, pages) -> total + pages * pages) / days AS mean_square",
-        )
+        .withColumn("mean", F.expr(daily_mean("capped")))
+        .withColumn("square", F.expr(daily_mean("capped", "pages * pages")))
         .selectExpr(
             "domain",
             "hour_of_day",
             "mean",
-            "IF(days > 1, (mean_square - mean * mean) / (days - 1), mean_square) AS noise",
+            "IF(days > 1, (square - mean * mean) / (days - 1), square) AS noise",
+            f"{daily_mean('seen')} - mean AS burst",
         )
     )
 
 
 def _waves(mean_day: DataFrame) -> DataFrame:
-    """The Fourier terms of the mean day, each with the ``trust`` that it deserves."""
-    noise_share = f"try_divide({_NOISE_FACTOR} * noise, cosine * cosine + sine * sine)"
+    """The Fourier terms of the mean day, each with the ``trust`` that it deserves.
+
+    Wave 0 is the level. It gets back all bursts but the largest, which may never come again.
+    """
+    needed = f"IF(wave = 1, 1, {_NOISE_FACTOR}) * noise"
+    doubt = f"try_divide({needed}, cosine * cosine + sine * sine)"
     return (
         mean_day.selectExpr("*", f"explode(sequence(0, {_LAST_WAVE})) AS wave")
         .groupBy("domain", "wave")
         .agg(
             *named(
-                cosine=f"sum(mean * cos({_ANGLE}))",
+                cosine=f"sum(mean * cos({_ANGLE})) + IF(wave = 0, sum(burst) - max(burst), 0)",
                 sine=f"sum(mean * sin({_ANGLE}))",
                 noise="sum(noise)",
             )
         )
-        .selectExpr("*", f"IF(wave = 0, 1, greatest(0, 1 - {noise_share})) AS trust")
+        .selectExpr("*", f"IF(wave = 0, 1, greatest(0, 1 - {doubt})) AS trust")
     )
 
 

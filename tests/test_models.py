@@ -131,6 +131,12 @@ def test_a_daily_job_is_learned_but_neither_a_burst_nor_the_future(spark):
     assert forecast == pytest.approx([12 * (hour == 3) for hour in range(24)], abs=0.3)
 
 
+def test_bursts_that_recur_at_changing_hours_raise_the_whole_day(spark):
+    bursts = [event(at(f"{10 + day} {2 * day:02}:30")) for day in range(9) for _ in range(240)]
+    rows = forecast_day(archive(spark, *bursts), date(2024, 1, 19))
+    assert [row[0] for row in tuples(rows, "forecast")] == pytest.approx([10] * 24, rel=0.15)
+
+
 def test_a_forecast_from_less_than_a_day_is_finite(spark):
     rows = forecast_day(archive(spark, event(at("18 23:30"))), date(2024, 1, 19))
     forecast = np.array(tuples(rows, "forecast"))
