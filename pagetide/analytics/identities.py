@@ -23,7 +23,7 @@ def name_history(users: DataFrame, period: timedelta = MINUTE) -> DataFrame:
     because an id has one row per instant. Only a period's first and last run can continue in
     another, so only those two meet the id's other periods, however often the name changes.
     """
-    runs = _runs_by_period(users, period)
+    runs = materialize(_runs_by_period(users, period))
     is_outer = "run = 1 OR valid_to IS NULL"
     in_order = "PARTITION BY id ORDER BY valid_from"
     versions_added = f"IF(run > 1, run - 1, int(NOT name <=> lag(name) OVER ({in_order})))"

@@ -82,7 +82,8 @@ def start_hourly_pages(
     counts = _by_window(in_hours, horizon, "domain").agg(
         *named(created_pages=f"count_if(NOT {late})", late_pages=f"count_if({late})")
     )
-    return runner.keep_current(LIVE_HOURLY_PAGES.create(records.sparkSession, location), counts)
+    table = LIVE_HOURLY_PAGES.create(records.sparkSession, location)
+    return runner.keep_current(table, counts, few_groups=True)
 
 
 def start_bot_windows(
@@ -93,7 +94,8 @@ def start_bot_windows(
     counts = _by_window(events, horizon, "window_end", "domain").agg(
         *named(created_by_bots="sum(bigint(is_bot))", records="count(*)")
     )
-    return runner.keep_current(LIVE_BOT_PAGES.create(records.sparkSession, location), counts)
+    table = LIVE_BOT_PAGES.create(records.sparkSession, location)
+    return runner.keep_current(table, counts, few_groups=True)
 
 
 def start_top_users(

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +21,9 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_FEW_PARTITIONS = 4
+_SETTINGS_LOCK = Lock()
 _POLL_SECONDS = 0.5
 
 
@@ -66,16 +70,22 @@ class Runner:
         table: Table,
         aggregate: DataFrame,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        few_groups: bool = False,
     ) -> StreamingQuery:
         """Upsert the groups of a streaming ``aggregate`` that each batch changes.
 
         Spark's state holds the running totals. A replayed batch starts from the same state
-        and writes the same totals again, so no record counts twice.
+        and writes the same totals again, so no record counts twice. Each shuffle partition
+        costs a state store and a file per batch, so ``few_groups`` get few partitions.
         """
+        spark = aggregate.sparkSession
         writer = aggregate.writeStream.outputMode("update").foreachBatch(
             lambda changed, _: table.upsert(finish(changed))
         )
-        with _unless_set(aggregate.sparkSession, _STATE_ON_DISK):
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        if few_groups:
+            settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), _FEW_PARTITIONS))
+        with _while_starting(spark, settings):
             return self.start(table.spec.name, writer)
 
 
@@ -91,13 +101,17 @@ def wait_for(*queries: StreamingQuery) -> None:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the ``defaults`` that the user left open while a stream copies the settings."""
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` just long enough for a starting stream to take its copy of them."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -185,6 +185,17 @@ def test_a_horizon_makes_old_windows_final_and_drops_their_state(
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_state_lives_on_disk_and_the_session_keeps_its_settings(
+    spark, location, runner, topic_with
+):
+    before = spark.conf.getAll
+    query = counters.start_bot_windows(topic_with(record(event(), 0)), location, runner)
+    wait_for(query)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 4 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_one_failed_stream_stops_the_others(spark, runner, topic_with):
     records, endless = topic_with(record(event(), 0)), replace(runner, every="1 second")
     healthy = endless.each_batch("healthy", records, lambda batch, label: None)
