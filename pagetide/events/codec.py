@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.json_text import json_object, with_json
+from pagetide.operators.ranking import top_rows
 from pagetide.schemas import EVENT, Schema, column_name, sql_type
 from pagetide.sources.topic import as_records
 
@@ -21,7 +22,8 @@ def decode_events(records: DataFrame, schema: Schema = EVENT) -> DataFrame:
 
     ``schema`` may be any part of the event schema; the parser skips all other fields. A
     missing or mistyped field is null. If the payload is not one complete JSON object,
-    ``intact`` is false and every field is null.
+    ``intact`` is false and every field is null. Bytes within a string that are not UTF-8 are
+    read as replacement characters.
     """
     parsed = with_json(records, _PARSED, F.expr(PAYLOAD_TEXT), sql_type(_as_sent(schema)))
     columns = (f"{_checked((name,), kind)} AS {column_name(name)}" for name, kind in schema.items())
@@ -29,13 +31,14 @@ def decode_events(records: DataFrame, schema: Schema = EVENT) -> DataFrame:
 
 
 def event_json() -> Column:
-    """The typed event columns as JSON text that ``parse_events`` reads back without loss."""
+    """The typed event columns as JSON text that ``decode_events`` reads back without loss."""
     return json_object(*(F.col(column_name(field)).alias(field) for field in EVENT))
 
 
 def encode_events(archive: DataFrame) -> DataFrame:
     """One topic record per archived record, with the ``record_id`` as its offset."""
-    once = archive.dropDuplicates(["record_id"]).withColumn("message", event_json())
+    # For rows this wide, picking one copy is much cheaper than dropDuplicates' aggregation.
+    once = top_rows(archive, ["record_id"], ["ingest_ts"], 1).withColumn("message", event_json())
     return as_records(once, "message", "record_id", "ingest_ts")
 
 

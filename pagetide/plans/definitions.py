@@ -1,8 +1,10 @@
-"""The results of the exact queries, stated a second time as plain DuckDB SQL.
+"""The results of the queries, stated a second time as plain DuckDB SQL for the tests.
 
-``sql/<query>.sql`` says what a query returns with no regard for scale, over views named like
-the input tables. Tests compare each query with it. ``{{name}}`` stands for the shared subquery
-in ``sql/parts/<name>.sql``.
+The SQL has no regard for scale. It reads views named like the input tables, in the zone UTC.
+
+- ``sql/<query>.sql`` is the result of an exact query.
+- ``sql/ground_truth`` holds the true figures by which the other queries are judged.
+- ``sql/parts`` holds shared subqueries, which the other files name as ``{{part}}``.
 """
 
 from __future__ import annotations
@@ -15,20 +17,15 @@ _FOLDER = files(__package__) / "sql"
 
 def defined_queries() -> list[str]:
     """The names of the queries that have a definition."""
-    names = (entry.name for entry in _FOLDER.iterdir() if entry.is_file())
-    return sorted(name.removesuffix(".sql") for name in names)
+    names = (entry.name for entry in _FOLDER.iterdir())
+    return sorted(name.removesuffix(".sql") for name in names if name.endswith(".sql"))
 
 
-def definition(query: str) -> str:
-    """The self-contained SQL for the result of ``query``."""
-    return with_parts((_FOLDER / f"{query}.sql").read_text("utf-8"))
+def definition(name: str) -> str:
+    """The self-contained SQL of a query, or of another file such as ``ground_truth/page_sizes``."""
+    return with_parts((_FOLDER / f"{name}.sql").read_text("utf-8"))
 
 
 def with_parts(sql: str) -> str:
-    """``sql`` with every ``{{name}}`` replaced by that shared subquery."""
-
-    def part(match: re.Match[str]) -> str:
-        text = (_FOLDER / "parts" / f"{match[1]}.sql").read_text("utf-8")
-        return f"({with_parts(text)})"
-
-    return re.sub(r"\{\{(\w+)\}\}", part, sql)
+    """``sql`` with every ``{{part}}`` replaced by that shared subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"({definition('parts/' + match[1])})", sql)

@@ -36,7 +36,7 @@ def start_domain_counts(
     """Keep ``DOMAIN_PAGE_COUNTS`` current, starting from the unchanging ``stored_pages``.
 
     A page counts once, however often it is delivered. ``COUNTED_PAGES`` remembers the added
-    ones. A batch scans the keys of both tables but shuffles only those that it brings itself.
+    ones. Every batch scans the keys of both tables; a small one shuffles only its own.
     """
     spark = records.sparkSession
     counts = DOMAIN_PAGE_COUNTS.create(spark, location)
@@ -52,7 +52,7 @@ def start_domain_counts(
             # The counts go first: if the batch is replayed, its pages are still uncounted or
             # its label is already there.
             counts.replace(_summed_up(counts.read(), added), label)
-            counted.append(added.where("uncounted"), label)
+            counted.append(added.where("uncounted").hint("rebalance"), label)
 
     events = creations(records, "page_id", "domain", "ingest_ts")
     keyed = having(events.withColumn("id", signed_integer("page_id")), *_PAGE)

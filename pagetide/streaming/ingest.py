@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.creations import creations, having
 from pagetide.schemas import RECORD_ORDER
@@ -18,52 +18,54 @@ from pagetide.workspace import run_together
 log = logging.getLogger(__name__)
 
 
-class Ingest:
-    """A running stream of topic ``records`` into the serving tables under ``location``.
+def _log_skipped(table: str, count: int) -> None:
+    if count:
+        log.warning("%s: skipped %d records with a null in the key", table, count)
 
-    Absent tables are created. One query writes all ``tables``, so each record is parsed once
-    and a failed write ends the whole run. Rows carry their record's place in the topic, so a
-    batch needs no shuffle and may arrive in any order. ``skipped`` counts, per table, the
-    records that this run left out because a column of the key was null.
-    """
 
-    def __init__(
-        self,
-        records: DataFrame,
-        location: str,
-        runner: Runner,
-        tables: Sequence[ServingTable] = SERVING_TABLES,
-    ):
-        self.skipped = Counter({table.name: 0 for table in tables})
-        self._tables = tables
-        self._stored = {t.name: t.spec.create(records.sparkSession, location) for t in tables}
-        columns = dict.fromkeys(name for table in tables for name in table.columns)
-        self.query = runner.each_batch(
-            "_".join(["ingest", *self._stored]),
-            creations(records, *columns, *RECORD_ORDER),
-            self._write_batch,
-        )
-
-    def _write_batch(self, events: DataFrame, label: str) -> None:
-        writes = (partial(self._write, table, events, label) for table in self._tables)
-        run_together(events.sparkSession, *writes)
+def run_ingest(
+    records: DataFrame,
+    location: str,
+    runner: Runner,
+    tables: Sequence[ServingTable] = SERVING_TABLES,
+) -> dict[str, int]:
+    """Run ``start_ingest`` to its end, and report the number of records skipped per table."""
+    skipped = {table.name: 0 for table in tables}
 
-    def _write(self, table: ServingTable, events: DataFrame, label: str) -> None:
-        changes = table.changes(events)
-        self._stored[table.name].append(having(changes, *table.key), label)
-        skipped = changes.where(" OR ".join(f"{name} IS NULL" for name in table.key)).count()
-        self.skipped[table.name] += skipped
-        if skipped:
-            log.warning("%s: skipped %d records with a null in the key", table.name, skipped)
+    def tally(table: str, count: int) -> None:
+        skipped[table] += count
+        _log_skipped(table, count)
 
+    wait_for(start_ingest(records, location, runner, tables, on_skipped=tally))
+    return skipped
 
-def run_ingest(
+
+def start_ingest(
     records: DataFrame,
     location: str,
     runner: Runner,
     tables: Sequence[ServingTable] = SERVING_TABLES,
-) -> dict[str, int]:
-    """Run an ``Ingest`` to its end and report the number of records skipped per table."""
-    ingest = Ingest(records, location, runner, tables)
-    wait_for(ingest.query)
-    return dict(ingest.skipped)
+    on_skipped: Callable[[str, int], None] = _log_skipped,
+) -> StreamingQuery:
+    """Upsert a stream of topic ``records`` into the serving tables under ``location``.
+
+    Absent tables are created. One query writes all ``tables``, so each record is parsed once
+    and a failed write ends the whole run. Rows carry their record's place in the topic, so a
+    batch needs no shuffle and may arrive in any order. A table skips the records that lack a
+    part of its key; ``on_skipped`` gets its name and their number for each batch.
+    """
+    stored = {table.name: table.spec.create(records.sparkSession, location) for table in tables}
+
+    def write(table: ServingTable, events: DataFrame, label: str) -> None:
+        changes = table.changes(events)
+        stored[table.name].append(having(changes, *table.key), label)
+        keyless = " OR ".join(f"{name} IS NULL" for name in table.key)
+        on_skipped(table.name, changes.where(keyless).count())
+
+    def write_all(events: DataFrame, label: str) -> None:
+        writes = (partial(write, table, events, label) for table in tables)
+        run_together(events.sparkSession, *writes)
+
+    columns = dict.fromkeys(name for table in tables for name in table.columns)
+    events = creations(records, *columns, *RECORD_ORDER)
+    return runner.each_batch("_".join(["ingest", *stored]), events, write_all)

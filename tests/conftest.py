@@ -23,6 +23,9 @@ def spark():
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
+            # Lets tests, and the streams in them, share the code that Spark generates.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.memory": "3g",
             # The inputs are too small for the optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": (

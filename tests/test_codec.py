@@ -8,6 +8,7 @@ from random import Random
 
 from pagetide.events.codec import decode_events, encode_events
 from pagetide.events.creations import creations
+from pagetide.plans.definitions import definition
 from pagetide.plans.feed import encode_events_to_topic
 from pagetide.schemas import EVENT, EVENT_COLUMNS
 from pagetide.sources.inputs import read_input
@@ -127,8 +128,4 @@ def test_decoding_gives_back_every_encoded_event(spark, odd_dir):
 def test_the_published_archive_holds_each_record_once_as_plain_json(spark, sample_dir):
     rows = dicts(encode_events_to_topic(spark, sample_dir))
     assert {tuple(json.loads(row.pop("payload"))) for row in rows} == {tuple(EVENT)}
-    archived = """
-        SELECT DISTINCT record_id, NULL AS record_key, meta.id AS event_id, meta.dt AS event_time,
-            page_id, page_title, performer.user_groups, comment
-        FROM page_events"""
-    assert_same_rows(rows, run_sql(archived, sample_dir))
+    assert_same_rows(rows, run_sql(definition("ground_truth/archived_records"), sample_dir))

@@ -9,7 +9,7 @@ import pytest
 
 from pagetide.analytics.estimates import estimate_creators, heavy_creators, sketch_creators
 from pagetide.plans import analytics
-from pagetide.plans.definitions import with_parts
+from pagetide.plans.definitions import definition
 from pagetide.sources.inputs import input_path
 from tests.building import archive, event
 from tests.comparing import run_sql, tuples
@@ -34,8 +34,8 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def exact(sql: str, data_dir: str) -> list[tuple]:
-    rows = run_sql(with_parts("WITH creations AS {{archive}} " + sql), data_dir)
+def exact(truth: str, data_dir: str) -> list[tuple]:
+    rows = run_sql(definition(f"ground_truth/{truth}"), data_dir)
     return [tuple(row.values()) for row in rows]
 
 
@@ -49,26 +49,17 @@ def assert_counts_are_close(estimated: list[tuple], true: list[tuple]) -> None:
 
 
 def test_creators_per_domain_and_day(spark, data_dir):
-    true = """
-        SELECT domain, event_time::DATE AS day, count(DISTINCT user_name) FROM creations
-        WHERE domain IS NOT NULL AND event_time IS NOT NULL AND user_name IS NOT NULL
-        GROUP BY CUBE (domain, day)"""
     estimated = analytics.approx_creators_per_domain(spark, data_dir)
-    assert_counts_are_close(tuples(estimated), exact(true, data_dir))
+    assert_counts_are_close(tuples(estimated), exact("creators_per_domain", data_dir))
 
 
 def test_creators_per_window(spark, data_dir):
-    true = """
-        SELECT window_start, window_end, count(DISTINCT user_id),
-            count(DISTINCT user_id) FILTER (is_bot)
-        FROM {{events_in_windows}} WHERE user_id IS NOT NULL GROUP BY ALL"""
     estimated = analytics.approx_window_creators(spark, data_dir)
-    assert_counts_are_close(tuples(estimated), exact(true, data_dir))
+    assert_counts_are_close(tuples(estimated), exact("creators_per_window", data_dir))
 
 
 def test_heavy_creators(spark, data_dir):
-    counts = "SELECT user_id, count(*) FROM creations WHERE user_id IS NOT NULL GROUP BY ALL"
-    true = dict(exact(counts, data_dir))
+    true = dict(exact("pages_per_user", data_dir))
     listed = dict(tuples(analytics.approx_heavy_creators(spark, data_dir)))
     assert len(listed) == 20 and listed.items() <= true.items()
     busiest_omitted = max(pages for user, pages in true.items() if user not in listed)
@@ -76,10 +67,7 @@ def test_heavy_creators(spark, data_dir):
 
 
 def test_page_size_quantiles(spark, data_dir):
-    lists = """
-        SELECT domain, is_bot IS true, list(rev_len ORDER BY rev_len) FROM creations
-        WHERE domain IS NOT NULL AND rev_len IS NOT NULL GROUP BY ALL"""
-    true = {row[:2]: row[2] for row in exact(lists, data_dir)}
+    true = {row[:2]: row[2] for row in exact("page_sizes", data_dir)}
     estimated = tuples(analytics.approx_page_size_quantiles(spark, data_dir))
     assert len(estimated) == len(true)
     for domain, by_bot, pages, *quantiles in estimated:

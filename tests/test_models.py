@@ -13,6 +13,7 @@ from pagetide.models.bots import score_accounts
 from pagetide.models.forecast import forecast_day
 from pagetide.models.kinds import TRAITS, cluster_creators
 from pagetide.plans import analytics
+from pagetide.plans.definitions import definition
 from pagetide.sources.inputs import read_input
 from tests.building import archive, at, event
 from tests.comparing import assert_same_rows, dicts, run_sql, tuples
@@ -48,11 +49,7 @@ def test_scores_use_neither_held_out_flags_nor_names_nor_groups(spark, sample_di
 def test_every_odd_user_is_labelled_and_scored(spark, odd_dir):
     users = dicts(analytics.learn_bot_accounts(spark, odd_dir))
     assert all(0 <= user.pop("score") <= 1 for user in users)
-    labels = """
-        SELECT performer.user_id, bool_or(performer.user_is_bot) AS is_bot,
-            performer.user_id % 5 = 0 AS held_out
-        FROM page_events WHERE performer.user_id IS NOT NULL GROUP BY ALL"""
-    assert_same_rows(users, run_sql(labels, odd_dir))
+    assert_same_rows(users, run_sql(definition("ground_truth/bot_labels"), odd_dir))
 
 
 def test_all_scores_are_equal_without_both_classes_to_learn_from(spark):
@@ -78,15 +75,8 @@ def test_creators_fall_into_five_tight_kinds(spark, request, tables):
 
 
 def test_traits_count_each_record_once_and_nulls_as_no(spark, odd_dir):
-    traits = """
-        SELECT performer.user_id, log10(count(*)) AS volume,
-            avg((page_is_redirect IS true)::INT) AS redirect_share,
-            avg((page_namespace IS NOT DISTINCT FROM 0)::INT) AS article_share,
-            avg((rev_minor_edit IS true)::INT) AS minor_share
-        FROM (SELECT DISTINCT * FROM page_events)
-        WHERE performer.user_id IS NOT NULL GROUP BY ALL"""
     users = analytics.cluster_creators(spark, odd_dir).drop("cluster_id")
-    assert_same_rows(dicts(users), run_sql(traits, odd_dir))
+    assert_same_rows(dicts(users), run_sql(definition("ground_truth/creator_traits"), odd_dir))
 
 
 @pytest.mark.parametrize("points", [1, 3, 5, 6])
@@ -98,10 +88,8 @@ def test_few_different_creators_use_as_many_kinds_as_they_can(spark, points):
 
 @pytest.mark.parametrize("day", [17, 19])
 def test_the_forecast_beats_yesterday_and_the_flat_mean(spark, large_sample_dir, day):
-    hourly = """
-        SELECT meta.domain, date_trunc('hour', meta.dt) AS hour, count(*) AS pages
-        FROM page_events WHERE meta.domain IS NOT NULL AND meta.dt IS NOT NULL GROUP BY ALL"""
-    true = {(row["domain"], row["hour"]): row["pages"] for row in run_sql(hourly, large_sample_dir)}
+    hourly = run_sql(definition("ground_truth/pages_per_hour"), large_sample_dir)
+    true = {(row["domain"], row["hour"]): row["pages"] for row in hourly}
     midnight = at(f"{day} 00:00")
     hours_before = (midnight - min(hour for _, hour in true)) / HOUR
     flat: dict[str, float] = {}
@@ -122,6 +110,12 @@ def test_the_forecast_beats_yesterday_and_the_flat_mean(spark, large_sample_dir,
     assert error < ((np.array([flat[row[0]] for row in rows]) - actual) ** 2).sum()
 
 
+def test_the_forecast_beats_yesterday_even_on_sparse_counts(spark, sample_dir):
+    rows = tuples(analytics.forecast_domain_hours(spark, sample_dir))
+    actual, yesterday, forecast = np.array([row[2:] for row in rows]).T
+    assert ((forecast - actual) ** 2).sum() < ((yesterday - actual) ** 2).sum()
+
+
 def test_a_daily_job_is_learned_but_neither_a_burst_nor_the_future(spark):
     nightly = [event(at(f"{day} 03:10")) for day in range(10, 19) for _ in range(12)]
     burst = [event(at("14 15:30"))] * 500

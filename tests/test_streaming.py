@@ -16,7 +16,7 @@ from pagetide.statistics.refresh import run_statistics
 from pagetide.statistics.summaries import list_entries
 from pagetide.statistics.windows import window_bounds
 from pagetide.streaming import bursts, counters, dedupe, domain_counts, profiles, talk_pages
-from pagetide.streaming.ingest import Ingest, run_ingest
+from pagetide.streaming.ingest import run_ingest, start_ingest
 from pagetide.streaming.landing import read_landed, start_landing
 from pagetide.streaming.responses import RESPONSES, start_responding
 from pagetide.streaming.runner import wait_for
@@ -159,14 +159,14 @@ def test_a_failed_write_ends_the_ingest_and_a_restart_completes_it(
 
 
 def test_a_running_ingest_follows_the_topic(spark, location, runner, topic_with):
-    ingest = Ingest(topic_with(), location, replace(runner, every="100 milliseconds"), [PAGES])
+    query = start_ingest(topic_with(), location, replace(runner, every="100 milliseconds"), [PAGES])
     try:
         for page_id in (1, 2):
             topic_with(record(event(page_id=page_id), page_id))
-            ingest.query.processAllAvailable()
+            query.processAllAvailable()
             assert PAGES.read(spark, location).count() == page_id
     finally:
-        ingest.query.stop()
+        query.stop()
 
 
 def test_a_horizon_makes_old_windows_final_and_drops_their_state(
