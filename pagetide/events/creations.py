@@ -21,13 +21,18 @@ _FIELDS = {
 }
 
 
+def is_encoded(events: DataFrame) -> bool:
+    """Whether the events are still JSON in a ``payload``, rather than typed columns."""
+    return "payload" in events.columns
+
+
 def creations(events: DataFrame, *columns: str) -> DataFrame:
     """The given flat columns of events. Other names select the field or column of that name.
 
     ``events`` are typed events or topic records, batch or stream. Of a record's payload, only
     the fields asked for are parsed.
     """
-    if "payload" in events.columns:
+    if is_encoded(events):
         present = {*events.columns, "intact"}
         fields = (_FIELDS.get(name, name) for name in columns if name not in present)
         events = decode_events(events, narrowed(EVENT, fields))

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.events.creations import creations
+from pagetide.events.creations import creations, is_encoded
+from pagetide.events.prefilter import possibly_within
 from pagetide.functions.clock import HOUR, as_utc, hour_number_of
 from pagetide.sources.folders import Folder
 from pagetide.statistics.tables import BUSIEST_USERS, STATISTICS, Statistic
@@ -37,6 +38,8 @@ def write_stats(
     """
     spark = events.sparkSession
     columns = dict.fromkeys(name for statistic in statistics for name in statistic.columns)
+    if is_encoded(events):
+        events = possibly_within(events, *windows.span)
     inside = windows.covered(creations(events, *columns))
     if len(statistics) > 1 or BUSIEST_USERS in statistics:
         # The source is read and parsed once, and all passes see the same records of it.

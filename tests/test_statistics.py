@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from pagetide.events.creations import creations
+from pagetide.events.prefilter import possibly_within
 from pagetide.functions.clock import HOUR, MINUTE
 from pagetide.sources.inputs import read_input
 from pagetide.statistics import backfill
@@ -48,6 +49,26 @@ def test_the_window_filter_reaches_the_scan(spark, odd_dir):
     assert "ReadSchema: struct<meta:struct<dt:timestamp,domain:string>>" in plan
 
 
+def test_records_are_skipped_unparsed_only_if_they_are_surely_outside(spark):
+    inside = [
+        event("2024-01-30T20:00:00.001Z"),
+        event("2024-01-31T01:59:59Z"),
+        event("2024-01-30T13:00:00-08:00"),
+        event("02024-01-30T21:00:00Z"),
+        '{"meta": {"dt" \n:\t "2024-01-30T21:00:00Z"}}',
+        r'{"meta": {"dt": "2024-01-30T\u00321:00:00Z"}}',
+        r'{"meta": {"\u0064t": "2024-01-30T21:00:00Z"}}',
+        r'{"meta": {"d\u0074": "2024-01-30T21:00:00Z"}}',
+        '{"dt": "2020-01-01T00:00:00Z", "meta": {"dt": "2024-01-30T21:00:00Z"}}',
+    ]
+    outside = [event("2024-01-30T19:59:59.999Z"), event("2024-01-31T21:00:00Z"), event(None), None]
+    topic = records(spark, *inside, *outside)
+    expected = [(offset,) for offset in range(len(inside))]
+    parsed = filter_window(creations(topic, "record_offset", "event_time"), AS_OF)
+    assert tuples(parsed, "record_offset") == expected
+    assert tuples(possibly_within(topic, *window_bounds(AS_OF)), "record_offset") == expected
+
+
 def test_one_run_across_midnight(spark, location):
     topic = records(
         spark,
