@@ -23,7 +23,6 @@ from pagetide.sources.exports import as_json
 _LOCATIONS = {
     "text": "folder of text files with the raw feed",
     "feed": "Parquet folder of feed lines",
-    "rejected": "folder for data lines that are not JSON",
     "topic": "Parquet folder of topic records, or kafka://HOST:PORT/TOPIC",
     "events": "folder of typed events by date",
     "archive": "Parquet folder of archived events",
@@ -66,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         return own
 
     command(commands.capture, "text", "feed")
-    command(commands.relay, "feed", "topic", "rejected", "progress")
+    command(commands.relay, "feed", "topic", "progress")
     command(commands.ingest, "topic", "tables", "progress")
     command(commands.land, "topic", "events", "progress")
     live = command(commands.live, "topic", "tables", "progress")

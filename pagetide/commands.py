@@ -1,4 +1,4 @@
-"""What each command of the command line does. The first docstring line is its help text."""
+"""What each command of the command line does. Its docstring is its help text."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagetide.analytics.estimates import CREATOR_SKETCHES
 from pagetide.end_to_end import run_all_stages
 from pagetide.events.feed import read_captures
 from pagetide.plans.catalog import QUERIES
@@ -19,10 +20,10 @@ from pagetide.statistics import backfill as history
 from pagetide.statistics import refresh
 from pagetide.statistics.tables import BOT_PAGES, BUSIEST_USERS, HOURLY_PAGES, STATISTICS
 from pagetide.statistics.windows import Windows
-from pagetide.streaming import bursts, counters, dedupe, profiles
+from pagetide.streaming import bursts, counters, dedupe, domain_counts, profiles, talk_pages
 from pagetide.streaming.ingest import run_ingest
 from pagetide.streaming.landing import read_landed, start_landing
-from pagetide.streaming.relay import relay_feed
+from pagetide.streaming.relay import start_relay
 from pagetide.streaming.responses import RESPONSES, start_responding
 from pagetide.streaming.runner import Runner, wait_for
 
@@ -65,7 +66,7 @@ def capture(spark: SparkSession, args: Namespace) -> None:
 def relay(spark: SparkSession, args: Namespace) -> None:
     """Publish the JSON of the feed's data lines to the topic, and set other data lines aside."""
     lines = stream_parquet(spark, args.feed, FEED_LINES)
-    relay_feed(lines, open_topic(spark, args.topic), args.rejected, _runner(args))
+    wait_for(start_relay(lines, open_topic(spark, args.topic), _runner(args)))
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -131,6 +132,10 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         *(table.spec for table in (*SERVING_TABLES, *STATISTICS)),
         *(spec for spec, _ in LIVE_TABLES.values()),
         *history.HISTORY_TABLES,
+        domain_counts.DOMAIN_PAGE_COUNTS,
+        domain_counts.COUNTED_PAGES,
+        talk_pages.TALK_PAGE_PAIRS,
+        CREATOR_SKETCHES,
         RESPONSES,
     ]
     for spec in specs:

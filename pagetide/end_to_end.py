@@ -11,20 +11,20 @@ from pagetide.sources.topic import FolderTopic
 from pagetide.statistics.refresh import run_statistics
 from pagetide.statistics.summaries import domain_report
 from pagetide.streaming.ingest import run_ingest
-from pagetide.streaming.relay import relay_feed
-from pagetide.streaming.runner import Runner
+from pagetide.streaming.relay import start_relay
+from pagetide.streaming.runner import Runner, wait_for
 from pagetide.workspace import run_together
 
 
 def run_all_stages(lines: DataFrame, location: str, as_of: datetime) -> DataFrame:
     """Take the new ``lines`` of a streamed feed through every stage, and report on each domain.
 
-    The topic, the rejected lines, the progress and all tables are kept under ``location``, so
-    a later run continues where this one ended.
+    The topic, the streams' progress and all tables are kept under ``location``, so a later run
+    continues where this one ended.
     """
     spark = lines.sparkSession
     topic, runner = FolderTopic(spark, f"{location}/topic"), Runner(f"{location}/progress")
-    relay_feed(lines, topic, f"{location}/rejected", runner)
+    wait_for(start_relay(lines, topic, runner))
     run_together(
         spark,
         lambda: run_ingest(topic.stream(), location, runner),

@@ -11,8 +11,8 @@ from pagetide.quality.repair import republish_missing
 from pagetide.schemas import EVENT_COLUMNS
 from pagetide.sources.inputs import read_input, stream_input
 from pagetide.sources.topic import FolderTopic
-from pagetide.streaming.relay import read_rejected, relay_feed
-from pagetide.streaming.runner import Runner
+from pagetide.streaming.relay import start_relay
+from pagetide.streaming.runner import Runner, wait_for
 from pagetide.workspace import scratch_folder
 
 
@@ -21,13 +21,11 @@ def relay_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     topic = FolderTopic(spark, f"{folder}/topic")
     lines = stream_input(spark, data_dir, "feed_lines")
-    relay_feed(lines, topic, f"{folder}/rejected", Runner(f"{folder}/progress"))
-    published = creations(topic.read(), "record_offset", "payload", "event_id").selectExpr(
-        "record_offset AS line_id", "string(payload) AS message", "true AS published", "event_id"
-    )
-    rejected = read_rejected(spark, f"{folder}/rejected").selectExpr(
-        "line_id", "message", "false AS published", "string(NULL) AS event_id"
-    )
+    wait_for(start_relay(lines, topic, Runner(f"{folder}/progress")))
+    line = ("record_offset AS line_id", "string(payload) AS message")
+    events = creations(topic.read(), "record_offset", "payload", "event_id")
+    published = events.selectExpr(*line, "true AS published", "event_id")
+    rejected = topic.dead_letters().selectExpr(*line, "false AS published", "NULL AS event_id")
     return published.unionByName(rejected)
 
 

@@ -1,28 +1,33 @@
 """The message topic, in Kafka or as a folder of Parquet records.
 
-Both give rows of ``schemas.TOPIC_RECORDS``, so jobs need not know which one they read.
+Both give rows of ``schemas.TOPIC_RECORDS``, so jobs need not know which one they read. Beside
+each topic is a dead-letter topic for the messages that were rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagetide.schemas import TOPIC_RECORDS
+from pagetide.schemas import TOPIC_RECORDS, Schema
 from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_parquet, stream_parquet
 
 TOPIC_NAME = "page_create"
 # The partition of the records that this library appends to a folder topic.
 OWN_PARTITION = 0
+
+_DEAD_LETTERS = ".rejected"
 _KAFKA_SCHEME = "kafka://"
+# Spark puts a column that names subfolders last, and ``topic`` may be one.
+_IN_FOLDERS: Schema = dict(sorted(TOPIC_RECORDS.items(), key=lambda column: column[0] == "topic"))
 
 
-def as_records(rows: DataFrame, message: str, offset: str, sent_at: str) -> DataFrame:
+def as_records(rows: DataFrame, message: str, offset: str, sent_at: str, *kept: str) -> DataFrame:
     """Keyless records with ``message`` as UTF-8 bytes. The arguments are SQL expressions."""
     return rows.selectExpr(
         f"bigint({offset}) AS record_offset",
@@ -31,6 +36,7 @@ def as_records(rows: DataFrame, message: str, offset: str, sent_at: str) -> Data
         f"{sent_at} AS ingest_ts",
         "binary(NULL) AS record_key",
         f"binary({message}) AS payload",
+        *kept,
     )
 
 
@@ -43,11 +49,15 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All records sent so far."""
-        return read_parquet(self.spark, self.path, TOPIC_RECORDS)
+        return _of_one_topic(read_parquet(self.spark, self.path, _IN_FOLDERS))
 
     def stream(self) -> DataFrame:
         """The records as a stream, from the first one on."""
-        return stream_parquet(self.spark, self.path, TOPIC_RECORDS)
+        return _of_one_topic(stream_parquet(self.spark, self.path, _IN_FOLDERS))
+
+    def dead_letters(self) -> DataFrame:
+        """All records rejected so far."""
+        return _of_one_topic(read_parquet(self.spark, self.path, _IN_FOLDERS), rejected=True)
 
     def publish(self, records: DataFrame) -> None:
         """Append a batch of records."""
@@ -58,8 +68,9 @@ class FolderTopic:
         records.write.mode("append").parquet(self.path)
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        """A writer, yet to be started, that appends a stream of records."""
-        return records.writeStream.format("parquet").option("path", self.path)
+        """A writer for streamed records; those flagged ``rejected`` get a folder of their own."""
+        writer = _routed(records, TOPIC_NAME).writeStream.partitionBy("topic")
+        return writer.format("parquet").option("path", self.path)
 
 
 @dataclass(frozen=True)
@@ -77,33 +88,38 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All records sent so far."""
-        return from_kafka(self.spark.read.format("kafka").options(**self._reading()).load())
+        return from_kafka(self.spark.read.load(format="kafka", **self._reading()))
 
     def stream(self) -> DataFrame:
         """The records as a stream, from the first one on."""
-        return from_kafka(self.spark.readStream.format("kafka").options(**self._reading()).load())
+        return from_kafka(self.spark.readStream.load(format="kafka", **self._reading()))
+
+    def dead_letters(self) -> DataFrame:
+        """All records rejected so far."""
+        return replace(self, name=self.name + _DEAD_LETTERS).read()
 
     def publish(self, records: DataFrame) -> None:
         """Append a batch of records."""
-        to_kafka(records).write.format("kafka").options(**self._writing()).save()
+        accepted = records.withColumn("rejected", F.lit(False))
+        to_kafka(accepted, self.name).write.save(format="kafka", **self._connection())
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
-        """A writer, yet to be started, that appends a stream of records."""
-        return to_kafka(records).writeStream.format("kafka").options(**self._writing())
+        """A writer for streamed records; those flagged ``rejected`` go to ``<name>.rejected``."""
+        writer = to_kafka(records, self.name).writeStream
+        return writer.format("kafka").options(**self._connection())
+
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def _reading(self) -> dict[str, str]:
         return {
-            "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Splits a busy partition over several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **self.options,
+            **self._connection(),
         }
 
-    def _writing(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-
 
 Topic = FolderTopic | KafkaTopic
 
@@ -118,16 +134,26 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 def from_kafka(rows: DataFrame) -> DataFrame:
     """The Kafka source's columns as topic records."""
-    return rows.select(
-        F.col("offset").alias("record_offset"),
-        F.col("partition").cast("bigint").alias("record_partition"),
+    return rows.selectExpr(
+        "offset AS record_offset",
+        "bigint(partition) AS record_partition",
         "topic",
-        F.col("timestamp").alias("ingest_ts"),
-        F.col("key").alias("record_key"),
-        F.col("value").alias("payload"),
+        "timestamp AS ingest_ts",
+        "key AS record_key",
+        "value AS payload",
     )
 
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    """Topic records as the columns that the Kafka sink takes."""
-    return records.select(F.col("record_key").alias("key"), F.col("payload").alias("value"))
+def to_kafka(records: DataFrame, name: str) -> DataFrame:
+    """Records with the flag ``rejected`` as the columns that the Kafka sink takes."""
+    return _routed(records, name).selectExpr("topic", "record_key AS key", "payload AS value")
+
+
+def _routed(records: DataFrame, name: str) -> DataFrame:
+    topic = F.when(F.col("rejected"), name + _DEAD_LETTERS).otherwise(name)
+    return records.withColumn("topic", topic).drop("rejected")
+
+
+def _of_one_topic(stored: DataFrame, rejected: bool = False) -> DataFrame:
+    chosen = stored.where(f"endswith(topic, '{_DEAD_LETTERS}') = {rejected}")
+    return chosen.selectExpr(*TOPIC_RECORDS)

@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.feed import check_messages, parse_sse_lines
-from pagetide.schemas import Schema
-from pagetide.sources.inputs import read_parquet
 from pagetide.sources.topic import Topic, as_records
-from pagetide.streaming.runner import Runner, wait_for
+from pagetide.streaming.runner import Runner
 
-REJECTED_LINES: Schema = {"line_id": "bigint", "received_at": "timestamp", "message": "string"}
 
-
-def relay_feed(lines: DataFrame, topic: Topic, rejected_path: str, runner: Runner) -> None:
+def start_relay(lines: DataFrame, topic: Topic, runner: Runner) -> StreamingQuery:
     """Publish the JSON of each data line in the stream ``lines`` as one record.
 
-    A data line that is not JSON is set aside at ``rejected_path`` and stops nothing. A folder
-    topic gets each record exactly once, also across restarts, and Kafka at least once.
+    A data line that is not JSON stops nothing: the same pass sets it aside among the topic's
+    ``dead_letters``. A folder topic gets each record exactly once, also across restarts, with
+    the line's id as its offset. Kafka gets each at least once.
     """
     messages = check_messages(parse_sse_lines(lines))
-    records = as_records(messages.where("is_json"), "message", "line_id", "received_at")
-    rejected = messages.where("NOT is_json").selectExpr(*REJECTED_LINES).writeStream
-    wait_for(
-        runner.start("relay", topic.publisher(records)),
-        runner.start("rejects", rejected.format("parquet").option("path", rejected_path)),
-    )
-
-
-def read_rejected(spark: SparkSession, rejected_path: str) -> DataFrame:
-    """The data lines that the relay has set aside."""
-    return read_parquet(spark, rejected_path, REJECTED_LINES)
+    records = as_records(messages, "message", "line_id", "received_at", "NOT is_json AS rejected")
+    return runner.start("relay", topic.publisher(records))

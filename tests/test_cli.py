@@ -39,7 +39,7 @@ def test_from_a_capture_to_the_answers(spark, tmp_path, location, run):
         b"".join(b"event: message\ndata: " + payload(item) + b"\n\n" for item in sent)
     )
     run("capture @text @feed")
-    run("relay @feed @topic @rejected @progress")
+    run("relay @feed @topic @progress")
     assert run("ingest @topic @tables @progress") == ['{"skipped": {"users": 1, "pages": 0}}']
     run("land @topic @events @progress")
     run(f"statistics @events @tables {NOW}")

@@ -10,7 +10,8 @@ from pagetide.quality.repair import republish_missing
 from pagetide.schemas import FEED_LINES
 from pagetide.sources.inputs import read_input, stream_parquet
 from pagetide.sources.topic import FolderTopic
-from pagetide.streaming.relay import read_rejected, relay_feed
+from pagetide.streaming.relay import start_relay
+from pagetide.streaming.runner import wait_for
 from tests.building import (
     at,
     crash_before_commit,
@@ -78,11 +79,11 @@ def test_text_captures_keep_their_line_order_when_files_are_split(spark, tmp_pat
 
 
 def test_the_relay_resumes_without_losing_or_repeating_records(spark, tmp_path, runner):
-    topic, rejected = FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "rejected")
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
 
     def relay_after(lines: list[tuple]) -> None:
         path = deliver(tmp_path / "feed", FEED_LINES, lines)
-        relay_feed(stream_parquet(spark, path, FEED_LINES), topic, rejected, runner)
+        wait_for(start_relay(stream_parquet(spark, path, FEED_LINES), topic, runner))
 
     relay_after(numbered('data: {"é": 1}', "data: oops"))
     crash_before_commit(runner)
@@ -92,7 +93,7 @@ def test_the_relay_resumes_without_losing_or_repeating_records(spark, tmp_path,
         (2, None, '{"é": 1}'.encode()),
         (3, None, b"null"),
     ]
-    assert tuples(read_rejected(spark, rejected), "line_id", "message") == [(1, "oops")]
+    assert tuples(topic.dead_letters(), "record_offset", "payload") == [(1, b"oops")]
     with pytest.raises(ValueError, match="belongs to a stream"):
         topic.publish(records(spark, event()))
 

@@ -114,7 +114,11 @@ def test_kafka_rows_and_topic_records_convert_both_ways(spark):
     received = from_kafka(frame(spark, f"{columns}, timestamp timestamp", [sent]))
     assert received.dtypes == list(TOPIC_RECORDS.items())
     assert tuples(received) == [(9, 2, "t", at("30 22:00"), None, b"{}")]
-    assert tuples(to_kafka(received), "key", "value") == [(None, b"{}")]
+    flagged = received.selectExpr("*", "explode(array(false, true)) AS rejected")
+    assert tuples(to_kafka(flagged, "pages"), "topic", "key", "value") == [
+        ("pages", None, b"{}"),
+        ("pages.rejected", None, b"{}"),
+    ]
 
 
 def test_a_topic_is_opened_by_its_address(spark):

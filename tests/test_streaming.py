@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.plans.definitions import definition
-from pagetide.schemas import TOPIC_RECORDS
+from pagetide.schemas import FEED_LINES, TOPIC_RECORDS
 from pagetide.serving.tables import PAGES, USERS, project_pages, read_serving_tables
 from pagetide.sources.inputs import INPUT_SCHEMAS, read_input, stream_parquet
 from pagetide.sources.topic import FolderTopic
@@ -18,9 +18,10 @@ from pagetide.statistics.windows import window_bounds
 from pagetide.streaming import bursts, counters, dedupe, domain_counts, profiles, talk_pages
 from pagetide.streaming.ingest import run_ingest, start_ingest
 from pagetide.streaming.landing import read_landed, start_landing
+from pagetide.streaming.relay import start_relay
 from pagetide.streaming.responses import RESPONSES, start_responding
 from pagetide.streaming.runner import wait_for
-from tests.building import at, crash_before_commit, deliver, event, record
+from tests.building import at, crash_before_commit, deliver, event, payload, record
 from tests.comparing import assert_same_rows, dicts, plan_of, run_sql, tuples
 from tests.odd_tables import odd_tables
 
@@ -169,6 +170,26 @@ def test_a_running_ingest_follows_the_topic(spark, location, runner, topic_with)
         query.stop()
 
 
+def test_relay_and_ingest_run_side_by_side_from_an_empty_feed(spark, tmp_path, location, runner):
+    endless, feed = replace(runner, every="100 milliseconds"), tmp_path / "feed"
+    lines = stream_parquet(spark, deliver(feed, FEED_LINES, []), FEED_LINES)
+    topic, skipped = FolderTopic(spark, str(tmp_path / "topic")), []
+    relay = start_relay(lines, topic, endless)
+    ingest = start_ingest(
+        topic.stream(), location, endless, [PAGES], lambda _, count: skipped.append(count)
+    )
+    try:
+        texts = enumerate(["data: oops", f"data: {payload(event(page_id=7)).decode()}"])
+        deliver(feed, FEED_LINES, [(line_id, 1, at("30 22:00"), text) for line_id, text in texts])
+        relay.processAllAvailable()
+        ingest.processAllAvailable()
+    finally:
+        relay.stop()
+        ingest.stop()
+    assert tuples(PAGES.read(spark, location), "id") == [(7,)]
+    assert skipped == [0]
+
+
 def test_a_horizon_makes_old_windows_final_and_drops_their_state(
     spark, location, runner, topic_with
 ):
