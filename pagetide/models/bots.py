@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.events.creations import creations, having
@@ -56,16 +56,19 @@ def score_accounts(events: DataFrame) -> DataFrame:
     A high score without the flag points to an undeclared bot. Unless there are both bots and
     humans to learn from, everyone gets ``UNINFORMED_SCORE``.
     """
-    accounts = materialize(account_behaviour(events)).withColumn(
-        "features", array_to_vector(F.col("behaviour"))
+    accounts = materialize(account_behaviour(events))
+    examples = accounts.where("NOT held_out AND is_bot IS NOT NULL").select(
+        array_to_vector(F.col("behaviour")).alias("features"), *named(label="double(is_bot)")
     )
-    examples = accounts.where("NOT held_out AND is_bot IS NOT NULL").selectExpr(
-        "features", "double(is_bot) AS label"
-    )
-    result = ("user_id", "is_bot", "held_out")
     (both_kinds,) = examples.selectExpr("min(label) < max(label)").first()
-    if not both_kinds:
-        return accounts.select(*result, F.lit(UNINFORMED_SCORE).alias("score"))
+    score = _learn_score(examples) if both_kinds else F.lit(UNINFORMED_SCORE)
+    return accounts.select("user_id", "is_bot", "held_out", score.alias("score"))
+
+
+def _learn_score(examples: DataFrame) -> Column:
+    """The fitted model as an expression, its weights cut like the traits so that reruns agree."""
     model = LogisticRegression(regParam=0.003, tol=1e-3).fit(examples)
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(accounts).select(*result, score.alias("score"))
+    weights = [model.intercept, *model.coefficients]
+    inputs = ["1", *(f"behaviour[{place}]" for place in range(len(BEHAVIOUR)))]
+    margin = " + ".join(f"float({weight:.17e}) * double({x})" for weight, x in zip(weights, inputs))
+    return F.expr(f"1 / (1 + exp(-({margin})))")

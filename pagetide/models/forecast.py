@@ -31,6 +31,8 @@ _BURST_FACTOR = 2
 _DAYS_TO_TELL_A_BURST = 3
 # The wave of day and night need only exceed the noise; a shorter one needs this many times it.
 _NOISE_FACTOR = 4
+# Enough for any use, and few enough to hide the order in which the waves were summed.
+_DECIMALS = 6
 
 _ANGLE = f"2 * pi() * wave * hour_of_day / {HOURS_PER_DAY}"
 _LAST_WAVE = HOURS_PER_DAY // 2
@@ -94,7 +96,7 @@ def _mean_day(counts: DataFrame, midnight: int) -> DataFrame:
             "domain",
             "hour_of_day",
             "mean",
-            "IF(days > 1, (square - mean * mean) / (days - 1), square) AS noise",
+            "IF(days > 1, greatest(square - mean * mean, 0) / (days - 1), square) AS noise",
             f"{daily_mean('seen')} - mean AS burst",
         )
     )
@@ -128,5 +130,5 @@ def _predict(waves: DataFrame) -> DataFrame:
     return (
         waves.selectExpr("*", f"explode(sequence(0L, {HOURS_PER_DAY - 1})) AS hour_of_day")
         .groupBy("domain", "hour_of_day")
-        .agg(*named(forecast=f"greatest(0D, sum({height}))"))
+        .agg(*named(forecast=f"bround(greatest(0D, sum({height})), {_DECIMALS})"))
     )

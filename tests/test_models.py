@@ -30,7 +30,7 @@ def test_held_out_bots_score_higher_than_held_out_humans(spark, large_sample_dir
     assert area_under_curve >= 0.95
 
 
-def test_scores_use_neither_held_out_flags_nor_names_nor_groups(spark, sample_dir):
+def test_scores_use_neither_held_out_flags_nor_names_nor_groups(spark, sample_dir, many_tasks):
     events = read_input(spark, sample_dir, "page_events")
     flipped = "IF(performer.user_id % 5 = 0, NOT performer.user_is_bot, performer.user_is_bot)"
     disguised = (
@@ -41,9 +41,9 @@ def test_scores_use_neither_held_out_flags_nor_names_nor_groups(spark, sample_di
     )
     before, after = (
         dict(tuples(score_accounts(rows), "user_id", "score"))
-        for rows in (events, events.withColumn("performer", disguised))
+        for rows in (events, events.withColumn("performer", disguised).repartition(5))
     )
-    assert after == pytest.approx(before, abs=1e-9)
+    assert after == before
 
 
 def test_every_odd_user_is_labelled_and_scored(spark, odd_dir):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from pagetide.plans.catalog import QUERIES
@@ -34,5 +36,6 @@ def test_empty_tables(spark, empty_dir, name):
     assert_same_rows(dicts(QUERIES[name](spark, empty_dir)), expected)
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in QUERIES.values())
+def test_the_readme_says_what_every_query_is_for():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert not [name for name, run in QUERIES.items() if f"`{name}`: {run.__doc__}" not in readme]
