@@ -14,10 +14,12 @@ from pagetide.statistics.windows import SLOT, Windows, with_slot
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 KB.
 _SKETCH_BITS = 14
-# With this many counters, no user's count is off by more than 0.03% of all events.
-_TRACKED_USERS = 10_000
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size misses a quantile's rank by less than 0.1%, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 4096
+# Every scan task sends a summary of a large group. Shards keep one task from merging them all.
+_SHARDS = 64
+# With users hashed to the shards, this keeps every count within about 0.01% of all events.
+_COUNTERS_PER_SHARD = 750
 
 CREATOR_SKETCHES = TableSpec(
     "creator_sketches",
@@ -67,11 +69,13 @@ def window_creators(events: DataFrame, windows: Windows = Windows()) -> DataFram
 def heavy_creators(events: DataFrame, k: int = TOP_USERS) -> DataFrame:
     """About the ``k`` busiest users of all time, with their exact counts.
 
-    A frequent-items sketch picks them without a count for every user, and a second scan counts
-    just them. Users too alike for the sketch to tell apart fill the list in any order.
+    Frequent-items sketches pick them without a count for every user, and a second scan counts
+    just them. Users too alike for the sketches to tell apart fill the list in any order.
     """
     pages = having(creations(events, "user_id"), "user_id")
-    (chosen,) = pages.selectExpr(f"approx_top_k(user_id, {k}, {_TRACKED_USERS}).item").first()
+    sketch = f"approx_top_k(user_id, {k}, {max(k, _COUNTERS_PER_SHARD)})"
+    by_shard = pages.groupBy(F.pmod(F.xxhash64("user_id"), _SHARDS)).agg(*named(top=sketch))
+    chosen = [row.item for row in by_shard.select(F.inline("top")).orderBy(F.desc("count")).take(k)]
     while len(chosen) < k:
         others = pages.where(~F.col("user_id").isin(chosen)).take(k - len(chosen))
         if not others:
@@ -88,11 +92,15 @@ def heavy_creators(events: DataFrame, k: int = TOP_USERS) -> DataFrame:
 
 def page_size_quantiles(events: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of page size, per domain and kind of user."""
-    quantiles = f"approx_percentile(rev_len, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
+    pages = having(creations(events, "domain", "rev_len", "is_bot"), "domain", "rev_len")
+    sketch = f"kll_sketch_agg_bigint(rev_len, {_QUANTILE_SKETCH_SIZE})"
+    sizes = "kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch), array(0.5D, 0.9D, 0.99D))"
     return (
-        having(creations(events, "domain", "rev_len", "is_bot"), "domain", "rev_len")
-        .groupBy("domain", *named(by_bot="is_bot IS true"))
-        .agg(*named(created_pages="count(*)", sizes=quantiles))
+        pages.selectExpr("*", "is_bot IS true AS by_bot", f"spark_partition_id() % {_SHARDS} shard")
+        .groupBy("domain", "by_bot", "shard")
+        .agg(*named(pages="count(*)", sketch=sketch))
+        .groupBy("domain", "by_bot")
+        .agg(*named(created_pages="sum(pages)", sizes=sizes))
         .selectExpr(
             "* EXCEPT (sizes)",
             "sizes[0] AS p50_bytes",

@@ -64,11 +64,11 @@ def export_user_page_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every user's list of pages as one JSON line, and return the written lines."""
     export = JsonExport(spark, scratch_folder(spark))
     export.replace(views.page_lists(read_input(spark, data_dir, "stored_users")))
-    parsed = "inline(array(from_json(value, 'id bigint, pages_ids array<bigint>')))"
-    return (
-        export.lines()
-        .selectExpr("value", parsed)
-        .selectExpr("id", "bigint(size(pages_ids)) AS number_of_pages", "value AS body")
+    # A line like {"id":7,"pages_ids":[31,null]} has one comma per page, and may be very long.
+    return export.lines().selectExpr(
+        "bigint(split_part(substring_index(value, ',', 1), ':', 2)) AS id",
+        "bigint(octet_length(value) - octet_length(replace(value, ','))) AS number_of_pages",
+        "value AS body",
     )
 
 

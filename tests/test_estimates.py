@@ -7,7 +7,12 @@ from math import ceil, floor
 
 import pytest
 
-from pagetide.analytics.estimates import estimate_creators, heavy_creators, sketch_creators
+from pagetide.analytics.estimates import (
+    estimate_creators,
+    heavy_creators,
+    page_size_quantiles,
+    sketch_creators,
+)
 from pagetide.plans import analytics
 from pagetide.plans.definitions import definition
 from pagetide.sources.inputs import input_path
@@ -79,7 +84,13 @@ def test_page_size_quantiles(spark, data_dir):
             assert last_place >= floor((share - 0.005) * pages)
 
 
-def test_all_creators_are_heavy_if_there_are_few(spark):
+def test_quantiles_are_sizes_that_occur_however_large(spark):
+    sizes = [-1, 2**53 + 1, 2**63 - 2]
+    events = archive(spark, *(event(rev_len=size) for size in sizes))
+    assert tuples(page_size_quantiles(events)) == [("a.example", False, 3, *sizes[1:], sizes[2])]
+
+
+def test_all_creators_are_heavy_if_there_are_few(spark, many_tasks):
     events = archive(spark, *(event(user=user) for user in (4, 4, 9, None)))
     assert heavy_creators(events).collect() == [(4, 2), (9, 1)]
 
