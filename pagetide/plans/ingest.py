@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
-from pagetide.serving.tables import PAGES, USERS, ServingTable, compact_archive
+from pagetide.serving.tables import PAGES, USERS, ServingTable, compact_archive, read_serving_tables
 from pagetide.sources.inputs import read_input, stream_input
+from pagetide.sources.topic import FolderTopic
 from pagetide.streaming.ingest import run_ingest
 from pagetide.streaming.landing import read_landed, start_landing
 from pagetide.streaming.runner import Runner, wait_for
 from pagetide.workspace import scratch_folder
 
 
+def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill new users and pages tables from the topic, with a stop midway and a restart."""
+    folder = scratch_folder(spark)
+    topic, runner = FolderTopic(spark, f"{folder}/topic"), Runner(f"{folder}/progress")
+    # The later records arrive while the job is down.
+    for arrived in _earlier_and_later(read_input(spark, data_dir, "topic_records")):
+        topic.publish(arrived)
+        run_ingest(topic.stream(), folder, runner)
+    return read_serving_tables(spark, folder)
+
+
 def ingest_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the stored users table, and return that table."""
     return _ingest_into_copy(spark, data_dir, USERS, "stored_users")
@@ -44,6 +57,13 @@ def compact_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_archive(read_input(spark, data_dir, "page_events"), scratch_folder(spark)).read()
 
 
+def _earlier_and_later(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records up to their mean ingest time, and those after it."""
+    (midway,) = records.selectExpr("bigint(coalesce(avg(unix_seconds(ingest_ts)), 0))").first()
+    earlier = F.expr(f"ingest_ts <= timestamp_seconds({midway})")
+    return records.where(earlier), records.where(~earlier)
+
+
 def _ingest_into_copy(
     spark: SparkSession, data_dir: str, table: ServingTable, stored: str
 ) -> DataFrame:
