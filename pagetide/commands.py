@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetide.analytics.estimates import CREATOR_SKETCHES
 from pagetide.end_to_end import run_all_stages
-from pagetide.events.feed import read_captures
 from pagetide.plans.catalog import QUERIES
 from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS, PAGE_EVENTS
 from pagetide.serving import reads, views
 from pagetide.serving.tables import PAGES, SERVING_TABLES, USERS
+from pagetide.sources.captures import import_captures
 from pagetide.sources.inputs import read_parquet, stream_parquet
 from pagetide.sources.topic import open_topic
 from pagetide.statistics import backfill as history
@@ -59,8 +59,8 @@ READS = {
 
 
 def capture(spark: SparkSession, args: Namespace) -> None:
-    """Turn text captures of the feed, one file per connection, into a new folder of feed lines."""
-    read_captures(spark, args.text).write.parquet(args.feed)
+    """Add new text captures of the feed, one file per connection, to the folder of feed lines."""
+    import_captures(spark, args.text, args.feed)
 
 
 def relay(spark: SparkSession, args: Namespace) -> None:

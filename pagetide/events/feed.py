@@ -2,38 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import latest_known, named
 from pagetide.functions.clock import epoch_ms_to_string, floor_divide
 from pagetide.functions.json_text import is_json, variant_as, with_json
 from pagetide.operators.joins import measured
-from pagetide.operators.ranking import number_rows
 
 _SPACE = r"\p{IsWhite_Space}"
 _FIELD_NAMES = ("data", "event", "id")
 _LAST_MS_OF_YEAR_9999 = 253_402_300_799_999
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """Text files, each the capture of one connection, as feed lines.
-
-    Lines are numbered from 1 through the files in the order of their names. A file's time of
-    last change stands in for the time at which its lines were received.
-    """
-    text = spark.read.text(path).selectExpr(
-        "value AS line_text",
-        "_metadata.file_modification_time AS received_at",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place",
-    )
-    return number_rows(text, [], ["file", "split_start", "place"]).selectExpr(
-        "list_position AS line_id", "xxhash64(file) AS connection_id", "received_at", "line_text"
-    )
-
-
 def parse_sse_lines(lines: DataFrame) -> DataFrame:
     """The lines whose first token is exactly ``data:``, with the other tokens as ``message``.
 

@@ -8,7 +8,8 @@ from pagetide.events import feed
 from pagetide.plans.definitions import definition
 from pagetide.quality.repair import republish_missing
 from pagetide.schemas import FEED_LINES
-from pagetide.sources.inputs import read_input, stream_parquet
+from pagetide.sources.captures import import_captures
+from pagetide.sources.inputs import read_input, read_parquet, stream_parquet
 from pagetide.sources.topic import FolderTopic
 from pagetide.streaming.relay import start_relay
 from pagetide.streaming.runner import wait_for
@@ -66,16 +67,20 @@ def test_the_last_id_line_gives_the_resume_position_even_if_time_steps_back(spar
     ]
 
 
-def test_text_captures_keep_their_line_order_when_files_are_split(spark, tmp_path, many_tasks):
-    captures = {name: [f"data: {name}{i}" if i % 3 else "" for i in range(200)] for name in "ab"}
-    for name, texts in captures.items():
-        (tmp_path / name).write_text("".join(f"{text}\r\n" for text in texts))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = tuples(feed.read_captures(spark, str(tmp_path)))
+def test_text_captures_are_imported_once_and_in_order_when_split(spark, tmp_path, many_tasks):
+    captures = {name: [f"data: {name}{i}" if i % 3 else "" for i in range(200)] for name in "abc"}
+    text_path, feed_path = tmp_path / "text", str(tmp_path / "feed")
+    text_path.mkdir()
+    for names in ("ba", "c", ""):
+        for name in names:
+            (text_path / name).write_text("".join(f"{text}\r\n" for text in captures[name]))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            import_captures(spark, str(text_path), feed_path)
+    lines = tuples(read_parquet(spark, feed_path, FEED_LINES))
     assert [(row[0], row[3]) for row in lines] == list(enumerate(sum(captures.values(), []), 1))
-    (first_connection,) = {row[1] for row in lines[:200]}
-    (second_connection,) = {row[1] for row in lines[200:]}
-    assert first_connection != second_connection
+    connections = [row[1] for row in lines[::200]]
+    assert len(set(connections)) == 3
+    assert [row[1] for row in lines] == [one for one in connections for _ in range(200)]
 
 
 def test_the_relay_resumes_without_losing_or_repeating_records(spark, tmp_path, runner):
