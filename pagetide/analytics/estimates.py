@@ -96,8 +96,8 @@ def page_size_quantiles(events: DataFrame) -> DataFrame:
     sketch = f"kll_sketch_agg_bigint(rev_len, {_QUANTILE_SKETCH_SIZE})"
     sizes = "kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(sketch), array(0.5D, 0.9D, 0.99D))"
     return (
-        pages.selectExpr("*", "is_bot IS true AS by_bot", f"spark_partition_id() % {_SHARDS} shard")
-        .groupBy("domain", "by_bot", "shard")
+        pages.withColumn("shard", F.spark_partition_id() % _SHARDS)
+        .groupBy("domain", *named(by_bot="is_bot IS true"), "shard")
         .agg(*named(pages="count(*)", sketch=sketch))
         .groupBy("domain", "by_bot")
         .agg(*named(created_pages="sum(pages)", sizes=sizes))

@@ -50,7 +50,12 @@ def name_history(users: DataFrame, period: timedelta = MINUTE) -> DataFrame:
         )
     )
     return joined_up.unionByName(inner).selectExpr(
-        "id", "int(version) AS version", "name", "valid_from", "valid_to", "pages number_of_pages"
+        "id",
+        "int(version) AS version",
+        "name",
+        "valid_from",
+        "valid_to",
+        "pages AS number_of_pages",
     )
 
 

@@ -19,10 +19,11 @@ _TARGET = f"left({_AFTER_OPENING}, nullif(instr({_AFTER_OPENING}, ']]'), 0) - 1)
 def recreated_titles(events: DataFrame) -> DataFrame:
     """Titles created under several page ids on one domain, a sign of deleted pages."""
     required = (*_PAGE, "page_id")
+    # Two rows per event give both distinct counts; two count(DISTINCT) would make three.
+    id_and_name = "stack(2, true, page_id, false, user_name) AS (is_id, item)"
     return (
         having(creations(events, *required, "user_name", "event_time"), *required)
-        # Two rows per event give both distinct counts; two count(DISTINCT) would make three.
-        .selectExpr(*_PAGE, "event_time", "stack(2, true, page_id, false, user_name) (is_id, item)")
+        .selectExpr(*_PAGE, "event_time", id_and_name)
         .groupBy(*_PAGE, "is_id", "item")
         .agg(*named(first_time="min(event_time)", last_time="max(event_time)"))
         .groupBy(*_PAGE)
@@ -48,6 +49,7 @@ def resolve_redirects(archive: DataFrame) -> DataFrame:
     unsettled = first_hops.where("status IS NULL")
     targets = unsettled.selectExpr("domain", "reached AS page_title").distinct()
     chain_ends = first_hops.where("status IS NOT NULL").join(targets, _PAGE, "left_semi")
+    # The chain ends come back with their one hop, and are among the first hops already.
     followed = _follow(materialize(unsettled.unionByName(chain_ends))).where("hops > 1")
     return (
         first_hops.where("status IS NOT NULL")
@@ -92,11 +94,10 @@ def _follow(paths: DataFrame) -> DataFrame:
         onward = paths.selectExpr(
             "domain", "page_title AS reached", "struct(reached, hops, status) AS onward"
         )
-        longer = lookup(paths.where("status IS NULL"), onward, ["domain", "reached"], _PAGE)
-        paths = materialize(
-            longer.selectExpr(*_PAGE, "onward.reached", "hops + onward.hops hops", "onward.status")
-            .unionByName(paths.where("status IS NOT NULL"))
-            .hint("rebalance")
+        met = lookup(paths.where("status IS NULL"), onward, ["domain", "reached"], _PAGE)
+        longer = met.selectExpr(
+            *_PAGE, "onward.reached", "hops + onward.hops AS hops", "onward.status"
         )
+        paths = materialize(longer.unionByName(paths.where("status IS NOT NULL")).hint("rebalance"))
         before, unsettled = unsettled, paths.where("status IS NULL").count()
     return paths

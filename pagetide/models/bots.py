@@ -14,7 +14,7 @@ from pagetide.workspace import materialize
 HELD_OUT = "user_id % 5 = 0"
 UNINFORMED_SCORE = 0.5
 
-_LOG_SIZE = "log1p(greatest(rev_len, 0))"
+_LOG_SIZE = "log1p(rev_len)"
 _LOG_NOTE = "log1p(octet_length(comment))"
 _ACTIVE_SECONDS = "(double(max(event_time)) - double(min(event_time)))"
 
@@ -22,10 +22,10 @@ _ACTIVE_SECONDS = "(double(max(event_time)) - double(min(event_time)))"
 BEHAVIOUR = {
     "volume": "ln(count(*))",
     "single_page": "int(count(*) = 1)",
-    "experience": "log1p(greatest(max(edit_count), 0))",
+    "experience": "log1p(max(edit_count))",
     "pause": f"log1p({_ACTIVE_SECONDS} / count(*))",
-    "size": f"avg({_LOG_SIZE}) FILTER (WHERE rev_len IS NOT NULL)",
-    "size_spread": f"sqrt(stddev_pop({_LOG_SIZE}) FILTER (WHERE rev_len IS NOT NULL))",
+    "size": f"avg({_LOG_SIZE})",
+    "size_spread": f"sqrt(stddev_pop({_LOG_SIZE}))",
     "note_spread": f"sqrt(stddev_pop({_LOG_NOTE}))",
     "one_note": "int(count(comment) > 1 AND min(note_hash) = max(note_hash))",
     "noted_share": "avg(int(coalesce(comment, '') != ''))",

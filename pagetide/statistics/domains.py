@@ -1,6 +1,6 @@
 """Pages per domain: by the hour, and by bots over a window.
 
-The functions take flat ``events.creations`` and return one row per domain and period;
+The functions take the flat columns of ``creations`` and return one row per domain and period;
 ``statistics.tables`` nests these into the stored lists.
 """
 

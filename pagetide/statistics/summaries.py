@@ -18,8 +18,9 @@ def list_entries(spark: SparkSession, location: str) -> DataFrame:
     """Every list entry of the three tables: its position, its domain or user, and its pages."""
 
     def entries(statistic: Statistic) -> DataFrame:
-        rows = statistic.read(spark, location)
-        return rows.selectExpr("*", f"posexplode({statistic.entries}) (place, entry)").selectExpr(
+        each_entry = f"posexplode({statistic.entries}) AS (place, entry)"
+        rows = statistic.read(spark, location).selectExpr("*", each_entry)
+        return rows.selectExpr(
             f"'{statistic.name}' AS table_name",
             "time_start",
             "time_end",

@@ -117,7 +117,8 @@ class Windows:
         inside = self.covered(events)
         sums = named(**{name: f"sum({amount})" for name, amount in amounts.items()})
         if self.is_single:
-            return inside.groupBy(*by).agg(*sums).selectExpr(f"{self.starts[0]}L start_hour", "*")
+            start = f"bigint({self.starts[0]}) AS start_hour"
+            return inside.groupBy(*by).agg(*sums).selectExpr(start, "*")
         slots = with_slot(inside).groupBy(*SLOT, *by).agg(*sums)
         totals = (F.sum(name).alias(name) for name in amounts)
         return self.spread(slots).groupBy("start_hour", *by).agg(*totals)
