@@ -84,20 +84,27 @@ def _first_hops(archive: DataFrame) -> DataFrame:
 
 
 def _follow(paths: DataFrame) -> DataFrame:
-    """Extend each path without a status by the path of the title it has reached, repeatedly.
+    """Double the paths until all have a status, except those that never end.
 
     A chain that is still too long for one pass has a shorter tail that the pass does settle.
     So once a pass settles nothing, all that is left runs in circles.
     """
     before, unsettled = 0, paths.where("status IS NULL").count()
     while unsettled not in (0, before):
-        onward = paths.selectExpr(
-            "domain", "page_title AS reached", "struct(reached, hops, status) AS onward"
-        )
-        met = lookup(paths.where("status IS NULL"), onward, ["domain", "reached"], _PAGE)
-        longer = met.selectExpr(
-            *_PAGE, "onward.reached", "hops + onward.hops AS hops", "onward.status"
-        )
-        paths = materialize(longer.unionByName(paths.where("status IS NOT NULL")).hint("rebalance"))
+        paths = materialize(_doubled(paths))
         before, unsettled = unsettled, paths.where("status IS NULL").count()
     return paths
+
+
+def _doubled(paths: DataFrame) -> DataFrame:
+    """Extend each path without a status by the path of the title that it has reached."""
+    asking = paths.selectExpr("*", "IF(status IS NULL, reached, NULL) AS via")
+    onward = paths.selectExpr(
+        "domain", "page_title AS via", "struct(reached, hops, status) AS onward"
+    )
+    return lookup(asking, onward, ["domain", "via"], _PAGE).selectExpr(
+        *_PAGE,
+        "coalesce(onward.reached, reached) AS reached",
+        "hops + coalesce(onward.hops, 0) AS hops",
+        "coalesce(status, onward.status) AS status",
+    )
