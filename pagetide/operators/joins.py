@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.workspace import materialize
 
-_SALT = "_salt"
-_MIN_SALTS = 64
+SALT = "_salt"
+# A key is hot once it fills this part of an average task; its salts are of that size too.
+_HOT_SHARE = 0.5
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -41,19 +42,44 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to ``answers`` with few rows per key.
 
-    Small answers are broadcast. Otherwise the rows of each key are salted by the columns
-    ``spread_by``, and an answer is copied once for every salt that asks for it: a hot key is
-    spread over all tasks, while a key that occurs once still moves one answer. ``how`` is
-    ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    Small answers are broadcast. Otherwise the hot keys of ``rows`` are salted by the columns
+    ``spread_by``. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     if fits_broadcast(answers):
         return rows.join(F.broadcast(answers), list(on), how)
     if fits_broadcast(rows):
         return rows.join(narrow_to(answers, rows, on), list(on), how)
-    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), salts))
-    copies = salted.select(*on, _SALT).distinct().join(answers, list(on))
-    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
+    salted, copies = spread_hot_keys(rows, answers, on, spread_by)
+    return salted.join(copies, [*on, SALT], how).drop(SALT)
+
+
+def spread_hot_keys(
+    rows: DataFrame, answers: DataFrame, on: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a column ``SALT``, which balances their join if it is added to ``on``.
+
+    The keys of ``rows`` are counted first. A hot key gets salts in proportion to its rows, and
+    its answers are copied to each of them. Every other key has the one salt 0.
+    """
+    spark = rows.sparkSession
+    shares = int(int(spark.conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE)
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    salts = F.ceil(F.col("_rows") * shares / counts.select(F.sum("_rows")).scalar())
+    # Each hot key holds more than one of the shares, so there are fewer keys than shares.
+    hot = counts.select(*on, salts.alias("_salts")).where("_salts > 1")
+    known = spark.createDataFrame(hot.toArrow(), hot.schema)
+    known = known.toDF(*(f"_hot_{name}" for name in on), "_salts")
+    is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(known), is_hot, "left")
+        return marked.withColumn(SALT, salt).drop(*known.columns)
+
+    salt_count = F.expr("coalesce(_salts, 1)")
+    return (
+        with_salt(rows, F.pmod(F.xxhash64(*spread_by), salt_count)),
+        with_salt(answers, F.explode(F.sequence(F.lit(0), salt_count - 1))),
+    )
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

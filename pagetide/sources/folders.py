@@ -17,6 +17,10 @@ class Folder:
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def is_file(self) -> bool:
         """Whether the path names a file rather than a folder."""
         return self._files.isFile(self._path)
