@@ -6,7 +6,7 @@ dictionary trained on serialized ids gives each frame the context that a block w
 ::
 
     store.json        the id type and the dictionary's SHA-256; written last
-    dictionary.zstd   the dictionary; empty if there was too little data to train one
+    dictionary.zstd   the dictionary
     frames/*.bin      frames end to end; files and frames are in ascending order of doc_id
     index/            Parquet: doc_id, file, offset, frame_bytes, start, n_tokens
 
@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
+from pagetide.llm.dictionaries import load_dictionary, train_dictionary
 from pagetide.llm.texts import chunks_of
 from pagetide.llm.tokens import Encoder
 from pagetide.llm.training import sample_texts
@@ -66,7 +67,7 @@ class _Frames:
         if (first := next(batches, None)) is None:
             return
         compressor = zstandard.ZstdCompressor(
-            level, self._shared(), write_checksum=True, write_dict_id=False
+            level, load_dictionary(self.dictionary), write_checksum=True, write_dict_id=False
         )
         file = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.bin"
         width, offset, start = np.dtype(self.id_type).itemsize, 0, 0
@@ -90,7 +91,7 @@ class _Frames:
 
     def fetch(self, entries: Iterable[dict]) -> Iterator[np.ndarray]:
         """The ids behind each index entry. Frames that follow each other take a single read."""
-        decompressor = zstandard.ZstdDecompressor(self._shared())
+        decompressor = zstandard.ZstdDecompressor(load_dictionary(self.dictionary))
         for file, in_file in groupby(entries, itemgetter("file")):
             with _open(f"{self.uri}/frames/{file}") as source:
                 for offset, sizes in _stretches(in_file):
@@ -99,9 +100,6 @@ class _Frames:
                         ids = decompressor.decompress(frames.read(size))
                         yield np.frombuffer(ids, self.id_type).astype("<u4")
 
-    def _shared(self) -> zstandard.ZstdCompressionDict | None:
-        return zstandard.ZstdCompressionDict(self.dictionary) if self.dictionary else None
-
 
 class TokenStore:
     """A finished store. Opening it fails if the dictionary is not the one it was written with."""
@@ -151,9 +149,10 @@ def write_token_store(
         raise FileExistsError(f"{path} is not empty.")
     encode = encoder.for_tasks(spark)
     samples = [encode(text.encode()) for text in sample_texts(docs, sample_documents)]
-    frames = _Frames(folder.uri(), encoder.id_type.str, _train(samples, dictionary_bytes, level))
+    dictionary = train_dictionary(samples, dictionary_bytes, level)
+    frames = _Frames(folder.uri(), encoder.id_type.str, dictionary)
     with _create(f"{frames.uri}/{_DICTIONARY}") as output:
-        output.write(frames.dictionary)
+        output.write(dictionary)
 
     texts = docs.selectExpr("bigint(doc_id)", "binary(make_valid_utf8(nvl(text, ''))) AS text")
     entries = materialize(
@@ -162,21 +161,12 @@ def write_token_store(
         )
     )
     _counted_across_files(entries).write.parquet(f"{folder.path}/index")
-    digest = hashlib.sha256(frames.dictionary).hexdigest()
+    digest = hashlib.sha256(dictionary).hexdigest()
     description = {"id_type": frames.id_type, "dictionary_sha256": digest}
     folder.write_text(_DESCRIPTION, json.dumps(description, indent=2))
     return TokenStore(spark, path)
 
 
-def _train(samples: list[bytes], dictionary_bytes: int, level: int) -> bytes:
-    try:
-        trained = zstandard.train_dictionary(dictionary_bytes, samples, k=200, d=6, level=level)
-    except zstandard.ZstdError:
-        # The trainer refuses a handful of samples; so few documents need no dictionary.
-        return b""
-    return trained.as_bytes()
-
-
 def _counted_across_files(entries: DataFrame) -> DataFrame:
     """Make each entry's ``start`` count the ids of earlier files too."""
     files = entries.groupBy("file").agg(*named(total="sum(n_tokens)"))

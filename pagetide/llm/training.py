@@ -20,16 +20,22 @@ from pagetide.workspace import cached
 
 
 class Sample(NamedTuple):
-    """Texts, their labels, and the number of labelled rows that each one stands for."""
+    """Texts, their labels, and weights that undo the quotas and are 1 on average."""
 
     texts: list[str]
     labels: np.ndarray
     weights: np.ndarray
 
 
-def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves that remainder; false for a null id."""
-    return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> {fold}")
+class Fold(NamedTuple):
+    """The documents whose id, as text, has a CRC-32 that leaves ``remainder`` modulo ``of``."""
+
+    remainder: int
+    of: int
+
+    def holds(self) -> Column:
+        """Whether a row's ``doc_id`` is in the fold; false if it is null."""
+        return F.expr(f"crc32(binary(string(doc_id))) % {self.of} <=> {self.remainder}")
 
 
 def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars: int) -> Sample:
@@ -64,10 +70,11 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars
         )
     rows.sort()
     drawn = Counter(row.label for row in rows)
+    rate = len(rows) / max(1, sum(totals[label] for label in drawn))
     return Sample(
         [row.text for row in rows],
         np.array([row.label for row in rows]),
-        np.array([totals[row.label] / drawn[row.label] for row in rows]),
+        np.array([rate * totals[row.label] / drawn[row.label] for row in rows]),
     )
 
 
