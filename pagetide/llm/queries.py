@@ -17,6 +17,7 @@ from pagetide.llm.simhash import near_duplicate_groups
 from pagetide.llm.text_counts import count_text
 from pagetide.llm.texts import word_count
 from pagetide.llm.token_store import write_token_store
+from pagetide.llm.training import Fold
 from pagetide.sources.inputs import input_path
 from pagetide.workspace import materialize, scratch_folder
 
@@ -26,6 +27,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return recipe.pack(recipe.documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those that the model did not learn from."""
+    scored = recipe.toxicity(recipe.documents(spark, data_dir), data_dir)
+    return _predictions(scored, recipe.TOXICITY_TEST, "worst_word")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, and mark those that the model did not learn from."""
+    held_out = recipe.LANGUAGE_TEST.holds().alias("held_out")
+    predicted = recipe.languages(recipe.documents(spark, data_dir))
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "ambiguous")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, and mark those that the model did not learn from."""
+    scored = recipe.quality(recipe.documents(spark, data_dir), data_dir)
+    return _predictions(scored, recipe.QUALITY_TEST)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash and the least id among its near copies."""
     docs = recipe.documents(spark, data_dir)
@@ -76,3 +96,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.selectExpr(
         "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
+
+
+def _predictions(scored: DataFrame, test: Fold, *extra: str) -> DataFrame:
+    predicted = F.expr(f"int(score >= {recipe.SCORE_THRESHOLD}D) AS predicted")
+    return scored.select("doc_id", test.holds().alias("held_out"), "score", predicted, *extra)

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from pagetide.llm.compression_classifier import score_quality, train_quality_model
+from pagetide.llm.language_id import identify_languages, train_language_model
 from pagetide.llm.mixing import cycling_weights, mix_sources
 from pagetide.llm.packing import attention_costs, pack_documents
 from pagetide.llm.tokens import Encoder, token_count, tokenizer_path
+from pagetide.llm.toxicity import score_toxicity, train_toxicity_model
+from pagetide.llm.training import Fold
 from pagetide.sources.inputs import input_path
 
+# The documents that each model never learns from, so that it can be judged on them.
+LANGUAGE_TEST = Fold(1, of=3)
+QUALITY_TEST = Fold(0, of=5)
+TOXICITY_TEST = Fold(2, of=4)
+SCORE_THRESHOLD = 0.3
+
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -30,6 +40,31 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, "documents"))
 
 
+def labels(spark: SparkSession, data_dir: str, column: str, test: Fold) -> DataFrame:
+    """``doc_id`` and one column of the labels as ``label``, without the fold ``test``."""
+    table = spark.read.parquet(input_path(data_dir, "labels"))
+    return table.where(~test.holds()).selectExpr("doc_id", f"{column} AS label")
+
+
+def languages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the languages that a model trained on their own ``lang`` predicts."""
+    return identify_languages(docs, train_language_model(docs.where(~LANGUAGE_TEST.holds())))
+
+
+def quality(docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with the ``score`` of a model trained on the labelled corpus in ``data_dir``."""
+    spark = docs.sparkSession
+    known = labels(spark, data_dir, "quality", QUALITY_TEST)
+    return score_quality(docs, train_quality_model(documents(spark, data_dir), known))
+
+
+def toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with the ``score`` of a model trained on the labelled corpus in ``data_dir``."""
+    spark = docs.sparkSession
+    known = labels(spark, data_dir, "toxic", TOXICITY_TEST)
+    return score_toxicity(docs, train_toxicity_model(documents(spark, data_dir), known))
+
+
 def encoder() -> Encoder:
     """The tokenizer, from the folder that ``TOKENIZER_DIR`` names."""
     return Encoder(tokenizer_path(TOKENIZER), END_ID)
