@@ -43,8 +43,7 @@ def map_texts(
     arrow_type = to_arrow_type(spark_type)
 
     def run(texts: pa.Array) -> pa.Array:
-        filled = texts.cast(pa.large_string()).fill_null("")
-        results = (compute(part) for part in _slices(filled, slice_bytes))
+        results = map(compute, slices_of(texts, slice_bytes))
         return pa.concat_arrays([_as_arrow(result, arrow_type) for result in results])
 
     return F.arrow_udf(run, spark_type)(F.make_valid_utf8(text))
@@ -92,6 +91,18 @@ def as_bytes(texts: pa.LargeStringArray) -> list[bytes]:
     return texts.view(pa.large_binary()).to_pylist()
 
 
+def slices_of(texts: pa.Array, slice_bytes: int) -> Iterator[pa.LargeStringArray]:
+    """The texts, with nulls made empty, about ``slice_bytes`` or one whole text at a time."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    # Rows cost memory even when they are empty, so each is charged some bytes of its own.
+    ends = offsets_of(pc.binary_length(texts).to_numpy() + 512)
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + slice_bytes, "right")) - 1)
+        yield texts[start:stop]
+        start = stop
+
+
 def chunks_of(items: Sequence, size: int) -> Iterator[Sequence]:
     """Consecutive slices of ``size`` items; the last may be shorter."""
     return (items[start : start + size] for start in range(0, len(items), size))
@@ -122,16 +133,6 @@ def _spread(rows: DataFrame, holder: str) -> DataFrame:
     return rows.withColumns({name: F.col(holder)[name] for name in fields}).drop(holder)
 
 
-def _slices(texts: pa.LargeStringArray, slice_bytes: int) -> Iterator[pa.LargeStringArray]:
-    # Rows cost memory even when they are empty, so each is charged some bytes of its own.
-    ends = offsets_of(pc.binary_length(texts).to_numpy() + 512)
-    start = 0
-    while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + slice_bytes, "right")) - 1)
-        yield texts[start:stop]
-        start = stop
-
-
 def _as_arrow(result: Values | Mapping[str, Values], kind: pa.DataType) -> pa.Array:
     if isinstance(result, Mapping):
         columns = [_as_arrow(result[field.name], field.type) for field in kind]

@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
 from pagetide.llm.dictionaries import load_dictionary, train_dictionary
-from pagetide.llm.texts import chunks_of
-from pagetide.llm.tokens import Encoder
+from pagetide.llm.texts import chunks_of, slices_of
+from pagetide.llm.tokens import SLICE_BYTES, Encoder
 from pagetide.llm.training import sample_texts
 from pagetide.operators.joins import lookup, measured
 from pagetide.sources.folders import Folder
@@ -61,7 +61,7 @@ class _Frames:
     dictionary: bytes
 
     def write(
-        self, batches: Iterator[pa.RecordBatch], encode: Callable[[bytes], bytes], level: int
+        self, batches: Iterator[pa.RecordBatch], encode: Callable[[pa.Array], pa.Array], level: int
     ) -> Iterator[pa.RecordBatch]:
         """Write a task's documents to one file, and yield index entries relative to it."""
         if (first := next(batches, None)) is None:
@@ -73,9 +73,8 @@ class _Frames:
         width, offset, start = np.dtype(self.id_type).itemsize, 0, 0
         with _create(f"{self.uri}/frames/{file}") as output:
             for batch in chain([first], batches):
-                entries = []
-                for text in batch["text"]:
-                    ids = encode(text.as_py())
+                entries, encoded = [], map(encode, slices_of(batch["text"], SLICE_BYTES))
+                for ids in chain.from_iterable(part.to_pylist() for part in encoded):
                     size, count = output.write(compressor.compress(ids)), len(ids) // width
                     entries.append((file, offset, size, start, count))
                     offset, start = offset + size, start + count
@@ -148,13 +147,13 @@ def write_token_store(
     if folder.names():
         raise FileExistsError(f"{path} is not empty.")
     encode = encoder.for_tasks(spark)
-    samples = [encode(text.encode()) for text in sample_texts(docs, sample_documents)]
+    samples = encode(pa.array(sample_texts(docs, sample_documents), pa.large_string())).to_pylist()
     dictionary = train_dictionary(samples, dictionary_bytes, level)
     frames = _Frames(folder.uri(), encoder.id_type.str, dictionary)
     with _create(f"{frames.uri}/{_DICTIONARY}") as output:
         output.write(dictionary)
 
-    texts = docs.selectExpr("bigint(doc_id)", "binary(make_valid_utf8(nvl(text, ''))) AS text")
+    texts = docs.selectExpr("bigint(doc_id)", "make_valid_utf8(text) AS text")
     entries = materialize(
         texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(
             lambda batches: frames.write(batches, encode, level), _ENTRIES

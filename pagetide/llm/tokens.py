@@ -8,15 +8,23 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from pagetide.llm.texts import as_bytes, map_texts
+from pagetide.llm.texts import chunks_of, map_texts, split_words
 
-_CACHED_WORDS = 1 << 20
-_CACHED_WORD_BYTES = 48
+# Each distinct word of a slice is looked up once, so large slices save most of the work.
+SLICE_BYTES = 12 << 20
+
+_CACHED_PIECES = 1 << 20
+_CACHED_PIECE_CHARS = 32
+_PIECES_AT_ONCE = 64
+# Latin letters and trailing punctuation. İ is left out: its lower case ends in a non-letter.
+_PLAIN_WORD = r"\A(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<tail>[.,:;!?]*)\z"
 # Mixes what tokenizers treat specially at the edges of words.
-_PROBE = b" It's a  probe,\tof 12 345\nwords .\r\n\n- (New York)\x0band\x0cmore! "
+_PROBE = " It's a  Probe,\tof 12 345\nwords .\r\n\n- (New York)\x0b\x0cMORE!? Maß: déjà; end... "
+_NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -25,11 +33,11 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Turns a text into its ids and an end id, serialized as little-endian ``id_type``.
+    """Turns texts into their ids and an end id, serialized as little-endian ``id_type``.
 
-    Most of a tokenizer's time goes into words that it has seen before. If it drops white space
-    and encodes each word by itself, the ids of words are therefore remembered. Other tokenizers
-    are given whole texts. The ids are the same either way.
+    Most of a tokenizer's time goes into words that it has seen before. If it drops white space,
+    ignores case and splits off punctuation, each distinct word is therefore encoded just once.
+    Other tokenizers are given whole texts. The ids are the same either way.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -38,34 +46,55 @@ class Encoder:
         self._tokenizer.no_padding()
         greatest = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
-        self._end = self._serialize([end_id])
-        self._by_words = b"".join(self._encode(_PROBE.split())) == self._encode([_PROBE])[0]
-
-    def encode(self, text: bytes, known: dict[bytes, bytes]) -> bytes:
-        """The serialized ids of a UTF-8 text. ``known`` remembers words from call to call."""
-        if not self._by_words:
-            return self._encode([text])[0] + self._end
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-        words = text.split()
-        new = list(set(words).difference(known))
-        known.update(zip(new, self._encode(new)))
-        ids = b"".join(map(known.__getitem__, words))
-        for word in new:
-            if len(word) > _CACHED_WORD_BYTES:
-                del known[word]
-        return ids + self._end
-
-    def for_tasks(self, spark: SparkSession) -> Callable[[bytes], bytes]:
+        self._end = pa.scalar(self._serialize([end_id]), pa.large_binary())
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probes = [_PROBE, *(f"{token} {token.swapcase()}." for token in added)]
+        by_words = self._by_words(pa.array(probes, pa.large_string()), {})
+        self._words_stand_alone = by_words.to_pylist() == self._tokenize(probes)
+
+    def encode(self, texts: pa.LargeStringArray, known: dict[str, bytes]) -> pa.LargeBinaryArray:
+        """The serialized ids of each text. ``known`` remembers words from call to call."""
+        if self._words_stand_alone:
+            ids = self._by_words(texts, known)
+        else:
+            ids = pa.array(self._tokenize(texts.to_pylist()), pa.large_binary())
+        return pc.binary_join_element_wise(ids, self._end, _NOTHING)
+
+    def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
         """``encode`` with one memory of words in each Python worker."""
         # A worker keeps its copy of a broadcast value from one task to the next.
         known = spark.sparkContext.broadcast({})
-        return lambda text: self.encode(text, known.value)
-
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [self._serialize(encoding.ids) for encoding in encodings]
+        return lambda texts: self.encode(texts, known.value)
+
+    def _by_words(self, texts: pa.Array, known: dict[str, bytes]) -> pa.Array:
+        words = split_words(texts)
+        spellings = words.values.dictionary_encode()
+        stems, tails = pc.extract_regex(spellings.dictionary, _PLAIN_WORD).flatten()
+        pieces = pc.coalesce(pc.ascii_lower(stems), spellings.dictionary), tails.fill_null("")
+        ids = pc.binary_join_element_wise(*(self._recall(one, known) for one in pieces), _NOTHING)
+        per_text = pa.LargeListArray.from_arrays(words.offsets, ids.take(spellings.indices))
+        return pc.binary_join(per_text, _NOTHING)
+
+    def _recall(self, pieces: pa.Array, known: dict[str, bytes]) -> pa.Array:
+        """The serialized ids of each piece, from ``known`` as far as they are there."""
+        if len(known) > _CACHED_PIECES:
+            known.clear()
+        numbered = pieces.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(known.get, distinct))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for place, ids in zip(missing, self._tokenize([distinct[place] for place in missing])):
+            found[place] = ids
+            if len(distinct[place]) <= _CACHED_PIECE_CHARS:
+                known[distinct[place]] = ids
+        return pa.array(found, pa.large_binary()).take(numbered.indices)
+
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        return [
+            self._serialize(encoding.ids)
+            for some in chunks_of(texts, _PIECES_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
 
     def _serialize(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
@@ -81,16 +110,16 @@ def token_ids(spark: SparkSession, encoder: Encoder, text: Column | str = "text"
     encode, id_type = encoder.for_tasks(spark), encoder.id_type
 
     def lists(texts: pa.Array) -> list[np.ndarray]:
-        return [np.frombuffer(encode(one), id_type).astype(np.int32) for one in as_bytes(texts)]
+        return [np.frombuffer(ids, id_type).astype(np.int32) for ids in encode(texts).to_pylist()]
 
-    return map_texts(lists, "array<int>", text)
+    return map_texts(lists, "array<int>", text, SLICE_BYTES)
 
 
 def token_count(spark: SparkSession, encoder: Encoder, text: Column | str = "text") -> Column:
     """The length of ``token_ids``, without sending the ids back to Spark."""
     encode, width = encoder.for_tasks(spark), encoder.id_type.itemsize
 
-    def count(texts: pa.Array) -> list[int]:
-        return [len(encode(one)) // width for one in as_bytes(texts)]
+    def count(texts: pa.Array) -> np.ndarray:
+        return pc.binary_length(encode(texts)).to_numpy() // width
 
-    return map_texts(count, "bigint", text)
+    return map_texts(count, "bigint", text, SLICE_BYTES)
