@@ -56,13 +56,14 @@ class LanguageModel:
         if not known.any():
             unknown = [UNDETERMINED] * len(texts)
             return {"lang_pred": unknown, "score": np.zeros(len(texts)), "ambiguous": known}
-        chances = self.chances(features.astype(np.float64) @ self.weights)
-        second, best = np.sort(np.pad(chances, ((0, 0), (1, 0))))[:, -2:].T
+        margins = features.astype(np.float64) @ self.weights
+        chances, distances = self.chances(margins), np.sort(self.distances(margins))
+        rivals = distances[:, 1:] < (1 + min_lead) * distances[:, :1]
         return {
             "lang_pred": np.where(known, self.languages[chances.argmax(axis=1)], UNDETERMINED),
             # Rounding hides the last digits, which vary with the shape of a batch.
-            "score": np.round(best * known, 9),
-            "ambiguous": known & (best - second < min_lead),
+            "score": np.round(chances.max(axis=1) * known, 9),
+            "ambiguous": known & rivals.any(axis=1),
         }
 
     def distances(self, margins: np.ndarray) -> np.ndarray:
@@ -89,9 +90,9 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
     """Add ``lang_pred``, its probability ``score`` and the flag ``ambiguous``, from whole texts.
 
-    A text is ambiguous if the nearest codeword leads the next by less than ``min_lead`` in
-    probability. A null text, one without a letter, and any text under a model that had nothing
-    to learn from is ``und``, with score 0 and not ambiguous. Ties go to the least language name.
+    A text is ambiguous if a second codeword is less than 1 + ``min_lead`` times as far as the
+    nearest. A null text, one without a letter, and any text under a model that had nothing to
+    learn from is ``und``, with score 0 and not ambiguous. Ties go to the least language name.
     """
     return with_fields(docs, map_texts(partial(model.predict, min_lead=min_lead), _PREDICTION))
 
