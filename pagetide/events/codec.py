@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.json_text import json_object, with_json
+from pagetide.functions.json_text import (
+    JSON_STRING,
+    json_object,
+    parse_valid_json,
+    with_computed_once,
+    with_json,
+)
 from pagetide.operators.ranking import top_rows
 from pagetide.schemas import EVENT, Schema, column_name, sql_type
 from pagetide.sources.topic import as_records
@@ -14,20 +22,34 @@ PAYLOAD_TEXT = "CAST(payload AS string)"
 
 _PARSED = "_event"
 # ISO 8601 with a zone. Spark alone would also take numbers, bare dates and local times.
-_INSTANT = r"\A[+-]?\d{4,6}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_INSTANT = r"\A[+-]?\d{4,6}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_MISSING_SECONDS = r"(?<=T\d\d:\d\d)(?!:)"
+
+# Asked for text, the parser also prints objects, lists and booleans, and it rewrites numbers.
+# A record with a value that may have come about like this is parsed a second time, after all its
+# strings and numbers have been turned into strings that begin with a mark.
+_PRINTED_NUMBER = r'\A(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
+_SUSPECT = f"""text LIKE ANY ('{{%', '[%', 'true', 'false')
+    OR (text < ':' AND text RLIKE r'{_PRINTED_NUMBER}')"""
+_STRING_OR_NUMBER = rf"{JSON_STRING}|(-?\d[\d.eE+-]*+)"
+_MARK = "s"
+_MARKED = "_marked_event"
+_TEXT_TYPES = ("string", "array<string>")
 
 
 def decode_events(records: DataFrame, schema: Schema = EVENT) -> DataFrame:
     """Add the event in ``payload`` as typed columns, and the flag ``intact``; batch or stream.
 
     ``schema`` may be any part of the event schema; the parser skips all other fields. A
-    missing or mistyped field is null. If the payload is not one complete JSON object,
-    ``intact`` is false and every field is null. Bytes within a string that are not UTF-8 are
-    read as replacement characters.
+    missing or mistyped field or list element is null, and a number in a text field keeps its
+    text as sent. If the payload is not one complete JSON object, ``intact`` is false and every
+    field is null. Bytes within a string that are not UTF-8 are read as replacement characters.
     """
     parsed = with_json(records, _PARSED, F.expr(PAYLOAD_TEXT), sql_type(_as_sent(schema)))
     columns = (f"{_checked((name,), kind)} AS {column_name(name)}" for name, kind in schema.items())
-    return parsed.selectExpr(f"* EXCEPT ({_PARSED})", *columns, f"{_PARSED} IS NOT NULL AS intact")
+    return with_computed_once(parsed, _MARKED, _marked_event(schema)).selectExpr(
+        f"* EXCEPT ({_PARSED}, {_MARKED})", *columns, f"{_PARSED} IS NOT NULL AS intact"
+    )
 
 
 def event_json() -> Column:
@@ -51,24 +73,53 @@ def _as_sent(kind: str | Schema) -> str | Schema:
 
 def _checked(path: tuple[str, ...], kind: str | Schema) -> str:
     """SQL for one field of the parsed event, null where the parser was too forgiving."""
-    value = _PARSED + "".join(f".`{name}`" for name in path)
+    value, marked = _field(_PARSED, path), _field(_MARKED, path, _MARK)
     if kind == "timestamp":
-        return f"IF({value} RLIKE r'{_INSTANT}', try_cast({value} AS timestamp), NULL)"
+        completed = f"regexp_replace({value}, r'{_MISSING_SECONDS}', ':00')"
+        instant = f"coalesce(try_cast({value} AS timestamp), try_cast({completed} AS timestamp))"
+        return f"IF({value} RLIKE r'{_INSTANT}', {instant}, NULL)"
     if kind == "string":
-        # The parser hands over objects, lists and booleans as their text.
-        suspect = f"{value} LIKE ANY ('{{%', '[%', 'true', 'false')"
-        return f"IF({suspect}, IF({_sent_type(path)} != 'STRING', NULL, {value}), {value})"
+        return f"IF({_MARKED} IS NULL, {value}, {_unmarked(marked)})"
+    if kind == "array<string>":
+        return f"IF({_MARKED} IS NULL, {value}, transform({marked}, item -> {_unmarked('item')}))"
     if isinstance(kind, str):
         return value
     pairs = (f"'{name}', {_checked((*path, name), inner)}" for name, inner in kind.items())
     return f"IF({value} IS NULL, NULL, named_struct({', '.join(pairs)}))"
 
 
-def _sent_type(path: tuple[str, ...]) -> str:
-    """SQL for the type in which the payload gives a field. It parses the payload again.
+def _marked_event(schema: Schema) -> Column:
+    """The text fields of the marked payload, or null if none of the parsed ones is suspect."""
+    texts = ", ".join(_text_lists(schema))
+    if not texts:
+        return F.lit(None)
+    marked = F.regexp_replace(F.expr(PAYLOAD_TEXT), _STRING_OR_NUMBER, f'"{_MARK}$1$2"')
+    suspect = F.expr(f"exists(concat({texts}), text -> {_SUSPECT})")
+    return F.when(suspect, parse_valid_json(marked, sql_type(_marked_schema(schema))))
 
-    Unlike ``parse_json``, ``from_json`` keeps the checks of all fields from being fused into
-    one generated method, which would be too large for the JVM to compile.
-    """
-    steps = "".join(f'["{name}"]' for name in path)
-    return f"schema_of_variant(try_variant_get(from_json({PAYLOAD_TEXT}, 'variant'), '${steps}'))"
+
+def _marked_schema(schema: Schema) -> Schema:
+    return {
+        _MARK + name: kind if isinstance(kind, str) else _marked_schema(kind)
+        for name, kind in schema.items()
+        if kind in _TEXT_TYPES or not isinstance(kind, str)
+    }
+
+
+def _text_lists(schema: Schema, path: tuple[str, ...] = ()) -> Iterator[str]:
+    """SQL for lists that together hold every text of the parsed event."""
+    if plain := [_field(_PARSED, (*path, name)) for name in schema if schema[name] == "string"]:
+        yield f"array({', '.join(plain)})"
+    for name, kind in schema.items():
+        if kind == "array<string>":
+            yield f"coalesce({_field(_PARSED, (*path, name))}, array())"
+        elif not isinstance(kind, str):
+            yield from _text_lists(kind, (*path, name))
+
+
+def _field(event: str, path: tuple[str, ...], mark: str = "") -> str:
+    return event + "".join(f".`{mark}{name}`" for name in path)
+
+
+def _unmarked(text: str) -> str:
+    return f"IF(startswith({text}, '{_MARK}'), substr({text}, 2), NULL)"

@@ -2,7 +2,7 @@
 
 By itself ``from_json`` ignores whatever follows the first value and tries to carry on after
 bad syntax. So the text is parsed as the inside of a list, in a wrapper whose closing field is
-reached only if the text was complete.
+reached only if the text was complete, and which has no other field unless the text broke out.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ _READING = {
     "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "trouble",
 }
+# A JSON string, with its content as the first group.
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 WRITING = {
     "ignoreNullFields": "false",
     "timeZone": "UTC",
@@ -46,14 +48,27 @@ def with_json(rows: DataFrame, name: str, text: Column, value_type: str) -> Data
     A mistyped field is null and leaves the others alone. Clean text is parsed once; only text
     that gave the parser trouble has its syntax checked separately.
     """
-    wrapper_type = f"items array<{value_type}>, {_CLOSED} boolean, trouble string"
-    parsed = F.from_json(_wrapped(text, "[", "]"), wrapper_type, _READING)
-    complete = F.expr(f"{name}.{_CLOSED} AND array_size({name}.items) = 1")
+    # As a map the wrapper keeps every key, repeats too, and so shows any that the text added.
+    outer_type = f"{_CLOSED} map<string, array<{value_type}>>, trouble string"
+    outer = F.concat(F.lit(f'{{"{_CLOSED}":'), _wrapped(text, "[", "]", "[]"), F.lit("}"))
+    wrapper = f"{name}.{_CLOSED}"
+    untouched = f"map_keys({wrapper}) = array('items', '{_CLOSED}')"
+    complete = F.expr(f"{untouched} AND array_size({wrapper}.items) = 1")
     well_formed = F.expr(f"{name}.trouble IS NULL") | _closes(text, "[", "]")
-    # Filters cannot move below a generator. Below a projection, each would parse the text again.
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.explode(F.array(F.when(complete & well_formed, F.expr(f"{name}.items[0]"))))
-    )
+    parsed = with_computed_once(rows, name, F.from_json(outer, outer_type, _READING))
+    value = F.when(complete & well_formed, F.expr(f"{wrapper}.items[0]"))
+    return with_computed_once(parsed, name, value)
+
+
+def parse_valid_json(text: Column, value_type: str) -> Column:
+    """``text``, which is known to be one JSON value, as a value of ``value_type``."""
+    return F.from_json(text, value_type, _READING)
+
+
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column, in a way that keeps the optimizer from copying it into its users."""
+    # Filters cannot move below a generator. Below a projection, each would compute it again.
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def variant_as(variant: str, spark_type: str) -> Column:
@@ -67,5 +82,5 @@ def _closes(text: Column, opening: str, closing: str) -> Column:
     return wrapper[_CLOSED].isNotNull()
 
 
-def _wrapped(text: Column, opening: str, closing: str) -> Column:
-    return F.concat(F.lit(f'{{"items":{opening}'), text, F.lit(f'{closing},"{_CLOSED}":true}}'))
+def _wrapped(text: Column, opening: str, closing: str, end: str = "true") -> Column:
+    return F.concat(F.lit(f'{{"items":{opening}'), text, F.lit(f'{closing},"{_CLOSED}":{end}}}'))

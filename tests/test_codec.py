@@ -8,11 +8,12 @@ from random import Random
 
 from pagetide.events.codec import decode_events, encode_events
 from pagetide.events.creations import creations
+from pagetide.plans.catalog import QUERIES
 from pagetide.plans.definitions import definition
 from pagetide.plans.feed import encode_events_to_topic
 from pagetide.schemas import EVENT, EVENT_COLUMNS
 from pagetide.sources.inputs import read_input
-from tests.building import archive, at, event, payload, records
+from tests.building import archive, at, event, payload, record, records, write_inputs
 from tests.comparing import assert_same_rows, dicts, plan_of, run_sql, tuples
 
 
@@ -44,10 +45,56 @@ def test_a_text_field_takes_text_and_numbers_only(spark):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_text(spark):
+    numbers = ["1.50", "1e3", "12345678901234567890.5", "-0", "0", "-1E+999", "7"]
+    sent = (f'{{"page_title": {n}, "meta": {{"domain": "{n}"}}, "rev_len": 5}}' for n in numbers)
+    decoded = decode_events(records(spark, *sent))
+    assert tuples(decoded, "record_offset", "page_title", "meta.domain", "rev_len") == [
+        (offset, text, text, 5) for offset, text in enumerate(numbers)
+    ]
+
+
+def test_a_mistyped_list_element_is_null(spark):
+    sent = '{"performer": {"user_groups": ["a", true, {"k": 1}, "true", 1.50, null, []]}}'
+    assert tuples(creations(records(spark, sent), "user_groups")) == [
+        (["a", None, None, "true", "1.50", None, None],)
+    ]
+
+
+def test_a_repeated_key_does_not_turn_the_type_check_off(spark):
+    sent = '{"page_title":true,"x":1,"x":2,"meta":{"domain":{"a":1}},"comment":"[[kept]]"}'
+    decoded = creations(records(spark, sent), "page_title", "domain", "comment")
+    assert tuples(decoded) == [(None, None, "[[kept]]")]
+
+
+def test_text_that_closes_and_reopens_brackets_is_broken_for_every_job(spark, tmp_path):
+    whole = payload(event(page_id=7, event_id="e", page_namespace=0)).decode()
+    position = '[{"topic":"t","partition":0,"timestamp":5}]'
+    forms = ['{}],"x":[1', '],"items":[{}', '{}]}},"x":{{"y":[1']
+    texts = [form.format(whole) for form in forms]
+    lines = [*(f"data: {text}" for text in texts), *(f"id: {f.format(position)}" for f in forms)]
+    folder = write_inputs(
+        tmp_path,
+        topic_records=[record(text, offset) for offset, text in enumerate(texts)],
+        feed_lines=[(i, 1, at("30 22:00"), text) for i, text in enumerate(lines)],
+    )
+
+    def result(name: str, *columns: str) -> list[tuple]:
+        return tuples(QUERIES[name](spark, folder), *columns)
+
+    assert result("decode_topic_records", "page_id") == [(None,)] * 3
+    assert result("relay_feed_to_topic", "published") == [(False,)] * 3
+    assert result("validate_topic_records", "reasons") == [(["broken_payload"],)] * 3
+    assert result("payload_schema_drift") == result("feed_resume_positions") == []
+
+
 def test_times_need_a_zone_and_are_read_as_instants(spark):
     sent = {
         "2024-01-30T21:15:00Z": at("30 21:15"),
         "2024-01-31T02:45:00.123456+05:30": at("30 21:15:00.123456"),
+        "2024-01-30T21:15Z": at("30 21:15"),
+        "2024-01-30T22:15+01:00": at("30 21:15"),
+        "2024-01-30T21:15": None,
         "2024-01-30T21:15:00": None,
         "2024-01-30": None,
         "2024-02-30T21:15:00Z": None,
@@ -68,20 +115,27 @@ def damaged_payloads(count: int) -> list[str]:
     random = Random(5)
     whole = payload(event(time=None, page_namespace=14, tags=[1, {"a": "\\"}], bot=True)).decode()
     inserts = ["", "", *'{}[]",:\\ 0-.e', "{}", "[]", "null", '"x"', '"x":1,']
+    brackets = [*"[]{},1", '],"x":[', '],"items":[', ']},"x":{"items":[']
 
     def damage(text: str) -> str:
         start = random.randrange(len(text) + 1)
         return text[:start] + random.choice(inserts) + text[start + random.choice([0, 1, 2, 4]) :]
 
-    return [damage(random.choice([whole, damage(whole)])) for _ in range(count)]
+    def surround(text: str) -> str:
+        ends = ("".join(random.choices(brackets, k=random.randrange(4))) for _ in range(2))
+        return text.join(ends)
+
+    repeated = f'{{"x":1,"page_title":[],{whole[1:-1]},"x":2}}'
+    texts = (random.choice([whole, repeated, damage(whole)]) for _ in range(count))
+    return [random.choice([damage, damage, surround])(text) for text in texts]
 
 
 def decoded_by_python(text: str) -> tuple:
-    """Whether ``text`` is intact, and its namespace, user id and bot flag."""
+    """Whether ``text`` is intact, and its namespace, user id, bot flag, page id and title."""
     try:
-        sent = json.loads(text)
+        sent, as_text = json.loads(text), json.loads(text, parse_int=str, parse_float=str)
     except ValueError:
-        sent = None
+        sent = as_text = None
 
     def field(owner, name: str, kind: type):
         value = owner.get(name) if isinstance(owner, dict) else None
@@ -89,13 +143,14 @@ def decoded_by_python(text: str) -> tuple:
 
     performer = field(sent, "performer", dict)
     numbers = field(sent, "page_namespace", int), field(performer, "user_id", int)
-    return isinstance(sent, dict), *numbers, field(performer, "user_is_bot", bool)
+    texts = field(as_text, "page_id", str), field(as_text, "page_title", str)
+    return isinstance(sent, dict), *numbers, field(performer, "user_is_bot", bool), *texts
 
 
 def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
-    texts = damaged_payloads(5000)
+    texts = damaged_payloads(7500)
     columns = ("record_offset", "intact", "page_namespace", "user_id", "is_bot")
-    decoded = tuples(creations(records(spark, *texts), *columns))
+    decoded = tuples(creations(records(spark, *texts), *columns, "page_id", "page_title"))
     assert len(decoded) == len(texts)
     assert not [texts[row[0]] for row in decoded if row[1:] != decoded_by_python(texts[row[0]])]
 
