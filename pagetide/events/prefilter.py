@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.events.codec import PAYLOAD_TEXT
-from pagetide.functions.clock import hour_number_of, moment_of
+from pagetide.functions.clock import as_utc
 
-# Beyond this, trying each hour in turn costs more than it saves.
-_MAX_HOURS = 100
+_DIGITS = "0123456789"
 _PLAIN_UTC_TIME = r'\d{4}-\d\d-\d\dT[\d:.]+Z"'
 # The letters d and t as escapes, behind which the key could hide.
 _ESCAPED_KEY = r"\\u00[67]4"
@@ -27,10 +26,19 @@ def possibly_within(records: DataFrame, start: datetime, end: datetime) -> DataF
     A record is dropped only if every key ``dt`` in it holds a plain UTC time of another hour.
     Whatever is written in any other way, with an offset or escapes, is left to the parser.
     """
-    hours = range(hour_number_of(start), hour_number_of(end) + 1)
-    if len(hours) > _MAX_HOURS:
-        return records
-    wanted = "|".join(moment_of(hour).isoformat()[: len("2024-01-30T20")] for hour in hours)
-    undecided = rf'"dt"\s*:\s*"({wanted}|(?!{_PLAIN_UTC_TIME}))'
+    outside = f"{_past(start, _DIGITS[::-1])}|{_past(end, _DIGITS)}"
+    undecided = rf'"dt"\s*:\s*"(?!(?={outside}){_PLAIN_UTC_TIME})'
     text = F.expr(PAYLOAD_TEXT)
     return records.where(text.rlike(undecided) | text.rlike(_ESCAPED_KEY))
+
+
+def _past(bound: datetime, digits: str) -> str:
+    """A pattern for the hours that come after that of ``bound``, if ``digits`` are in order.
+
+    Such an hour is written like the bound's up to some digit, and has a later digit there.
+    """
+    pattern = "(?!)"
+    for character in reversed(as_utc(bound).isoformat()[: len("2024-01-30T20")]):
+        later = digits.partition(character)[2]
+        pattern = f"(?:[{later}]|{character}{pattern})" if later else character + pattern
+    return pattern

@@ -8,6 +8,7 @@ import pytest
 
 from pagetide.events.creations import creations
 from pagetide.events.prefilter import possibly_within
+from pagetide.functions.clock import HOUR
 from pagetide.functions.clock import HOUR, MINUTE
 from pagetide.sources.inputs import read_input
 from pagetide.statistics import backfill
@@ -69,6 +70,16 @@ def test_records_are_skipped_unparsed_only_if_they_are_surely_outside(spark):
     assert tuples(possibly_within(topic, *window_bounds(AS_OF)), "record_offset") == expected
 
 
+@pytest.mark.parametrize("hours", [1, 30, 9000])
+def test_records_are_skipped_by_one_rule_for_every_span(spark, hours):
+    start, end = window_bounds(AS_OF, hours)
+    times = [bound + step * HOUR for bound in (start, end) for step in (-9000, -25, -1, 0, 1, 800)]
+    topic = records(spark, *(event(f"{time:%Y-%m-%dT%H}:30:00Z") for time in times))
+    assert tuples(possibly_within(topic, start, end), "record_offset") == [
+        (offset,) for offset, time in enumerate(times) if start <= time <= end
+    ]
+
+
 def test_one_run_across_midnight(spark, location):
     topic = records(
         spark,
