@@ -8,7 +8,7 @@ from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import named
 from pagetide.operators.joins import lookup
 from pagetide.operators.merges import latest_by_key
-from pagetide.workspace import materialize
+from pagetide.workspace import materialize, release
 
 _PAGE = ["domain", "page_title"]
 # A redirect's note names its target like [[Title]].
@@ -91,7 +91,8 @@ def _follow(paths: DataFrame) -> DataFrame:
     """
     before, unsettled = 0, paths.where("status IS NULL").count()
     while unsettled not in (0, before):
-        paths = materialize(_doubled(paths))
+        shorter, paths = paths, materialize(_doubled(paths))
+        release(shorter)
         before, unsettled = unsettled, paths.where("status IS NULL").count()
     return paths
 

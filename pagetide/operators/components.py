@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from pagetide.functions.aggregates import named
-from pagetide.operators.joins import lookup, measured
-from pagetide.workspace import materialize
+from pagetide.operators.joins import lookup
+from pagetide.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,15 +27,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not passes or not remaining.isEmpty():
         leaders = materialize(_pick_leaders(remaining, seed=len(passes)))
         passes.append(leaders)
-        remaining = materialize(_between_leaders(remaining, leaders))
+        contracted = materialize(_between_leaders(remaining, leaders))
+        release(remaining)
+        remaining = contracted
+    release(remaining)
 
     components = passes.pop()
     while passes:
-        merged_later = measured(components).toDF("component", "merged_into")
-        components = lookup(passes.pop(), merged_later, ["component"], ["node"]).selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
+        later, leaders = components, passes.pop()
+        merged = lookup(leaders, later.toDF("component", "merged_into"), ["component"], ["node"])
+        components = materialize(
+            merged.selectExpr("node", "coalesce(merged_into, component) AS component")
         )
-    return measured(components)
+        release(later, leaders)
+    return components
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:

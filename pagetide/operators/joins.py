@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from pagetide.workspace import materialize
 
-SALT = "_salt"
-# A key is hot once it fills this part of an average task; its salts are of that size too.
-_HOT_SHARE = 0.5
+_SALT = "_salt"
+# In parts of an average task: the load that makes a key hot, and that of each of its salts.
+# Salts are small because several may be dealt to the same task.
+_HOT_LOAD = 0.5
+_SALT_LOAD = 0.125
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -49,37 +51,27 @@ def lookup(
         return rows.join(F.broadcast(answers), list(on), how)
     if fits_broadcast(rows):
         return rows.join(narrow_to(answers, rows, on), list(on), how)
-    salted, copies = spread_hot_keys(rows, answers, on, spread_by)
-    return salted.join(copies, [*on, SALT], how).drop(SALT)
+    salted, copies = _spread_hot_keys(rows, answers, on, spread_by)
+    return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def spread_hot_keys(
-    rows: DataFrame, answers: DataFrame, on: Sequence[str], spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a column ``SALT``, which balances their join if it is added to ``on``.
+def lookup_in_pieces(
+    rows: DataFrame,
+    pieces: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    whole: Column,
+    size: Column,
+) -> DataFrame:
+    """A left ``lookup`` of large answers, which the aggregate ``whole`` makes of ``pieces``.
 
-    The keys of ``rows`` are counted first. A hot key gets salts in proportion to its rows, and
-    its answers are copied to each of them. Every other key has the one salt 0.
+    A key is hot by its rows times the ``size`` of its pieces. Those are copied to the salts by
+    the tasks that hold them, so no one task has to send out every copy of a large answer.
     """
-    spark = rows.sparkSession
-    shares = int(int(spark.conf.get("spark.sql.shuffle.partitions")) / _HOT_SHARE)
-    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    salts = F.ceil(F.col("_rows") * shares / counts.select(F.sum("_rows")).scalar())
-    # Each hot key holds more than one of the shares, so there are fewer keys than shares.
-    hot = counts.select(*on, salts.alias("_salts")).where("_salts > 1")
-    known = spark.createDataFrame(hot.toArrow(), hot.schema)
-    known = known.toDF(*(f"_hot_{name}" for name in on), "_salts")
-    is_hot = [F.col(name).eqNullSafe(F.col(f"_hot_{name}")) for name in on]
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(known), is_hot, "left")
-        return marked.withColumn(SALT, salt).drop(*known.columns)
-
-    salt_count = F.expr("coalesce(_salts, 1)")
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*spread_by), salt_count)),
-        with_salt(answers, F.explode(F.sequence(F.lit(0), salt_count - 1))),
-    )
+    if fits_broadcast(pieces):
+        return lookup(rows, measured(pieces.groupBy(*on).agg(whole)), on, spread_by)
+    salted, copies = _spread_hot_keys(rows, materialize(pieces), on, spread_by, size)
+    return salted.join(copies.groupBy(*on, _SALT).agg(whole), [*on, _SALT], "left").drop(_SALT)
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -92,3 +84,36 @@ def narrow_to(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
     if fits_broadcast(table) or not fits_broadcast(wanted):
         return table
     return table.join(F.broadcast(wanted), list(key), "left_semi")
+
+
+def _spread_hot_keys(
+    rows: DataFrame,
+    answers: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    answer_size: Column | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt, which balances their join if it is added to the key.
+
+    The load of each key is measured first. A hot key gets salts in proportion to its load, and
+    its answers are copied to each of them. Every other key has the one salt 0.
+    """
+    key = F.xxhash64(*on).alias("key")
+    loads = rows.groupBy(key).agg(F.count("*").alias("asked"), F.count("*").alias("load"))
+    if answer_size is not None:
+        sizes = answers.groupBy(key).agg(F.sum(answer_size).cast("double").alias("size"))
+        loads = loads.join(sizes, "key", "left").selectExpr(
+            "key", "asked", "asked * (1 + coalesce(size, 0)) AS load"
+        )
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    relative = F.col("load") * tasks / loads.select(F.sum("load")).scalar()
+    # The relative loads add up to the number of tasks, so at most twice as many keys are hot.
+    hot = loads.withColumn("load", relative).where(f"load > {_HOT_LOAD} AND asked > 1")
+    power = F.expr(f"ceil(log2(least(asked, load / {_SALT_LOAD})))")
+    salts = F.lit(1)
+    for exponent, keys in hot.groupBy(power).agg(F.collect_list("key")).collect():
+        salts = F.when(key.isin(keys), 2**exponent).otherwise(salts)
+    return (
+        rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts)),
+        answers.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

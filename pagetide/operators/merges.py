@@ -46,6 +46,12 @@ def newest_group(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(newest, [*key, WRITE_NUMBER], "left_semi")
 
 
+def summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every write adds to the key's numbers. A number stays null until a write brings one."""
+    amounts = (name for name in rows.columns if name not in (*key, WRITE_NUMBER))
+    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in amounts))
+
+
 def version_column(column: str) -> str:
     """The column that tells where in the order of writes the value of ``column`` stands."""
     return f"{column}_version"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
+from pagetide.functions.clock import floor_divide
 from pagetide.operators.joins import measured
 from pagetide.workspace import materialize
 
@@ -42,3 +43,19 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order) -> DataFram
     return laid_out.join(measured(shifts), [*group, "_slice"]).selectExpr(
         *rows.columns, "_place + _shift AS list_position"
     )
+
+
+def number_by_id(
+    rows: DataFrame, group: str, id_column: str, chunk_ids: int = 1 << 16
+) -> DataFrame:
+    """``number_rows`` for an order by unique integer ids, without writing the rows first.
+
+    Ranges of ``chunk_ids`` take the place of the slices. ``rows`` is read twice, so cache it.
+    """
+    chunked = rows.withColumn("_chunk", floor_divide(id_column, chunk_ids))
+    earlier = f"sum(count) OVER (PARTITION BY {group} ORDER BY _chunk) - count AS _earlier"
+    shifts = chunked.groupBy(group, "_chunk").count().selectExpr(group, "_chunk", earlier)
+    place = f"row_number() OVER (PARTITION BY {group}, _chunk ORDER BY {id_column})"
+    return chunked.join(shifts, [group, "_chunk"]).selectExpr(
+        *rows.columns, f"_earlier + {place} AS list_position"
+    )

@@ -25,13 +25,6 @@ class Folder:
         """Whether the path names a file rather than a folder."""
         return self._files.isFile(self._path)
 
-    def parquet_layout(self) -> tuple[int, int]:
-        """The numbers of row groups and rows, if the path names a Parquet file."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._path, self._files.getConf())
-        with closing(parquet.ParquetFileReader.open(source)) as footer:
-            return footer.getRowGroups().size(), footer.getRecordCount()
-
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
@@ -52,13 +45,29 @@ class Folder:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def make_scratch(self) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        name = f"pagetide-scratch-{uuid.uuid4().hex}"
-        scratch = self._child(name)
-        self._files.mkdirs(scratch)
-        self._files.deleteOnExit(scratch)
-        return f"{self.path}/{name}"
+    def make(self) -> None:
+        """Create the folder, unless something is there already."""
+        if not self._files.exists(self._path):
+            self._files.mkdirs(self._path)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry of the folder a name that is not taken."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
 
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder under ``parent``. It goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/pagetide-scratch-{uuid.uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

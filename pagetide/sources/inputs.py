@@ -21,9 +21,9 @@ INPUT_SCHEMAS: dict[str, Schema] = {
     "stats_users": schemas.STATS_USERS,
 }
 
-# The tables that hold JSON, each with a column that deals its rows out evenly.
-_JSON_TABLES = {"feed_lines": "line_id", "topic_records": "record_offset"}
-_WORTH_SPREADING_ROWS = 20_000
+_BATCH_BYTES_PER_CORE = 1 << 30
+# Left to itself, a stream ignores files that are dated a week before the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -33,14 +33,12 @@ def input_path(data_dir: str, table: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a batch, with its declared schema."""
-    path = input_path(data_dir, table)
-    return _spread_for_parsing(read_parquet(spark, path, INPUT_SCHEMAS[table]), path, table)
+    return read_parquet(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])
 
 
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table as a stream, with its declared schema."""
-    path = input_path(data_dir, table)
-    return _spread_for_parsing(stream_parquet(spark, path, INPUT_SCHEMAS[table]), path, table)
+    return stream_parquet(spark, input_path(data_dir, table), INPUT_SCHEMAS[table])
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -49,38 +47,24 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: Schema, **options: str) -> DataFrame:
     """A Parquet file or folder as a batch."""
-    return spark.read.schema(sql_columns(schema)).parquet(path)
+    return spark.read.schema(sql_columns(schema)).options(**options).parquet(path)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: Schema, bytes_per_core: int = 1 << 30
+    spark: SparkSession, path: str, schema: Schema, batch_files: int | None = None, **options: str
 ) -> DataFrame:
     """Follow a Parquet folder as files arrive, or stream a single file.
 
-    A backlog is worked off in batches of about ``bytes_per_core`` for each core, so that a
-    failure repeats one batch and not the whole backlog.
+    A backlog is worked off in batches of ``batch_files``, by default about a gigabyte for each
+    core, so that a failure repeats one batch and not the whole backlog.
     """
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only; this pattern matches the one file.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    batch_bytes = bytes_per_core * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(sql_columns(schema)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
-
-
-def _spread_for_parsing(rows: DataFrame, path: str, table: str) -> DataFrame:
-    """Deal out the rows of a lone file that has too few row groups to keep the cores busy.
-
-    Spark cannot split a row group, and parsing its JSON costs far more than shuffling it.
-    """
-    spark = rows.sparkSession
-    if table not in _JSON_TABLES or not (source := Folder(spark, path)).is_file():
-        return rows
-    cores = spark.sparkContext.defaultParallelism
-    row_groups, row_count = source.parquet_layout()
-    if row_count < _WORTH_SPREADING_ROWS or 3 * row_groups > cores:
-        return rows
-    return rows.repartition(cores, _JSON_TABLES[table])
+    size = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    bound = {"maxFilesPerTrigger": batch_files} if batch_files else {"maxBytesPerTrigger": size}
+    reader = spark.readStream.schema(sql_columns(schema))
+    return reader.options(**{**_ANY_AGE, **bound, **options}).parquet(path)

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.sources.folders import Folder
+from pagetide.sources.folders import ScratchFolder
+
+_MATERIALIZED: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="pagetide-"))
     return context.getCheckpointDir()
@@ -31,19 +36,44 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under the shared root that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).make_scratch()
+    return ScratchFolder(spark, shared_root(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in a scratch folder.
 
     The result has no lineage, survives the loss of executors, and has a measured size for
     Spark to choose joins by.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = ScratchFolder(spark, shared_root(spark))
+    rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _MATERIALIZED[table] = folder
+    _SCOPE.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, even one that derives from such a result.
+    """
+    for table in tables:
+        if table in _MATERIALIZED:
+            _MATERIALIZED.pop(table).discard()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """``release`` at the end of a block whatever this thread materialized within it."""
+    made: list[DataFrame] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        release(*made)
 
 
 @contextmanager

@@ -12,8 +12,9 @@ from pagetide.operators.components import connected_components
 from pagetide.operators.joins import fits_broadcast, lookup, narrow_to
 from pagetide.operators.merges import latest_by_key
 from pagetide.operators.percentiles import exact_percentiles
-from pagetide.operators.ranking import number_rows, top_rows
-from tests.building import frame, settings
+from pagetide.operators.ranking import number_by_id, number_rows, top_rows
+from pagetide.operators.timelines import totals_as_of
+from tests.building import at, frame, settings
 from tests.comparing import plan_of, tuples
 
 
@@ -65,6 +66,32 @@ def test_rows_are_numbered_through_groups_that_span_tasks(skewed, many_tasks):
     assert tuples(number_rows(rows, ["key"], [F.desc("id")])) == tuples(expected)
 
 
+def test_rows_are_numbered_by_their_ids_across_chunks(skewed):
+    rows = skewed.where("key IS NOT NULL").selectExpr("key", "3 * id - 500 AS id")
+    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
+    assert tuples(number_by_id(rows, "key", "id", chunk_ids=100)) == tuples(expected)
+
+
+def test_totals_as_of_a_time_equal_a_scan_of_the_changes(spark):
+    random = Random(2)
+    times = [at(f"30 {hour}:{minute}") for hour in (10, 11, 15) for minute in (10, 19, 20, 21)]
+    changes = [(random.choice("aab"), random.choice([*times, None]), i, i) for i in range(60)]
+    questions = [(key, time) for key in "abc" for time in times]
+    answered = totals_as_of(
+        frame(spark, "key string, time timestamp", questions),
+        frame(spark, "key string, time timestamp, total bigint, top bigint", changes),
+        ["key"],
+        total="sum",
+        top="max",
+    )
+
+    def scanned(key: str, time) -> tuple:
+        seen = [value for own, since, value, _ in changes if own == key and (since or time) <= time]
+        return key, time, sum(seen) if seen else None, max(seen, default=None)
+
+    assert tuples(answered) == [scanned(*question) for question in questions]
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     top = top_rows(skewed, ["key"], [F.desc("id")], 2)
     assert "2, Partial" in plan_of(top)
