@@ -19,6 +19,7 @@ from pagetide.plans.catalog import QUERIES
 from pagetide.serving.reads import parse_time
 from pagetide.session import build_session
 from pagetide.sources.exports import as_json
+from pagetide.sources.topic import EARLIEST, NEWEST, Start
 
 _LOCATIONS = {
     "text": "folder of text files with the raw feed",
@@ -60,17 +61,18 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         for location in locations:
             own.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        if "progress" in locations:
-            own.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
         return own
 
     command(commands.capture, "text", "feed")
-    command(commands.relay, "feed", "topic", "progress")
-    command(commands.ingest, "topic", "tables", "progress")
-    command(commands.land, "topic", "events", "progress")
+    relay = command(commands.relay, "feed", "topic", "progress")
+    repair = command(commands.repair, "feed", "topic")
+    recover = command(commands.recover, "feed", "topic", "tables", "progress")
+    ingest = command(commands.ingest, "topic", "tables", "progress")
+    land = command(commands.land, "topic", "events", "progress")
     live = command(commands.live, "topic", "tables", "progress")
     live.add_argument("names", nargs="+", choices=commands.LIVE_TABLES)
-    command(commands.respond, "requests", "tables", "progress")
+    respond = command(commands.respond, "requests", "tables", "progress")
+    migrate = command(commands.migrate, "topic", "tables")
 
     statistics = command(commands.statistics, "tables")
     catch_up = command(commands.catch_up, "tables")
@@ -92,18 +94,52 @@ def build_parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in QUERIES.items())
 
-    for timed in (statistics, catch_up, all_stages, read):
+    for stream in (relay, ingest, land, live, respond):
+        stream.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
+    for consumer in (ingest, land, live):
+        consumer.add_argument(
+            "--start",
+            type=start_position,
+            default=EARLIEST,
+            help="where to begin at first: earliest, newest, a UTC time, or offsets like 0=7,1=9",
+        )
+        consumer.add_argument("--batch-size", type=int, help="files, or Kafka records, per batch")
+    for on_topic in (relay, repair, recover, ingest, land, live, migrate, statistics, catch_up):
+        on_topic.add_argument(
+            "--option",
+            type=key_and_value,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help="an option of Spark's source for the topic, such as kafka.security.protocol=SSL",
+        )
+    for timed in (statistics, catch_up, all_stages, recover, read):
         timed.add_argument(
             "--as-of",
             type=parse_time,
             default=datetime.now(timezone.utc),
             help="a UTC time like 2024-01-31T02:30:00Z; default now",
         )
-    for answering in (all_stages, read, query):
+    for answering in (all_stages, recover, read, query):
         answering.add_argument("--output", help="new folder for the rows; use it for large results")
     return parser
 
 
+def start_position(text: str) -> Start:
+    """The value of ``--start``."""
+    if text in (EARLIEST, NEWEST):
+        return text
+    if "=" in text:
+        return {int(key): int(value) for key, value in map(key_and_value, text.split(","))}
+    return parse_time(text)
+
+
+def key_and_value(text: str) -> tuple[str, str]:
+    """The two sides of ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _deliver(rows: DataFrame, output: str | None) -> int:
     if output:
         rows.write.options(**WRITING).json(output)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import json
 from argparse import Namespace
+from contextlib import closing
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from pagetide import end_to_end
 from pagetide.analytics.estimates import CREATOR_SKETCHES
-from pagetide.end_to_end import run_all_stages
 from pagetide.plans.catalog import QUERIES
+from pagetide.quality.repair import republish_missing
 from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS, PAGE_EVENTS
 from pagetide.serving import reads, views
+from pagetide.serving.migration import migrate_users
 from pagetide.serving.tables import PAGES, SERVING_TABLES, USERS
 from pagetide.sources.captures import import_captures
 from pagetide.sources.inputs import read_parquet, stream_parquet
-from pagetide.sources.topic import open_topic
+from pagetide.sources.topic import Topic, open_topic
 from pagetide.statistics import backfill as history
 from pagetide.statistics import refresh
 from pagetide.statistics.tables import BOT_PAGES, BUSIEST_USERS, HOURLY_PAGES, STATISTICS
@@ -24,9 +29,24 @@ from pagetide.streaming import bursts, counters, dedupe, domain_counts, profiles
 from pagetide.streaming.ingest import run_ingest
 from pagetide.streaming.landing import read_landed, start_landing
 from pagetide.streaming.relay import start_relay
-from pagetide.streaming.responses import RESPONSES, start_responding
+from pagetide.streaming.responses import RESPONSES, AnswerCache, start_responding
 from pagetide.streaming.runner import Runner, wait_for
 
+_OFFSET_BITS = 48
+
+
+def _start_domain_counts(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
+    """Count on from the pages that the ingest has stored by the first start, if any."""
+    stored = PAGES.spec.create(records.sparkSession, location).read()
+    return domain_counts.start_domain_counts(records, stored, location, runner)
+
+
+def _start_talk_page_pairs(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
+    """Match topic records, whose partition and offset together serve as their id."""
+    record_id = f"shiftleft(record_partition, {_OFFSET_BITS}) + record_offset AS record_id"
+    return talk_pages.start_talk_page_pairs(records.selectExpr("*", record_id), location, runner)
+
+
 LIVE_TABLES = {
     spec.name: (spec, start)
     for spec, start in (
@@ -36,6 +56,8 @@ LIVE_TABLES = {
         (dedupe.DISTINCT_EVENTS, dedupe.start_dedupe),
         (profiles.USER_PROFILES, profiles.start_profiles),
         (bursts.BURST_ALERTS, bursts.start_burst_alerts),
+        (domain_counts.DOMAIN_PAGE_COUNTS, _start_domain_counts),
+        (talk_pages.TALK_PAGE_PAIRS, _start_talk_page_pairs),
     )
 }
 
@@ -66,23 +88,34 @@ def capture(spark: SparkSession, args: Namespace) -> None:
 def relay(spark: SparkSession, args: Namespace) -> None:
     """Publish the JSON of the feed's data lines to the topic, and set other data lines aside."""
     lines = stream_parquet(spark, args.feed, FEED_LINES)
-    wait_for(start_relay(lines, open_topic(spark, args.topic), _runner(args)))
+    wait_for(start_relay(lines, _topic(spark, args), _runner(args)))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Append the feed's events that the topic lacks, and print how many. Stop the relay first."""
+    missing = republish_missing(read_parquet(spark, args.feed, FEED_LINES), _topic(spark, args))
+    print(json.dumps({"republished": missing.count()}))
+
+
+def recover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Repair the topic, update all tables, and report what each domain regained."""
+    lines, topic = read_parquet(spark, args.feed, FEED_LINES), _topic(spark, args)
+    return end_to_end.recover(lines, topic, args.tables, Runner(args.progress), args.as_of)
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the users and pages tables, and print how many records each skipped."""
-    skipped = run_ingest(open_topic(spark, args.topic).stream(), args.tables, _runner(args))
-    print(json.dumps({"skipped": skipped}))
+    print(json.dumps({"skipped": run_ingest(_records(spark, args), args.tables, _runner(args))}))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into typed folders by event date, which spares the statistics a replay."""
-    wait_for(start_landing(open_topic(spark, args.topic).stream(), args.events, _runner(args)))
+    wait_for(start_landing(_records(spark, args), args.events, _runner(args)))
 
 
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep the named tables current from the topic."""
-    records = open_topic(spark, args.topic).stream()
+    records = _records(spark, args)
     starts = (start for name, (_, start) in LIVE_TABLES.items() if name in args.names)
     wait_for(*(start(records, args.tables, _runner(args)) for start in starts))
 
@@ -90,15 +123,15 @@ def live(spark: SparkSession, args: Namespace) -> None:
 def respond(spark: SparkSession, args: Namespace) -> None:
     """Answer a stream of lookups from the serving tables into the table of responses."""
     requests = stream_parquet(spark, args.requests, LOOKUP_REQUESTS)
-    wait_for(
-        start_responding(
-            requests,
-            pages=lambda: PAGES.read(spark, args.tables),
-            users=lambda: USERS.read(spark, args.tables),
-            location=args.tables,
-            runner=_runner(args),
-        )
-    )
+    readers = (partial(table.read, spark, args.tables) for table in (PAGES, USERS))
+    with closing(AnswerCache(*readers)) as answers:
+        wait_for(start_responding(requests, answers, args.tables, _runner(args)))
+
+
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Write the users table anew by user, domain and page, completed from the topic."""
+    users, pages = (table.read(spark, args.tables) for table in (USERS, PAGES))
+    migrate_users(users, pages, _topic(spark, args).read(), args.tables)
 
 
 def statistics(spark: SparkSession, args: Namespace) -> None:
@@ -115,7 +148,8 @@ def catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def all_stages(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run relay, ingest and statistics on what is new in the feed, and report on each domain."""
-    return run_all_stages(stream_parquet(spark, args.feed, FEED_LINES), args.tables, args.as_of)
+    lines = stream_parquet(spark, args.feed, FEED_LINES)
+    return end_to_end.run_all_stages(lines, args.tables, args.as_of)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -132,9 +166,6 @@ def compact(spark: SparkSession, args: Namespace) -> None:
         *(table.spec for table in (*SERVING_TABLES, *STATISTICS)),
         *(spec for spec, _ in LIVE_TABLES.values()),
         *history.HISTORY_TABLES,
-        domain_counts.DOMAIN_PAGE_COUNTS,
-        domain_counts.COUNTED_PAGES,
-        talk_pages.TALK_PAGE_PAIRS,
         CREATOR_SKETCHES,
         RESPONSES,
     ]
@@ -161,7 +192,15 @@ def _runner(args: Namespace) -> Runner:
     return Runner(args.progress, args.every)
 
 
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, **dict(args.option))
+
+
+def _records(spark: SparkSession, args: Namespace) -> DataFrame:
+    return _topic(spark, args).stream(args.start, args.batch_size, args.progress)
+
+
 def _events(spark: SparkSession, args: Namespace, windows: Windows) -> DataFrame:
     if args.events:
         return read_landed(spark, args.events, windows.span)
-    return open_topic(spark, args.topic).read()
+    return _topic(spark, args).read()

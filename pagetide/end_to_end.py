@@ -6,8 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from pagetide.functions.aggregates import named
+from pagetide.quality.gaps import offset_faults
+from pagetide.quality.repair import republish_missing
 from pagetide.serving.tables import PAGES
-from pagetide.sources.topic import FolderTopic
+from pagetide.sources.topic import FolderTopic, Topic
 from pagetide.statistics.refresh import run_statistics
 from pagetide.statistics.summaries import domain_report
 from pagetide.streaming.ingest import run_ingest
@@ -15,6 +18,8 @@ from pagetide.streaming.relay import start_relay
 from pagetide.streaming.runner import Runner, wait_for
 from pagetide.workspace import run_together
 
+_COMPARED = {"pages": "number_of_pages", "created": "created_pages", "bots": "created_by_bots"}
+
 
 def run_all_stages(lines: DataFrame, location: str, as_of: datetime) -> DataFrame:
     """Take the new ``lines`` of a streamed feed through every stage, and report on each domain.
@@ -22,12 +27,42 @@ def run_all_stages(lines: DataFrame, location: str, as_of: datetime) -> DataFram
     The topic, the streams' progress and all tables are kept under ``location``, so a later run
     continues where this one ended.
     """
-    spark = lines.sparkSession
-    topic, runner = FolderTopic(spark, f"{location}/topic"), Runner(f"{location}/progress")
+    topic = FolderTopic(lines.sparkSession, f"{location}/topic")
+    runner = Runner(f"{location}/progress")
     wait_for(start_relay(lines, topic, runner))
+    return _bring_up_to_date(topic, location, runner, as_of).where("number_of_pages > 0")
+
+
+def recover(
+    lines: DataFrame, topic: Topic, location: str, runner: Runner, as_of: datetime
+) -> DataFrame:
+    """Make up for dropped sends, and report each domain's counts before and after.
+
+    The tables are brought up to date, the events of the feed's ``lines`` that ``topic`` lacks
+    are appended to it, and the tables are updated again. The ingest resumes from its progress,
+    so it then reads only the appended records. A second recovery changes nothing.
+    """
+    before = _bring_up_to_date(topic, location, runner, as_of)
+    faults = offset_faults(topic.read())
+    recovered = republish_missing(lines, topic)
+    if offset_faults(topic.read()) != faults:
+        raise RuntimeError("The repair skipped or repeated offsets; is another writer at work?")
+    after = _bring_up_to_date(topic, location, runner, as_of)
+
+    counts = recovered.groupBy("domain").agg(*named(recovered="count(*)"))
+    for moment, report in (("before", before), ("after", after)):
+        renamed = (f"{column} AS {name}_{moment}" for name, column in _COMPARED.items())
+        counts = counts.join(report.selectExpr("domain", *renamed), "domain", "full")
+    names = ["recovered", *(f"{name}_{when}" for name in _COMPARED for when in ("before", "after"))]
+    counted = f"domain IS NOT NULL AND greatest({', '.join(names)}) > 0"
+    return counts.select("domain", *names).fillna(0).where(counted)
+
+
+def _bring_up_to_date(topic: Topic, location: str, runner: Runner, as_of: datetime) -> DataFrame:
+    """Run the ingest and the statistics, and report on the tables as they then are."""
     run_together(
-        spark,
-        lambda: run_ingest(topic.stream(), location, runner),
+        topic.spark,
+        lambda: run_ingest(topic.stream(progress=runner.progress), location, runner),
         lambda: run_statistics(topic.read(), location, as_of),
     )
-    return domain_report(PAGES.read(spark, location), location, as_of)
+    return domain_report(PAGES.read(topic.spark, location), location, as_of)

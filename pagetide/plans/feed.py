@@ -22,11 +22,11 @@ def relay_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/topic")
     lines = stream_input(spark, data_dir, "feed_lines")
     wait_for(start_relay(lines, topic, Runner(f"{folder}/progress")))
-    line = ("record_offset AS line_id", "string(payload) AS message")
-    events = creations(topic.read(), "record_offset", "payload", "event_id")
-    published = events.selectExpr(*line, "true AS published", "event_id")
-    rejected = topic.dead_letters().selectExpr(*line, "false AS published", "NULL AS event_id")
-    return published.unionByName(rejected)
+    line = ("line_id", "string(payload) AS message")
+    events = creations(topic.read(with_lines=True), "line_id", "payload", "event_id")
+    return events.selectExpr(*line, "true AS published", "event_id").union(
+        topic.dead_letters(with_lines=True).selectExpr(*line, "false", "NULL")
+    )
 
 
 def assemble_feed_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
-from pagetide.serving.tables import PAGES, USERS, ServingTable, compact_archive, read_serving_tables
-from pagetide.sources.inputs import read_input, stream_input
-from pagetide.sources.topic import FolderTopic
-from pagetide.streaming.ingest import run_ingest
+from pagetide.serving.migration import migrate_users
+from pagetide.serving.tables import (
+    PAGES,
+    SERVING_TABLES,
+    USERS,
+    ServingTable,
+    compact_archive,
+    read_serving_tables,
+)
+from pagetide.sources.folders import Folder
+from pagetide.sources.inputs import input_path, read_input, stream_input
+from pagetide.sources.topic import EARLIEST, FolderTopic, Start
+from pagetide.streaming.ingest import batch_writer, events_for, run_ingest
 from pagetide.streaming.landing import read_landed, start_landing
 from pagetide.streaming.runner import Runner, wait_for
-from pagetide.workspace import scratch_folder
+from pagetide.workspace import materialize, scratch_folder, scratch_scope
+
+# The moment at which the late ingest starts unless it is given another.
+STARTED_AT = datetime(2024, 1, 29, 18, 30, tzinfo=timezone.utc)
 
 
 def run_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill new users and pages tables from the topic, with a stop midway and a restart."""
-    folder = scratch_folder(spark)
-    topic, runner = FolderTopic(spark, f"{folder}/topic"), Runner(f"{folder}/progress")
-    # The later records arrive while the job is down.
-    for arrived in _earlier_and_later(read_input(spark, data_dir, "topic_records")):
-        topic.publish(arrived)
-        run_ingest(topic.stream(), folder, runner)
-    return read_serving_tables(spark, folder)
+    return _ingest_with_a_restart(spark, data_dir, EARLIEST, batch_size=None)
+
+
+def ingest_from_newest_record(
+    spark: SparkSession, data_dir: str, start: Start = STARTED_AT, batch_size: int | None = None
+) -> DataFrame:
+    """Fill new users and pages tables from only the records that came after the ingest began."""
+    return _ingest_with_a_restart(spark, data_dir, start, batch_size)
 
 
 def ingest_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +71,45 @@ def compact_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_archive(read_input(spark, data_dir, "page_events"), scratch_folder(spark)).read()
 
 
-def _earlier_and_later(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records up to their mean ingest time, and those after it."""
-    (midway,) = records.selectExpr("bigint(coalesce(avg(unix_seconds(ingest_ts)), 0))").first()
-    earlier = F.expr(f"ingest_ts <= timestamp_seconds({midway})")
-    return records.where(earlier), records.where(~earlier)
+def compact_serving_tables(spark: SparkSession, data_dir: str, writes: int = 8) -> DataFrame:
+    """Take the topic into the stored tables in many small writes, and merge those again."""
+    folder = scratch_folder(spark)
+    for table in SERVING_TABLES:
+        table.seed(read_input(spark, data_dir, f"stored_{table.name}"), folder)
+    events = events_for(read_input(spark, data_dir, "topic_records"))
+    write = batch_writer(spark, folder)
+    with scratch_scope():
+        dealt = events.selectExpr("*", f"pmod(record_offset, {writes}) AS turn")
+        batches = materialize(dealt, partition_by=["turn"])
+        for turn in range(writes):
+            write(batches.where(f"turn = {turn}"), f"turn-{turn}")
+    for table in SERVING_TABLES:
+        table.spec.open(spark, folder).compact()
+    return read_serving_tables(spark, folder)
+
+
+def migrate_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rekey the users table by user, domain and page, so that no page overwrites another."""
+    tables = ("stored_users", "stored_pages", "topic_records")
+    inputs = (read_input(spark, data_dir, name) for name in tables)
+    return migrate_users(*inputs, scratch_folder(spark)).read()
+
+
+def _ingest_with_a_restart(
+    spark: SparkSession, data_dir: str, start: Start, batch_size: int | None
+) -> DataFrame:
+    """Ingest the topic's first file, stop, and find the other files on the restart."""
+    folder, path = scratch_folder(spark), input_path(data_dir, "topic_records")
+    if Folder(spark, path).is_file():
+        # A stream takes files whole, so it cannot stop within a lone one.
+        records, path = read_input(spark, data_dir, "topic_records"), f"{folder}/topic"
+        records.write.option("maxRecordsPerFile", records.count() // 2 + 1).parquet(path)
+    runner = Runner(f"{folder}/progress")
+    first = min(FolderTopic(spark, path).read().inputFiles(), default="*").rpartition("/")[2]
+    for arrived in (first, "*"):
+        topic = FolderTopic(spark, path, {"pathGlobFilter": arrived})
+        run_ingest(topic.stream(start, batch_size, runner.progress), folder, runner)
+    return read_serving_tables(spark, folder)
 
 
 def _ingest_into_copy(

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.serving import lookups, ranges, reports, views
+from pagetide.serving import lookups, ranges, replay, reports, views
 from pagetide.sources.exports import JsonExport, export_json
 from pagetide.sources.inputs import read_input, stream_input
-from pagetide.streaming.responses import RESPONSES, start_responding
+from pagetide.streaming.responses import RESPONSES, AnswerCache, start_responding
 from pagetide.streaming.runner import Runner, wait_for
 from pagetide.workspace import scratch_folder
 
@@ -34,17 +35,19 @@ def lookup_domain_page_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_lookups_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the stream of all lookups, each once, with a status and a JSON body."""
     folder = scratch_folder(spark)
-    query = start_responding(
-        stream_input(spark, data_dir, "lookup_requests"),
-        pages=lambda: read_input(spark, data_dir, "stored_pages"),
-        users=lambda: read_input(spark, data_dir, "stored_users"),
-        location=folder,
-        runner=Runner(f"{folder}/progress"),
-    )
-    wait_for(query)
+    requests = stream_input(spark, data_dir, "lookup_requests")
+    pages, users = _read(spark, data_dir, "stored_pages", "stored_users")
+    with closing(AnswerCache(lambda: pages, lambda: users)) as answers:
+        wait_for(start_responding(requests, answers, folder, Runner(f"{folder}/progress")))
     return RESPONSES.open(spark, folder).read()
 
 
+def replay_lookups_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every lookup from the serving tables as the ingest had left them when it was asked."""
+    tables = ("lookup_requests", "topic_records", "stored_users", "stored_pages")
+    return replay.replay_lookups(*_read(spark, data_dir, *tables))
+
+
 def list_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the domains for which pages were created as JSON lines."""
     return _exported(views.list_domains(read_input(spark, data_dir, "stored_pages")))

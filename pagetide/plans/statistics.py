@@ -6,8 +6,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagetide.end_to_end import run_all_stages
+from pagetide.end_to_end import recover, run_all_stages
 from pagetide.sources.inputs import read_input, stream_input
+from pagetide.sources.topic import FolderTopic
 from pagetide.statistics import backfill, summaries
 from pagetide.statistics.refresh import catch_up, run_statistics, write_stats
 from pagetide.statistics.tables import BOT_PAGES, BUSIEST_USERS, HOURLY_PAGES, Statistic
@@ -64,6 +65,17 @@ def feed_to_domain_report(spark: SparkSession, data_dir: str, as_of: datetime =
     return run_all_stages(stream_input(spark, data_dir, "feed_lines"), scratch_folder(spark), as_of)
 
 
+def recover_dropped_events(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Repair a copy of the topic, update all tables, and show what each domain regained."""
+    folder = scratch_folder(spark)
+    topic = FolderTopic(spark, f"{folder}/topic")
+    topic.publish(read_input(spark, data_dir, "topic_records"))
+    lines = read_input(spark, data_dir, "feed_lines")
+    return recover(lines, topic, folder, Runner(f"{folder}/progress"), as_of)
+
+
 def statistics_from_landed_events(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -48,6 +48,17 @@ def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
     )
 
 
+def offset_faults(records: DataFrame) -> tuple[int, int]:
+    """How many offsets are absent between the records of all partitions, and how many repeat."""
+    partitions = records.groupBy("record_partition").agg(
+        *named(
+            absent="max(record_offset) - min(record_offset) + 1 - count(DISTINCT record_offset)",
+            repeated="count(*) - count(DISTINCT record_offset)",
+        )
+    )
+    return tuple(partitions.selectExpr("nvl(sum(absent), 0)", "nvl(sum(repeated), 0)").first())
+
+
 def _extreme_record(extreme: str) -> str:
     """The ``min`` or ``max`` record, from fixed-size parts so that it is a hash aggregate."""
     return f"""struct({extreme}(record.record_offset) AS record_offset,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pagetide.events.creations import creations, having
 from pagetide.events.feed import parse_sse_lines
 from pagetide.functions.aggregates import named
-from pagetide.operators.ranking import number_rows
-from pagetide.sources.topic import OWN_PARTITION, Topic, as_records
+from pagetide.sources.topic import Topic
+from pagetide.workspace import materialize, scratch_scope
 
 
 def missing_events(lines: DataFrame, records: DataFrame) -> DataFrame:
@@ -33,12 +33,10 @@ def republish_missing(lines: DataFrame, topic: Topic) -> DataFrame:
     A second run finds them in the topic and appends nothing. The search moves only ids and
     titles; the messages are fetched afterwards, for the missing events alone.
     """
-    records = topic.read()
-    unsent = missing_events(lines, records).selectExpr("*", f"{OWN_PARTITION} AS record_partition")
-    missing = number_rows(unsent, ["record_partition"], ["line_id"])
-    own_records = records.where(f"record_partition = {OWN_PARTITION}")
-    (last_offset,) = own_records.selectExpr("coalesce(max(record_offset), -1)").first()
-    messages = parse_sse_lines(lines.join(missing.select("line_id", "list_position"), "line_id"))
-    offset = f"{last_offset} + list_position"
-    topic.publish(as_records(messages, "message", offset, "current_timestamp()"))
-    return missing.drop("record_partition", "list_position")
+    missing = materialize(missing_events(lines, topic.read()))
+    if not missing.isEmpty():
+        found = parse_sse_lines(lines.join(missing, "line_id", "left_semi"))
+        columns = ("line_id", "message", "current_timestamp() AS sent_at", "false AS rejected")
+        with scratch_scope():
+            topic.send(materialize(found.selectExpr(*columns)))
+    return missing

@@ -6,64 +6,110 @@ A bad argument never fails the job. Each answer carries a status with its meanin
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetide.functions.json_text import json_object
 from pagetide.functions.parsing import id_argument
-from pagetide.operators.joins import lookup
-from pagetide.serving.views import answering_pages, count_pages_by_domain, page_lists
+from pagetide.operators.joins import fits_broadcast, lookup, lookup_in_pieces, measured
+from pagetide.serving import views
 
 OK = 200
 NOT_FOUND = 404
 INVALID = 422
 
 
+class Answers(NamedTuple):
+    """Per endpoint, the rows that answer its lookups, by the ``key`` that is asked for."""
+
+    page: DataFrame
+    user: DataFrame
+    domain: DataFrame
+
+    @classmethod
+    def of(cls, pages: DataFrame, users: DataFrame) -> Answers:
+        """The answers to every possible lookup in the serving tables."""
+        return cls(_page_answers(pages), _user_answers(users), _domain_answers(pages))
+
+
 def answer_page_lookups(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """For each ``page`` request, the id, address, title and namespace of the page."""
-    answers = answering_pages(pages).selectExpr("id AS key", "id", "url", "title", "namespace")
-    return _answer(_asked(requests, "page", id_argument("argument")), answers, "id")
+    return _answer_pages(asked(requests, "page"), _page_answers(pages))
 
 
 def answer_user_lookups(requests: DataFrame, users: DataFrame) -> DataFrame:
     """For each ``user`` request, the ids of all pages that the user created, newest first."""
-    asked = _asked(requests, "user", id_argument("argument"))
-    lists = page_lists(users, only=asked.selectExpr("key AS id"))
-    return _answer(asked, lists.withColumnRenamed("id", "key"), "pages_ids")
+    questions = asked(requests, "user")
+    if not fits_broadcast(users):
+        wanted = measured(questions.selectExpr("key AS id").distinct())
+        users = lookup(users, wanted, ["id"], ["ingest_ts"], "left_semi")
+    return _answer_users(questions, _user_answers(users))
 
 
 def answer_domain_lookups(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """For each ``domain`` request, the domain's number of pages. Names match exactly."""
-    answers = count_pages_by_domain(pages).selectExpr("domain AS key", "*")
-    return _answer(_asked(requests, "domain", F.expr("nullif(argument, '')")), answers, "domain")
+    return _answer_domains(asked(requests, "domain"), measured(_domain_answers(pages)))
 
 
-def answer_as_json(requests: DataFrame, pages: DataFrame, users: DataFrame) -> DataFrame:
+def answer_as_json(requests: DataFrame, answers: Answers) -> DataFrame:
     """A ``status`` for every request of any endpoint, and a JSON ``body`` if that is 200."""
-    answers = {
-        "page": answer_page_lookups(requests, pages),
-        "user": answer_user_lookups(requests, users),
-        "domain": answer_domain_lookups(requests, pages),
-    }
-    unknown = requests.where(f"endpoint NOT IN {tuple(answers)}").selectExpr(
+    answered = (
+        _answer_pages(asked(requests, "page"), answers.page),
+        _answer_users(asked(requests, "user"), answers.user),
+        _answer_domains(asked(requests, "domain"), answers.domain),
+    )
+    unknown = requests.where(f"endpoint NOT IN {Answers._fields}").selectExpr(
         "request_id", f"{NOT_FOUND} AS status", "string(NULL) AS body"
     )
-    return reduce(DataFrame.unionByName, map(_with_body, answers.values()), unknown)
+    return reduce(DataFrame.unionByName, map(_with_body, answered), unknown)
 
 
-def _asked(requests: DataFrame, endpoint: str, key: Column) -> DataFrame:
+def asked(requests: DataFrame, endpoint: str) -> DataFrame:
     """An endpoint's requests with the ``key`` that they ask for, null if it is invalid."""
-    return requests.where(f"endpoint = '{endpoint}'").select("request_id", key.alias("key"))
+    key = asked_key(endpoint).alias("key")
+    return requests.where(f"endpoint = '{endpoint}'").select("request_id", key)
 
 
-def _answer(asked: DataFrame, answers: DataFrame, never_null: str) -> DataFrame:
-    status = f"""CASE WHEN key IS NULL THEN {INVALID}
-                      WHEN {never_null} IS NULL THEN {NOT_FOUND}
-                      ELSE {OK} END AS status"""
-    return lookup(asked, answers, ["key"], ["request_id"]).selectExpr(
-        "request_id", status, "* EXCEPT (request_id, key)"
-    )
+def asked_key(endpoint: str) -> Column:
+    """A request's ``argument`` as a key of the endpoint, or null if it is invalid."""
+    return F.expr("nullif(argument, '')") if endpoint == "domain" else id_argument("argument")
+
+
+def status_of(found: str) -> str:
+    """SQL for the status of a request for ``key``, where ``found`` is null without an answer."""
+    return f"IF(key IS NULL, {INVALID}, IF({found} IS NULL, {NOT_FOUND}, {OK})) AS status"
+
+
+def _page_answers(pages: DataFrame) -> DataFrame:
+    return views.answering_pages(pages).selectExpr("id AS key", "id", "url", "title", "namespace")
+
+
+def _user_answers(users: DataFrame) -> DataFrame:
+    return views.page_list_pieces(users).withColumnRenamed("id", "key")
+
+
+def _domain_answers(pages: DataFrame) -> DataFrame:
+    return views.count_pages_by_domain(pages).selectExpr("domain AS key", "*")
+
+
+def _answer_pages(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    return _with_status(lookup(questions, answers, ["key"], ["request_id"]), "id")
+
+
+def _answer_users(questions: DataFrame, pieces: DataFrame) -> DataFrame:
+    whole, size = views.whole_page_list(), F.size("piece")
+    answered = lookup_in_pieces(questions, pieces, ["key"], ["request_id"], whole, size)
+    return _with_status(answered, "pages_ids")
+
+
+def _answer_domains(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    return _with_status(lookup(questions, answers, ["key"], ["request_id"]), "domain")
+
+
+def _with_status(answered: DataFrame, found: str) -> DataFrame:
+    return answered.selectExpr("request_id", status_of(found), "* EXCEPT (request_id, key)")
 
 
 def _with_body(answers: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class ServingTable:
     def spec(self) -> TableSpec:
         """The stored form, in which each value is followed by the record that wrote it."""
         stored = {**self.schema, **dict.fromkeys(self._versions, _VERSION)}
-        return TableSpec(self.name, stored, self.key, latest_known_values)
+        return TableSpec(self.name, stored, self.key, latest_known_values, descending=self.key[1:])
 
     def seed(self, rows: DataFrame, location: str) -> None:
         """Create the table as a copy of ``rows``, which count as older than every record."""

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from pagetide.functions.aggregates import joined_lists, named, sorted_list
 from pagetide.functions.clock import HOUR, period_number
-from pagetide.operators.joins import lookup, narrow_to
+from pagetide.operators.joins import lookup
 
 
 def list_domains(pages: DataFrame) -> DataFrame:
@@ -31,20 +31,25 @@ def answering_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_lists(users: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Per user ``id``, all ``pages_ids``, newest first; ``only`` may limit the ids.
+def page_lists(users: DataFrame) -> DataFrame:
+    """Per user ``id``, all ``pages_ids``, newest first."""
+    return page_list_pieces(users).groupBy("id").agg(whole_page_list())
+
+
+def page_list_pieces(users: DataFrame) -> DataFrame:
+    """Per user ``id`` and ``hour``, that ``piece`` of the user's list of pages.
 
     A bot's list is long, so it is sorted in hourly pieces by many tasks. One task only puts
     the finished pieces, eight bytes a page, end to end.
     """
-    rows = users if only is None else narrow_to(users, only, ["id"])
-    pieces = rows.groupBy("id", period_number("ingest_ts", HOUR).alias("hour")).agg(
+    return users.groupBy("id", period_number("ingest_ts", HOUR).alias("hour")).agg(
         sorted_list("page_id", ["ingest_ts"], ascending=False).alias("piece")
     )
-    if only is not None:
-        pieces = pieces.join(only.select("id").distinct(), "id", "left_semi")
-    whole = joined_lists("piece", ["hour"], ascending=False)
-    return pieces.groupBy("id").agg(whole.alias("pages_ids"))
+
+
+def whole_page_list() -> Column:
+    """The aggregate that makes ``pages_ids`` of a user's ``page_list_pieces``."""
+    return joined_lists("piece", ["hour"], ascending=False).alias("pages_ids")
 
 
 def user_pages_with_details(users: DataFrame, pages: DataFrame) -> DataFrame:

@@ -61,13 +61,15 @@ class Commits:
         """Where the commit's files lie. Spark reads its number as a partition column."""
         return f"{self.path}/{WRITE_NUMBER}={commit.number}/attempt={commit.attempt}"
 
-    def add(self, write: Write, kind: str, label: str | None = None) -> None:
+    def add(self, write: Write, kind: str, label: str | None = None) -> bool:
         """Have ``write`` fill a new folder and commit it, unless ``label`` is already committed."""
         if label and not label.replace("-", "").isalnum():
             raise ValueError(f"A label holds only letters, digits and hyphens, not {label!r}.")
         history = self._history()
-        if all(commit.label != label for commit in history):
-            self._commit(write, history[-1].number + 1 if history else 0, kind, label or _NO_LABEL)
+        if any(commit.label == label for commit in history):
+            return False
+        self._commit(write, history[-1].number + 1 if history else 0, kind, label or _NO_LABEL)
+        return True
 
     def summarize(self, write: Write, through: Commit) -> None:
         """Commit a snapshot of everything up to ``through``; changes made meanwhile stay live."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetide.operators.joins import fits_broadcast
@@ -25,12 +25,21 @@ _DESCRIPTION = "_table.json"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, columns, key and merge rule. Without a key, rows only add up."""
+    """A table's name, columns, key and merge rule. Without a key, rows only add up.
+
+    Files are sorted by the key, with its columns in ``descending`` from the greatest down.
+    """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
     merge: Merge = newest_row
+    descending: tuple[str, ...] = ()
+
+    @property
+    def order(self) -> list[Column]:
+        """The order of the rows in each file."""
+        return [F.desc(name) if name in self.descending else F.asc(name) for name in self.key]
 
     def exists(self, spark: SparkSession, location: str) -> bool:
         """Whether a table of this name has been created under ``location``."""
@@ -82,12 +91,12 @@ class Table:
         """Insert rows that do not compete among themselves; on known keys the rule decides."""
         self.commits.add(self._writer(rows), CHANGE if self.commits.live() else SNAPSHOT)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows as they come, without a shuffle.
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add rows as they come, without a shuffle, and tell whether the label was new.
 
         For tables without a key, and those whose rule needs no order of writes.
         """
-        self.commits.add(self._writer(rows), CHANGE, label)
+        return self.commits.add(self._writer(rows), CHANGE, label)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
@@ -98,7 +107,7 @@ class Table:
         live = self.commits.live()
         if live and live[-1].kind == CHANGE:
             rows = self._current(live)
-            clustered = rows.repartitionByRange(*self.spec.key) if self.spec.key else rows
+            clustered = rows.repartitionByRange(*self.spec.order) if self.spec.key else rows
             self.commits.summarize(self._writer(clustered), through=live[-1])
 
     def _current(self, live: list[Commit]) -> DataFrame:
@@ -133,5 +142,5 @@ class Table:
         columns = self.spec.schema.items()
         typed = rows.selectExpr(*(f"{name}::{sql_type(kind)} AS {name}" for name, kind in columns))
         # Sorted files let a read by key skip nearly all Parquet pages.
-        ordered = typed.sortWithinPartitions(*self.spec.key) if self.spec.key else typed
+        ordered = typed.sortWithinPartitions(*self.spec.order) if self.spec.key else typed
         return ordered.write.parquet

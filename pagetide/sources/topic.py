@@ -6,13 +6,18 @@ each topic is a dead-letter topic for the messages that were rejected.
 
 from __future__ import annotations
 
+import json
+import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from pagetide.functions.clock import as_utc
+from pagetide.operators.ranking import number_by_id
 from pagetide.schemas import TOPIC_RECORDS, Schema
 from pagetide.sources.folders import Folder
 from pagetide.sources.inputs import read_parquet, stream_parquet
@@ -20,11 +25,21 @@ from pagetide.sources.inputs import read_parquet, stream_parquet
 TOPIC_NAME = "page_create"
 # The partition of the records that this library appends to a folder topic.
 OWN_PARTITION = 0
+KAFKA_RECORDS_PER_CORE = 500_000
+
+EARLIEST = "earliest"
+NEWEST = "newest"
+# Where a stream begins: one of the two above, each partition's first record sent at or after a
+# time, or an offset per partition. It matters at the first start only; a restart resumes.
+Start = str | datetime | Mapping[int, int]
 
 _DEAD_LETTERS = ".rejected"
 _KAFKA_SCHEME = "kafka://"
-# Spark puts a column that names subfolders last, and ``topic`` may be one.
-_IN_FOLDERS: Schema = dict(sorted(TOPIC_RECORDS.items(), key=lambda column: column[0] == "topic"))
+_WITH_LINES: Schema = {**TOPIC_RECORDS, "line_id": "bigint"}
+_IN_SEGMENTS = {"recursiveFileLookup": "true"}
+# The offsets that follow a segment's accepted and rejected records, and the label of its write.
+_SEGMENT = re.compile(r"segment\.(\d+)\.(\d+)\.([\w-]+)")
+_START_OFFSETS = "start_offsets.json"
 
 
 def as_records(rows: DataFrame, message: str, offset: str, sent_at: str, *kept: str) -> DataFrame:
@@ -42,43 +57,120 @@ def as_records(rows: DataFrame, message: str, offset: str, sent_at: str, *kept:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. One stream writes it exactly once, or batch jobs append to it."""
+    """A topic kept as Parquet, for any readers and one writer at a time.
+
+    Every write fills a hidden folder and then renames it, so readers see all of it or nothing
+    wherever renaming is atomic, as Spark's checkpoints also require.
+    """
 
     spark: SparkSession
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
-        """All records sent so far."""
-        return _of_one_topic(read_parquet(self.spark, self.path, _IN_FOLDERS))
-
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the first one on."""
-        return _of_one_topic(stream_parquet(self.spark, self.path, _IN_FOLDERS))
-
-    def dead_letters(self) -> DataFrame:
-        """All records rejected so far."""
-        return _of_one_topic(read_parquet(self.spark, self.path, _IN_FOLDERS), rejected=True)
+    def create(self) -> None:
+        """Make the topic, empty, if it is absent."""
+        self._folder().make()
+
+    def read(self, with_lines: bool = False) -> DataFrame:
+        """All records sent so far; ``with_lines`` adds the ``line_id`` that each came from."""
+        return self._read(with_lines, rejected=False)
+
+    def dead_letters(self, with_lines: bool = False) -> DataFrame:
+        """All records rejected so far. They have offsets of their own."""
+        return self._read(with_lines, rejected=True)
+
+    def stream(
+        self, start: Start = EARLIEST, batch_size: int | None = None, progress: str | None = None
+    ) -> DataFrame:
+        """The records from ``start`` on, in batches of ``batch_size`` files.
+
+        Any other start than the earliest is noted in the stream's ``progress`` folder.
+        """
+        self.create()
+        options = {**_IN_SEGMENTS, **self.options}
+        stored = stream_parquet(self.spark, self.path, TOPIC_RECORDS, batch_size, **options)
+        records = stored.where(~_is_rejected())
+        if firsts := self._first_offsets(start, progress):
+            first = F.map_from_arrays(F.lit(list(firsts)), F.lit(list(firsts.values())))
+            passed_over = F.col("record_offset") < first[F.col("record_partition")]
+            return records.where(~passed_over.eqNullSafe(True))
+        return records
+
+    def send(self, messages: DataFrame, label: str | None = None) -> None:
+        """Append ``messages`` under the next offsets, unless a write had that ``label`` before.
+
+        They have a unique ``line_id``, by which they are ordered, a ``message``, the time
+        ``sent_at``, and the flag ``rejected``.
+        """
+        segments = self._segments()
+        if any(segment[3] == label for segment in segments):
+            return
+        ends = self._ends(segments)
+        offset = f"IF(rejected, {ends[True]}, {ends[False]}) + list_position - 1"
+        numbered = number_by_id(messages, "rejected", "line_id")
+        records = as_records(numbered, "message", offset, "sent_at", "line_id", "rejected")
+        self._add_segment(records.withColumn("topic", _routed(TOPIC_NAME)), ends, label)
 
     def publish(self, records: DataFrame) -> None:
-        """Append a batch of records."""
-        if Folder(self.spark, self.path).has("_spark_metadata"):
-            raise ValueError(
-                f"{self.path} belongs to a stream, whose readers would not see appended files."
-            )
-        records.write.mode("append").parquet(self.path)
-
-    def publisher(self, records: DataFrame) -> DataStreamWriter:
-        """A writer for streamed records; those flagged ``rejected`` get a folder of their own."""
-        writer = _routed(records, TOPIC_NAME).writeStream.partitionBy("topic")
-        return writer.format("parquet").option("path", self.path)
+        """Append records that have their positions already, as in a copy or a replay."""
+        flagged = records.withColumn("rejected", _is_rejected())
+        self._add_segment(flagged, self._ends(self._segments()), label=None)
+
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
+    def _read(self, with_lines: bool, rejected: bool) -> DataFrame:
+        schema = _WITH_LINES if with_lines else TOPIC_RECORDS
+        stored = read_parquet(self.spark, self.path, schema, **_IN_SEGMENTS)
+        return stored.where(_is_rejected() == rejected)
+
+    def _segments(self) -> list[re.Match]:
+        return list(filter(None, map(_SEGMENT.fullmatch, self._folder().names())))
+
+    def _ends(self, segments: list[re.Match]) -> list[int]:
+        """The next accepted and rejected offset. Files are scanned only until a segment exists."""
+        if segments:
+            return [max(int(segment[group]) for segment in segments) for group in (1, 2)]
+        return self._ends_in(self.path, [0, 0]) if self._folder().names() else [0, 0]
+
+    def _ends_in(self, path: str, least: list[int]) -> list[int]:
+        stored = read_parquet(self.spark, path, TOPIC_RECORDS, **_IN_SEGMENTS)
+        ends = (
+            F.greatest(F.max(F.when(_is_rejected() == side, stored.record_offset)) + 1, F.lit(end))
+            for side, end in zip((False, True), least)
+        )
+        return list(stored.where(f"record_partition = {OWN_PARTITION}").agg(*ends).first())
+
+    def _add_segment(self, records: DataFrame, ends: list[int], label: str | None) -> None:
+        attempt = uuid.uuid4().hex
+        records.write.parquet(f"{self.path}/_{attempt}/records", partitionBy="rejected")
+        accepted, rejected = self._ends_in(f"{self.path}/_{attempt}/records", ends)
+        self._folder().rename(f"_{attempt}", f"segment.{accepted}.{rejected}.{label or attempt}")
+
+    def _first_offsets(self, start: Start, progress: str | None) -> Mapping[int, int]:
+        noted = Folder(self.spark, progress) if progress else None
+        if noted and noted.has(_START_OFFSETS):
+            return dict(json.loads(noted.read_text(_START_OFFSETS)))
+        if start == EARLIEST:
+            return {}
+        if not noted:
+            raise ValueError("Name a progress folder, so that a restart begins at the same place.")
+        firsts = dict(start) if isinstance(start, Mapping) else self._offsets_at(start)
+        noted.write_text(_START_OFFSETS, json.dumps(sorted(firsts.items())))
+        return firsts
+
+    def _offsets_at(self, start: str | datetime) -> dict[int, int]:
+        wanted = F.lit(False) if start == NEWEST else F.col("ingest_ts") >= as_utc(start)
+        offset = F.col("record_offset")
+        first = F.coalesce(F.min(F.when(wanted, offset)), F.max(offset) + 1)
+        return dict(self.read().groupBy("record_partition").agg(first).collect())
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    Reads begin at the earliest record, so nothing sent before a job's first start is missed.
-    The broker assigns the partition, offset and time of published records.
+    The broker assigns the partition, offset and time of records, and gets each at least once.
     """
 
     spark: SparkSession
@@ -86,27 +178,48 @@ class KafkaTopic:
     name: str = TOPIC_NAME
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self) -> None:
+        """Nothing to do: topics are made on the broker."""
+
     def read(self) -> DataFrame:
         """All records sent so far."""
         return from_kafka(self.spark.read.load(format="kafka", **self._reading()))
 
-    def stream(self) -> DataFrame:
-        """The records as a stream, from the first one on."""
-        return from_kafka(self.spark.readStream.load(format="kafka", **self._reading()))
-
     def dead_letters(self) -> DataFrame:
         """All records rejected so far."""
         return replace(self, name=self.name + _DEAD_LETTERS).read()
 
+    def stream(
+        self, start: Start = EARLIEST, batch_size: int | None = None, progress: str | None = None
+    ) -> DataFrame:
+        """The records from ``start`` on. Spark notes that place in the ``progress`` by itself."""
+        options = self.stream_options(start, batch_size)
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
+
+    def stream_options(self, start: Start = EARLIEST, batch_size: int | None = None) -> dict:
+        """The connector's options. A batch has at most ``batch_size`` records, or a default."""
+        if isinstance(start, datetime):
+            position = {
+                "startingTimestamp": str(round(as_utc(start).timestamp() * 1000)),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
+        elif isinstance(start, Mapping):
+            position = {"startingOffsets": json.dumps({self.name: dict(start)})}
+        else:
+            position = {"startingOffsets": {EARLIEST: "earliest", NEWEST: "latest"}[start]}
+        records = batch_size or KAFKA_RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {**position, "maxOffsetsPerTrigger": str(records), **self._reading()}
+
+    def send(self, messages: DataFrame, label: str | None = None) -> None:
+        """Append ``messages``; those flagged ``rejected`` go to ``<name>.rejected``."""
+        self._write(as_records(messages, "message", "NULL", "sent_at", "rejected"))
+
     def publish(self, records: DataFrame) -> None:
         """Append a batch of records."""
-        accepted = records.withColumn("rejected", F.lit(False))
-        to_kafka(accepted, self.name).write.save(format="kafka", **self._connection())
+        self._write(records.withColumn("rejected", F.lit(False)))
 
-    def publisher(self, records: DataFrame) -> DataStreamWriter:
-        """A writer for streamed records; those flagged ``rejected`` go to ``<name>.rejected``."""
-        writer = to_kafka(records, self.name).writeStream
-        return writer.format("kafka").options(**self._connection())
+    def _write(self, records: DataFrame) -> None:
+        to_kafka(records, self.name).write.save(format="kafka", **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
@@ -114,7 +227,6 @@ class KafkaTopic:
     def _reading(self) -> dict[str, str]:
         return {
             "subscribe": self.name,
-            "startingOffsets": "earliest",
             # Splits a busy partition over several tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self._connection(),
@@ -124,12 +236,15 @@ class KafkaTopic:
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``, or else in the folder ``address``."""
+def open_topic(spark: SparkSession, address: str, **options: str) -> Topic:
+    """The topic at ``kafka://HOST:PORT[,HOST:PORT]/NAME``, or else in the folder ``address``.
+
+    ``options`` go to Spark's source as they are, and win over those that this module sets.
+    """
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, options)
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
-    return KafkaTopic(spark, servers, name or TOPIC_NAME)
+    return KafkaTopic(spark, servers, name or TOPIC_NAME, options)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
@@ -146,14 +261,13 @@ def from_kafka(rows: DataFrame) -> DataFrame:
 
 def to_kafka(records: DataFrame, name: str) -> DataFrame:
     """Records with the flag ``rejected`` as the columns that the Kafka sink takes."""
-    return _routed(records, name).selectExpr("topic", "record_key AS key", "payload AS value")
+    routed = records.withColumn("topic", _routed(name))
+    return routed.selectExpr("topic", "record_key AS key", "payload AS value")
 
 
-def _routed(records: DataFrame, name: str) -> DataFrame:
-    topic = F.when(F.col("rejected"), name + _DEAD_LETTERS).otherwise(name)
-    return records.withColumn("topic", topic).drop("rejected")
+def _routed(name: str) -> Column:
+    return F.when(F.col("rejected"), name + _DEAD_LETTERS).otherwise(name)
 
 
-def _of_one_topic(stored: DataFrame, rejected: bool = False) -> DataFrame:
-    chosen = stored.where(f"endswith(topic, '{_DEAD_LETTERS}') = {rejected}")
-    return chosen.selectExpr(*TOPIC_RECORDS)
+def _is_rejected() -> Column:
+    return F.col("topic").endswith(_DEAD_LETTERS)

@@ -49,7 +49,7 @@ def row_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def domain_report(pages: DataFrame, location: str, as_of: datetime) -> DataFrame:
-    """Each domain of ``pages`` with its size and what the run at ``as_of`` counted for it."""
+    """Each domain with its number of ``pages`` and what the run at ``as_of`` counted for it."""
     start, end = window_bounds(as_of)
     began = F.col("window_start")
     hours = HOURLY_PAGES.read(pages.sparkSession, location).where((began >= start) & (began < end))
@@ -64,7 +64,6 @@ def domain_report(pages: DataFrame, location: str, as_of: datetime) -> DataFrame
         _stacked(parts)
         .groupBy("domain")
         .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counts}))
-        .where("number_of_pages > 0")
     )
 
 

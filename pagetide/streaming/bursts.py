@@ -11,9 +11,7 @@ from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import named
 from pagetide.functions.clock import DAY, MINUTE, period_start
 from pagetide.sources.table import TableSpec
-from pagetide.streaming.history import History
 from pagetide.streaming.runner import Runner
-from pagetide.workspace import run_together
 
 BURST_ALERTS = TableSpec(
     "burst_alerts",
@@ -41,33 +39,21 @@ def start_burst_alerts(
     """Keep one alert per window, domain and name with ``min_pages`` or more distinct events.
 
     An event may come any time later; it then raises or updates the alert of its own window.
+    Spark's state holds the ids and totals, so a batch touches only its own windows.
     """
     if DAY % window:
         raise ValueError(f"A day must hold a whole number of windows, unlike those of {window}.")
-    alerts = BURST_ALERTS.create(events.sparkSession, location)
-    history = History(f"{location}/{BURST_ALERTS.name}_history")
-
-    def update(batch: DataFrame, _: str) -> None:
-        known = history.with_earlier(batch, ["domain", "user_name"])
-        bursts = _touched_windows(known, window).where(f"number_of_pages >= {min_pages}")
-        run_together(batch.sparkSession, lambda: alerts.upsert(bursts), lambda: history.add(batch))
-
-    unmarked = having(creations(events, *_COLUMNS, "is_bot"), *_COLUMNS).where("is_bot IS NOT true")
-    return runner.each_batch(BURST_ALERTS.name, unmarked.drop("is_bot"), update)
-
-
-def _touched_windows(known: DataFrame, window: timedelta) -> DataFrame:
-    """The totals of each creator's windows that hold a new event."""
-    return (
-        known.withColumn("window_start", period_start("event_time", window))
-        .groupBy(*BURST_ALERTS.key)
-        .agg(
-            *named(
-                number_of_pages="count(DISTINCT event_id)",
-                first_time="min(event_time)",
-                last_time="max(event_time)",
-                touched="bool_or(is_new)",
-            )
-        )
-        .where("touched")
+    unmarked = (
+        having(creations(events, *_COLUMNS, "is_bot"), *_COLUMNS)
+        .where("is_bot IS NOT true")
+        .withColumn("window_start", period_start("event_time", window))
+    )
+    # A redelivery counts no page, but may bring another time. So ids and times go separate ways.
+    ids = unmarked.select(*BURST_ALERTS.key, "event_id").dropDuplicates()
+    times = unmarked.select(*BURST_ALERTS.key, "event_time")
+    totals = named(
+        number_of_pages="count(event_id)", first_time="min(event_time)", last_time="max(event_time)"
     )
+    windows = ids.unionByName(times, allowMissingColumns=True).groupBy(*BURST_ALERTS.key)
+    alerts = windows.agg(*totals).where(f"number_of_pages >= {min_pages}")
+    return runner.keep_current(BURST_ALERTS.create(events.sparkSession, location), alerts)

@@ -1,21 +1,21 @@
 """The three statistics kept live from a stream of topic records, without hourly replays.
 
-By default no record is too late, so every window stays in Spark's state. A ``horizon`` such as
-``"7 days"`` bounds the state: windows that began that long before the newest one are final,
-and records for them are ignored. A single event dated far ahead would close them all.
+No record is too late to count. Pages per hour and pages by bots are plain sums, so each batch
+adds its own to the table and the stream keeps no state. The leaderboard has to know every user's
+running total, which Spark keeps on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import latest_known, named
 from pagetide.functions.clock import HOUR, micros, period_start
-from pagetide.operators.merges import newest_row
+from pagetide.operators.merges import newest_row, summed
 from pagetide.operators.ranking import top_rows
 from pagetide.sources.table import TableSpec
 from pagetide.statistics.creators import TOP_USERS, busiest_first
@@ -23,6 +23,8 @@ from pagetide.statistics.domains import BOT_COLUMNS, HOURLY_COLUMNS
 from pagetide.statistics.windows import WINDOW_HOURS, Windows, with_slot
 from pagetide.streaming.runner import Runner
 
+_SLIDING = Windows()
+
 
 def _rank_users(counts: DataFrame) -> DataFrame:
     return top_rows(counts, ["window_start"], busiest_first(), TOP_USERS)
@@ -42,6 +44,7 @@ LIVE_HOURLY_PAGES = TableSpec(
         "late_pages": "bigint",
     },
     ("window_start", "domain"),
+    summed,
 )
 LIVE_BOT_PAGES = TableSpec(
     "live_bot_pages",
@@ -52,7 +55,8 @@ LIVE_BOT_PAGES = TableSpec(
         "created_by_bots": "bigint",
         "records": "bigint",
     },
-    ("window_start", "domain"),
+    ("window_start", "window_end", "domain"),
+    summed,
 )
 LIVE_TOP_USERS = TableSpec(
     "live_top_users",
@@ -68,58 +72,47 @@ LIVE_TOP_USERS = TableSpec(
 )
 
 
-def start_hourly_pages(
-    records: DataFrame, location: str, runner: Runner, horizon: str | None = None
-) -> StreamingQuery:
+def start_hourly_pages(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
     """Keep ``LIVE_HOURLY_PAGES`` current.
 
     An hour closes when the last batch run that covers it is due. Records ingested after that
     count as ``late_pages``. Unlike a watermark, this does not depend on how batches fall.
     """
-    events = having(creations(records, *HOURLY_COLUMNS, "ingest_ts"), *HOURLY_COLUMNS)
-    in_hours = events.withColumn("window_start", period_start("event_time", HOUR))
     late = f"unix_micros(ingest_ts) - unix_micros(window_start) > {micros(WINDOW_HOURS * HOUR)}"
-    counts = _by_window(in_hours, horizon, "domain").agg(
-        *named(created_pages=f"count_if(NOT {late})", late_pages=f"count_if({late})")
-    )
+
+    def count(events: DataFrame) -> DataFrame:
+        in_hours = events.withColumn("window_start", period_start("event_time", HOUR))
+        return in_hours.groupBy("window_start", "domain").agg(
+            *named(created_pages=f"count_if(NOT {late})", late_pages=f"count_if({late})")
+        )
+
+    events = having(creations(records, *HOURLY_COLUMNS, "ingest_ts"), *HOURLY_COLUMNS)
     table = LIVE_HOURLY_PAGES.create(records.sparkSession, location)
-    return runner.keep_current(table, counts, few_groups=True)
+    return runner.keep_adding(table, events, count)
 
 
-def start_bot_windows(
-    records: DataFrame, location: str, runner: Runner, horizon: str | None = None
-) -> StreamingQuery:
+def start_bot_windows(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
     """Keep ``LIVE_BOT_PAGES`` current: the pages by bots per sliding window and domain."""
-    events = _in_sliding_windows(creations(records, *BOT_COLUMNS))
-    counts = _by_window(events, horizon, "window_end", "domain").agg(
-        *named(created_by_bots="sum(bigint(is_bot))", records="count(*)")
-    )
+
+    def count(events: DataFrame) -> DataFrame:
+        sums = _SLIDING.totals(events, ["domain"], created_by_bots="bigint(is_bot)", records="1")
+        return _SLIDING.with_bounds(sums)
+
     table = LIVE_BOT_PAGES.create(records.sparkSession, location)
-    return runner.keep_current(table, counts, few_groups=True)
+    return runner.keep_adding(table, creations(records, *BOT_COLUMNS), count)
 
 
-def start_top_users(
-    records: DataFrame, location: str, runner: Runner, horizon: str | None = None
-) -> StreamingQuery:
+def start_top_users(records: DataFrame, location: str, runner: Runner) -> StreamingQuery:
     """Keep ``LIVE_TOP_USERS`` current: the busiest registered users of each sliding window.
 
     Counts only rise, so a window's leaders are among its earlier leaders and the best of the
     users that a batch touched. A batch therefore writes no more than those.
     """
     events = having(creations(records, "event_time", "user_id", "user_name"), "user_id")
-    counts = _by_window(_in_sliding_windows(events), horizon, "user_id").agg(
+    in_windows = _SLIDING.with_bounds(_SLIDING.spread(with_slot(_SLIDING.covered(events))))
+    counts = in_windows.groupBy("window_start", "user_id").agg(
         latest_known("user_name", ["event_time"]).alias("user_name"),
         *named(number_of_pages="count(*)"),
     )
     table = LIVE_TOP_USERS.create(records.sparkSession, location)
     return runner.keep_current(table, counts, finish=_rank_users)
-
-
-def _in_sliding_windows(events: DataFrame) -> DataFrame:
-    windows = Windows()
-    return windows.with_bounds(windows.spread(with_slot(windows.covered(events))))
-
-
-def _by_window(events: DataFrame, horizon: str | None, *columns: str) -> GroupedData:
-    timed = events.withWatermark("window_start", horizon) if horizon else events
-    return timed.groupBy("window_start", *columns)

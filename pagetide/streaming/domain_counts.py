@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import named
 from pagetide.functions.parsing import signed_integer
-from pagetide.operators.joins import narrow_to
+from pagetide.schemas import Schema
 from pagetide.serving.views import count_pages_by_domain
+from pagetide.sources.inputs import stream_parquet
 from pagetide.sources.table import TableSpec
 from pagetide.streaming.runner import Runner
-from pagetide.workspace import cached
 
 DOMAIN_PAGE_COUNTS = TableSpec(
     "domain_page_counts",
@@ -25,56 +26,61 @@ DOMAIN_PAGE_COUNTS = TableSpec(
     },
     ("domain",),
 )
-COUNTED_PAGES = TableSpec("counted_pages", {"id": "bigint", "domain": "string"})
 
-_PAGE = list(COUNTED_PAGES.schema)
+_PAGE: Schema = {"id": "bigint", "domain": "string"}
+_INITIAL_PAGES = TableSpec("initial_pages", _PAGE)
+_ALL_FILES = 2**31 - 1
 
 
 def start_domain_counts(
     records: DataFrame, stored_pages: DataFrame, location: str, runner: Runner
 ) -> StreamingQuery:
-    """Keep ``DOMAIN_PAGE_COUNTS`` current, starting from the unchanging ``stored_pages``.
+    """Keep ``DOMAIN_PAGE_COUNTS`` current, from ``stored_pages`` as they are at the first start.
 
-    A page counts once, however often it is delivered. ``COUNTED_PAGES`` remembers the added
-    ones. Every batch scans the keys of both tables; a small one shuffles only its own.
+    A page counts once, however often it is delivered. Spark's state knows every page: the stored
+    ones enter it with the first batch, and from then on a batch touches only its own.
     """
     spark = records.sparkSession
     counts = DOMAIN_PAGE_COUNTS.create(spark, location)
-    counted = COUNTED_PAGES.create(spark, location)
+    initial = _INITIAL_PAGES.create(spark, location)
+    initial.seed(stored_pages)
     counts.seed(
-        count_pages_by_domain(stored_pages).selectExpr(
+        count_pages_by_domain(initial.read()).selectExpr(
             "*", "0 AS added_pages", "false AS is_new", "NULL AS first_added"
         )
     )
+    (snapshot,) = initial.commits.live()
+    stored = stream_parquet(spark, initial.commits.folder(snapshot), _PAGE, _ALL_FILES)
+    events = creations(records, "page_id", "domain", "ingest_ts")
+    sent = having(events.withColumn("id", signed_integer("page_id")), *_PAGE)
 
-    def update(batch: DataFrame, label: str) -> None:
-        with cached(_added_pages(batch, stored_pages, counted.read())) as added:
-            # The counts go first: if the batch is replayed, its pages are still uncounted or
-            # its label is already there.
-            counts.replace(_summed_up(counts.read(), added), label)
-            counted.append(added.where("uncounted").hint("rebalance"), label)
+    def update(pages: DataFrame, label: str) -> None:
+        counts.replace(_summed_up(counts.read(), pages), label)
+
+    added = _added_pages(stored, sent)
+    return runner.each_batch(counts.spec.name, added, update, reused=True, mode="update")
 
-    events = creations(records, "page_id", "domain", "ingest_ts")
-    keyed = having(events.withColumn("id", signed_integer("page_id")), *_PAGE)
-    return runner.each_batch(DOMAIN_PAGE_COUNTS.name, keyed.drop("page_id"), update)
 
+def _added_pages(stored: DataFrame, sent: DataFrame) -> DataFrame:
+    """The sent pages that were not stored, with their first time and whether still ``uncounted``.
 
-def _added_pages(batch: DataFrame, stored: DataFrame, counted: DataFrame) -> DataFrame:
-    """The batch's pages that are not ``stored``, with their first time and if ``uncounted``."""
-    sightings = batch.selectExpr(*_PAGE, "ingest_ts", "'batch' AS source")
-    for source, table in (("stored", stored), ("counted", counted)):
-        known = narrow_to(table.select(*_PAGE), batch, _PAGE)
-        sightings = sightings.union(known.selectExpr(*_PAGE, "NULL", f"'{source}'"))
+    In a stream, the current time is that of the batch, and a replayed batch has it again. So a
+    page is uncounted just if all its sightings carry one such time.
+    """
+    sightings = sent.selectExpr(*_PAGE, "ingest_ts", "false AS stored").union(
+        stored.selectExpr(*_PAGE, "NULL", "true")
+    )
     return (
-        sightings.groupBy(*_PAGE)
+        sightings.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_PAGE)
         .agg(
             *named(
                 first_added="min(ingest_ts)",
-                unstored="bool_and(source != 'stored')",
-                uncounted="bool_and(source != 'counted')",
+                stored="bool_or(stored)",
+                uncounted="min(batch_time) = max(batch_time)",
             )
         )
-        .where("unstored AND first_added IS NOT NULL")
+        .where("NOT stored")
     )
 
 

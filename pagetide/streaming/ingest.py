@@ -6,10 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.creations import creations, having
+from pagetide.functions.aggregates import named
 from pagetide.schemas import RECORD_ORDER
 from pagetide.serving.tables import SERVING_TABLES, ServingTable
 from pagetide.streaming.runner import Runner, wait_for
@@ -54,18 +55,34 @@ def start_ingest(
     batch needs no shuffle and may arrive in any order. A table skips the records that lack a
     part of its key; ``on_skipped`` gets its name and their number for each batch.
     """
-    stored = {table.name: table.spec.create(records.sparkSession, location) for table in tables}
+    name = "_".join(["ingest", *(table.name for table in tables)])
+    write = batch_writer(records.sparkSession, location, tables, on_skipped)
+    return runner.each_batch(name, events_for(records, tables), write, reused=len(tables) > 1)
+
+
+def events_for(records: DataFrame, tables: Sequence[ServingTable] = SERVING_TABLES) -> DataFrame:
+    """Topic records as flat events, with just the columns that ``tables`` need."""
+    columns = dict.fromkeys(name for table in tables for name in table.columns)
+    return creations(records, *columns, *RECORD_ORDER)
+
+
+def batch_writer(
+    spark: SparkSession,
+    location: str,
+    tables: Sequence[ServingTable] = SERVING_TABLES,
+    on_skipped: Callable[[str, int], None] = _log_skipped,
+) -> Callable[[DataFrame, str], None]:
+    """A function that writes a labelled batch of ``events_for`` the tables to each of them."""
+    stored = {table.name: table.spec.create(spark, location) for table in tables}
 
     def write(table: ServingTable, events: DataFrame, label: str) -> None:
-        changes = table.changes(events)
-        stored[table.name].append(having(changes, *table.key), label)
-        keyless = " OR ".join(f"{name} IS NULL" for name in table.key)
-        on_skipped(table.name, changes.where(keyless).count())
+        keyless, seen = " OR ".join(f"{name} IS NULL" for name in table.key), Observation()
+        changes = table.changes(events).observe(seen, *named(skipped=f"count_if({keyless})"))
+        if stored[table.name].append(having(changes, *table.key), label):
+            on_skipped(table.name, seen.get["skipped"])
 
     def write_all(events: DataFrame, label: str) -> None:
         writes = (partial(write, table, events, label) for table in tables)
         run_together(events.sparkSession, *writes)
 
-    columns = dict.fromkeys(name for table in tables for name in table.columns)
-    events = creations(records, *columns, *RECORD_ORDER)
-    return runner.each_batch("_".join(["ingest", *stored]), events, write_all)
+    return write_all

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.feed import check_messages, parse_sse_lines
-from pagetide.sources.topic import Topic, as_records
+from pagetide.sources.topic import Topic
 from pagetide.streaming.runner import Runner
 
 
@@ -14,9 +14,11 @@ def start_relay(lines: DataFrame, topic: Topic, runner: Runner) -> StreamingQuer
     """Publish the JSON of each data line in the stream ``lines`` as one record.
 
     A data line that is not JSON stops nothing: the same pass sets it aside among the topic's
-    ``dead_letters``. A folder topic gets each record exactly once, also across restarts, with
-    the line's id as its offset. Kafka gets each at least once.
+    ``dead_letters``. A folder topic gets each record exactly once, also across restarts, under
+    consecutive offsets. Kafka gets each at least once.
     """
-    messages = check_messages(parse_sse_lines(lines))
-    records = as_records(messages, "message", "line_id", "received_at", "NOT is_json AS rejected")
-    return runner.start("relay", topic.publisher(records))
+    topic.create()
+    messages = check_messages(parse_sse_lines(lines)).selectExpr(
+        "line_id", "message", "received_at AS sent_at", "NOT is_json AS rejected"
+    )
+    return runner.each_batch("relay", messages, topic.send, reused=True)

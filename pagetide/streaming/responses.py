@@ -7,27 +7,64 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pagetide.serving.lookups import answer_as_json
+from pagetide.operators.joins import fits_broadcast
+from pagetide.serving.lookups import Answers, answer_as_json, asked
 from pagetide.sources.table import TableSpec
 from pagetide.streaming.runner import Runner
+from pagetide.workspace import materialize, scratch_scope
 
 RESPONSES = TableSpec("responses", {"request_id": "bigint", "status": "int", "body": "string"})
 
 
-def start_responding(
-    requests: DataFrame,
-    pages: Callable[[], DataFrame],
-    users: Callable[[], DataFrame],
-    location: str,
-    runner: Runner,
-) -> StreamingQuery:
-    """Answer each of the streamed ``requests`` once into ``RESPONSES``, also across restarts.
+class AnswerCache:
+    """The answers to all lookups, built once per version of the serving tables.
 
-    ``pages`` and ``users`` are called for every batch, so that answers follow the tables.
+    They stay on the executors, partitioned and sorted by key, so that only the keys of a batch
+    are shuffled to meet them. Lost parts are recomputed. ``pages`` and ``users`` are called for
+    every batch, so that answers follow the tables. Close the cache when the stream has ended.
     """
+
+    def __init__(self, pages: Callable[[], DataFrame], users: Callable[[], DataFrame]):
+        self._tables = pages, users
+        self._version: list[set[str]] | None = None
+        self._answers: tuple[DataFrame, ...] = ()
+
+    def answers_to(self, requests: DataFrame) -> Answers:
+        """The current answers, or at least those that ``requests`` ask for."""
+        tables = [read() for read in self._tables]
+        version = [set(table.inputFiles()) for table in tables]
+        if version != self._version:
+            self.close()
+            self._version, self._answers = version, tuple(map(_by_key, Answers.of(*tables)))
+
+        def wanted(endpoint: str, answers: DataFrame) -> DataFrame:
+            if fits_broadcast(answers):
+                return answers
+            keys = asked(requests, endpoint).select("key").distinct()
+            return materialize(answers.join(keys, "key", "left_semi"))
+
+        return Answers(*map(wanted, Answers._fields, self._answers))
+
+    def close(self) -> None:
+        """Free the executors' copies."""
+        for answers in self._answers:
+            answers.unpersist()
+        self._version, self._answers = None, ()
+
+
+def start_responding(
+    requests: DataFrame, answers: AnswerCache, location: str, runner: Runner
+) -> StreamingQuery:
+    """Answer each of the streamed ``requests`` once into ``RESPONSES``, also across restarts."""
     responses = RESPONSES.create(requests.sparkSession, location)
 
     def respond(batch: DataFrame, label: str) -> None:
-        responses.append(answer_as_json(batch, pages(), users()), label)
+        with scratch_scope():
+            responses.append(answer_as_json(batch, answers.answers_to(batch)), label)
+
+    return runner.each_batch(RESPONSES.name, requests, respond, reused=True)
+
 
-    return runner.each_batch(RESPONSES.name, requests, respond)
+def _by_key(answers: DataFrame) -> DataFrame:
+    partitions = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return answers.repartition(partitions, "key").sortWithinPartitions("key").persist()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from threading import Lock
 
@@ -21,8 +21,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_FEW_PARTITIONS = 4
 _SETTINGS_LOCK = Lock()
 _POLL_SECONDS = 0.5
 
@@ -47,21 +45,30 @@ class Runner:
         )
 
     def each_batch(
-        self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]
+        self,
+        name: str,
+        rows: DataFrame,
+        write: Callable[[DataFrame, str], None],
+        reused: bool = False,
+        mode: str = "append",
     ) -> StreamingQuery:
         """Call ``write`` with each batch and a label, which repeats only if the batch does.
 
-        The batch is cached, so it is read and parsed once however often ``write`` uses it, and
-        its real size is known when joins are planned. Empty batches are skipped.
+        A ``reused`` batch is cached, so it is read and parsed once however often ``write`` uses
+        it, and its real size is known when joins are planned; an empty one is skipped. In the
+        ``mode`` of ``update``, a batch holds the groups of an aggregate that have changed.
         """
         query_id: Future[str] = Future()
 
-        def write_cached(batch: DataFrame, number: int) -> None:
-            with cached(batch):
-                if batch.count():
+        def write_batch(batch: DataFrame, number: int) -> None:
+            with cached(batch) if reused else nullcontext():
+                if not reused or batch.count():
                     write(batch, f"{query_id.result()}-{number}")
 
-        query = self.start(name, rows.writeStream.foreachBatch(write_cached))
+        spark = rows.sparkSession
+        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
+        with _while_starting(spark, settings):
+            query = self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_batch))
         query_id.set_result(query.id)
         return query
 
@@ -70,23 +77,26 @@ class Runner:
         table: Table,
         aggregate: DataFrame,
         finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        few_groups: bool = False,
     ) -> StreamingQuery:
         """Upsert the groups of a streaming ``aggregate`` that each batch changes.
 
         Spark's state holds the running totals. A replayed batch starts from the same state
-        and writes the same totals again, so no record counts twice. Each shuffle partition
-        costs a state store and a file per batch, so ``few_groups`` get few partitions.
+        and writes the same totals again, so no record counts twice.
         """
-        spark = aggregate.sparkSession
-        writer = aggregate.writeStream.outputMode("update").foreachBatch(
-            lambda changed, _: table.upsert(finish(changed))
+        return self.each_batch(
+            table.spec.name, aggregate, lambda rows, _: table.upsert(finish(rows)), mode="update"
+        )
+
+    def keep_adding(
+        self,
+        table: Table,
+        rows: DataFrame,
+        summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        """Append what ``summarize`` makes of each batch, exactly once."""
+        return self.each_batch(
+            table.spec.name, rows, lambda batch, label: table.append(summarize(batch), label)
         )
-        settings = {key: spark.conf.get(key, default) for key, default in _STATE_ON_DISK.items()}
-        if few_groups:
-            settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), _FEW_PARTITIONS))
-        with _while_starting(spark, settings):
-            return self.start(table.spec.name, writer)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

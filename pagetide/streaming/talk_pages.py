@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pagetide.events.creations import creations, having
-from pagetide.functions.aggregates import named
 from pagetide.functions.clock import DAY, micros, period_number
-from pagetide.operators.joins import lookup
 from pagetide.sources.table import TableSpec
-from pagetide.streaming.history import History
 from pagetide.streaming.runner import Runner
-from pagetide.workspace import run_together
 
 TALK_PAGE_PAIRS = TableSpec(
     "talk_page_pairs",
@@ -31,64 +27,44 @@ ARTICLE_NAMESPACE = 0
 TALK_NAMESPACE = 1
 
 # A talk page is titled like "Prefix:Article".
-_SUBJECT = f"""CASE
-    WHEN page_namespace = {ARTICLE_NAMESPACE} THEN page_title
-    WHEN contains(page_title, ':') THEN substr(page_title, instr(page_title, ':') + 1) END"""
+_SUBJECT = "IF(contains(page_title, ':'), substr(page_title, instr(page_title, ':') + 1), NULL)"
+_ARTICLE_DAYS = "explode(array(day - 1, day))"
 
 
-def start_talk_page_pairs(events: DataFrame, location: str, runner: Runner) -> StreamingQuery:
+def start_talk_page_pairs(
+    events: DataFrame, location: str, runner: Runner, salts: int = 8
+) -> StreamingQuery:
     """Keep ``TALK_PAGE_PAIRS`` current from a stream of archived events.
 
-    Either page of a pair may arrive first, and the other any time later.
+    Either page of a pair may arrive first, and the other any time later. Spark's state holds
+    both kinds by title and day. A new page is compared only with those under its own key, and
+    old pages are never compared again. A title's articles of one day are dealt over ``salts``
+    keys, each with a copy of the talk pages; keep that number across restarts.
     """
-    pairs = TALK_PAGE_PAIRS.create(events.sparkSession, location)
-    history = History(f"{location}/{TALK_PAGE_PAIRS.name}_history")
-
-    def update(batch: DataFrame, _: str) -> None:
-        found = _new_pairs(history.with_earlier(batch, ["domain", "subject"], days_apart=1))
-        run_together(batch.sparkSession, lambda: pairs.upsert(found), lambda: history.add(batch))
-
-    pages = (
-        creations(events, "record_id", "event_time", "domain", "page_title", "page_namespace")
-        .where(f"page_namespace IN ({ARTICLE_NAMESPACE}, {TALK_NAMESPACE})")
-        .selectExpr(
-            "record_id",
-            "event_time",
-            "domain",
-            f"{_SUBJECT} AS subject",
-            f"page_namespace = {TALK_NAMESPACE} AS is_talk",
-        )
-    )
-    usable = having(pages, "event_time", "domain", "subject")
-    return runner.each_batch(TALK_PAGE_PAIRS.name, usable, update)
-
-
-def _new_pairs(known: DataFrame) -> DataFrame:
-    """The pairs of which at least one page is new.
-
-    The date is part of the join key, so a title that is created again and again is compared
-    only with the talk pages of the same and the next day.
-    """
-    pages = (
-        known.groupBy("record_id", "event_time", "domain", "subject", "is_talk")
-        .agg(*named(is_new="bool_or(is_new)"))
-        .withColumn("day", period_number("event_time", DAY))
+    columns = ("record_id", "event_time", "domain", "page_title")
+    pages = having(creations(events, *columns, "page_namespace"), *columns).withColumn(
+        "day", period_number("event_time", DAY)
     )
 
-    def side(name: str, condition: str, day: str) -> DataFrame:
-        return pages.where(condition).selectExpr(
-            "domain",
-            "subject AS page_title",
-            f"{day} AS day",
-            f"record_id AS {name}_record_id",
-            f"event_time AS {name}_time",
-            f"is_new AS {name}_is_new",
+    def side(name: str, namespace: int, title: str, day: str, salt: str) -> DataFrame:
+        return (
+            pages.where(f"page_namespace = {namespace}")
+            .selectExpr(
+                "domain",
+                f"{title} AS page_title",
+                f"{day} AS day",
+                f"record_id AS {name}_record_id",
+                f"event_time AS {name}_time",
+            )
+            .selectExpr("*", f"{salt} AS salt")
         )
 
-    articles = side("article", "NOT is_talk", "day")
-    talks = side("talk", "is_talk", "explode(array(day - 1, day))")
-    return (
-        lookup(articles, talks, ["domain", "page_title", "day"], ["article_record_id"], "inner")
-        .where(f"unix_micros(talk_time) - unix_micros(article_time) BETWEEN 0 AND {micros(DAY)}")
-        .where("article_is_new OR talk_is_new")
+    own_salt, every_salt = f"pmod(hash(article_record_id), {salts})", f"sequence(0, {salts - 1})"
+    articles = side("article", ARTICLE_NAMESPACE, "page_title", "day", own_salt)
+    talks = side("talk", TALK_NAMESPACE, _SUBJECT, _ARTICLE_DAYS, f"explode({every_salt})")
+    pairs = articles.join(talks, ["domain", "page_title", "day", "salt"]).where(
+        f"unix_micros(talk_time) - unix_micros(article_time) BETWEEN 0 AND {micros(DAY)}"
     )
+    table = TALK_PAGE_PAIRS.create(events.sparkSession, location)
+    # The table's key absorbs the pairs that repeated rows and replayed batches bring again.
+    return runner.each_batch(table.spec.name, pairs, lambda found, _: table.append(found))

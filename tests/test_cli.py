@@ -7,14 +7,16 @@ from pathlib import Path
 
 import pytest
 
-from pagetide.cli import main
+from pagetide.cli import main, start_position
+from pagetide.commands import LIVE_TABLES
 from pagetide.plans.catalog import QUERIES
-from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS
+from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS, TOPIC_RECORDS
+from pagetide.serving.migration import USER_PAGES
 from pagetide.sources.inputs import input_path
 from pagetide.statistics.backfill import HISTORY_TABLES
 from pagetide.streaming.counters import LIVE_HOURLY_PAGES
 from pagetide.streaming.responses import RESPONSES
-from tests.building import at, deliver, event, payload
+from tests.building import at, deliver, event, payload, record
 from tests.comparing import tuples
 
 NOW = "--as-of 2024-01-31T02:30:00Z"
@@ -80,6 +82,35 @@ def test_all_stages_continue_where_the_last_run_ended(spark, tmp_path, run):
         assert list(report.values()) == ["a.example", line_id + 1, 1, 1]
 
 
+def test_a_late_start_a_repair_and_a_recovery(spark, tmp_path, location, run):
+    sent = [event(event_id=f"e{i}", page_id=i) for i in range(3)]
+    lines = [(i, 1, at("30 22:00"), f"data: {payload(one).decode()}") for i, one in enumerate(sent)]
+    deliver(tmp_path / "topic", TOPIC_RECORDS, [record(sent[0], 0)])
+    run("ingest @topic @tables @progress --start newest --batch-size 1 --option latestFirst=false")
+    deliver(tmp_path / "feed", FEED_LINES, lines[:2])
+    assert run("repair @feed @topic") == ['{"republished": 1}']
+    deliver(tmp_path / "feed", FEED_LINES, lines[2:])
+    (report,) = map(json.loads, run(f"recover @feed @topic @tables @progress {NOW}"))
+    assert list(report.values()) == ["a.example", 1, 1, 2, 2, 3, 0, 0]
+    run("migrate @topic @tables")
+    migrated = USER_PAGES.open(spark, location).read()
+    assert tuples(migrated, "page_id", "was_stored") == [(0, False), (1, True), (2, True)]
+
+
+def test_all_eight_live_tables_start_from_one_topic(spark, tmp_path, location, run):
+    sent = [event(event_id=str(i), page_namespace=0) for i in range(4)]
+    sent.append(event(event_id="talk", title="Talk:Title", page_namespace=1))
+    deliver(tmp_path / "topic", TOPIC_RECORDS, [record(one, i) for i, one in enumerate(sent)])
+    run(f"live {' '.join(LIVE_TABLES)} @topic @tables @progress")
+    filled = [not spec.open(spark, location).read().isEmpty() for spec, _ in LIVE_TABLES.values()]
+    assert filled == [True] * 8
+
+
+def test_a_start_position_is_a_word_a_time_or_offsets():
+    texts = ["newest", "2024-01-30T21:00:00Z", "0=7,1=9"]
+    assert list(map(start_position, texts)) == ["newest", at("30 21:00"), {0: 7, 1: 9}]
+
+
 def test_a_backfill_writes_all_history_tables(spark, odd_dir, location, run):
     run(f"backfill @tables --archive {input_path(odd_dir, 'page_events')}")
     assert not any(spec.open(spark, location).read().isEmpty() for spec in HISTORY_TABLES)

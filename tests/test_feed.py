@@ -6,11 +6,14 @@ import pytest
 
 from pagetide.events import feed
 from pagetide.plans.definitions import definition
+from pagetide.quality.gaps import offset_gaps
 from pagetide.quality.repair import republish_missing
 from pagetide.schemas import FEED_LINES
+from pagetide.serving.tables import PAGES
 from pagetide.sources.captures import import_captures
 from pagetide.sources.inputs import read_input, read_parquet, stream_parquet
 from pagetide.sources.topic import FolderTopic
+from pagetide.streaming.ingest import run_ingest
 from pagetide.streaming.relay import start_relay
 from pagetide.streaming.runner import wait_for
 from tests.building import (
@@ -93,14 +96,38 @@ def test_the_relay_resumes_without_losing_or_repeating_records(spark, tmp_path,
     relay_after(numbered('data: {"é": 1}', "data: oops"))
     crash_before_commit(runner)
     relay_after(numbered('data: {"é": 1}', "data: null", first=2))
-    assert tuples(topic.read(), "record_offset", "record_key", "payload") == [
-        (0, None, '{"é": 1}'.encode()),
-        (2, None, '{"é": 1}'.encode()),
-        (3, None, b"null"),
+    relayed = topic.read(with_lines=True)
+    assert tuples(relayed, "record_offset", "line_id", "record_key", "payload") == [
+        (0, 0, None, '{"é": 1}'.encode()),
+        (1, 2, None, '{"é": 1}'.encode()),
+        (2, 3, None, b"null"),
     ]
-    assert tuples(topic.dead_letters(), "record_offset", "payload") == [(1, b"oops")]
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        topic.publish(records(spark, event()))
+    rejected = topic.dead_letters(with_lines=True)
+    assert tuples(rejected, "record_offset", "line_id", "payload") == [(0, 1, b"oops")]
+
+
+def test_the_relay_the_repair_and_the_ingest_share_one_topic(spark, tmp_path, location, runner):
+    texts = (text for i in range(6) for text in (data_line(event_id=f"e{i}", page_id=i), ""))
+    lines, topic = numbered(*texts), FolderTopic(spark, str(tmp_path / "topic"))
+
+    def relay(part: list[tuple]) -> None:
+        path = deliver(tmp_path / "feed", FEED_LINES, part)
+        wait_for(start_relay(stream_parquet(spark, path, FEED_LINES), topic, runner))
+
+    def ingested() -> list[int]:
+        assert offset_gaps(topic.read()).isEmpty()
+        run_ingest(topic.stream(), location, runner, [PAGES])
+        return [page for (page,) in tuples(PAGES.read(spark, location), "id")]
+
+    relay(lines[:2] + lines[4:8])
+    assert ingested() == [0, 2, 3]
+    so_far = frame(spark, FEED_LINES, lines[:10])
+    assert tuples(republish_missing(so_far, topic), "event_id") == [("e1",), ("e4",)]
+    assert tuples(republish_missing(so_far, topic)) == []
+    relay(lines[10:])
+    assert ingested() == [0, 1, 2, 3, 4, 5]
+    order = tuples(topic.read(with_lines=True), "record_offset", "line_id")
+    assert order == list(enumerate([0, 4, 6, 2, 8, 10]))
 
 
 def test_missing_events_are_republished_once(spark, tmp_path):

@@ -8,19 +8,27 @@ import pytest
 
 from pagetide.plans.catalog import QUERIES
 from pagetide.plans.definitions import defined_queries, definition
-from tests.comparing import assert_same_rows, dicts, plan_of, run_sql
+from pagetide.workspace import materialize
+from tests.comparing import assert_same_rows, dicts, run_sql
+from tests.watching import watched
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 @pytest.mark.parametrize("name", defined_queries())
 def test_sample_tables(spark, sample_dir, name):
-    result = QUERIES[name](spark, sample_dir)
+    with watched(spark) as work:
+        result = dicts(QUERIES[name](spark, sample_dir))
     expected = run_sql(definition(name), sample_dir)
     assert expected
-    assert_same_rows(dicts(result), expected)
-    plan = plan_of(result)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    assert_same_rows(result, expected)
+    assert not [name for name in UNWANTED_OPERATORS if any(name in plan for plan in work.plans)]
+
+
+def test_the_plans_behind_a_written_table_are_watched_too(spark):
+    with watched(spark) as work:
+        dicts(materialize(spark.range(2).crossJoin(spark.range(2).toDF("other"))))
+    assert any("BroadcastNestedLoopJoin" in plan for plan in work.plans)
 
 
 @pytest.mark.parametrize("name", defined_queries())

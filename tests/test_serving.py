@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from pagetide import schemas
-from pagetide.serving import ranges, reads, views
+from pagetide.operators.joins import fits_broadcast
+from pagetide.serving import lookups, ranges, reads, views
 from pagetide.serving.tables import PAGES, compact_archive
-from tests.building import archive, at, event, frame
+from pagetide.workspace import materialize
+from tests.building import archive, at, event, frame, settings
 from tests.comparing import plan_of, tuples
+from tests.watching import watched
 
 AS_OF = at("31 02:30")
 
@@ -108,3 +113,29 @@ def test_compacting_the_archive_again_replaces_the_table(spark, location):
     compact_archive(archive(spark, event(page_id="5")), location)
     table = compact_archive(archive(spark, event(title="Old"), event(title=None)), location)
     assert tuples(table.read(), "id", "title", "record_id", "versions") == [(1, None, 1, 2)]
+
+
+def test_no_task_sends_out_most_copies_of_a_busy_users_list(spark, as_if_large, many_tasks):
+    made = ("xxhash64(id) AS page_id", "timestamp_seconds(60 * id) AS ingest_ts")
+    users = spark.range(0, 30_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS id", *made)
+    # Too few requests to be hot by their number alone.
+    asks = ("'user' AS endpoint", "string(IF(id % 50 = 0, 0, 3 * id + 1)) AS argument")
+    requests = spark.range(0, 2000, 1, 8).selectExpr("id AS request_id", *asks)
+    with watched(spark) as work:
+        answers = lookups.answer_user_lookups(requests, users)
+        sizes = tuples(answers, "spark_partition_id()", "size(pages_ids)")
+    assert Counter(size for _, size in sizes) == {10_000: 40, 1: 1960}
+    assert max(Counter(task for task, size in sizes if size > 1).values()) <= 20
+    for tasks in work.stages.values():
+        written = [size for _, size in tasks]
+        assert sum(written) < 100_000 or max(written) < sum(written) / 2
+
+
+def test_domain_lookups_take_one_broadcast_join_however_many_pages_there_are(spark):
+    pages = materialize(spark.range(50_000).selectExpr("id", "string(hash(id) % 9) AS domain"))
+    asks = ("'domain' AS endpoint", "string(id % 20) AS argument")
+    requests = spark.range(5000).selectExpr("id AS request_id", *asks)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        assert not fits_broadcast(pages)
+        plan = plan_of(lookups.answer_domain_lookups(requests, pages))
+    assert plan.count(") BroadcastHashJoin") == 1 and "hashpartitioning" not in plan

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,11 +13,10 @@ from pyspark.errors import PySparkException
 from pagetide.operators.merges import newest_group
 from pagetide.schemas import TOPIC_RECORDS
 from pagetide.sources.exports import JsonExport
-from pagetide.sources.inputs import read_input
 from pagetide.sources.table import TableSpec
 from pagetide.sources.topic import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
-from pagetide.workspace import materialize, run_together, shared_root
-from tests.building import at, frame, record, settings, write_inputs
+from pagetide.workspace import materialize, release, run_together, scratch_scope, shared_root
+from tests.building import at, frame, settings
 from tests.comparing import plan_of, tuples
 
 NOTES = TableSpec("notes", {"id": "bigint", "text": "string"}, ("id",))
@@ -128,13 +127,40 @@ def test_a_topic_is_opened_by_its_address(spark):
     )
 
 
-def test_a_large_file_of_one_row_group_is_parsed_by_all_cores(spark, tmp_path):
-    folder = write_inputs(tmp_path, topic_records=[record("{}", i) for i in range(20_000)])
-    topic = read_input(spark, folder, "topic_records")
-    rows_per_task = Counter(tuples(topic, "spark_partition_id()"))
-    cores = spark.sparkContext.defaultParallelism
-    assert rows_per_task.total() == 20_000
-    assert len(rows_per_task) == (cores if cores >= 3 else 1)
+def test_kafka_streams_have_bounded_batches_and_a_chosen_start(spark):
+    topic = open_topic(spark, "kafka://a.example:1/pages", failOnDataLoss="false")
+    usual = topic.stream_options()
+    assert (usual["startingOffsets"], usual["failOnDataLoss"]) == ("earliest", "false")
+    assert int(usual["maxOffsetsPerTrigger"]) > 0
+    newest = topic.stream_options("newest", batch_size=7)
+    assert (newest["startingOffsets"], newest["maxOffsetsPerTrigger"]) == ("latest", "7")
+    assert topic.stream_options({0: 5})["startingOffsets"] == '{"pages": {"0": 5}}'
+    assert topic.stream_options(at("01 00:00"))["startingTimestamp"] == "1704067200000"
+
+
+def test_a_failed_send_leaves_the_topic_as_it_was(spark, location):
+    topic = FolderTopic(spark, location)
+    columns = ("id AS line_id", "current_timestamp() AS sent_at", "false AS rejected")
+    failing = "IF(id = 2, raise_error('lost'), '1') AS message"
+    topic.send(spark.range(2).selectExpr(*columns, "'1' AS message"))
+    with pytest.raises(PySparkException):
+        topic.send(spark.range(3).selectExpr(*columns, failing), "retried")
+    for _ in range(2):
+        topic.send(spark.range(3).selectExpr(*columns, "'1' AS message"), "retried")
+    assert tuples(topic.read(), "record_offset") == [(offset,) for offset in range(5)]
+
+
+def test_only_scratch_tables_are_released(spark, location):
+    spark.range(3).write.parquet(location)
+    given, kept = spark.read.parquet(location), materialize(spark.range(3))
+    with scratch_scope():
+        passing = materialize(kept)
+        release(given, kept.where("id > 0"))
+
+    def exists(table) -> bool:
+        return Path(urlparse(table.inputFiles()[0]).path).exists()
+
+    assert [exists(table) for table in (given, kept, passing)] == [True, True, False]
 
 
 def test_results_are_materialized_in_the_shared_folder(spark):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pagetide.plans.definitions import definition
-from pagetide.schemas import FEED_LINES, TOPIC_RECORDS
+from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS, PAGE_EVENTS, TOPIC_RECORDS
 from pagetide.serving.tables import PAGES, USERS, project_pages, read_serving_tables
 from pagetide.sources.inputs import INPUT_SCHEMAS, read_input, stream_parquet
 from pagetide.sources.topic import FolderTopic
@@ -19,11 +20,13 @@ from pagetide.streaming import bursts, counters, dedupe, domain_counts, profiles
 from pagetide.streaming.ingest import run_ingest, start_ingest
 from pagetide.streaming.landing import read_landed, start_landing
 from pagetide.streaming.relay import start_relay
-from pagetide.streaming.responses import RESPONSES, start_responding
+from pagetide.streaming.responses import RESPONSES, AnswerCache, start_responding
 from pagetide.streaming.runner import wait_for
+from pagetide.workspace import materialize
 from tests.building import at, crash_before_commit, deliver, event, payload, record
 from tests.comparing import assert_same_rows, dicts, plan_of, run_sql, tuples
 from tests.odd_tables import odd_tables
+from tests.watching import watched
 
 TOPIC_JOBS = {
     "stream_dedupe_events": (dedupe.start_dedupe, dedupe.DISTINCT_EVENTS),
@@ -104,7 +107,8 @@ def test_each_request_is_answered_once(spark, odd_dir, location, runner, interru
     pages, users = (read_input(spark, odd_dir, f"stored_{name}") for name in ("pages", "users"))
 
     def job(requests) -> None:
-        wait_for(start_responding(requests, lambda: pages, lambda: users, location, runner))
+        with closing(AnswerCache(lambda: pages, lambda: users)) as answers:
+            wait_for(start_responding(requests, answers, location, runner))
 
     interrupted("lookup_requests", job)
     assert_is(RESPONSES.open(spark, location).read(), "answer_lookups_as_json")
@@ -190,30 +194,108 @@ def test_relay_and_ingest_run_side_by_side_from_an_empty_feed(spark, tmp_path, l
     assert skipped == [0]
 
 
-def test_a_horizon_makes_old_windows_final_and_drops_their_state(
-    spark, location, runner, topic_with
+@pytest.mark.parametrize(
+    ("name", "count", "windows"),
+    [
+        ("stream_hourly_pages", "created_pages", 1),
+        ("stream_bot_windows", "records", 6),
+        ("stream_top_users", "number_of_pages", 6),
+    ],
+)
+def test_an_old_event_still_counts_after_one_dated_far_ahead(
+    spark, location, runner, topic_with, name, count, windows
+):
+    start, spec = TOPIC_JOBS[name]
+    for offset, time in enumerate([at("30 21:30").replace(year=2999), at("01 10:30")]):
+        wait_for(start(topic_with(record(event(time), offset, sent=time)), location, runner))
+    counted = tuples(spec.open(spark, location).read(), "year(window_start)", count)
+    assert counted == [(2024, 1)] * windows + [(2999, 1)] * windows
+
+
+@pytest.fixture
+def many_pages(spark):
+    columns = ("'u' AS url", "'T' AS title", "'a.example' AS domain", "0 AS namespace")
+    return materialize(spark.range(5000).selectExpr("id", *columns))
+
+
+def test_later_batches_of_domain_counts_leave_the_stored_pages_alone(
+    spark, location, runner, topic_with, many_pages, as_if_large
 ):
-    for offset in (0, 2):
-        times = enumerate([at("20 10:30"), at("30 21:30")], offset)
-        records = topic_with(*(record(event(time), place, sent=time) for place, time in times))
-        query = counters.start_hourly_pages(records, location, runner, horizon="7 days")
-        wait_for(query)
-    table = counters.LIVE_HOURLY_PAGES.open(spark, location).read()
-    assert tuples(table, "created_pages", "window_start") == [
-        (1, at("20 10:00")),
-        (2, at("30 21:00")),
+    for offset, page_id in enumerate([7, 9000]):
+        records = topic_with(record(event(page_id=page_id), offset))
+        with watched(spark) as work:
+            wait_for(domain_counts.start_domain_counts(records, many_pages, location, runner))
+        assert (work.shuffled_rows < 50) == (offset > 0)
+    counts = domain_counts.DOMAIN_PAGE_COUNTS.open(spark, location).read()
+    assert tuples(counts, "number_of_pages", "added_pages") == [(5001, 1)]
+
+
+def test_answers_are_built_once_per_version_of_the_tables(
+    spark, tmp_path, location, runner, many_pages, as_if_large
+):
+    PAGES.seed(many_pages, location)
+    made = ("'Ada' AS name", "id AS page_id", "timestamp_seconds(id) AS ingest_ts")
+    users = materialize(spark.range(5000).selectExpr("id", *made))
+    with closing(AnswerCache(lambda: PAGES.read(spark, location), lambda: users)) as answers:
+
+        def rows_shuffled_for(*requests: tuple) -> int:
+            rows = [(number, at("31 02:30"), *rest) for number, *rest in requests]
+            path = deliver(tmp_path / "requests", LOOKUP_REQUESTS, rows)
+            with watched(spark) as work:
+                stream = stream_parquet(spark, path, LOOKUP_REQUESTS)
+                wait_for(start_responding(stream, answers, location, runner))
+            return work.shuffled_rows
+
+        assert rows_shuffled_for((0, "domain", "a.example")) > 5000
+        assert rows_shuffled_for((1, "user", "7"), (2, "page", "9000")) < 50
+        PAGES.spec.open(spark, location).replace(PAGES.spec.open(spark, location).read().limit(3))
+        rows_shuffled_for((3, "domain", "a.example"))
+    assert tuples(RESPONSES.open(spark, location).read()) == [
+        (0, 200, '{"domain":"a.example","number_of_pages":5000}'),
+        (1, 200, '{"pages_ids":[7]}'),
+        (2, 404, None),
+        (3, 200, '{"domain":"a.example","number_of_pages":3}'),
     ]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+@pytest.mark.parametrize("name", ARCHIVE_JOBS)
+def test_a_small_batch_does_not_go_through_the_history(spark, tmp_path, location, runner, name):
+    start, _ = ARCHIVE_JOBS[name]
+    for numbers in (range(2000), [2000]):
+        events = (
+            event(event_id=str(i), record_id=i, page_namespace=0, ingest_ts=at("30 22:00"))
+            for i in numbers
+        )
+        stream = stream_parquet(spark, deliver(tmp_path / "a", PAGE_EVENTS, events), PAGE_EVENTS)
+        with watched(spark) as work:
+            wait_for(start(stream, location, runner))
+    assert 0 < work.shuffled_rows < 10
+
+
+@pytest.mark.parametrize(
+    ("start", "expected"),
+    [("earliest", [0, 1, 2, 3]), ("newest", [3]), ({0: 2}, [2, 3]), (at("30 21:00"), [1, 2, 3])],
+)
+def test_the_ingest_begins_where_it_is_told_to_and_then_resumes(
+    spark, tmp_path, location, runner, start, expected
+):
+    times = [at("30 20:00"), at("30 21:00"), at("30 20:30"), at("30 19:00")]
+    sent = [record(event(page_id=offset), offset, time) for offset, time in enumerate(times)]
+    for arrived in (sent[:3], sent[3:]):
+        topic = FolderTopic(spark, deliver(tmp_path / "topic", TOPIC_RECORDS, arrived))
+        run_ingest(topic.stream(start, 1, runner.progress), location, runner, [PAGES])
+    assert tuples(PAGES.read(spark, location), "id") == [(page,) for page in expected]
+    assert topic.read().count() == 4
 
 
 def test_state_lives_on_disk_and_the_session_keeps_its_settings(
     spark, location, runner, topic_with
 ):
     before = spark.conf.getAll
-    query = counters.start_bot_windows(topic_with(record(event(), 0)), location, runner)
+    query = counters.start_top_users(topic_with(record(event(), 0)), location, runner)
     wait_for(query)
     (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == 4 and "rocksdbPutCount" in state.customMetrics
+    assert state.numShufflePartitions == 8 and "rocksdbPutCount" in state.customMetrics
     assert spark.conf.getAll == before
 
 
