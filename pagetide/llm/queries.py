@@ -60,7 +60,7 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return new.read().select(
         "doc_id",
         document_size().alias("size"),
-        *named(text_crc32="crc32(binary(text))", law="'bytes'"),
+        *named(text_crc32="crc32(binary(nvl(text, '')))", law="'bytes'"),
         "shard",
         "slot",
         *named(grown_shard="int(NULL)"),
