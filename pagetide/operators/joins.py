@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.workspace import materialize
+from pagetide.workspace import materialize, shuffle_partitions
 
 _SALT = "_salt"
 # In parts of an average task: the load that makes a key hot, and that of each of its salts.
@@ -105,7 +105,7 @@ def _spread_hot_keys(
         loads = loads.join(sizes, "key", "left").selectExpr(
             "key", "asked", "asked * (1 + coalesce(size, 0)) AS load"
         )
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(rows.sparkSession)
     relative = F.col("load") * tasks / loads.select(F.sum("load")).scalar()
     # The relative loads add up to the number of tasks, so at most twice as many keys are hot.
     hot = loads.withColumn("load", relative).where(f"load > {_HOT_LOAD} AND asked > 1")

@@ -11,7 +11,7 @@ from pagetide.operators.joins import fits_broadcast
 from pagetide.serving.lookups import Answers, answer_as_json, asked
 from pagetide.sources.table import TableSpec
 from pagetide.streaming.runner import Runner
-from pagetide.workspace import materialize, scratch_scope
+from pagetide.workspace import materialize, scratch_scope, shuffle_partitions
 
 RESPONSES = TableSpec("responses", {"request_id": "bigint", "status": "int", "body": "string"})
 
@@ -66,5 +66,5 @@ def start_responding(
 
 
 def _by_key(answers: DataFrame) -> DataFrame:
-    partitions = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(answers.sparkSession)
     return answers.repartition(partitions, "key").sortWithinPartitions("key").persist()

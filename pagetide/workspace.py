@@ -34,6 +34,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under the shared root that lasts as long as the application."""
     return ScratchFolder(spark, shared_root(spark)).path
