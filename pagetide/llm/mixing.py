@@ -5,8 +5,9 @@ the target is a sample of fixed size with unequal probabilities: documents are r
 odds divided by their inclusion odds, and the first ones are taken. See Rosén, "On Sampling with
 Probability Proportional to Size" (1997).
 
-Only ids and sizes are ranked. The outcome is one cutoff per source, against which each row then
-tests its own rank, so texts are not shuffled as long as the sources fit a broadcast.
+No source is sorted. Ranks are counted in bands, and only the band in which a sample fills up is
+put in order. The outcome is one cutoff per source, against which each row then tests its own
+rank, so texts are not shuffled as long as the sources fit a broadcast.
 """
 
 from __future__ import annotations
@@ -19,11 +20,14 @@ from pyspark.sql import functions as F
 from pagetide.functions.aggregates import named
 from pagetide.llm.texts import unpack_row, unused_name
 from pagetide.operators.joins import lookup
-from pagetide.operators.ranking import number_rows
 from pagetide.workspace import materialize
 
 # Structs are equal even if their fields are null, so null is a source like any other.
 _KEY = "struct(source) AS key"
+# The larger a sample, the nearer to 1 is its last rank. About a thousand bands cover all ranks,
+# and they narrow toward 1 so that the last band of a sample of n holds fewer than sqrt(n) rows.
+_BAND = "floor(32 * asinh(1e6 * ln(rank)))"
+_IN_BAND = ["key", "draw", "band"]
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -40,7 +44,7 @@ def mix_sources(
     budget: float = 1.0,
     max_copies: int = 4,
     size_power: float = 0.5,
-    draws: int = 8,
+    draws: int = 16,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and the number of ``copies`` that the mix takes.
@@ -140,26 +144,41 @@ def _with_level(parts: DataFrame, per: str) -> DataFrame:
 def _cutoffs(chances: DataFrame, draws: int, seed: int) -> DataFrame:
     """Per source, the best ``draw`` and the rank of the last document that it takes."""
     uncertain = chances.where("chance > 0 AND chance < 1")
-    # Decimals add up to the same in any order.
-    exact = "CAST(chance AS decimal(13, 12))"
-    wanted = materialize(
-        uncertain.groupBy("key").agg(
-            *named(sample_size=f"round(sum({exact}))", expected=f"sum({exact} * mass)")
-        )
-    )
     ranked = uncertain.selectExpr("*", f"explode(sequence(1, {draws})) AS draw").selectExpr(
-        "key", "draw", "mass", f"{_pareto_rank(seed)} AS rank"
+        "key", "draw", "chance", "mass", f"{_pareto_rank(seed)} AS rank", f"{_BAND} AS band"
     )
+    last_band = lookup(ranked, materialize(_last_bands(ranked)), _IN_BAND, ["rank"], "inner")
+    so_far = f"OVER (PARTITION BY {', '.join(_IN_BAND)} ORDER BY rank)"
     samples = (
-        lookup(number_rows(ranked, ["key", "draw"], ["rank"]), wanted, ["key"], ["rank"])
-        .where("list_position <= sample_size")
-        .groupBy("key", "draw", "expected")
-        .agg(*named(cutoff="max(rank)", miss="abs(sum(mass) - expected)"))
+        last_band.selectExpr("*", f"row_number() {so_far} AS place", f"sum(mass) {so_far} AS taken")
+        .where("place = rows_due")
+        .selectExpr("key", "struct(abs(taken - mass_due), draw, rank AS cutoff) AS sample")
     )
-    best = samples.groupBy("key").agg(*named(best="min(struct(miss, draw, cutoff))"))
+    best = samples.groupBy("key").agg(*named(best="min(sample)"))
     return best.select("key", "best.draw", "best.cutoff")
 
 
+def _last_bands(ranked: DataFrame) -> DataFrame:
+    """The band in which each sample fills up, and the rows and mass still due when it begins."""
+    # Decimals add up to the same in any order.
+    exact = "CAST(chance AS decimal(13, 12))"
+    bands = ranked.groupBy(*_IN_BAND).agg(
+        *named(rows="count(*)", rows_expected=f"sum({exact})"),
+        *named(mass="sum(mass)", mass_expected=f"sum({exact} * mass)"),
+    )
+    in_all, so_far = "OVER (PARTITION BY key, draw)", "OVER (PARTITION BY key, draw ORDER BY band)"
+    return (
+        bands.selectExpr(
+            *_IN_BAND,
+            "rows",
+            f"round(sum(rows_expected) {in_all}) - sum(rows) {so_far} + rows AS rows_due",
+            f"sum(mass_expected) {in_all} - sum(mass) {so_far} + mass AS mass_due",
+        )
+        .where("rows_due BETWEEN 1 AND rows")
+        .drop("rows")
+    )
+
+
 def _pareto_rank(seed: int) -> str:
     """SQL for a document's random odds in a draw, divided by the odds of its ``chance``."""
     bits = f"shiftrightunsigned(xxhash64({seed}, draw, doc_id, size), 12)"
