@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagetide.functions.aggregates import joined_lists, named
+from pagetide.functions.aggregates import joined_lists
 from pagetide.llm.texts import offsets_of, owners
-from pagetide.workspace import materialize
+from pagetide.workspace import materialize, shuffle_partitions
 
 _PLACEMENTS = (
     "doc_id bigint, copy bigint, start bigint, length bigint, "
@@ -77,7 +77,9 @@ def pack_documents(
         "first_copy",
         f"least(count - first_copy, {_RUN_COPIES}) AS copies",
     )
-    return dealt.groupBy("group").applyInArrow(lambda runs: _pack_group(runs, costs), _PLACEMENTS)
+    # These rows are so narrow that Spark would merge many groups into few tasks.
+    groups = dealt.repartition(shuffle_partitions(docs.sparkSession), "group").groupBy("group")
+    return groups.applyInArrow(lambda runs: _pack_group(runs, costs), _PLACEMENTS)
 
 
 def fill_sequences(placements: DataFrame, tokens: DataFrame, pad_id: int = 0) -> DataFrame:
