@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from inspect import isfunction
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,15 @@ from pagetide.plans import analytics, feed, ingest, live, quality, serving, stat
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    name: member
-    for module in (feed, ingest, statistics, serving, live, quality, analytics)
-    for name, member in vars(module).items()
-    if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(feed, ingest, statistics, serving, live, quality, analytics)
