@@ -7,6 +7,8 @@ id, language or source pass like any other, and a table without rows gives none.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pagetide.llm.language_id import UNDETERMINED
 from pagetide.llm.mixing import repeat_rows
 from pagetide.llm.simhash import drop_near_duplicates
 from pagetide.llm.texts import word_count
+from pagetide.session import build_session
 from pagetide.workspace import materialize
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _enclosed(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and each whole row where it cannot be overwritten."""
     return docs.select(*needed, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for the placements")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
