@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import named
 from pagetide.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 KINDS = 5
 TRAITS = {
     "volume": "log10(count(*))",
@@ -61,7 +65,10 @@ def _fit(points: DataFrame, k: int, good_cost: float) -> KMeansModel:
         fits[unused, cost] = model
         if not unused and cost <= good_cost:
             break
-    return fits[min(fits)]
+    unused, _ = best = min(fits)
+    if unused:
+        log.warning("%d of %d kinds have no creator after %d starts", unused, k, _MAX_STARTS)
+    return fits[best]
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

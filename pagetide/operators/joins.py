@@ -98,7 +98,8 @@ def _spread_hot_keys(
     The load of each key is measured first. A hot key gets salts in proportion to its load, and
     its answers are copied to each of them. Every other key has the one salt 0.
     """
-    key = F.xxhash64(*on).alias("key")
+    # As text, equal keys hash alike even if the two sides hold them in different types.
+    key = F.xxhash64(*(F.col(name).cast("string") for name in on)).alias("key")
     loads = rows.groupBy(key).agg(F.count("*").alias("asked"), F.count("*").alias("load"))
     if answer_size is not None:
         sizes = answers.groupBy(key).agg(F.sum(answer_size).cast("double").alias("size"))

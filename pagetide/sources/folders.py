@@ -33,7 +33,11 @@ class Folder:
         """The sorted names in the folder; none if it does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        hadoop = self._jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        # One string crosses from the JVM far faster than a call for each entry.
+        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def write_text(self, name: str, text: str = "") -> None:
         """Create a file. An existing one is an error and stays as it is."""

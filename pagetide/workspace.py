@@ -59,6 +59,15 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return table
 
 
+def materialize_only(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of ``compute``, and release the tables that led up to it."""
+    with scratch_scope() as made:
+        table = materialize(compute())
+        made.remove(table)
+    _SCOPE.get([]).append(table)
+    return table
+
+
 def release(*tables: DataFrame) -> None:
     """Delete the files of results of ``materialize`` that nothing will read again.
 
@@ -70,12 +79,12 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[DataFrame]]:
     """``release`` at the end of a block whatever this thread materialized within it."""
     made: list[DataFrame] = []
     outer = _SCOPE.set(made)
     try:
-        yield
+        yield made
     finally:
         _SCOPE.reset(outer)
         release(*made)

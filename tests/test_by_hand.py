@@ -86,7 +86,7 @@ def test_a_domains_top_users_share_the_day_with_those_below_the_cut(query):
     events = [event(at("10 23:59"), "a", user) for user in range(1, 23)]
     events += [event(at("10 23:59"), "a", 22, "Zed"), event(at("10 23:59:30"), "a", 22, None)]
     events += [event(at("11 00:00"), "a", 22), event(at("10 12:00"), "a", None)]
-    first_day = [(date(2024, 1, 10), "a", user + 1, user, "Ada", 1, 1 / 24) for user in range(1, 20)]
+    first_day = [(date(2024, 1, 10), "a", i + 1, i, "Ada", 1, 1 / 24) for i in range(1, 20)]
     assert tuples(query("top_users_per_domain", events)) == [
         (date(2024, 1, 10), "a", 1, 22, "Zed", 3, 3 / 24),
         *first_day,
@@ -97,7 +97,8 @@ def test_a_domains_top_users_share_the_day_with_those_below_the_cut(query):
 def test_retention_counts_calendar_days(query):
     visits = [("10 23:59", 1), ("11 00:00", 1), ("11 05:00", 1), ("10 00:00", 2), ("13 01:00", 3)]
     events = [event(at(time), user=user) for time, user in visits]
-    assert tuples(query("creator_retention", [*events, event(at("10 01:00"), user=3, bot=True)])) == [
+    events.append(event(at("10 01:00"), user=3, bot=True))
+    assert tuples(query("creator_retention", events)) == [
         (date(2024, 1, 10), 0, 2, 2, 1.0),
         (date(2024, 1, 10), 1, 1, 2, 0.5),
         (date(2024, 1, 13), 0, 1, 1, 1.0),
@@ -192,7 +193,8 @@ def test_the_first_delivery_is_the_earliest_sent_not_the_lowest_offset(query):
 def test_a_record_is_late_only_after_six_full_hours(query):
     times = [at("30 16:00"), at("30 16:00:00.000001"), at("30 09:00")]
     topic = [record(event(at("30 10:00"), "a"), i, time) for i, time in enumerate(times)]
-    assert tuples(query("stream_hourly_pages", topic_records=topic)) == [(at("30 10:00"), "a", 2, 1)]
+    counts = query("stream_hourly_pages", topic_records=topic)
+    assert tuples(counts) == [(at("30 10:00"), "a", 2, 1)]
 
 
 def test_an_event_on_the_hour_is_in_five_bot_windows(query):

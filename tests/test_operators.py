@@ -38,6 +38,11 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed, as_if_large, many_ta
     assert max(rows_per_task.values()) < 3000 / 4
 
 
+def test_a_hot_key_finds_its_answer_in_a_narrower_type(spark, skewed, as_if_large):
+    answers = frame(spark, "key int, text string", [(0, "a")])
+    assert lookup(skewed, answers, ["key"], ["id"], "inner").count() == 1500
+
+
 def test_only_what_fits_the_threshold_is_broadcast(spark, skewed):
     few = spark.range(3, 6).toDF("key")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):

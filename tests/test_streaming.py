@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pagetide.plans.catalog import QUERIES
 from pagetide.plans.definitions import definition
 from pagetide.schemas import FEED_LINES, LOOKUP_REQUESTS, PAGE_EVENTS, TOPIC_RECORDS
 from pagetide.serving.tables import PAGES, USERS, project_pages, read_serving_tables
@@ -91,6 +92,17 @@ def test_ingest_survives_interruptions_and_compaction(
     assert_is(PAGES.read(spark, location), "ingest_pages_stream")
 
 
+@pytest.mark.parametrize("name", ["run_stream_ingest", "ingest_from_newest_record"])
+def test_a_topic_of_several_files_is_ingested_in_place(spark, tmp_path, assert_is, name):
+    for part in range(3):
+        rows = odd_tables()["topic_records"][part::3]
+        deliver(tmp_path / "topic_records.parquet", TOPIC_RECORDS, rows)
+    with watched(spark) as work:
+        assert_is(QUERIES[name](spark, str(tmp_path)), name)
+    writes = [plan for plan in work.plans if "InsertIntoHadoopFsRelation" in plan]
+    assert writes and not [plan for plan in writes if "payload" in plan]
+
+
 def test_domain_counts_survive_interruptions(
     spark, odd_dir, location, runner, interrupted, assert_is
 ):
