@@ -1,9 +1,9 @@
 """Resharding a corpus so that the fewest bytes change their shard.
 
 A shard is a list of Parquet files in a manifest. A minimum-cost flow decides how many bytes each
-old shard passes to each new one. Shards that pass anything on are cut into small blocks, the
-blocks are dealt to match the flow, and only the files of those shards are rewritten. A shard
-that just keeps or gains rows keeps its files. Old files are never changed or deleted.
+old shard passes to each new one. A shard keeps as many whole files as the flow leaves it. Only
+the other files are rewritten: they are cut into small blocks, which are dealt to match the flow.
+Old files are never changed or deleted.
 
 Rows go from the task that reads them straight into their new files, so no shard has to pass
 through one task.
@@ -92,14 +92,19 @@ def reshard(
     spark = shards.manifest.sparkSession
     sizes = shards.sizes()
     transfers = plan_transfers(sizes, capacities, zones)
-    gives = F.col("shard").isin(sorted({move.old for move in transfers if move.old != move.new}))
+    untouched, affected = _split_files(shards, transfers)
+    stayed = untouched.sizes()
+    remaining = [
+        Transfer(old, new, size - stayed.get(old, 0) if old == new else size)
+        for old, new, size in transfers
+    ]
 
     block_bytes = max(1, sum(sizes.values()) // (len(capacities) * blocks_per_shard))
     blocks = F.expr(f"ceil(sum(bytes) OVER (PARTITION BY shard) / {block_bytes})")
-    affected = shards.manifest.where(gives).withColumn("blocks", blocks)
+    slotted = _slotted(affected.manifest.withColumn("blocks", blocks), shards.schema)
     # Blocks are stripes of slots, which keeps them even however the rows are sorted.
-    rows = _slotted(affected, shards.schema).selectExpr("*", "slot % blocks AS block")
-    routed = lookup(rows, _deal_blocks(rows, transfers), ["shard", "block"], ["slot"])
+    rows = slotted.selectExpr("*", "slot % blocks AS block")
+    routed = lookup(rows, _deal_blocks(rows, remaining), ["shard", "block"], ["slot"])
 
     folder = unused_name(shards.schema.names, "new_shard")
     routed.select("row.*", F.col("new_shard").alias(folder)).write.parquet(
@@ -107,12 +112,22 @@ def reshard(
     )
     written = spark.read.schema(StructType([*shards.schema]).add(folder, "integer"))
     added = _measure(written.parquet(f"{path}/files"), F.col(folder).alias("shard"))
-    files = shards.manifest.where(~gives).unionByName(added)
-    _with_slots(files).write.parquet(f"{path}/manifest")
+    _with_slots(untouched.manifest.unionByName(added)).write.parquet(f"{path}/manifest")
     Folder(spark, path).write_text("schema.json", shards.schema.json())
     return open_shards(spark, path), transfers
 
 
+def _split_files(shards: Shards, transfers: Sequence[Transfer]) -> tuple[Shards, Shards]:
+    """Each shard's first files, as many as fit into the bytes that it keeps, and the others."""
+    kept = {old: size for old, new, size in transfers if old == new}
+    columns = {"shard": pa.array([*kept], pa.int32()), "kept": pa.array(kept.values(), pa.int64())}
+    quotas = shards.manifest.sparkSession.createDataFrame(pa.table(columns))
+    stays = "sum(bytes) OVER (PARTITION BY shard ORDER BY first_slot) <= nvl(kept, 0) AS stays"
+    files = materialize(shards.manifest.join(quotas, "shard", "left").selectExpr("*", stays))
+    parts = (files.where(side).drop("kept", "stays") for side in ("stays", "NOT stays"))
+    return tuple(Shards(part, shards.schema) for part in parts)
+
+
 def _measure(docs: DataFrame, *per_file: Column) -> DataFrame:
     """Manifest rows for the files behind ``docs``, still without slots."""
     file = docs.metadataColumn("_metadata")["file_path"].alias("file")

@@ -15,6 +15,8 @@ from pagetide.llm.resharding import files_as_shards, open_shards, reshard
 from tests.comparing import dicts, tuples
 from tests.llm.corpus import assert_kept_apart, documents, prose
 
+ENTRY = ("shard", "file", "row_count", "bytes", "first_slot")
+
 
 def assert_gapless(places: list[tuple]) -> None:
     slots = defaultdict(list)
@@ -79,7 +81,7 @@ def test_only_the_files_of_shards_that_give_are_rewritten(spark, tmp_path, as_if
     old = files_as_shards(spark, table)
     new, moves = reshard(old, old.equal_capacities(3), str(tmp_path / "new"), blocks_per_shard=50)
     assert [move[:2] for move in moves] == [(0, 0), (0, 1), (0, 2), (1, 1), (2, 2)]
-    assert set(tuples(old.manifest.where("shard > 0"))) < set(tuples(new.manifest))
+    assert set(tuples(old.manifest.where("shard > 0"), *ENTRY)) < set(tuples(new.manifest, *ENTRY))
     assert new.sizes() == pytest.approx(dict(enumerate(old.equal_capacities(3))), rel=0.03)
     before, after = (tuples(one.read(), "doc_id", "shard", "slot") for one in (old, new))
     assert before[600:] == after[600:]
@@ -89,11 +91,24 @@ def test_only_the_files_of_shards_that_give_are_rewritten(spark, tmp_path, as_if
     assert tuples(open_shards(spark, str(tmp_path / "fewer")).read(), *docs.columns) == tuples(docs)
 
 
+def test_a_shard_that_gives_a_little_rewrites_only_its_last_file(spark, tmp_path):
+    docs = documents(spark, (prose(i, 20) for i in range(400)))
+    docs.repartition(4).write.parquet(str(tmp_path / "four"))
+    one, _ = reshard(files_as_shards(spark, str(tmp_path / "four")), [10**9], str(tmp_path / "one"))
+    total = one.sizes()[0]
+    two, _ = reshard(one, [total - total // 10, total // 10], str(tmp_path / "two"))
+    before = tuples(one.manifest, "first_slot", "file")
+    assert set(before) - set(tuples(two.manifest, "first_slot", "file")) == {before[-1]}
+    assert two.sizes()[1] == pytest.approx(total / 10, rel=0.05)
+    assert tuples(two.read(), *docs.columns) == tuples(docs)
+    assert_gapless(tuples(two.read(), "shard", "slot"))
+
+
 def test_shards_that_fit_are_not_rewritten(spark, tmp_path):
     documents(spark, ["a", "b"]).write.parquet(str(tmp_path / "old"))
     old = files_as_shards(spark, str(tmp_path / "old"))
     new, _ = reshard(old, [100, 100], str(tmp_path / "new"))
-    assert tuples(new.manifest) == tuples(old.manifest)
+    assert tuples(new.manifest, *ENTRY) == tuples(old.manifest, *ENTRY)
 
 
 def test_odd_rows_all_survive(spark, tmp_path, odd_docs):
