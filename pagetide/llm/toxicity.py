@@ -30,8 +30,9 @@ _RESULT = "score double, worst_word string"
 # Margins below the edge of the clean class say nothing more, and are raised to it.
 _CLEAN = -1.0
 _WORST_WORDS = 3
-_ROUNDS = 4
-_NEGATIVES_PER_ROUND = 1000
+_SENTENCE_SHARE = 0.02
+_PASSES = 4
+_NEGATIVES_PER_PASS = 1000
 _STEM_LENGTHS = range(4, 12)
 # A stem is suspect if it is this many times more frequent in toxic text, beyond much doubt.
 _SUSPECT_RATIO = 3.0
@@ -99,12 +100,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_toxicity_model(sample: Sample, landmarks: int = 384) -> ToxicityModel:
-    """Train the machine on the sample's sentences, and calibrate it on its whole texts."""
+    """Train the machine on the sample's sentences, and calibrate it on its whole texts.
+
+    Toxic sentences join the calibration with a small weight. Otherwise a lone insult would count
+    for little wherever toxic documents usually have several.
+    """
     texts = pa.array(sample.texts, pa.large_string())
     sentences, suspicion = label_sentences(texts, sample.labels)
     svm = fit_sentences(sentences, suspicion, landmarks)
-    margins, _ = _greatest_margins(svm, terms_of(texts))
-    return ToxicityModel(svm, fit_logistic(margins, sample.labels, sample.weights, penalty=0.3))
+    wholes = _greatest_margins(svm, terms_of(texts))[0]
+    parts = _greatest_margins(svm, sentences.terms)[0][sentences.labels == 1]
+    ones = np.ones(len(parts))
+    part_weight = _SENTENCE_SHARE * sample.weights[sample.labels == 1].sum() / max(len(parts), 1)
+    curve = fit_logistic(
+        np.concatenate([wholes, parts]),
+        np.append(sample.labels, ones),
+        np.append(sample.weights, part_weight * ones),
+        penalty=0.3,
+    )
+    return ToxicityModel(svm, curve)
 
 
 def label_sentences(texts: pa.Array, labels: np.ndarray) -> tuple[Sentences, np.ndarray]:
@@ -129,10 +143,10 @@ def label_sentences(texts: pa.Array, labels: np.ndarray) -> tuple[Sentences, np.
 def fit_sentences(
     sentences: Sentences, suspicion: np.ndarray, landmarks: int, penalty: float = 2.0
 ) -> StringSvm:
-    """Train in rounds, starting from the ``suspicion`` of each word.
+    """Train in passes, starting from the ``suspicion`` of each word.
 
-    In each round the worst word of every toxic sentence stands for it, and the clean words that
-    the last round liked least are added as counterexamples.
+    In each pass the worst word of every toxic sentence stands for it, and the clean words that
+    the last pass liked least are added as counterexamples.
     """
     terms, kernel = sentences.terms, SubsequenceKernel()
     words, label_at = terms.words, sentences.labels[terms.rows]
@@ -143,8 +157,8 @@ def fit_sentences(
 
     shuffled = np.argsort(scramble(np.arange(len(words))))
     unused, negatives, margins = shuffled[clean_counts[shuffled] > 0], np.zeros(0, int), suspicion
-    for _ in range(_ROUNDS):
-        hardest = np.argsort(-margins[unused], kind="stable")[:_NEGATIVES_PER_ROUND]
+    for _ in range(_PASSES):
+        hardest = np.argsort(-margins[unused], kind="stable")[:_NEGATIVES_PER_PASS]
         negatives, unused = np.append(negatives, unused[hardest]), np.delete(unused, hardest)
         worst = terms.best_places(margins, label_at == 1, 1)[:, 0]
         toxic_counts = terms.contexts(worst[worst >= 0])

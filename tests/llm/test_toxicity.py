@@ -124,4 +124,5 @@ def test_every_odd_row_gets_a_score(model, odd_docs, no_docs):
 @pytest.mark.parametrize(("label", "low", "high"), [("NULL", 0.5, 0.5), (1, 0.9, 1), (0, 0, 0.1)])
 def test_one_label_or_none_to_learn_from(odd_docs, label, low, high):
     model = train_toxicity_model(odd_docs, odd_docs.selectExpr("doc_id", f"int({label}) AS label"))
-    assert all(low <= score <= high for (score,) in tuples(score_toxicity(odd_docs, model), "score"))
+    scores = tuples(score_toxicity(odd_docs, model), "score")
+    assert all(low <= score <= high for (score,) in scores)
