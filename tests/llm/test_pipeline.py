@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -16,6 +19,7 @@ from tests.comparing import tuples
 from tests.llm.corpus import assert_kept_apart, words_of
 
 STAGES = dict(corpus_pipeline.STAGES)
+SMALL_SESSION = "--master local[2] --conf spark.sql.shuffle.partitions=2 pyspark-shell"
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, sample_docs):
@@ -70,10 +74,26 @@ def test_held_out_labels_change_no_prediction(
     spark, tmp_path, sample_dir, query, table, column, wrong
 ):
     for name in ("documents", "labels"):
-        pq.write_table(pq.read_table(input_path(sample_dir, name))[:300], input_path(tmp_path, name))
+        some = pq.read_table(input_path(sample_dir, name))[:300]
+        pq.write_table(some, input_path(tmp_path, name))
     before = tuples(query(spark, str(tmp_path)))
     held_out = {doc_id for doc_id, is_held_out, *_ in before if is_held_out}
     given = pq.read_table(input_path(tmp_path, table))
-    rows = [row | {column: wrong} if row["doc_id"] in held_out else row for row in given.to_pylist()]
+    rows = [r | {column: wrong} if r["doc_id"] in held_out else r for r in given.to_pylist()]
     pq.write_table(pa.Table.from_pylist(rows, given.schema), input_path(tmp_path, table))
     assert tuples(query(spark, str(tmp_path))) == before
+
+
+def test_the_command_line_runs_where_executors_cannot_import_the_library(tmp_path, sample_dir):
+    script = "import sys; sys.path += [sys.argv.pop()]; import pagetide.llm.__main__ as m; m.main()"
+    arguments = ["stored_tokens", "--data", os.path.abspath(sample_dir), "--output", "rows"]
+    subprocess.run(
+        [sys.executable, "-c", script, *arguments, os.path.dirname(corpus_pipeline.__file__)],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": "", "PYSPARK_SUBMIT_ARGS": SMALL_SESSION},
+        check=True,
+        timeout=300,
+    )
+    assert len(pq.read_table(tmp_path / "rows")) == len(
+        pq.read_table(input_path(sample_dir, "documents"))
+    )
