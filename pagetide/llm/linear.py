@@ -46,7 +46,9 @@ def fit_logistic(
     return _minimize(loss, features, labels, weights, penalty)
 
 
-def fit_svm(features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float) -> Linear:
+def fit_svm(
+    features: np.ndarray, labels: np.ndarray, weights: np.ndarray, penalty: float
+) -> Linear:
     """A support vector machine with the squared hinge loss, trained in the primal."""
 
     def loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pagetide.functions.aggregates import named
 from pagetide.llm.texts import unpack_row, unused_name
 from pagetide.operators.joins import lookup
-from pagetide.workspace import materialize
+from pagetide.workspace import materialize, materialize_only
 
 # Structs are equal even if their fields are null, so null is a source like any other.
 _KEY = "struct(source) AS key"
@@ -31,7 +31,7 @@ _IN_BAND = ["key", "draw", "band"]
 
 
 def cycling_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the pattern, repeated over the sources by code point, null last."""
+    """``source`` and ``weight``: the pattern repeated over the sources by name, null last."""
     turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.array(*(F.lit(float(value)) for value in pattern))[turn % len(pattern)]
     return docs.select("source").distinct().withColumn("weight", weight)
@@ -66,15 +66,18 @@ def mix_sources(
         "doc_id",
         F.greatest(size, F.lit(0)).cast("bigint").alias("size"),
     )
-    units = materialize(rows.groupBy("key", "doc_id", "size").agg(*named(mass="sum(size)")))
     chance = f"IF(size > 0, least(1, scale * pow(size, {size_power})), 0) AS chance"
-    design = materialize(_scales(units, _targets(units, weights, budget, max_copies), size_power))
-    chances = lookup(units, design, ["key"], ["doc_id"]).selectExpr(*units.columns, chance)
-    plan = materialize(design.join(_cutoffs(chances, draws, seed), "key", "left"))
+
+    def plan() -> DataFrame:
+        units = materialize(rows.groupBy("key", "doc_id", "size").agg(*named(mass="sum(size)")))
+        targets = _targets(units, weights, budget, max_copies)
+        design = materialize(_scales(units, targets, size_power))
+        chances = lookup(units, design, ["key"], ["doc_id"]).selectExpr(*units.columns, chance)
+        return design.join(_cutoffs(chances, draws, seed), "key", "left")
 
     drawn = f"chance = 1 OR (chance > 0 AND {_pareto_rank(seed)} <= cutoff)"
     decided = (
-        lookup(rows, plan, ["key"], ["doc_id"])
+        lookup(rows, materialize_only(plan), ["key"], ["doc_id"])
         .selectExpr("*", chance)
         .selectExpr("*", f"whole_copies + IF({drawn}, 1, 0) AS copies")
     )

@@ -129,7 +129,7 @@ class Nystroem:
         return self.similarities(strings) @ self._whitening
 
     def fold(self, weights: np.ndarray) -> np.ndarray:
-        """The table for which ``SubsequenceKernel.project`` gives ``features`` times ``weights``."""
+        """The table for which the kernel's ``project`` gives ``features`` times ``weights``."""
         table = np.zeros(1 << BUCKET_BITS, np.float32)
         table[self._used] = self._vectors[:-1] @ (self._whitening @ weights).astype(np.float32)
         return table

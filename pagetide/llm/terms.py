@@ -94,5 +94,5 @@ def _windows(marked: pa.StringArray, counts: np.ndarray) -> pa.StringArray:
         for word, count in zip(marked.take(long).to_pylist(), counts[long])
         for start in range(0, count * _STRIDE, _STRIDE)
     ]
-    word_of = owners(counts)
-    return pc.replace_with_mask(marked.take(word_of), counts[word_of] > 1, pa.array(cut, pa.string()))
+    word_of, windows = owners(counts), pa.array(cut, pa.string())
+    return pc.replace_with_mask(marked.take(word_of), counts[word_of] > 1, windows)

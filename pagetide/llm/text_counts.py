@@ -7,7 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pagetide.llm.texts import Words, as_bytes, map_texts, owners, run_sums, split_words, with_fields
+from pagetide.llm.texts import (
+    Words,
+    as_bytes,
+    map_texts,
+    owners,
+    run_sums,
+    split_words,
+    with_fields,
+)
 
 # Characters that mark tables, markup and decoration rather than prose.
 SYMBOLS = b"#*$%&|<>"

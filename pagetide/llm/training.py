@@ -48,7 +48,7 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows: int, max_chars
         labels.groupBy("doc_id")
         .agg(*named(label="min(label)", other="max(label)"))
         .where("label = other")
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .join(docs.select("doc_id").distinct(), "doc_id")
         .select("doc_id", "label", _ticket())
     )
     with cached(agreed) as candidates:

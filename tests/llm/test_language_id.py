@@ -37,7 +37,7 @@ def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):
     rows = dicts(language_predictions(spark, sample_dir))
     assert sorted(row["doc_id"] for row in rows) == sorted(sample_docs)
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
-    hits = [row["lang_pred"] == sample_docs[row["doc_id"]]["lang"] for row in rows if row["held_out"]]
+    hits = [r["lang_pred"] == sample_docs[r["doc_id"]]["lang"] for r in rows if r["held_out"]]
     assert np.mean(hits) > 0.98 and np.mean([row["ambiguous"] for row in rows]) < 0.01
 
 

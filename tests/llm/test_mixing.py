@@ -37,7 +37,8 @@ def test_the_sample_corpus_comes_near_its_targets(spark, sample_dir, sample_docs
     for row in rows:
         source, whole = row["source"], int(row["target"] / row["source_size"])
         assert row["size"] == len(words_of(sample_docs[row["doc_id"]]["text"]))
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert row["taken"] in (whole * row["size"], min(whole + 1, 2) * row["size"])
         taken[source] += row["taken"]
     assert taken == pytest.approx(targets, rel=0.05)
@@ -45,7 +46,7 @@ def test_the_sample_corpus_comes_near_its_targets(spark, sample_dir, sample_docs
 
 def test_the_sample_is_the_first_of_the_pareto_order(spark, as_if_large, many_tasks):
     sizes = [1 + i % 50 if i else 40_000 for i in range(600)]
-    docs = frame(spark, "doc_id bigint, n bigint", enumerate(sizes)).selectExpr("*", "'s' AS source")
+    docs = frame(spark, "doc_id long, n long", enumerate(sizes)).selectExpr("*", "'s' AS source")
     weights = frame(spark, WEIGHTS, [("s", 1.0)])
     mixed = mix_sources(docs, "n", weights, budget=1.8, size_power=1, draws=1, seed=5)
 

@@ -61,7 +61,8 @@ def test_order_and_repetition_count_although_the_k_mers_are_the_same():
 
 def test_likeness_falls_with_the_number_of_edits_up_to_the_very_end():
     text = prose(4, 500)
-    edited = (text[: len(text) - 20 * n] + text[len(text) - 20 * n :].upper() for n in (0, 2, 20, 80))
+    cuts = (len(text) - edits for edits in (0, 40, 400, 1600))
+    edited = (text[:cut] + text[cut:].upper() for cut in cuts)
     likenesses = [estimate(text, other) for other in (*edited, prose(5, 500))]
     assert likenesses[0] == 1 and likenesses[-1] < 0.01
     assert all(more > less for more, less in zip(likenesses, likenesses[1:]))
