@@ -36,7 +36,7 @@ class Folder:
         hadoop = self._jvm.org.apache.hadoop
         paths = hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
         # One string crosses from the JVM far faster than a call for each entry.
-        listing = self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\0")
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def write_text(self, name: str, text: str = "") -> None:
