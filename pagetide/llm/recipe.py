@@ -8,7 +8,7 @@ from pagetide.llm.compression_classifier import score_quality, train_quality_mod
 from pagetide.llm.language_id import identify_languages, train_language_model
 from pagetide.llm.mixing import cycling_weights, mix_sources
 from pagetide.llm.packing import attention_costs, pack_documents
-from pagetide.llm.tokens import Encoder, token_count, tokenizer_path
+from pagetide.llm.tokens import Encoder, load_encoder, token_count, tokenizer_path
 from pagetide.llm.toxicity import score_toxicity, train_toxicity_model
 from pagetide.llm.training import Fold
 from pagetide.sources.inputs import input_path
@@ -67,7 +67,7 @@ def toxicity(docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encoder() -> Encoder:
     """The tokenizer, from the folder that ``TOKENIZER_DIR`` names."""
-    return Encoder(tokenizer_path(TOKENIZER), END_ID)
+    return load_encoder(tokenizer_path(TOKENIZER), END_ID)
 
 
 def mix(docs: DataFrame, size: Column | str) -> DataFrame:

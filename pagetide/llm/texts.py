@@ -101,6 +101,8 @@ def slices_of(texts: pa.Array, slice_bytes: int) -> Iterator[pa.LargeStringArray
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + slice_bytes, "right")) - 1)
         yield texts[start:stop]
         start = stop
+    # Workers outlive their tasks, and would otherwise hold on to their greatest need.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks_of(items: Sequence, size: int) -> Iterator[Sequence]:

@@ -41,7 +41,7 @@ from pagetide.llm.tokens import SLICE_BYTES, Encoder
 from pagetide.llm.training import sample_texts
 from pagetide.operators.joins import lookup, measured
 from pagetide.sources.folders import Folder
-from pagetide.workspace import materialize
+from pagetide.workspace import materialize, shuffle_partitions
 
 _DESCRIPTION = "store.json"
 _DICTIONARY = "dictionary.zstd"
@@ -69,7 +69,7 @@ class _Frames:
         compressor = zstandard.ZstdCompressor(
             level, load_dictionary(self.dictionary), write_checksum=True, write_dict_id=False
         )
-        file = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}.bin"
+        file = f"part-{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex[:12]}.bin"
         width, offset, start = np.dtype(self.id_type).itemsize, 0, 0
         with _create(f"{self.uri}/frames/{file}") as output:
             for batch in chain([first], batches):
@@ -116,7 +116,7 @@ class TokenStore:
     def read(self) -> DataFrame:
         """``doc_id``, ``start`` and ``ids``, as little-endian unsigned 32-bit integers."""
         # The index is tiny beside the frames, so its own size would give far too few tasks.
-        tasks = int(self.index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.index.sparkSession)
         entries = self.index.repartitionByRange(tasks, "start").sortWithinPartitions("start")
         return entries.mapInArrow(self._frames.read, _DOCUMENTS)
 
@@ -147,8 +147,8 @@ def write_token_store(
     if folder.names():
         raise FileExistsError(f"{path} is not empty.")
     encode = encoder.for_tasks(spark)
-    samples = encode(pa.array(sample_texts(docs, sample_documents), pa.large_string())).to_pylist()
-    dictionary = train_dictionary(samples, dictionary_bytes, level)
+    samples = encoder.encode(pa.array(sample_texts(docs, sample_documents), pa.large_string()))
+    dictionary = train_dictionary(samples.to_pylist(), dictionary_bytes, level)
     frames = _Frames(folder.uri(), encoder.id_type.str, dictionary)
     with _create(f"{frames.uri}/{_DICTIONARY}") as output:
         output.write(dictionary)

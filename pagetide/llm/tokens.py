@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,9 @@ from tokenizers import Tokenizer
 from pagetide.llm.texts import chunks_of, map_texts, split_words
 
 # Each distinct word of a slice is looked up once, so large slices save most of the work.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 
-_CACHED_PIECES = 1 << 20
+_CACHED_PIECES = 690_000
 _CACHED_PIECE_CHARS = 32
 _PIECES_AT_ONCE = 64
 # Latin letters and trailing punctuation. İ is left out: its lower case ends in a non-letter.
@@ -32,78 +33,89 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def load_encoder(tokenizer_file: str, end_id: int) -> Encoder:
+    """An encoder that goes by words if that gives this tokenizer's own ids for some probes."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    greatest = max(end_id, *tokenizer.get_vocab().values())
+    plain = Encoder(tokenizer, end_id, np.dtype("<u2" if greatest < 1 << 16 else "<u4"))
+    by_words = replace(plain, known={})
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probes = pa.array([_PROBE, *(f"{one} {one.swapcase()}." for one in added)], pa.large_string())
+    return by_words if by_words.encode(probes).equals(plain.encode(probes)) else plain
+
+
+@dataclass(frozen=True)
 class Encoder:
-    """Turns texts into their ids and an end id, serialized as little-endian ``id_type``.
+    """Turns texts into their ids and the end id, serialized as little-endian ``id_type``.
 
     Most of a tokenizer's time goes into words that it has seen before. If it drops white space,
-    ignores case and splits off punctuation, each distinct word is therefore encoded just once.
-    Other tokenizers are given whole texts. The ids are the same either way.
+    ignores case and splits off punctuation, the ids of words are therefore kept in ``known``.
+    Without that memory it is given whole texts. The ids are the same either way.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int):
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        greatest = max(end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if greatest < 1 << 16 else "<u4")
-        self._end = pa.scalar(self._serialize([end_id]), pa.large_binary())
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probes = [_PROBE, *(f"{token} {token.swapcase()}." for token in added)]
-        by_words = self._by_words(pa.array(probes, pa.large_string()), {})
-        self._words_stand_alone = by_words.to_pylist() == self._tokenize(probes)
-
-    def encode(self, texts: pa.LargeStringArray, known: dict[str, bytes]) -> pa.LargeBinaryArray:
-        """The serialized ids of each text. ``known`` remembers words from call to call."""
-        if self._words_stand_alone:
-            ids = self._by_words(texts, known)
-        else:
+    tokenizer: Tokenizer
+    end_id: int
+    id_type: np.dtype
+    known: dict[str, bytes] | None = None
+
+    def encode(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The serialized ids of each text."""
+        if self.known is None:
             ids = pa.array(self._tokenize(texts.to_pylist()), pa.large_binary())
-        return pc.binary_join_element_wise(ids, self._end, _NOTHING)
+        else:
+            ids = self._by_words(texts)
+        end = pa.scalar(self._serialize([self.end_id]), pa.large_binary())
+        return pc.binary_join_element_wise(ids, end, _NOTHING)
 
     def for_tasks(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
-        """``encode`` with one memory of words in each Python worker."""
+        """``encode`` with one tokenizer and one memory of words in each Python worker."""
         # A worker keeps its copy of a broadcast value from one task to the next.
-        known = spark.sparkContext.broadcast({})
-        return lambda texts: self.encode(texts, known.value)
+        fields = spark.sparkContext.broadcast(vars(self))
+
+        def encode(texts: pa.Array) -> pa.Array:
+            # Spark already runs a task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            return Encoder(**fields.value).encode(texts)
 
-    def _by_words(self, texts: pa.Array, known: dict[str, bytes]) -> pa.Array:
+        return encode
+
+    def _by_words(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         spellings = words.values.dictionary_encode()
         stems, tails = pc.extract_regex(spellings.dictionary, _PLAIN_WORD).flatten()
         pieces = pc.coalesce(pc.ascii_lower(stems), spellings.dictionary), tails.fill_null("")
-        ids = pc.binary_join_element_wise(*(self._recall(one, known) for one in pieces), _NOTHING)
+        ids = pc.binary_join_element_wise(*map(self._recall, pieces), _NOTHING)
         per_text = pa.LargeListArray.from_arrays(words.offsets, ids.take(spellings.indices))
         return pc.binary_join(per_text, _NOTHING)
 
-    def _recall(self, pieces: pa.Array, known: dict[str, bytes]) -> pa.Array:
+    def _recall(self, pieces: pa.Array) -> pa.Array:
         """The serialized ids of each piece, from ``known`` as far as they are there."""
-        if len(known) > _CACHED_PIECES:
-            known.clear()
         numbered = pieces.dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(known.get, distinct))
+        found = list(map(self.known.get, distinct))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self._tokenize([distinct[place] for place in missing])):
             found[place] = ids
-            if len(distinct[place]) <= _CACHED_PIECE_CHARS:
-                known[distinct[place]] = ids
+        if len(self.known) + len(missing) > _CACHED_PIECES:
+            # The words of this slice are a good start for the next memory.
+            self.known.clear()
+            missing = range(min(len(distinct), _CACHED_PIECES))
+        short = (place for place in missing if len(distinct[place]) <= _CACHED_PIECE_CHARS)
+        self.known.update((distinct[place], found[place]) for place in short)
         return pa.array(found, pa.large_binary()).take(numbered.indices)
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         return [
             self._serialize(encoding.ids)
             for some in chunks_of(texts, _PIECES_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
     def _serialize(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.id_type.char}", *ids)
 
-    def __setstate__(self, state: dict) -> None:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.__dict__.update(state)
-
 
 def token_ids(spark: SparkSession, encoder: Encoder, text: Column | str = "text") -> Column:
     """The list of a text's ids with the end id. Null counts as empty."""
