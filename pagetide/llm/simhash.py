@@ -26,7 +26,7 @@ from pagetide.functions.aggregates import named
 from pagetide.llm.texts import as_bytes, map_texts
 from pagetide.operators.components import connected_components
 from pagetide.operators.joins import lookup, measured
-from pagetide.workspace import materialize
+from pagetide.workspace import materialize, materialize_only
 
 _SEED = 42
 _BUCKETS_AT_ONCE = 256
@@ -52,10 +52,10 @@ def near_duplicate_groups(
     group. Repeated rows stay repeated. A row without an id is linked like any other; a group of
     only such rows has a null ``component_id``. ``bucket_size`` affects speed, never the result.
     """
-    prints = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("print")))
-    grouped = _with_groups(prints, max_distance, bucket_size)
+    prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("print"))
+    grouped = materialize_only(lambda: _with_groups(prints, max_distance, bucket_size))
     firsts = measured(grouped.groupBy("group").agg(*named(component_id="min(doc_id)")))
-    return lookup(grouped, firsts, ["group"], ["doc_id"]).selectExpr(
+    return lookup(grouped, firsts, ["group"], ["serial"]).selectExpr(
         "doc_id", "print AS fingerprint", "component_id"
     )
 
@@ -65,20 +65,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
-    The least id stays, and rows without an id come last. A hash of the row decides among equal
-    ids, and of a repeated row one copy stays.
+    The least id stays, and rows without an id come last. A hash of the text decides among equal
+    ids, and of rows equal in both id and text any one stays.
     """
-    row_hash = F.xxhash64(F.struct("*").cast("string")).alias("row_hash")
-    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row_hash).alias("identity")
-    prints = materialize(
-        docs.select("doc_id", identity, fingerprint("text", shingle_words).alias("print"))
-    )
-    grouped = _with_groups(prints, max_distance, bucket_size)
+    identity = F.expr("struct(isnull(doc_id), doc_id, xxhash64(text)) AS identity")
+    prints = docs.select(identity, fingerprint("text", shingle_words).alias("print"))
+    grouped = materialize_only(lambda: _with_groups(prints, max_distance, bucket_size))
     keepers = grouped.groupBy("group").agg(*named(identity="min(identity)")).select("identity")
     # The limit also applies before the shuffle, so a row repeated very often is no hot key.
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     rows = docs.select(identity, F.struct("*").alias("row")).withColumn("copy", copy)
-    return rows.where("copy = 1").join(keepers, "identity", "left_semi").select("row.*")
+    return rows.where("copy = 1").join(keepers, "identity").select("row.*")
 
 
 def fingerprint_links(
@@ -108,10 +105,14 @@ def _fingerprints(texts: pa.Array, width: int) -> np.ndarray:
 
 
 def _with_groups(prints: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
-    """Add ``group``, a fingerprint that stands for the row's whole component."""
-    components = connected_components(fingerprint_links(prints, max_distance, bucket_size))
-    linked = lookup(prints, components.toDF("print", "component"), ["print"], ["doc_id"])
-    return materialize(linked.selectExpr(*prints.columns, "coalesce(component, print) AS group"))
+    """Add ``group``, a fingerprint that stands for the row's whole component.
+
+    Rows also get a unique ``serial``, by which even equal ones can be spread over tasks.
+    """
+    stored = materialize(prints.withColumn("serial", F.monotonically_increasing_id()))
+    components = connected_components(fingerprint_links(stored, max_distance, bucket_size))
+    linked = lookup(stored, components.toDF("print", "component"), ["print"], ["serial"])
+    return linked.selectExpr(*stored.columns, "coalesce(component, print) AS group")
 
 
 def _small_buckets(prints: DataFrame, max_distance: int, bucket_size: int) -> Iterator[DataFrame]:
