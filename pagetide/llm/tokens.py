@@ -96,7 +96,7 @@ class Encoder:
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.known.get, distinct))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([distinct[place] for place in missing])):
+        for place, ids in zip(missing, self._tokenize_pieces([distinct[i] for i in missing])):
             found[place] = ids
         if len(self.known) + len(missing) > _CACHED_PIECES:
             # The words of this slice are a good start for the next memory.
@@ -106,6 +106,16 @@ class Encoder:
         self.known.update((distinct[place], found[place]) for place in short)
         return pa.array(found, pa.large_binary()).take(numbered.indices)
 
+    def _tokenize_pieces(self, pieces: list[str]) -> list[bytes]:
+        """``_tokenize``, but stems of a to z need no preparing and go straight to the model."""
+        ready = [piece.isascii() and piece.isalpha() for piece in pieces]
+        others = iter(self._tokenize([piece for piece, own in zip(pieces, ready) if not own]))
+        split = self.tokenizer.model.tokenize
+        return [
+            self._serialize([token.id for token in split(piece)]) if own else next(others)
+            for piece, own in zip(pieces, ready)
+        ]
+
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         return [
             self._serialize(encoding.ids)
