@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -16,13 +17,15 @@ from tokenizers import Tokenizer
 from pagetide.llm.texts import chunks_of, map_texts, split_words
 
 # Each distinct word of a slice is looked up once, so large slices save most of the work.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 10 << 20
 
 _CACHED_PIECES = 690_000
 _CACHED_PIECE_CHARS = 32
 _PIECES_AT_ONCE = 64
-# Latin letters and trailing punctuation. İ is left out: its lower case ends in a non-letter.
-_PLAIN_WORD = r"\A(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<tail>[.,:;!?]*)\z"
+# Latin letters, without İ, whose lower case ends in a non-letter.
+_STEM = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ſ]+")
+_LETTERS = "".join(_STEM.findall("".join(map(chr, range(0x180)))))
+_PLAIN_WORD = rf"\A(?P<stem>{_STEM.pattern})(?P<tail>[.,:;!?)\"#$%&*]*)\z"
 # Mixes what tokenizers treat specially at the edges of words.
 _PROBE = " It's a  Probe,\tof 12 345\nwords .\r\n\n- (New York)\x0b\x0cMORE!? Maß: déjà; end... "
 _NOTHING = pa.scalar(b"", pa.large_binary())
@@ -40,7 +43,15 @@ def load_encoder(tokenizer_file: str, end_id: int) -> Encoder:
     tokenizer.no_padding()
     greatest = max(end_id, *tokenizer.get_vocab().values())
     plain = Encoder(tokenizer, end_id, np.dtype("<u2" if greatest < 1 << 16 else "<u4"))
-    by_words = replace(plain, known={})
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return plain
+
+    def as_model_sees(letter: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(letter)
+        return "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    spelling = {ord(letter): as_model_sees(letter) for letter in _LETTERS}
+    by_words = replace(plain, known={}, spelling=spelling)
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     probes = pa.array([_PROBE, *(f"{one} {one.swapcase()}." for one in added)], pa.large_string())
     return by_words if by_words.encode(probes).equals(plain.encode(probes)) else plain
@@ -52,13 +63,15 @@ class Encoder:
 
     Most of a tokenizer's time goes into words that it has seen before. If it drops white space,
     ignores case and splits off punctuation, the ids of words are therefore kept in ``known``.
-    Without that memory it is given whole texts. The ids are the same either way.
+    ``spelling`` then has each Latin letter as the tokenizer hands it to its model. Without the
+    two it is given whole texts. The ids are the same either way.
     """
 
     tokenizer: Tokenizer
     end_id: int
     id_type: np.dtype
     known: dict[str, bytes] | None = None
+    spelling: dict[int, str] | None = None
 
     def encode(self, texts: pa.LargeStringArray) -> pa.LargeBinaryArray:
         """The serialized ids of each text."""
@@ -107,14 +120,15 @@ class Encoder:
         return pa.array(found, pa.large_binary()).take(numbered.indices)
 
     def _tokenize_pieces(self, pieces: list[str]) -> list[bytes]:
-        """``_tokenize``, but stems of a to z need no preparing and go straight to the model."""
-        ready = [piece.isascii() and piece.isalpha() for piece in pieces]
-        others = iter(self._tokenize([piece for piece, own in zip(pieces, ready) if not own]))
+        """``_tokenize``, but stems are respelled letter by letter and go straight to the model."""
+        stems = list(map(_STEM.fullmatch, pieces))
+        others = iter(self._tokenize([piece for piece, stem in zip(pieces, stems) if not stem]))
         split = self.tokenizer.model.tokenize
-        return [
-            self._serialize([token.id for token in split(piece)]) if own else next(others)
-            for piece, own in zip(pieces, ready)
-        ]
+
+        def direct(stem: str) -> bytes:
+            return self._serialize([token.id for token in split(stem.translate(self.spelling))])
+
+        return [direct(piece) if stem else next(others) for piece, stem in zip(pieces, stems)]
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         return [
