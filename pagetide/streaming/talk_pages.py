@@ -32,21 +32,24 @@ _ARTICLE_DAYS = "explode(array(day - 1, day))"
 
 
 def start_talk_page_pairs(
-    events: DataFrame, location: str, runner: Runner, salts: int = 8
+    events: DataFrame, location: str, runner: Runner, salts: int = 4
 ) -> StreamingQuery:
     """Keep ``TALK_PAGE_PAIRS`` current from a stream of archived events.
 
     Either page of a pair may arrive first, and the other any time later. Spark's state holds
     both kinds by title and day. A new page is compared only with those under its own key, and
-    old pages are never compared again. A title's articles of one day are dealt over ``salts``
-    keys, each with a copy of the talk pages; keep that number across restarts.
+    old pages are never compared again.
+
+    A title's day is spread over a grid of ``salts`` by ``salts`` keys: an article takes one row
+    of it and a talk page one column, so any two meet once. More salts split a hot title further,
+    and keep more copies of each page. Keep their number across restarts.
     """
     columns = ("record_id", "event_time", "domain", "page_title")
     pages = having(creations(events, *columns, "page_namespace"), *columns).withColumn(
         "day", period_number("event_time", DAY)
     )
 
-    def side(name: str, namespace: int, title: str, day: str, salt: str) -> DataFrame:
+    def side(name: str, other: str, namespace: int, title: str, day: str) -> DataFrame:
         return (
             pages.where(f"page_namespace = {namespace}")
             .selectExpr(
@@ -55,14 +58,15 @@ def start_talk_page_pairs(
                 f"{day} AS day",
                 f"record_id AS {name}_record_id",
                 f"event_time AS {name}_time",
+                f"pmod(hash(record_id), {salts}) AS {name}_salt",
             )
-            .selectExpr("*", f"{salt} AS salt")
+            .selectExpr("*", f"explode(sequence(0, {salts - 1})) AS {other}_salt")
         )
 
-    own_salt, every_salt = f"pmod(hash(article_record_id), {salts})", f"sequence(0, {salts - 1})"
-    articles = side("article", ARTICLE_NAMESPACE, "page_title", "day", own_salt)
-    talks = side("talk", TALK_NAMESPACE, _SUBJECT, _ARTICLE_DAYS, f"explode({every_salt})")
-    pairs = articles.join(talks, ["domain", "page_title", "day", "salt"]).where(
+    articles = side("article", "talk", ARTICLE_NAMESPACE, "page_title", "day")
+    talks = side("talk", "article", TALK_NAMESPACE, _SUBJECT, _ARTICLE_DAYS)
+    key = ["domain", "page_title", "day", "article_salt", "talk_salt"]
+    pairs = articles.join(talks, key).where(
         f"unix_micros(talk_time) - unix_micros(article_time) BETWEEN 0 AND {micros(DAY)}"
     )
     table = TALK_PAGE_PAIRS.create(events.sparkSession, location)
