@@ -30,6 +30,8 @@ from pagetide.workspace import materialize, materialize_only
 
 _SEED = 42
 _BUCKETS_AT_ONCE = 256
+# Plain columns that are never null, so that a window and a join on them share one shuffle.
+_IDENTITY = {"no_id": "isnull(doc_id)", "id": "nvl(doc_id, 0)", "text_hash": "xxhash64(text)"}
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = 4) -> Column:
@@ -68,14 +70,14 @@ def drop_near_duplicates(
     The least id stays, and rows without an id come last. A hash of the text decides among equal
     ids, and of rows equal in both id and text any one stays.
     """
-    identity = F.expr("struct(isnull(doc_id), doc_id, xxhash64(text)) AS identity")
-    prints = docs.select(identity, fingerprint("text", shingle_words).alias("print"))
+    identity = named(**_IDENTITY)
+    prints = docs.select(*identity, fingerprint("text", shingle_words).alias("print"))
     grouped = materialize_only(lambda: _with_groups(prints, max_distance, bucket_size))
-    keepers = grouped.groupBy("group").agg(*named(identity="min(identity)")).select("identity")
+    keepers = grouped.groupBy("group").agg(F.min(F.struct(*_IDENTITY)).alias("first"))
     # The limit also applies before the shuffle, so a row repeated very often is no hot key.
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    rows = docs.select(identity, F.struct("*").alias("row")).withColumn("copy", copy)
-    return rows.where("copy = 1").join(keepers, "identity").select("row.*")
+    copy = F.row_number().over(Window.partitionBy(*_IDENTITY).orderBy("id"))
+    rows = docs.select(*identity, F.struct("*").alias("row")).withColumn("copy", copy)
+    return rows.where("copy = 1").join(keepers.select("first.*"), [*_IDENTITY]).select("row.*")
 
 
 def fingerprint_links(
