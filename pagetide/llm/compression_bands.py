@@ -3,25 +3,36 @@
 Prose compresses to a narrow band of ratios that falls with its length. Text below the band is
 repetitive, and text above it is encoded or random. Fixed chunks are measured besides the whole,
 since a stretch of junk can hide in the ratio of a long document.
+
+Limits that suit any corpus have to be wide. ``fit_bands`` raises the lower ones to what is usual
+in the corpus at hand, which also exposes text that is padded with markup or decoration.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import groupby
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 from zstandard import ZstdCompressor
 
+from pagetide.functions.aggregates import named
 from pagetide.llm.texts import as_bytes, chunks_of, map_texts, offsets_of, run_sums, with_fields
 
 _VERDICT = (
     "compression_ratio double, repetitive_share double, incompressible_share double, "
     "rejected_as string"
 )
+_PROFILE = "width bigint, length bigint, ratio double"
+_STEPS_PER_DOUBLING = 4
+_NEIGHBOUR_STEPS = 2
 
 
 @dataclass(frozen=True)
@@ -31,6 +42,9 @@ class Bands:
     Each of the ``limits`` is a length in bytes with the least and the greatest ratio of
     compressed to plain size. Between two lengths they are interpolated on a logarithmic scale.
     The defaults leave room for scripts of several bytes a character, and stay below base64.
+
+    ``floors`` raises the least ratio for the scripts of a width, in whole bytes a character. It
+    has ascending lengths with their least ratios, and applies from the first to the last of them.
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
@@ -46,12 +60,60 @@ class Bands:
     level: int = 3
     chunk_bytes: int = 2048
     max_outside_share: float = 0.2
+    floors: Mapping[int, Sequence[tuple[float, float]]] = field(default_factory=dict)
 
-    def sides(self, lengths: np.ndarray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which ratios are below the band for their length, and which are above it."""
+    def sides(
+        self, lengths: np.ndarray, ratios: np.ndarray, widths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Which ratios are below the band for their length and width, and which are above it."""
+        limit = partial(np.interp, np.log(np.maximum(lengths, 1)))
         known, least, greatest = zip(*sorted(self.limits))
-        limit = partial(np.interp, np.log(np.maximum(lengths, 1)), np.log(known))
-        return ratios < limit(least), ratios > limit(greatest)
+        below, above = ratios < limit(np.log(known), least), ratios > limit(np.log(known), greatest)
+        for width, floor in self.floors.items():
+            known, least = zip(*floor)
+            below |= (widths == width) & (ratios < limit(np.log(known), least, left=0, right=0))
+        return below, above
+
+
+def fit_bands(
+    docs: DataFrame,
+    bands: Bands = Bands(),
+    deviations: float = 3.5,
+    min_margin: float = 0.08,
+    min_texts: int = 10,
+) -> Bands:
+    """``bands`` with ``floors`` from the ratios of all distinct texts of ``docs``, without labels.
+
+    Texts are classed by the width of their script and by steps of length. A class's floor lies
+    ``deviations`` standard deviations, and at least the share ``min_margin``, below its median.
+    The deviation is measured above the median, where repetitive text cannot widen it.
+
+    Copies count once, and each floor is the median over the neighbouring lengths, so that a flood
+    of near copies cannot set it. Null and empty texts are left out. Where the classes have fewer
+    than ``min_texts``, as in an empty table, only the fixed limits hold.
+    """
+    profile = map_texts(partial(_profile, level=bands.level), _PROFILE).alias("profile")
+    texts = docs.where("text != ''").select(F.xxhash64("text").alias("text_hash"), profile)
+    # Rounded ratios take few values, which bounds the state of the exact percentiles.
+    classed = texts.selectExpr(
+        "text_hash",
+        "profile.width",
+        f"int(round({_STEPS_PER_DOUBLING} * log2(profile.length))) AS step",
+        "round(profile.ratio, 3) AS ratio",
+    )
+    margin = f"greatest({deviations} * (usual[1] - usual[0]), {min_margin} * usual[0])"
+    # Four widths and texts of up to 2 GB make 500 classes at most.
+    classes = (
+        classed.distinct()
+        .groupBy("width", "step")
+        .agg(*named(texts="count(*)", usual="percentile(ratio, array(0.5, 0.8413))"))
+        .where(f"texts >= {min_texts}")
+        .selectExpr("width", "step", f"usual[0] - {margin} AS floor")
+        .collect()
+    )
+    by_width = groupby(sorted(classes), lambda row: row.width)
+    floors = {width: _smoothed(list(steps)) for width, steps in by_width}
+    return replace(bands, floors={width: floor for width, floor in floors.items() if floor})
 
 
 def apply_bands(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
@@ -65,23 +127,40 @@ def apply_bands(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     return with_fields(docs, map_texts(partial(_judge, bands=bands), _VERDICT))
 
 
-def _judge(texts: pa.Array, bands: Bands) -> dict:
-    compress = ZstdCompressor(bands.level).compress
+def _smoothed(steps: Sequence[Row]) -> list[tuple[float, float]]:
+    """Each step's length and the median floor around it, if neighbours can outvote its own."""
+    floors = []
+    for own in steps:
+        around = [other.floor for other in steps if abs(other.step - own.step) <= _NEIGHBOUR_STEPS]
+        if len(around) > _NEIGHBOUR_STEPS:
+            floors.append((2 ** (own.step / _STEPS_PER_DOUBLING), median_low(around)))
+    return floors
 
-    def measure(pieces: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = [(len(piece), len(compress(piece))) for piece in pieces]
-        plain, compressed = np.array(sizes, np.int64).reshape(-1, 2).T
-        return plain, compressed / np.maximum(plain, 1)
 
-    wholes = as_bytes(texts)
-    lengths, ratios = measure(wholes)
-    below, above = bands.sides(lengths, ratios)
+def _measure(pieces: Iterable[bytes], level: int) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each piece, and the ratio of its compressed size to that."""
+    compress = ZstdCompressor(level).compress
+    sizes = [(len(piece), len(compress(piece))) for piece in pieces]
+    plain, compressed = np.array(sizes, np.int64).reshape(-1, 2).T
+    return plain, compressed / np.maximum(plain, 1)
+
+
+def _profile(texts: pa.Array, level: int) -> dict:
+    lengths, ratios = _measure(as_bytes(texts), level)
+    widths = np.rint(lengths / np.maximum(pc.utf8_length(texts).to_numpy(), 1)).astype(np.int64)
+    return {"width": widths, "length": lengths, "ratio": ratios}
+
+
+def _judge(texts: pa.Array, bands: Bands) -> dict:
+    widths, lengths, ratios = _profile(texts, bands.level).values()
+    below, above = bands.sides(lengths, ratios, widths)
 
-    chunks = measure(chunk for whole in wholes for chunk in chunks_of(whole, bands.chunk_bytes))
-    offsets = offsets_of(-(-lengths // bands.chunk_bytes))
+    chunks = (chunk for whole in as_bytes(texts) for chunk in chunks_of(whole, bands.chunk_bytes))
+    chunk_lengths, chunk_ratios = _measure(chunks, bands.level)
+    counts = -(-lengths // bands.chunk_bytes)
     repetitive, incompressible = (
-        run_sums(chunks[0] * outside, offsets) / np.maximum(lengths, 1)
-        for outside in bands.sides(*chunks)
+        run_sums(chunk_lengths * outside, offsets_of(counts)) / np.maximum(lengths, 1)
+        for outside in bands.sides(chunk_lengths, chunk_ratios, np.repeat(widths, counts))
     )
     patchy = repetitive + incompressible > bands.max_outside_share
     verdicts = np.select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
 from pagetide.llm import recipe
-from pagetide.llm.compression_bands import apply_bands
+from pagetide.llm.compression_bands import apply_bands, fit_bands
 from pagetide.llm.resharding import document_size, files_as_shards, reshard
 from pagetide.llm.simhash import near_duplicate_groups
 from pagetide.llm.text_counts import count_text
@@ -69,7 +69,8 @@ def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents that are long enough, repeat little, and compress as prose does."""
-    judged = apply_bands(count_text(recipe.documents(spark, data_dir).select("doc_id", "text")))
+    docs = recipe.documents(spark, data_dir).select("doc_id", "text")
+    judged = apply_bands(count_text(docs), fit_bands(docs))
     short = f"n_words < {recipe.MIN_WORDS}"
     repetitive = f"100 * n_repeat_words > {recipe.MAX_REPEAT_PERCENT} * n_words"
     return judged.selectExpr(
