@@ -28,9 +28,11 @@ _MISSING_SECONDS = r"(?<=T\d\d:\d\d)(?!:)"
 # Asked for text, the parser also prints objects, lists and booleans, and it rewrites numbers.
 # A record with a value that may have come about like this is parsed a second time, after all its
 # strings and numbers have been turned into strings that begin with a mark.
-_PRINTED_NUMBER = r'\A(0|-?\d+\.\d+(E-?\d+)?|"-?Infinity")\z'
-_SUSPECT = f"""text LIKE ANY ('{{%', '[%', 'true', 'false')
-    OR (text < ':' AND text RLIKE r'{_PRINTED_NUMBER}')"""
+_PRINTED_DECIMAL = r"\A-?\d+\.\d+(E-?\d+)?\z"
+# This runs on every text field, so plain comparisons keep nearly all of them from the pattern.
+_SUSPECT = f"""startswith(text, '{{') OR startswith(text, '[')
+    OR text IN ('true', 'false', '0', '"Infinity"', '"-Infinity"')
+    OR (text < ':' AND contains(text, '.') AND text RLIKE r'{_PRINTED_DECIMAL}')"""
 _STRING_OR_NUMBER = rf"{JSON_STRING}|(-?\d[\d.eE+-]*+)"
 _MARK = "s"
 _MARKED = "_marked_event"
