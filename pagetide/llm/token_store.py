@@ -154,10 +154,10 @@ def write_token_store(
         output.write(dictionary)
 
     texts = docs.selectExpr("bigint(doc_id)", "make_valid_utf8(text) AS text")
+    # Equal rows may stand in any order. Their origin lets the sort spread them over tasks.
+    ordered = texts.orderBy("doc_id", F.xxhash64("text"), F.spark_partition_id())
     entries = materialize(
-        texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(
-            lambda batches: frames.write(batches, encode, level), _ENTRIES
-        )
+        ordered.mapInArrow(lambda batches: frames.write(batches, encode, level), _ENTRIES)
     )
     _counted_across_files(entries).write.parquet(f"{folder.path}/index")
     digest = hashlib.sha256(dictionary).hexdigest()
