@@ -30,7 +30,8 @@ def run_all_stages(lines: DataFrame, location: str, as_of: datetime) -> DataFram
     topic = FolderTopic(lines.sparkSession, f"{location}/topic")
     runner = Runner(f"{location}/progress")
     wait_for(start_relay(lines, topic, runner))
-    return _bring_up_to_date(topic, location, runner, as_of).where("number_of_pages > 0")
+    report, _ = _bring_up_to_date(topic, location, runner, as_of, topic.read())
+    return report.where("number_of_pages > 0")
 
 
 def recover(
@@ -39,15 +40,17 @@ def recover(
     """Make up for dropped sends, and report each domain's counts before and after.
 
     The tables are brought up to date, the events of the feed's ``lines`` that ``topic`` lacks
-    are appended to it, and the tables are updated again. The ingest resumes from its progress,
-    so it then reads only the appended records. A second recovery changes nothing.
+    are appended to it, and the tables are updated again. That takes only the appended records:
+    the ingest resumes from its progress, and the statistics reuse the events that their first
+    run parsed. A second recovery changes nothing.
     """
-    before = _bring_up_to_date(topic, location, runner, as_of)
-    faults = offset_faults(topic.read())
+    unrepaired = topic.snapshot()
+    before, counted = _bring_up_to_date(topic, location, runner, as_of, unrepaired.records)
     recovered = republish_missing(lines, topic)
-    if offset_faults(topic.read()) != faults:
+    appended = unrepaired.read_later()
+    if any(offset_faults(appended, earlier=unrepaired.records)):
         raise RuntimeError("The repair skipped or repeated offsets; is another writer at work?")
-    after = _bring_up_to_date(topic, location, runner, as_of)
+    after, _ = _bring_up_to_date(topic, location, runner, as_of, appended, counted)
 
     counts = recovered.groupBy("domain").agg(*named(recovered="count(*)"))
     for moment, report in (("before", before), ("after", after)):
@@ -58,11 +61,21 @@ def recover(
     return counts.select("domain", *names).fillna(0).where(counted)
 
 
-def _bring_up_to_date(topic: Topic, location: str, runner: Runner, as_of: datetime) -> DataFrame:
-    """Run the ingest and the statistics, and report on the tables as they then are."""
-    run_together(
+def _bring_up_to_date(
+    topic: Topic,
+    location: str,
+    runner: Runner,
+    as_of: datetime,
+    records: DataFrame,
+    counted: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Run the ingest, and the statistics on ``records`` and the events ``counted`` before.
+
+    Returns the report on the tables as they then are, and all events counted so far.
+    """
+    _, all_counted = run_together(
         topic.spark,
         lambda: run_ingest(topic.stream(progress=runner.progress), location, runner),
-        lambda: run_statistics(topic.read(), location, as_of),
+        lambda: run_statistics(records, location, as_of, counted),
     )
-    return domain_report(PAGES.read(topic.spark, location), location, as_of)
+    return domain_report(PAGES.read(topic.spark, location), location, as_of), all_counted

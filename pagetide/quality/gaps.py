@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagetide.functions.aggregates import named
 from pagetide.functions.clock import floor_divide
+from pagetide.sources.topic import last_offsets
 
 
 def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
@@ -48,15 +52,37 @@ def offset_gaps(records: DataFrame, chunk_offsets: int = 1 << 16) -> DataFrame:
     )
 
 
-def offset_faults(records: DataFrame) -> tuple[int, int]:
-    """How many offsets are absent between the records of all partitions, and how many repeat."""
+def offset_faults(records: DataFrame, earlier: DataFrame | None = None) -> tuple[int, int]:
+    """How many offsets are absent between the records of all partitions, and how many repeat.
+
+    Records that were appended to ``earlier`` ones must also go on where their partition ended:
+    offsets that they pass over are absent, and those that they go back by repeat. Faults among
+    the earlier records do not count.
+    """
     partitions = records.groupBy("record_partition").agg(
         *named(
+            lowest="min(record_offset)",
             absent="max(record_offset) - min(record_offset) + 1 - count(DISTINCT record_offset)",
             repeated="count(*) - count(DISTINCT record_offset)",
         )
     )
-    return tuple(partitions.selectExpr("nvl(sum(absent), 0)", "nvl(sum(repeated), 0)").first())
+    rows = partitions.collect()
+    firsts = {row.record_partition: row.lowest for row in rows if row.lowest is not None}
+    jumps = _jumps(earlier, firsts) if earlier is not None and firsts else []
+    return (
+        sum(row.absent or 0 for row in rows) + sum(jump for jump in jumps if jump > 0),
+        sum(row.repeated for row in rows) + sum(-jump for jump in jumps if jump < 0),
+    )
+
+
+def _jumps(earlier: DataFrame, firsts: Mapping[int, int]) -> list[int]:
+    """By how much each partition's first offset is past the one that was due after ``earlier``."""
+    continued = earlier.where(F.col("record_partition").isin(list(firsts)))
+    # The bound lets Parquet skip old records. It hides a partition's end only if a gap follows.
+    lasts = last_offsets(continued.where(F.col("record_offset") >= min(firsts.values()) - 1))
+    if len(lasts) < len(firsts):
+        lasts = last_offsets(continued)
+    return [firsts[partition] - last - 1 for partition, last in lasts.items()]
 
 
 def _extreme_record(extreme: str) -> str:

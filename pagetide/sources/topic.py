@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from pagetide.functions.clock import as_utc
 from pagetide.operators.ranking import number_by_id
 from pagetide.schemas import TOPIC_RECORDS, Schema
 from pagetide.sources.folders import Folder
-from pagetide.sources.inputs import read_parquet, stream_parquet
+from pagetide.sources.inputs import no_rows, read_parquet, stream_parquet
+from pagetide.workspace import materialize
 
 TOPIC_NAME = "page_create"
 # The partition of the records that this library appends to a folder topic.
@@ -55,6 +57,20 @@ def as_records(rows: DataFrame, message: str, offset: str, sent_at: str, *kept:
     )
 
 
+def last_offsets(records: DataFrame) -> dict[int, int]:
+    """The greatest offset of each partition that has any."""
+    placed = records.where("record_offset IS NOT NULL")
+    return dict(placed.groupBy("record_partition").max("record_offset").collect())
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The ``records`` that a topic held at one moment. ``read_later`` gives those sent since."""
+
+    records: DataFrame
+    read_later: Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet, for any readers and one writer at a time.
@@ -75,6 +91,18 @@ class FolderTopic:
         """All records sent so far; ``with_lines`` adds the ``line_id`` that each came from."""
         return self._read(with_lines, rejected=False)
 
+    def snapshot(self) -> Snapshot:
+        """The topic as it is now. Later records are read from their own files alone."""
+        self.create()
+        known = self._finished_writes()
+
+        def read_later() -> DataFrame:
+            added = sorted(self._finished_writes() - known)
+            parts = (replace(self, path=f"{self.path}/{name}").read() for name in added)
+            return reduce(DataFrame.unionByName, parts, no_rows(self.spark, TOPIC_RECORDS))
+
+        return Snapshot(self.read(), read_later)
+
     def dead_letters(self, with_lines: bool = False) -> DataFrame:
         """All records rejected so far. They have offsets of their own."""
         return self._read(with_lines, rejected=True)
@@ -124,6 +152,9 @@ class FolderTopic:
         stored = read_parquet(self.spark, self.path, schema, **_IN_SEGMENTS)
         return stored.where(_is_rejected() == rejected)
 
+    def _finished_writes(self) -> set[str]:
+        return {name for name in self._folder().names() if not name.startswith(("_", "."))}
+
     def _segments(self) -> list[re.Match]:
         return list(filter(None, map(_SEGMENT.fullmatch, self._folder().names())))
 
@@ -185,6 +216,14 @@ class KafkaTopic:
         """All records sent so far."""
         return from_kafka(self.spark.read.load(format="kafka", **self._reading()))
 
+    def snapshot(self) -> Snapshot:
+        """The topic as it is now. Every read runs to the broker's end, so offsets draw the line."""
+        lasts = last_offsets(self.read())
+        pairs = (F.lit(list(side)).cast("array<bigint>") for side in (lasts, lasts.values()))
+        last = F.map_from_arrays(*pairs)[F.col("record_partition")]
+        held = (F.col("record_offset") <= last).eqNullSafe(True)
+        return Snapshot(self.read().where(held), lambda: materialize(self.read().where(~held)))
+
     def dead_letters(self) -> DataFrame:
         """All records rejected so far."""
         return replace(self, name=self.name + _DEAD_LETTERS).read()

@@ -20,9 +20,15 @@ _FINISHED_RUNS = "_finished_runs"
 _RUN_NAME = "%Y-%m-%dT%H"
 
 
-def run_statistics(events: DataFrame, location: str, as_of: datetime) -> None:
-    """One hourly run: write all three tables for the last six full hours before ``as_of``."""
-    write_stats(events, location, Windows.of_run(as_of))
+def run_statistics(
+    events: DataFrame, location: str, as_of: datetime, counted: DataFrame | None = None
+) -> DataFrame:
+    """One hourly run: write all three tables for the last six full hours before ``as_of``.
+
+    Returns the events that it counted. To repeat the run once more have arrived, pass those as
+    ``counted`` and only the new ones as ``events``.
+    """
+    return write_stats(events, location, Windows.of_run(as_of), counted=counted)
 
 
 def write_stats(
@@ -30,17 +36,23 @@ def write_stats(
     location: str,
     windows: Windows,
     statistics: Sequence[Statistic] = STATISTICS,
-) -> None:
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Upsert ``statistics`` for the ``windows`` of one or more runs into their tables.
 
     ``events`` are topic records or typed events. Absent tables are created under ``location``.
     Every write is atomic and replaces rows by key, so the cure for a failure is to run again.
+
+    Returns the parsed events within the windows. Given as ``counted`` to a later call for the
+    same windows and statistics, they count along with its ``events``.
     """
     spark = events.sparkSession
     columns = dict.fromkeys(name for statistic in statistics for name in statistic.columns)
     if is_encoded(events):
         events = possibly_within(events, *windows.span)
     inside = windows.covered(creations(events, *columns))
+    if counted is not None:
+        inside = counted.unionByName(inside)
     if len(statistics) > 1 or BUSIEST_USERS in statistics:
         # The source is read and parsed once, and all passes see the same records of it.
         inside = materialize(inside)
@@ -49,6 +61,7 @@ def write_stats(
         statistic.spec.create(spark, location).upsert(statistic.rows(inside, windows))
 
     run_together(spark, *(partial(write, statistic) for statistic in statistics))
+    return inside
 
 
 def catch_up(events: DataFrame, location: str, first_due: datetime, last_due: datetime) -> int:

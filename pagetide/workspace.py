@@ -103,9 +103,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Run independent Spark actions at the same time, and raise if any of them fails."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time; return their results, or raise a failure."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        for outcome in [pool.submit(inherit(action)) for action in actions]:
-            outcome.result()
+        outcomes = [pool.submit(inherit(action)) for action in actions]
+        return [outcome.result() for outcome in outcomes]

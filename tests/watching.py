@@ -15,10 +15,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The physical plans that ran, and per stage the rows and bytes that each task shuffled."""
+    """The physical plans that ran, and per stage the rows and bytes that each task shuffled.
+
+    ``rows_read`` counts what all tasks took from files and caches.
+    """
 
     plans: list[str] = field(default_factory=list)
     stages: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
+    rows_read: int = 0
 
     @property
     def shuffled_rows(self) -> int:
@@ -51,6 +55,8 @@ def watched(spark: SparkSession) -> Iterator[Work]:
         for event in map(json.loads, (Path(folder) / "events").read_bytes().splitlines()):
             if "physicalPlanDescription" in event:
                 work.plans.append(event["physicalPlanDescription"])
+            if read := event.get("Task Metrics", {}).get("Input Metrics"):
+                work.rows_read += read["Records Read"]
             if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
                 amounts = written["Shuffle Records Written"], written["Shuffle Bytes Written"]
                 work.stages[event["Stage ID"]].append(amounts)
