recreated_titles: drop titles with one page id after one shuffle

Symptom: The query shuffled 86 MB for 0.07 GB of events, although about one title in a hundred is returned.
Evidence: Every event became two rows that both carried domain and title, and nearly all of them crossed two shuffles (49 and 38 MB) before any title was dropped.
Fix: Events meet once by title, where page ids are counted and titles with one id drop out. A narrow first pass finds hot titles and ids, which are split over tasks; nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 191 -> 155 s, shuffle 0.90 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 252 -> 110 MB; at 6 GB of input CPU 528 -> 401 s, shuffle 5.46 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.40 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 206 MB; with hot keys, at 1 GB of input CPU 193 -> 180 s, shuffle 0.90 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 252 -> 110 MB.

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from pagetide.events.creations import creations, having
 from pagetide.functions.aggregates import named
 from pagetide.operators.joins import lookup
 from pagetide.operators.merges import latest_by_key
-from pagetide.workspace import materialize, release
+from pagetide.workspace import materialize, release, shuffle_partitions
 
 _PAGE = ["domain", "page_title"]
+# Hot keys are sought by hash bucket. With this many, few other keys share a bucket with them.
+_BUCKETS_PER_TASK = 256
 # A redirect's note names its target like [[Title]].
 _AFTER_OPENING = "substr(comment, nullif(instr(comment, '[['), 0) + 2)"
 _TARGET = f"left({_AFTER_OPENING}, nullif(instr({_AFTER_OPENING}, ']]'), 0) - 1)"
 
 
 def recreated_titles(events: DataFrame) -> DataFrame:
-    """Titles created under several page ids on one domain, a sign of deleted pages."""
+    """Titles created under several page ids on one domain, a sign of deleted pages.
+
+    Most titles have one id, and drop out after a single shuffle. ``events`` are read twice.
+    """
     required = (*_PAGE, "page_id")
-    # Two rows per event give both distinct counts; two count(DISTINCT) would make three.
-    id_and_name = "stack(2, true, page_id, false, user_name) AS (is_id, item)"
+    pages = having(creations(events, *required, "user_name", "event_time"), *required)
+    whole_ids = "count_if(first_of_id AND NOT id_is_split)"
+    split_ids = "count(DISTINCT IF(id_is_split, page_id, NULL))"
     return (
-        having(creations(events, *required, "user_name", "event_time"), *required)
-        .selectExpr(*_PAGE, "event_time", id_and_name)
-        .groupBy(*_PAGE, "is_id", "item")
-        .agg(*named(first_time="min(event_time)", last_time="max(event_time)"))
+        _possibly_recreated(pages)
         .groupBy(*_PAGE)
         .agg(
             *named(
-                creations="count_if(is_id)",
-                creators="count_if(NOT is_id AND item IS NOT NULL)",
-                first_created="min(first_time)",
-                last_created="max(last_time)",
+                creations=f"{whole_ids} + {split_ids}",
+                creators="count(DISTINCT user_name)",
+                first_created="min(event_time)",
+                last_created="max(event_time)",
             )
         )
         .where("creations > 1")
@@ -63,6 +69,39 @@ def resolve_redirects(archive: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_recreated(pages: DataFrame) -> DataFrame:
+    """The rows of the titles that have several page ids, or may be too large for one task.
+
+    A hot title is split by page id, and a hot id of it again by content and reading task.
+    ``first_of_id`` marks one row of each id, or one of each of its parts if ``id_is_split``.
+    """
+    hot_title, hot_id = _possibly_hot(pages, _PAGE, [*_PAGE, "page_id"])
+    by_row = F.hash("user_name", "event_time", F.spark_partition_id())
+    part = Window.partitionBy(*_PAGE, "title_salt", "id_salt")
+    previous_id = F.lag("page_id").over(part.orderBy("page_id"))
+    return (
+        pages.withColumn("title_salt", F.when(hot_title, F.hash("page_id")))
+        .withColumn("id_salt", F.when(hot_title & hot_id, by_row))
+        .withColumn("first_of_id", ~previous_id.eqNullSafe(F.col("page_id")))
+        .withColumn("ids_in_part", F.count_if("first_of_id").over(part))
+        .where("ids_in_part > 1 OR title_salt IS NOT NULL")
+        .selectExpr(*pages.columns, "first_of_id", "id_salt IS NOT NULL AS id_is_split")
+    )
+
+
+def _possibly_hot(rows: DataFrame, *keys: Sequence[str]) -> list[Column]:
+    """Per key, a test that holds for values with over half a task's rows, and for a few others.
+
+    A key can fill fewer than two buckets per task that far. So only a short list of bucket
+    numbers is collected, and no count is kept for each value.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    buckets = [F.pmod(F.xxhash64(*key), tasks * _BUCKETS_PER_TASK) for key in keys]
+    sizes = rows.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").count()
+    fullest = sizes.orderBy(F.desc("count"), "bucket").take(2 * tasks * len(keys))
+    return [bucket.isin([row.bucket for row in fullest]) for bucket in buckets]
+
+
 def _first_hops(archive: DataFrame) -> DataFrame:
     """Each redirect with the title ``reached`` in one hop; no status if that redirects too."""
     versions = having(

@@ -8,12 +8,13 @@ import pytest
 
 from pagetide.analytics.creators import creation_sessions
 from pagetide.analytics.identities import link_accounts, name_history
-from pagetide.analytics.titles import resolve_redirects
+from pagetide.analytics.titles import recreated_titles, resolve_redirects
 from pagetide.functions.clock import DAY, MINUTE
 from pagetide.plans.definitions import definition
 from pagetide.sources.inputs import read_input
 from tests.building import archive, at, event
 from tests.comparing import assert_same_rows, dicts, run_sql, tuples
+from tests.watching import watched
 
 
 def redirect(title: str, target: str, **fields) -> dict:
@@ -45,6 +46,55 @@ def test_accounts_are_linked_through_a_long_chain_of_renames(spark):
     ]
 
 
+def made_up_pages(spark, size: int, title: str, page_id: str = "id"):
+    """Events in eight partitions, whose title and page id are SQL expressions of a row ``id``."""
+    return spark.range(size, numPartitions=8).selectExpr(
+        "struct('a.example' AS domain, timestamp(NULL) AS dt) AS meta",
+        "struct('Ada' AS user_text) AS performer",
+        f"string({title}) AS page_title",
+        f"string({page_id}) AS page_id",
+    )
+
+
+def test_titles_with_one_page_id_are_shuffled_once(spark):
+    size = 100_000
+    with watched(spark) as work:
+        found = tuples(recreated_titles(made_up_pages(spark, size, f"id % {size - 1}")))
+    assert found == [("a.example", "0", 2, 1, None, None)]
+    assert work.shuffled_rows < 1.5 * size
+
+
+@pytest.mark.parametrize(("page_id", "creations"), [("id", 10_000), ("least(id, 1)", 2)])
+def test_a_hot_title_is_spread_over_the_tasks(spark, many_tasks, page_id, creations):
+    events = made_up_pages(spark, 30_000, "IF(id % 3 = 0, 0, id)", page_id)
+    with watched(spark) as work:
+        assert tuples(recreated_titles(events)) == [("a.example", "0", creations, 1, None, None)]
+    assert work.most_rows_fetched < 10_000
+
+
+def test_recreations_are_counted_exactly_among_busier_titles(spark):
+    busier = [event(title=f"Sent often {i}") for i in range(40)] * 10
+    early, late = at("10 01:00"), at("12 01:00")
+    events = [
+        *[event(title="Copied", record_id=1)] * 2,
+        *(event(title="Sent again", name=name) for name in ("Ada", "Bo")),
+        *(event(title="No second id", page_id=page) for page in ("1", None)),
+        *(event(title=None, page_id=page) for page in "12"),
+        *(event(domain=None, page_id=page) for page in "12"),
+        *(event(title=title, page_id=title) for title in ("é", "e\u0301", "É", "é ")),
+        *(event(None, "", name=None, title="", page_id=page) for page in ("", " ")),
+        event(early, page_id="7"),
+        event(late, page_id="7", name=""),
+        event(None, page_id="07", name=None),
+        event(at("20 01:00"), page_id=None, name="Cy"),
+        event(domain="b.example", page_id="8"),
+    ]
+    assert tuples(recreated_titles(archive(spark, *busier, *events))) == [
+        ("", "", 2, 0, None, None),
+        ("a.example", "Title", 2, 2, early, late),
+    ]
+
+
 def test_redirects_are_followed_to_any_length(spark):
     events = [
         event(title="Step 0"),

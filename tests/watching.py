@@ -17,12 +17,14 @@ from pyspark.sql import SparkSession
 class Work:
     """The physical plans that ran, and per stage the rows and bytes that each task shuffled.
 
-    ``rows_read`` counts what all tasks took from files and caches.
+    ``rows_read`` counts what all tasks took from files and caches, and ``most_rows_fetched`` is
+    the most that one task took from shuffles.
     """
 
     plans: list[str] = field(default_factory=list)
     stages: dict[int, list[tuple[int, int]]] = field(default_factory=lambda: defaultdict(list))
     rows_read: int = 0
+    most_rows_fetched: int = 0
 
     @property
     def shuffled_rows(self) -> int:
@@ -57,6 +59,8 @@ def watched(spark: SparkSession) -> Iterator[Work]:
                 work.plans.append(event["physicalPlanDescription"])
             if read := event.get("Task Metrics", {}).get("Input Metrics"):
                 work.rows_read += read["Records Read"]
+            if fetched := event.get("Task Metrics", {}).get("Shuffle Read Metrics"):
+                work.most_rows_fetched = max(work.most_rows_fetched, fetched["Total Records Read"])
             if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
                 amounts = written["Shuffle Records Written"], written["Shuffle Bytes Written"]
                 work.stages[event["Stage ID"]].append(amounts)
